@@ -19,7 +19,7 @@ from pairsift.functions.columns import holds
 from pairsift.incremental.changes import merge_newer
 from pairsift.operators.distance import DEFAULT_NEARNESS
 from pairsift.operators.signatures import CoveringScheme
-from pairsift.operators.similarity import TextIndex, near_pairs
+from pairsift.operators.similarity import Extent, TextIndex, near_pairs
 from pairsift.operators.skew import chunked_join
 from pairsift.sources.scratch import materialize, scratch_folder
 from pairsift.sources.store import Store
@@ -68,10 +68,8 @@ class TitleMatches:
     def create(self, lines: DataFrame) -> None:
         """Match the lists as they are now. Their size settles the signature scheme for good."""
         with self.store.first_commit():
-            entries = _store_entries(self.store, lines)
-            self.store.note(depth=CoveringScheme.fitted(DEFAULT_NEARNESS, self.store.row_bound("entries")).depth)
-            index = self._index(entries)
-            self.store.note(grams=index.gram_count)
+            index = TextIndex.fitted(_store_entries(self.store, lines), "entry", DEFAULT_NEARNESS, ["side"])
+            self.store.note(depth=index.scheme.depth, extent=list(index.extent))
             index = replace(index, stored=self.store.replace("signatures", index.signatures(), _SIGNATURE_KEY))
             matches = near_pairs(index.only("side", "X"), index.only("side", "Y")).where(IS_MATCH)
             self.store.replace("matches", matches.select(*_PAIR_KEY, "distance"), _PAIR_KEY)
@@ -83,7 +81,7 @@ class TitleMatches:
             signed = TextIndex.of(flipped, "entry", self._scheme(), ["side", "present"])
             signed = replace(signed, stored=materialize(signed.signatures()))
             self.store.merge("signatures", signed.stored, _SIGNATURE_KEY, delete_where="NOT present")
-            self.store.note(grams=self.store.notes["grams"] + signed.gram_count)
+            self.store.note(extent=list(signed.extent.plus(Extent(*self.store.notes["extent"]))))
 
             added = matches_involving(signed.only("present", True), self._listed())
             removed = self._matches_of(flipped.where("NOT present"))
@@ -100,13 +98,10 @@ class TitleMatches:
     def _scheme(self) -> CoveringScheme:
         return CoveringScheme(DEFAULT_NEARNESS, self.store.notes["depth"])
 
-    def _index(self, entries: DataFrame) -> TextIndex:
-        return TextIndex.of(entries, "entry", self._scheme(), ["side"])
-
     def _listed(self) -> TextIndex:
         texts = self.store.read("entries").where("present").selectExpr("side", "entry AS text")
-        bounds = self.store.row_bound("entries"), self.store.notes["grams"]
-        return TextIndex(self._scheme(), texts, *bounds, ("side",), self.store.read("signatures"))
+        extent = Extent(*self.store.notes["extent"])
+        return TextIndex(self._scheme(), texts, extent, ("side",), self.store.read("signatures"))
 
     def _matches_of(self, entries: DataFrame) -> DataFrame:
         matches, count = self.read(), self.store.row_bound("matches")

@@ -30,7 +30,7 @@ from pairsift.operators.distance import DEFAULT_NEARNESS, Nearness, distance_fro
 from pairsift.operators.joins import lookup_join
 from pairsift.operators.ordering import with_chunks
 from pairsift.operators.signatures import CoveringScheme
-from pairsift.operators.similarity import TextIndex, candidate_pairs
+from pairsift.operators.similarity import Extent, TextIndex, candidate_pairs
 from pairsift.operators.skew import CHUNK_ROWS
 from pairsift.sources.publish import is_finished, publish_table, publishing, read_published
 from pairsift.sources.scratch import materialize_measured, scratch_scope, write_table
@@ -122,12 +122,12 @@ def run_pair_stage(spark: SparkSession, output_folder: str) -> DataFrame:
     postings = read_stage(spark, output_folder, POSTINGS)
     tokens = F.flatten(F.collect_list(numbered_occurrences(F.col("gram"), F.col("n")))).alias("tokens")
     with scratch_scope(spark):
-        bags, measured = materialize_measured(
-            postings.groupBy("side", F.col("entry").alias("text")).agg(tokens), grams=F.sum(F.size("tokens"))
-        )
+        bags = postings.groupBy("side", F.col("entry").alias("text")).agg(tokens)
+        bags, measured = materialize_measured(bags, extent=Extent.aggregate("text"))
         scheme = CoveringScheme.fitted(DEFAULT_NEARNESS, measured["rows"])
-        sides = (TextIndex(scheme, side, measured["rows"], measured["grams"] or 0) for side in split_sides(bags))
-        candidates = candidate_pairs(*(replace(side, stored=side.signatures(F.col("tokens"))) for side in sides))
+        index = TextIndex(scheme, bags, Extent(*measured["extent"]), ("side",))
+        index = replace(index, texts=bags.drop("tokens"), stored=index.signatures(F.col("tokens")))
+        candidates = candidate_pairs(index.only("side", "X"), index.only("side", "Y"))
         pairs = distance_from_gram_rows(candidates, *split_sides(postings), GRAM_LENGTH)
         matches = pairs.where(DEFAULT_NEARNESS.accepts()).where(IS_MATCH)
         return publish_table(matches, f"{output_folder}/{PAIRS}", redo=True)

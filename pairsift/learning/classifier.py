@@ -10,9 +10,9 @@ from __future__ import annotations
 import logging
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +29,21 @@ HELD_OUT_EVERY = 5
 # Edit distances beyond this are all just "many", which keeps their cost linear in the title length.
 MAX_EDITS = 6
 
+# Features of a pair, over its plain distance, its folded titles `_x` and `_y`, and facts about those.
+_TRAITS = {
+    "plain_distance": "_plain",
+    "folded_distance": "coalesce(distance, 1D)",
+    **{f"at_most_{most}_edits": f"_edits BETWEEN 0 AND {most}" for most in (0, 1, 2, 4, MAX_EDITS)},
+    "length_gap": "log1p(abs(length(_x) - length(_y)))",
+    "shorter_length": "log1p(least(length(_x), length(_y)))",
+    "other_number": "regexp_extract_all(_x, '[0-9]+', 0) <> regexp_extract_all(_y, '[0-9]+', 0)",
+    "other_roman_numeral": "regexp_extract(_x, '_[ivx]+$', 0) <> regexp_extract(_y, '_[ivx]+$', 0)",
+    "other_word_count": "size(_x_words) <> size(_y_words)",
+    "words_only_added": (
+        "(size(array_except(_x_words, _y_words)) = 0) <> (size(array_except(_y_words, _x_words)) = 0)"
+    ),
+}
+
 logger = logging.getLogger(__name__)
 
 
@@ -42,9 +57,10 @@ class Evaluation:
 
 @dataclass(frozen=True)
 class PairClassifier:
-    """A trained model."""
+    """A trained model: the log-odds of a pair without any trait, and what each trait adds."""
 
-    model: LogisticRegressionModel
+    intercept: float
+    weights: dict[str, float]
 
     @classmethod
     def train(cls, described: DataFrame) -> PairClassifier:
@@ -53,29 +69,30 @@ class PairClassifier:
         One featureless example of each label acts as a prior, so that few or one-sided reviews
         still give probabilities between 0 and 1.
         """
-        examples = described.where("is_same IS NOT NULL").selectExpr("double(is_same) AS label", "traits")
-        prior = described.sparkSession.range(0, 2, numPartitions=1).select(
-            F.col("id").cast("double"), F.array_repeat(F.lit(0.0), len(_traits()))
+        examples = described.where("is_same IS NOT NULL").selectExpr("double(is_same)", "array(traits.*)")
+        prior = described.sparkSession.range(0, 2, numPartitions=1).selectExpr(
+            "double(id) AS label", f"array_repeat(0D, {len(_TRAITS)}) AS features"
         )
-        training = examples.union(prior).select("label", array_to_vector(F.col("traits")).alias("features"))
-        return cls(LogisticRegression(regParam=0.002, maxIter=50, tol=1e-4).fit(training))
+        training = prior.union(examples).withColumn("features", array_to_vector(F.col("features")))
+        model = LogisticRegression(regParam=0.002, maxIter=50, tol=1e-4).fit(training)
+        return cls(model.intercept, dict(zip(_TRAITS, model.coefficients.toArray().tolist(), strict=True)))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> PairClassifier:
         """Open a model that `save` has stored."""
         require_finished(spark, folder)
-        return cls(LogisticRegressionModel.load(f"{folder}/model"))
+        return cls(**files.read_json(spark, f"{folder}/model.json"))
 
     def save(self, spark: SparkSession, folder: str, evaluation: Evaluation) -> None:
-        """Store the model in a new folder, with its evaluation as `evaluation.json`."""
+        """Store the model in a new folder, as `model.json` beside its `evaluation.json`."""
         with publishing(spark, folder) as draft:
-            self.model.save(f"{draft}/model")
+            files.write_json(spark, f"{draft}/model.json", asdict(self))
             files.write_json(spark, f"{draft}/evaluation.json", asdict(evaluation))
 
     def score(self, described: DataFrame) -> DataFrame:
         """Add to rows of `describe_pairs` the `probability` that both titles name one subject."""
-        scored = self.model.transform(described.withColumn("features", array_to_vector(F.col("traits"))))
-        return scored.select(*described.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
+        terms = " + ".join(f"{weight!r}D * traits.{trait}" for trait, weight in self.weights.items())
+        return described.withColumn("probability", F.expr(f"1 / (1 + exp(-({self.intercept!r}D + {terms})))"))
 
     def evaluate(self, described: DataFrame) -> Evaluation:
         """Compare the model with ranking by plain distance, on labelled pairs that it has not seen."""
@@ -95,9 +112,11 @@ def describe_pairs(pairs: DataFrame) -> DataFrame:
         F.expr("coalesce(distance, 1D)").alias("_plain"),
         *[folded(end).alias(f"_{end}") for end in "xy"],
     )
-    edits = F.levenshtein("_x", "_y", MAX_EDITS)
-    measured = with_distance(forms, "_x", "_y").withColumn("_edits", computed_once(edits))
-    traits = F.array(*[trait.cast("double") for trait in _traits()]).alias("traits")
+    words = [F.regexp_extract_all(form, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0) for form in ("_x", "_y")]
+    measured = with_distance(forms, "_x", "_y").withColumns(
+        {"_edits": computed_once(F.levenshtein("_x", "_y", MAX_EDITS)), "_x_words": words[0], "_y_words": words[1]}
+    )
+    traits = F.struct(*[F.expr(f"double({trait}) AS {name}") for name, trait in _TRAITS.items()]).alias("traits")
     return measured.select(*kept, F.col("_plain").alias("distance"), traits)
 
 
@@ -111,26 +130,3 @@ def learn_pair_classifier(spark: SparkSession, data_dir: str, output: str | None
     logger.info("pair classifier on held-out reviews: %s", evaluation)
     classifier.save(spark, output or scratch_folder(spark, "pair-classifier"), evaluation)
     return classifier.score(described).select("review_id", "held_out", "probability")
-
-
-def _traits() -> list[Column]:
-    """Features of the folded titles `_x` and `_y`, their distances and their number of `_edits`."""
-
-    def differ_in(pattern: str) -> Column:
-        x, y = (F.regexp_extract_all(form, F.lit(pattern), 0) for form in ("_x", "_y"))
-        return x != y
-
-    x_words, y_words = (F.regexp_extract_all(form, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0) for form in ("_x", "_y"))
-    own_words = [F.size(F.array_except(x_words, y_words)), F.size(F.array_except(y_words, x_words))]
-    return [
-        F.col("_plain"),
-        F.expr("coalesce(distance, 1D)"),
-        *[F.expr(f"_edits BETWEEN 0 AND {most}") for most in (0, 1, 2, 4, MAX_EDITS)],
-        F.expr("log1p(abs(length(_x) - length(_y)))"),
-        F.expr("log1p(least(length(_x), length(_y)))"),
-        differ_in("[0-9]+"),
-        differ_in("(?<=_)[ivx]+(?=_|$)"),
-        F.size(x_words) != F.size(y_words),
-        F.least(*own_words) == 0,
-        F.greatest(*own_words) == 0,
-    ]

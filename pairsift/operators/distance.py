@@ -39,10 +39,10 @@ class Nearness:
         top, bottom = self.max_distance.as_integer_ratio()
         return F.expr(f"common > 0 AND (union_size - common) * {bottom}L <= union_size * {top}L")
 
-    def allowed_differences(self, x_size: str, y_size: str) -> Column:
-        """How many gram occurrences near bags of these sizes can have that are not in both."""
+    def allowed_differences(self, x_size: str, y_size: str) -> str:
+        """SQL for how many gram occurrences near bags of these sizes can have that are not in both."""
         top, bottom = self.max_distance.as_integer_ratio()
-        return F.expr(f"(bigint({x_size}) + {y_size}) * {top} div {2 * bottom - top}")
+        return f"((bigint({x_size}) + {y_size}) * {top} div {2 * bottom - top})"
 
 
 DEFAULT_NEARNESS = Nearness()

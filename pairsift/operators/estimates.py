@@ -101,7 +101,7 @@ def estimate_near_pairs(
     simply counted.
     """
     x_index, y_index = index_sides(left, left_text, right, right_text, nearness)
-    rate = _capped(sample_texts / max(1, x_index.text_count))
+    rate = _capped(sample_texts / max(1, x_index.extent.texts))
     while rate < 1:
         partners = _sampled_partner_counts(x_index, y_index, rate)
         pairs, entries = partners.agg(_scaled_sum(F.col("count")), _scaled_sum(F.lit(1))).first()
@@ -142,7 +142,7 @@ def _partner_counts(x_index: TextIndex, y_index: TextIndex) -> DataFrame:
 
 def _sampled_partner_counts(x_index: TextIndex, y_index: TextIndex, rate: float) -> DataFrame:
     """(text, count, weight) for sampled left texts, and for those that a right sample meets often."""
-    scheme = CoveringScheme.fitted(x_index.scheme.nearness, int(rate * x_index.text_count))
+    scheme = CoveringScheme.fitted(x_index.scheme.nearness, int(rate * x_index.extent.texts))
     x_index, y_index = x_index.under(scheme), y_index.under(scheme)
     y_sample = TextIndex.of(y_index.texts.where(_in_sample("text", rate, seed=2)), "text", scheme)
     popular = _partner_counts(x_index, y_sample).where(F.col("count") >= HEAVY_SIGHTINGS)

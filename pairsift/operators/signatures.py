@@ -75,55 +75,60 @@ class CoveringScheme:
                 break
         return cls(nearness, depth)
 
-    def levels(self) -> list[Level]:
+    def levels(self, largest_bag: int = MAX_BAG_SIZE) -> list[Level]:
         """Consecutive ranges of bag sizes. A pair meets on the level where its larger bag is at home."""
         threshold = self.nearness.max_distance
         if threshold == 0:
             return [Level(1, 1, MAX_BAG_SIZE, 1, 1)]
         levels, home_from, capacity = [], 1, 1
-        while home_from <= MAX_BAG_SIZE:
+        while (smallest := math.ceil(home_from * (1 - threshold))) <= max(1, largest_bag):
             parts = math.ceil(capacity / self.depth)
             bits = math.ceil(capacity / parts)
             capacity = parts * bits
             usable = capacity - capacity // self.SPARE_EVERY
-            largest = min(MAX_BAG_SIZE, math.ceil(usable * (2 - threshold) / (2 * threshold)) - 1)
+            largest = math.ceil(usable * (2 - threshold) / (2 * threshold)) - 1
             if largest >= home_from:
-                levels.append(Level(math.ceil(home_from * (1 - threshold)), home_from, largest, parts, bits))
+                levels.append(Level(smallest, home_from, min(largest, MAX_BAG_SIZE), parts, bits))
                 home_from = largest + 1
             capacity = max(capacity + 1, int(capacity * self.LEVEL_GROWTH))
         return levels
 
-    def signatures(self, bags: DataFrame, keys: list[str]) -> DataFrame:
+    def signatures(self, bags: DataFrame, keys: list[str], largest_bag: int = MAX_BAG_SIZE) -> DataFrame:
         """Sign each bag on its own level and on every higher one where it can have a partner."""
-        levels = ", ".join(
-            "struct({}L AS smallest, {}L AS home_from, {}L AS largest, {}L AS parts, {} AS bits)".format(*level)
-            for level in self.levels()
-        )
-        on_levels = _hashed(bags, keys).selectExpr(
-            "*", f"inline(filter(array({levels}), level -> size BETWEEN level.smallest AND level.largest))"
-        )
         # Two bags also agree on a part that is empty in both, so a zero is put into every part.
-        tokens = on_levels.selectExpr(
+        tokens = self._on_levels(_hashed(bags, keys), largest_bag).selectExpr(
             "*", "posexplode(concat(array_repeat(0L, int(parts)), hashes)) AS (slot, token)"
-        ).withColumns(
-            {
-                "home": F.expr("size >= home_from"),
-                "part": F.expr("if(slot < parts, slot, shiftrightunsigned(token, 32) % parts)"),
-                "vector": F.expr("1 + (shiftright(token, 6) & 65535) % (shiftleft(1, bits) - 1)"),
-            }
         )
-        masks = range(1, 2**self.depth)
-        selections = ", ".join(f"bit_xor(token * (bit_count(vector & {mask}) & 1))" for mask in masks)
-        per_part = tokens.groupBy(*keys, "size", "sketch", "home", "parts", "bits", "part").agg(
-            F.expr(f"slice(array({selections}), 1, shiftleft(1, bits) - 1)").alias("selections")
+        placed = tokens.selectExpr(
+            "*",
+            "if(slot < parts, slot, shiftrightunsigned(token, 32) % parts) AS part",
+            "1 + (shiftright(token, 6) & 65535) % (shiftleft(1, bits) - 1) AS vector",
         )
-        return per_part.selectExpr("*", "posexplode(selections) AS (mask, selection)").select(
-            *keys,
-            "size",
-            F.xxhash64("parts", "bits", "part", "mask", "selection").alias("signature"),
-            "sketch",
-            "home",
-            F.expr("parts * bits").alias("capacity"),
+        selections = ", ".join(
+            f"bit_xor(token * (bit_count(vector & {mask}) & 1))" for mask in range(1, 2**self.depth)
+        )
+        used_masks = "shiftleft(1, int(least(bits, capacity - part * bits))) - 1"
+        per_part = (
+            placed.where("part * bits < capacity")
+            .groupBy(*keys, "size", "sketch", "home", "capacity", "parts", "bits", "part")
+            .agg(F.expr(f"slice(array({selections}), 1, {used_masks}) AS selections"))
+        )
+        signature = "xxhash64(parts, bits, part, mask, selection) AS signature"
+        per_mask = per_part.selectExpr("*", "posexplode(selections) AS (mask, selection)")
+        return per_mask.select(*keys, "size", F.expr(signature), "sketch", "home", "capacity")
+
+    def _on_levels(self, bags: DataFrame, largest_bag: int) -> DataFrame:
+        """Each bag once per level, using only as much of its capacity as the largest partner needs."""
+        level = "struct({}L AS smallest, {}L AS home_from, {}L AS largest, {}L AS parts, {} AS bits)"
+        levels = ", ".join(level.format(*numbers) for numbers in self.levels(largest_bag))
+        reachable = f"inline(filter(array({levels}), level -> size BETWEEN level.smallest AND level.largest))"
+        top, bottom = self.nearness.max_distance.as_integer_ratio()
+        largest_partner = f"least(largest, size * {bottom}L div {bottom - top})"
+        needed = f"(1 + {self.nearness.allowed_differences('size', largest_partner)})"
+        return bags.selectExpr("*", reachable).selectExpr(
+            "*",
+            "size >= home_from AS home",
+            f"least(parts * bits, {needed} * {self.SPARE_EVERY + 1} div {self.SPARE_EVERY}) AS capacity",
         )
 
 
@@ -151,8 +156,8 @@ class MinHashScheme:
         band_miss = 1 - float(1 - nearness.max_distance) ** width
         return cls(nearness, width, math.ceil(math.log(cls.MISS_RATE, band_miss)) if band_miss else 1)
 
-    def signatures(self, bags: DataFrame, keys: list[str]) -> DataFrame:
-        """Sign each bag once per band."""
+    def signatures(self, bags: DataFrame, keys: list[str], largest_bag: int = MAX_BAG_SIZE) -> DataFrame:
+        """Sign each bag once per band, whatever the bags' sizes."""
         least = [f"min(xxhash64(token, {ordering}))" for ordering in range(self.width * self.bands)]
         bands = ", ".join(f"xxhash64({', '.join(least[band :: self.bands])})" for band in range(self.bands))
         tokens = _hashed(bags, keys).withColumn("token", F.explode("hashes"))

@@ -13,10 +13,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pairsift.functions.columns import union_all
 from pairsift.functions.grams import bag_size, gram_tokens
 from pairsift.operators.distance import DEFAULT_NEARNESS, Nearness, with_distance
 from pairsift.operators.joins import broadcast_if_small
@@ -36,40 +38,63 @@ LOPSIDED = 20
 SIGNATURE_SCHEMA = "handle BIGINT, size INT, signature BIGINT, sketch BIGINT, home BOOLEAN, capacity BIGINT"
 
 
+class Extent(NamedTuple):
+    """Upper bounds on a side's number of texts, their total length, and the longest one's length."""
+
+    texts: int
+    characters: int
+    longest: int
+
+    @staticmethod
+    def aggregate(text: Column | str) -> Column:
+        """The aggregate that measures the non-null values of a text column."""
+        length = F.coalesce(F.length(text), F.lit(0))
+        totals = F.count(text), F.sum(length), F.max(length)
+        return F.struct(*[F.zeroifnull(total).alias(name) for total, name in zip(totals, Extent._fields)])
+
+    def plus(self, other: Extent) -> Extent:
+        """Bounds for the texts of both."""
+        return Extent(self.texts + other.texts, self.characters + other.characters, max(self[2], other[2]))
+
+
 @dataclass(frozen=True)
 class TextIndex:
-    """One side of a similarity join: distinct rows (*block, text) that are cheap to read again.
+    """One side of a similarity join: a row (*block, text, ...) per distinct text, cheap to read again.
 
-    `text_count` and `gram_count` only size the work, so upper bounds will do. `stored` holds
-    signatures that were written earlier; without it they are computed as they are needed.
+    `stored` holds signatures that were written earlier; without it they are computed when needed.
+    Further columns of `texts` come out with the pairs, prefixed by `x_` or `y_`.
     """
 
     scheme: Scheme
     texts: DataFrame
-    text_count: int
-    gram_count: int
+    extent: Extent
     block: tuple[str, ...] = ()
     stored: DataFrame | None = None
 
     @classmethod
-    def of(cls, table: DataFrame, text: str, scheme: Scheme, block: Sequence[str] = ()) -> TextIndex:
-        """Index the distinct texts of a column under a given scheme."""
-        texts, measured = materialize_measured(
-            _usable(table, text, scheme.nearness, block).distinct(), grams=F.sum(F.length("text"))
-        )
-        return cls(scheme, texts, measured["rows"], measured["grams"] or 0, tuple(block))
+    def of(
+        cls, table: DataFrame, text: str, scheme: Scheme, block: Sequence[str] = (), **summaries: Column
+    ) -> TextIndex:
+        """Index the distinct texts of a column, each with named aggregates of its rows."""
+        groups = _usable(table, text, scheme.nearness, block).groupBy(*block, F.col(text).alias("text"))
+        named = [summary.alias(name) for name, summary in summaries.items()]
+        distinct = groups.agg(F.count("*"), *named).select(*block, "text", *summaries)
+        texts, measured = materialize_measured(distinct, extent=Extent.aggregate("text"))
+        return cls(scheme, texts, Extent(*measured["extent"]), tuple(block))
 
     @classmethod
-    def fitted(cls, table: DataFrame, text: str, nearness: Nearness, block: Sequence[str] = ()) -> TextIndex:
+    def fitted(
+        cls, table: DataFrame, text: str, nearness: Nearness, block: Sequence[str] = (), **summaries: Column
+    ) -> TextIndex:
         """Like `of`, under the exact scheme that suits the number of texts."""
-        index = cls.of(table, text, CoveringScheme(nearness), block)
-        return index.under(CoveringScheme.fitted(nearness, index.text_count))
+        index = cls.of(table, text, CoveringScheme(nearness), block, **summaries)
+        return index.under(CoveringScheme.fitted(nearness, index.extent.texts))
 
     @property
     def tasks(self) -> int:
         """How many tasks should share the work on this side's grams."""
         spark = self.texts.sparkSession
-        return task_count(spark, self.gram_count, LEAST_GRAMS_PER_TASK, MOST_GRAMS_PER_TASK)
+        return task_count(spark, self.extent.characters, LEAST_GRAMS_PER_TASK, MOST_GRAMS_PER_TASK)
 
     def signatures(self, tokens: Column | None = None) -> DataFrame:
         """Compute the signatures, from the texts or else from a column that has their tokens."""
@@ -77,7 +102,7 @@ class TextIndex:
         tokens = gram_tokens("text", q) if tokens is None else tokens
         spread = self.texts.withColumn("handle", F.xxhash64("text")).repartition(self.tasks, *keys)
         bags = spread.select(*keys, bag_size("text", q).alias("size"), tokens.alias("tokens"))
-        return self.scheme.signatures(bags, keys)
+        return self.scheme.signatures(bags, keys, self.extent.longest)
 
     def under(self, scheme: Scheme) -> TextIndex:
         """The same texts, to be signed by another scheme."""
@@ -113,11 +138,18 @@ def similarity_join(
 
 
 def similarity_self_join(
-    table: DataFrame, text: str, nearness: Nearness = DEFAULT_NEARNESS, *, block: Sequence[str] = ()
+    table: DataFrame,
+    text: str,
+    nearness: Nearness = DEFAULT_NEARNESS,
+    *,
+    block: Sequence[str] = (),
+    **summaries: Column,
 ) -> DataFrame:
-    """Like `similarity_join` within one table: each pair of different near texts once, with x < y."""
-    pairs = near_pairs(TextIndex.fitted(table, text, nearness, block))
-    return pairs.withColumns({"x": F.least("x", "y"), "y": F.greatest("x", "y")})
+    """Like `similarity_join` within one table: each pair of different near texts once, either way round.
+
+    `summaries` are named aggregates of each text's rows; `first=F.min("id")` adds `x_first` and `y_first`.
+    """
+    return near_pairs(TextIndex.fitted(table, text, nearness, block, **summaries))
 
 
 def index_sides(
@@ -131,23 +163,18 @@ def index_sides(
     scheme: type[Scheme] = CoveringScheme,
 ) -> tuple[TextIndex, TextIndex]:
     """Index two sides in one pass, under a scheme that is fitted to their sizes."""
-    on_left = F.col("_on_left")
-    sides = _usable(left, left_text, nearness, block).withColumn("_on_left", F.lit(True))
-    sides = sides.union(_usable(right, right_text, nearness, block).withColumn("_on_left", F.lit(False)))
-    texts, measured = materialize_measured(
-        sides.distinct(),
-        left_texts=F.count_if(on_left),
-        right_texts=F.count_if(~on_left),
-        left_grams=F.sum(F.when(on_left, F.length("text"))),
-        right_grams=F.sum(F.when(~on_left, F.length("text"))),
+    both = union_all(
+        _usable(table, text, nearness, block).select(*block, F.col(text).alias("text"), F.lit(side).alias("_side"))
+        for side, table, text in (("x", left, left_text), ("y", right, right_text))
     )
-    fitted = scheme.fitted(nearness, min(measured["left_texts"], measured["right_texts"]))
-
-    def side(name: str, rows: Column) -> TextIndex:
-        counts = measured[f"{name}_texts"], measured[f"{name}_grams"] or 0
-        return TextIndex(fitted, texts.where(rows).drop("_on_left"), *counts, tuple(block))
-
-    return side("left", on_left), side("right", ~on_left)
+    extents = {side: Extent.aggregate(F.expr(f"if(_side = '{side}', text, NULL)")) for side in "xy"}
+    texts, measured = materialize_measured(both.distinct(), **extents)
+    fitted = scheme.fitted(nearness, min(measured["x"].texts, measured["y"].texts))
+    x_index, y_index = (
+        TextIndex(fitted, texts.where(f"_side = '{side}'").drop("_side"), Extent(*measured[side]), tuple(block))
+        for side in "xy"
+    )
+    return x_index, y_index
 
 
 def near_pairs(left: TextIndex, right: TextIndex | None = None) -> DataFrame:
@@ -168,23 +195,18 @@ def candidate_pairs(left: TextIndex, right: TextIndex | None = None) -> DataFram
     block = list(left.block)
     x_signed = _joinable_signatures(left, right)
     y_signed = x_signed if within else _joinable_signatures(right, left)
-    meetings = _chunk_plan(left, right, x_signed).join(
-        _prefixed(x_signed, "x", block), _prefixed(y_signed, "y", block)
-    )
+    meetings = _chunk_plan(left, right, x_signed).join(_prefixed(x_signed, "x"), _prefixed(y_signed, "y"))
     allowed = left.scheme.nearness.allowed_differences("x_size", "y_size")
-    known_differences = F.expr("greatest(abs(x_size - y_size), bit_count(x_sketch ^ y_sketch))")
-    meetings = meetings.where(F.expr("x_home OR y_home") & (known_differences <= allowed))
+    known_differences = "greatest(abs(x_size - y_size), bit_count(x_sketch ^ y_sketch))"
+    meetings = meetings.where(f"(x_home OR y_home) AND {known_differences} <= {allowed}")
     if within:
         meetings = meetings.where("x_handle < y_handle")
     # Both sides use the same columns, which lets a self join shuffle its signatures only once.
-    needed = (F.least("x_capacity", "y_capacity") - allowed).alias("needed")
-    handles = (
-        meetings.groupBy(*block, "x_handle", "y_handle")
-        .agg((F.count("*") >= F.min(needed)).alias("enough"))
-        .where("enough")
-    )
-    with_x = handles.join(_texts_by_handle(left, "x"), [*block, "x_handle"])
-    return with_x.join(_texts_by_handle(right, "y"), [*block, "y_handle"]).select(*block, "x", "y")
+    enough = F.expr(f"count(*) >= min(least(x_capacity, y_capacity) - {allowed}) AS enough")
+    pairs = meetings.groupBy(*block, "x_handle", "y_handle").agg(enough).where("enough").drop("enough")
+    for side, index in (("x", left), ("y", right)):
+        pairs = pairs.join(_texts_by_handle(index, side), [*block, f"{side}_handle"])
+    return pairs.drop("x_handle", "y_handle")
 
 
 def attach_rows(pairs: DataFrame, x_rows: DataFrame, y_rows: DataFrame, block: Sequence[str] = ()) -> DataFrame:
@@ -203,13 +225,13 @@ def nearest_partner(pairs: DataFrame) -> DataFrame:
 
 
 def _usable(table: DataFrame, text: str, nearness: Nearness, block: Sequence[str]) -> DataFrame:
-    return table.select(*block, F.col(text).alias("text")).dropna().where(F.length("text") >= nearness.q)
+    return table.dropna(subset=[*block, text]).where(F.length(text) >= nearness.q)
 
 
 def _joinable_signatures(side: TextIndex, other: TextIndex) -> DataFrame:
     """A side's signatures, which are broadcast only after their true size has been measured."""
     signatures = side.signatures() if side.stored is None else side.stored
-    if side.gram_count * LOPSIDED < other.gram_count:
+    if side.extent.characters * LOPSIDED < other.extent.characters:
         signatures, is_small = broadcast_if_small(signatures)
         if is_small:
             return signatures
@@ -219,7 +241,7 @@ def _joinable_signatures(side: TextIndex, other: TextIndex) -> DataFrame:
 def _chunk_plan(left: TextIndex, right: TextIndex, signatures: DataFrame) -> ChunkPlan:
     """Split the signatures that very many texts share, such as those of a long common ending."""
     key = [*left.block, "signature"]
-    if left.text_count * right.text_count <= HARMLESS_COMPARISONS:
+    if left.extent.texts * right.extent.texts <= HARMLESS_COMPARISONS:
         return ChunkPlan.unsplit(key, signatures)
     return ChunkPlan.from_samples(key, _sampled_signatures(left), _sampled_signatures(right))
 
@@ -230,12 +252,13 @@ def _sampled_signatures(side: TextIndex) -> DataFrame:
     return replace(side, texts=sample_rows(side.texts)).signatures()
 
 
-def _prefixed(signatures: DataFrame, side: str, block: list[str]) -> DataFrame:
+def _prefixed(signatures: DataFrame, side: str) -> DataFrame:
     own = ("handle", "size", "sketch", "home", "capacity")
-    return signatures.select(*block, "signature", *[F.col(name).alias(f"{side}_{name}") for name in own])
+    return signatures.withColumnsRenamed({name: f"{side}_{name}" for name in own})
 
 
 def _texts_by_handle(index: TextIndex, side: str) -> DataFrame:
     """Texts whose handles collide merely bring each other along as further candidates."""
-    handle = F.xxhash64("text").alias(f"{side}_handle")
-    return index.texts.select(*index.block, handle, F.col("text").alias(side))
+    texts = index.texts.withColumn("handle", F.xxhash64("text"))
+    own = {name: f"{side}_{name}" for name in texts.columns if name not in index.block}
+    return texts.withColumnsRenamed({**own, "text": side})

@@ -11,10 +11,16 @@ from pairsift.functions.text import trimmed
 from pairsift.operators.components import connected_components
 from pairsift.operators.distance import DEFAULT_NEARNESS, with_distance
 from pairsift.operators.keys import keep_first, keep_last
-from pairsift.operators.similarity import attach_rows, similarity_join, similarity_self_join
+from pairsift.operators.similarity import (
+    TextIndex,
+    attach_rows,
+    near_pairs,
+    similarity_join,
+    similarity_self_join,
+)
 from pairsift.operators.skew import ChunkPlan, chunked_join
 from pairsift.sources.publish import publish_table
-from pairsift.sources.scratch import materialize, materialize_counted, scratch_folder
+from pairsift.sources.scratch import materialize_counted, scratch_folder
 from pairsift.sources.tables import read_table
 
 
@@ -85,14 +91,10 @@ def resolve_persons(students: DataFrame) -> DataFrame:
 
     Namesakes of one year are a single node of the graph, so they are never paired with each other.
     """
-    named = _named(students)
-    nodes = materialize(named.groupBy("byear", "name").agg(F.min("id").alias("node")))
-    links = similarity_self_join(nodes, "name", block=["byear"])
-    for end in "xy":
-        links = links.join(nodes.toDF("byear", end, f"{end}_node"), ["byear", end])
-    components = connected_components(links, "x_node", "y_node")
-    by_name = nodes.join(components, "node", "left").selectExpr(
-        "byear", "name", "coalesce(component, node) AS person_id"
+    names = TextIndex.fitted(_named(students), "name", DEFAULT_NEARNESS, ["byear"], node=F.min("id"))
+    components = connected_components(near_pairs(names), "x_node", "y_node")
+    by_name = names.texts.join(components, "node", "left").selectExpr(
+        "byear", "text AS name", "coalesce(component, node) AS person_id"
     )
     everyone = students.select("id", "byear", trimmed("name").alias("name"))
     persons = chunked_join(everyone, by_name, ["byear", "name"], "left")

@@ -12,7 +12,7 @@ from pairsift.domain.titles import matches_involving, sided_titles, split_sides
 from pairsift.functions.text import trimmed
 from pairsift.operators.distance import DEFAULT_NEARNESS
 from pairsift.operators.signatures import CoveringScheme
-from pairsift.operators.similarity import SIGNATURE_SCHEMA, TextIndex, near_pairs, nearest_partner
+from pairsift.operators.similarity import SIGNATURE_SCHEMA, Extent, TextIndex, near_pairs, nearest_partner
 from pairsift.operators.skew import chunked_join
 from pairsift.sources.scratch import materialize, scratch_folder
 from pairsift.sources.tables import read_table, stream_table
@@ -53,7 +53,7 @@ class GrowingTitleMatcher:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
-        self.titles = BatchTable(spark, f"{folder}/titles", "side STRING, text STRING, length INT")
+        self.titles = BatchTable(spark, f"{folder}/titles", "side STRING, text STRING")
         self.signatures = BatchTable(spark, f"{folder}/signatures", f"side STRING, {SIGNATURE_SCHEMA}")
         self.pairs = BatchTable(spark, f"{folder}/pairs", "x STRING, y STRING, distance DOUBLE")
 
@@ -67,7 +67,7 @@ class GrowingTitleMatcher:
         return self.pairs.read()
 
     def _match(self, added: DataFrame, _: int, batch_id: int) -> None:
-        texts = self.titles.append(added.selectExpr("side", "entry AS text", "length(entry) AS length"), batch_id)
+        texts = self.titles.append(added.withColumnRenamed("entry", "text"), batch_id)
         fresh = self._index(texts)
         fresh = replace(fresh, stored=self.signatures.append(fresh.signatures(), batch_id))
         listed = replace(self._index(self.titles.read()), stored=self.signatures.read())
@@ -75,8 +75,8 @@ class GrowingTitleMatcher:
 
     @staticmethod
     def _index(texts: DataFrame) -> TextIndex:
-        sizes = texts.agg(F.count("*"), F.sum("length")).first()
-        return TextIndex(GROWING_LIST_SCHEME, texts.drop("length"), *sizes, ("side",))
+        extent = Extent(*texts.agg(Extent.aggregate("text")).first()[0])
+        return TextIndex(GROWING_LIST_SCHEME, texts, extent, ("side",))
 
 
 def stream_search_match(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
