@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairsift.functions.columns import computed_once
 from pairsift.functions.text import after_first, strict_integer
 from pairsift.sources.text import file_tag, read_named_files
 
@@ -21,6 +20,10 @@ STUDENT_FIELDS = ("id", "name", "byear")
 MARKS = ("s1", "s2", "s3")
 SCORE_FIELDS = ("id", *MARKS, "extra")
 
+# Lines of these shapes, whose numbers are too short to overflow, are valid without a closer look.
+_PLAIN_STUDENT_LINE = r"\A[+-]?[0-9]{1,18},[^,]*,[+-]?[0-9]{1,9}\z"
+_PLAIN_SCORE_LINE = r"\A[+-]?[0-9]{1,18}(?:,[+-]?[0-9]{1,9}){3}(?:,|\z)"
+
 
 class MalformedLineError(ValueError):
     """A strict job met a line that does not fit its file's format."""
@@ -39,35 +42,25 @@ def read_roster(spark: SparkSession, folder: str) -> DataFrame:
 def parse_roster(lines: DataFrame) -> DataFrame:
     """Parse those rows of (file_name, line, ...) that belong to the student file or the score file.
 
-    Adds the typed fields of both formats, the `payload` after the first comma, and `reason`, which
-    is null for a valid line and otherwise the first of `empty`, `field_count`, `bad_id` and
-    `bad_number` that applies.
+    Adds `reason`, which is null for a valid line and otherwise the first of `empty`, `field_count`,
+    `bad_id` and `bad_number` that applies. For valid lines it also gives the typed fields of their
+    format and the `payload` after the first comma. Fields that a job does not use cost nothing.
     """
     is_student = F.col("file_name") == STUDENT_FILE
-    split = lines.where(F.col("file_name").isin(STUDENT_FILE, SCORE_FILE)).withColumn(
-        "_fields", computed_once(F.split("line", ",", len(SCORE_FIELDS)))
-    )
-    field = [F.get("_fields", index) for index in range(len(SCORE_FIELDS))]
-    typed = split.withColumns(
+    is_score = ~is_student
+    up_to_marks = F.substring_index("line", ",", 1 + len(MARKS))
+    extra = F.when(up_to_marks != F.col("line"), F.substr("line", F.length(up_to_marks) + 2))
+    return lines.where(F.col("file_name").isin(STUDENT_FILE, SCORE_FILE)).withColumns(
         {
-            "id": strict_integer(field[0], "bigint"),
-            "name": F.when(is_student, field[1]),
-            "byear": F.when(is_student, strict_integer(field[2], "int")),
-            **{mark: F.when(~is_student, strict_integer(field[n], "int")) for n, mark in enumerate(MARKS, 1)},
-            "extra": F.when(~is_student, field[4]),
+            "id": _field(1).try_cast("bigint"),
+            "name": F.when(is_student, _field(2)),
+            "byear": F.when(is_student, _field(3).try_cast("int")),
+            **{mark: F.when(is_score, _field(n).try_cast("int")) for n, mark in enumerate(MARKS, 2)},
+            "extra": F.when(is_score, extra),
             "payload": after_first("line", ","),
+            "reason": F.when(is_student, _student_fault()).otherwise(_score_fault()),
         }
     )
-    count = F.size("_fields")
-    wrong_count = F.when(is_student, count != len(STUDENT_FIELDS)).otherwise(count <= len(MARKS))
-    reason = (
-        F.when(F.col("line") == "", "empty")
-        .when(wrong_count, "field_count")
-        .when(F.expr("id IS NULL"), "bad_id")
-        .when(is_student & F.expr("byear IS NULL"), "bad_number")
-        .when(~is_student & F.expr("s1 IS NULL OR s2 IS NULL OR s3 IS NULL"), "bad_number")
-    )
-    return typed.withColumn("reason", reason).drop("_fields")
 
 
 def valid_lines(parsed: DataFrame, file_name: str | None = None) -> DataFrame:
@@ -87,3 +80,27 @@ def reject_malformed(parsed: DataFrame) -> None:
     example = malformed_lines(parsed).first()
     if example is not None:
         raise MalformedLineError(f"{example.file_name}: {example.reason} in line {example.line!r}")
+
+
+def _field(number: int) -> Column:
+    return F.expr(f"substring_index(substring_index(line, ',', {number}), ',', -1)")
+
+
+def _student_fault() -> Column:
+    return _fault(_PLAIN_STUDENT_LINE, f"regexp_count(line, ',') <> {len(STUDENT_FIELDS) - 1}", [3])
+
+
+def _score_fault() -> Column:
+    return _fault(_PLAIN_SCORE_LINE, f"regexp_count(line, ',') < {len(MARKS)}", [2, 3, 4])
+
+
+def _fault(plain_shape: str, wrong_field_count: str, number_fields: list[int]) -> Column:
+    fault = (
+        F.when(F.col("line").rlike(plain_shape), None)
+        .when(F.col("line") == "", "empty")
+        .when(F.expr(wrong_field_count), "field_count")
+        .when(strict_integer(_field(1), "bigint").isNull(), "bad_id")
+    )
+    for number in number_fields:
+        fault = fault.when(strict_integer(_field(number), "int").isNull(), "bad_number")
+    return fault

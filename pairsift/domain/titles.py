@@ -9,7 +9,8 @@ from pairsift.functions.grams import gram_counts
 from pairsift.functions.text import trimmed
 from pairsift.operators.distance import DEFAULT_NEARNESS, Nearness
 from pairsift.operators.signatures import CoveringScheme, Scheme
-from pairsift.operators.similarity import TextIndex, near_pairs, similarity_join
+from pairsift.operators.similarity import near_pairs
+from pairsift.operators.text_index import TextIndex, index_sides
 from pairsift.sources.text import file_tag
 
 Y_FILE = "s2.txt"
@@ -49,12 +50,18 @@ def reviewed_pairs(reviews: DataFrame) -> DataFrame:
     return reviews.select("review_id", trimmed("title_x").alias("x"), trimmed("title_y").alias("y"), "is_same")
 
 
+def index_lists(
+    lines: DataFrame, nearness: Nearness = DEFAULT_NEARNESS, scheme: type[Scheme] = CoveringScheme
+) -> tuple[TextIndex, TextIndex]:
+    """The X entries and the Y entries, ready to be joined."""
+    return index_sides(sided_titles(lines, q=nearness.q), "entry", "side = 'X'", nearness, scheme=scheme)
+
+
 def near_titles(
     lines: DataFrame, nearness: Nearness = DEFAULT_NEARNESS, scheme: type[Scheme] = CoveringScheme
 ) -> DataFrame:
     """(x, y, common, union_size, distance) for each X entry and Y entry near it, distance 0 included."""
-    x_titles, y_titles = split_sides(sided_titles(lines, q=nearness.q))
-    return similarity_join(x_titles, "entry", y_titles, "entry", nearness, scheme=scheme)
+    return near_pairs(*index_lists(lines, nearness, scheme))
 
 
 def match_titles(
@@ -69,6 +76,6 @@ def matches_involving(fresh: TextIndex, listed: TextIndex) -> DataFrame:
 
     If `listed` includes the fresh titles, matches among those are found too, and reported once.
     """
-    facing = fresh.map_blocks(lambda rows: rows.withColumn("side", F.expr("if(side = 'X', 'Y', 'X')")))
+    facing = fresh.map_tables(lambda rows: rows.withColumn("side", F.expr("if(side = 'X', 'Y', 'X')")))
     pairs = near_pairs(facing, listed).where(IS_MATCH)
     return pairs.selectExpr("if(side = 'Y', x, y) AS x", "if(side = 'Y', y, x) AS y", "distance").distinct()

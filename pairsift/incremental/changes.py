@@ -24,6 +24,4 @@ def merge_newer(
     stored = store.lookup(table, latest)
     compared = latest.join(stored.select(*key, F.struct(*stored.columns).alias("old")), list(key), "left")
     is_newer = F.struct(*version) > F.struct(*[f"old.{name}" for name in version])
-    news = materialize(compared.where(F.col("old").isNull() | is_newer))
-    store.merge(table, news, key)
-    return news
+    return store.merge(table, compared.where(F.col("old").isNull() | is_newer), key)

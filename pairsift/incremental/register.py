@@ -9,7 +9,7 @@ from pairsift.domain.exams import SCORE_RULE, STUDENT_RULE, last_scores
 from pairsift.functions.columns import holds
 from pairsift.incremental.changes import merge_newer
 from pairsift.operators.prime_filter import MEDIUM, PrimeFilter, Primes, positions, words_of_positions
-from pairsift.sources.scratch import materialize, scratch_folder
+from pairsift.sources.scratch import scratch_folder
 from pairsift.sources.store import Store
 from pairsift.sources.tables import read_table
 
@@ -61,17 +61,13 @@ class HonourRoll:
             entries = high.select(entry.alias("new"), "id", "old.present", "old.name", "old.byear").select(
                 "id", "new", entry.alias("old")
             )
-            altered = materialize(
-                entries.where("new IS DISTINCT FROM old").selectExpr(
-                    "id",
-                    "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'updated' END"
-                    " AS action",
-                    "coalesce(new, old).name AS name",
-                    "coalesce(new, old).byear AS byear",
-                )
+            altered = entries.where("new IS DISTINCT FROM old").selectExpr(
+                "id",
+                "if(old IS NULL, 'added', if(new IS NULL, 'removed', 'updated')) AS action",
+                "coalesce(new, old).name AS name",
+                "coalesce(new, old).byear AS byear",
             )
-            self.store.merge("roll", altered, "id", delete_where="action = 'removed'")
-        return altered
+            return self.store.merge("roll", altered, "id", delete_where="action = 'removed'")
 
     def read(self) -> DataFrame:
         """(id, name, byear) of the students on the roll."""
@@ -101,13 +97,11 @@ class CountingFilter:
                 .select("id", (F.col("now") - is_member).alias("hits"))
             )
             gains = _hits_by_position(moves.where("hits <> 0"), self.store.notes["primes"])
-            altered = materialize(
-                gains.where("hits <> 0")
-                .join(self.store.read("hits").withColumnRenamed("hits", "hits_before"), "position", "left")
-                .fillna({"hits_before": 0})
-                .selectExpr("position", "hits_before", "hits_before + hits AS hits")
+            stored = self.store.read("hits").withColumnRenamed("hits", "stored")
+            counts = gains.where("hits <> 0").join(stored, "position", "left").selectExpr(
+                "position", "zeroifnull(stored) AS hits_before", "zeroifnull(stored) + hits AS hits"
             )
-            self.store.merge("hits", altered, "position", delete_where="hits = 0")
+            altered = self.store.merge("hits", counts, "position", delete_where="hits = 0")
         return altered.withColumnRenamed("hits", "hits_after")
 
     def read(self) -> PrimeFilter:

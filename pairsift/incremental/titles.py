@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +17,10 @@ from pairsift.functions.columns import holds
 from pairsift.incremental.changes import merge_newer
 from pairsift.operators.distance import DEFAULT_NEARNESS
 from pairsift.operators.signatures import CoveringScheme
-from pairsift.operators.similarity import Extent, TextIndex, near_pairs
+from pairsift.operators.similarity import near_pairs
 from pairsift.operators.skew import chunked_join
-from pairsift.sources.scratch import materialize, scratch_folder
+from pairsift.operators.text_index import Extent, TextIndex
+from pairsift.sources.scratch import scratch_folder
 from pairsift.sources.store import Store
 from pairsift.sources.tables import read_table
 
@@ -47,8 +46,7 @@ class GramIndex:
         with self.store.commit():
             flipped = _merge_changes(self.store, changes)
             rows = entry_grams(flipped).selectExpr(*_GRAM_KEY, "n", "if(present, 'insert', 'delete') AS action")
-            self.store.merge("grams", rows, _GRAM_KEY, delete_where="action = 'delete'")
-        return rows
+            return self.store.merge("grams", rows, _GRAM_KEY, delete_where="action = 'delete'")
 
     def read(self) -> DataFrame:
         """The index."""
@@ -70,7 +68,7 @@ class TitleMatches:
         with self.store.first_commit():
             index = TextIndex.fitted(_store_entries(self.store, lines), "entry", DEFAULT_NEARNESS, ["side"])
             self.store.note(depth=index.scheme.depth, extent=list(index.extent))
-            index = replace(index, stored=self.store.replace("signatures", index.signatures(), _SIGNATURE_KEY))
+            index = index.with_signatures(self.store.replace("signatures", index.signatures(), _SIGNATURE_KEY))
             matches = near_pairs(index.only("side", "X"), index.only("side", "Y")).where(IS_MATCH)
             self.store.replace("matches", matches.select(*_PAIR_KEY, "distance"), _PAIR_KEY)
 
@@ -79,17 +77,15 @@ class TitleMatches:
         with self.store.commit():
             flipped = _merge_changes(self.store, changes)
             signed = TextIndex.of(flipped, "entry", self._scheme(), ["side", "present"])
-            signed = replace(signed, stored=materialize(signed.signatures()))
-            self.store.merge("signatures", signed.stored, _SIGNATURE_KEY, delete_where="NOT present")
+            signed = signed.with_signatures(
+                self.store.merge("signatures", signed.signatures(), _SIGNATURE_KEY, delete_where="NOT present")
+            )
             self.store.note(extent=list(signed.extent.plus(Extent(*self.store.notes["extent"]))))
 
             added = matches_involving(signed.only("present", True), self._listed())
             removed = self._matches_of(flipped.where("NOT present"))
-            altered = materialize(
-                added.withColumn("status", F.lit("added")).union(removed.withColumn("status", F.lit("removed")))
-            )
-            self.store.merge("matches", altered, _PAIR_KEY, delete_where="status = 'removed'")
-        return altered
+            altered = added.selectExpr("*", "'added' AS status").union(removed.selectExpr("*", "'removed'"))
+            return self.store.merge("matches", altered, _PAIR_KEY, delete_where="status = 'removed'")
 
     def read(self) -> DataFrame:
         """The matches."""

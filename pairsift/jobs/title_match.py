@@ -12,8 +12,6 @@ Titles may hold blanks, so programs should read `pairs` and leave `final` to peo
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +28,9 @@ from pairsift.operators.distance import DEFAULT_NEARNESS, Nearness, distance_fro
 from pairsift.operators.joins import lookup_join
 from pairsift.operators.ordering import with_chunks
 from pairsift.operators.signatures import CoveringScheme
-from pairsift.operators.similarity import Extent, TextIndex, candidate_pairs
+from pairsift.operators.similarity import candidate_pairs
 from pairsift.operators.skew import CHUNK_ROWS
+from pairsift.operators.text_index import Extent, TextIndex
 from pairsift.sources.publish import is_finished, publish_table, publishing, read_published
 from pairsift.sources.scratch import materialize_measured, scratch_scope, write_table
 from pairsift.sources.text import read_text_folder, write_lines
@@ -123,11 +122,11 @@ def run_pair_stage(spark: SparkSession, output_folder: str) -> DataFrame:
     tokens = F.flatten(F.collect_list(numbered_occurrences(F.col("gram"), F.col("n")))).alias("tokens")
     with scratch_scope(spark):
         bags = postings.groupBy("side", F.col("entry").alias("text")).agg(tokens)
-        bags, measured = materialize_measured(bags, extent=Extent.aggregate("text"))
+        bags, measured = materialize_measured(bags, extent=Extent.aggregate())
         scheme = CoveringScheme.fitted(DEFAULT_NEARNESS, measured["rows"])
         index = TextIndex(scheme, bags, Extent(*measured["extent"]), ("side",))
-        index = replace(index, texts=bags.drop("tokens"), stored=index.signatures(F.col("tokens")))
-        candidates = candidate_pairs(index.only("side", "X"), index.only("side", "Y"))
+        index = index.with_signatures(index.sign(F.col("tokens")))
+        candidates = candidate_pairs(index.only("side", "X"), index.only("side", "Y")).select("x", "y")
         pairs = distance_from_gram_rows(candidates, *split_sides(postings), GRAM_LENGTH)
         matches = pairs.where(DEFAULT_NEARNESS.accepts()).where(IS_MATCH)
         return publish_table(matches, f"{output_folder}/{PAIRS}", redo=True)

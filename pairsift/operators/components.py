@@ -2,31 +2,39 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairsift.operators.skew import chunked_join
+from pairsift.operators.skew import ChunkPlan, chunked_join
 from pairsift.sources.scratch import materialize, materialize_counted
 
+MAX_REMAINDER_EDGES = 50_000
 _JOINS_PER_PLAN = 6
 
 
-def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
+def connected_components(
+    edges: DataFrame, a: str, b: str, *, max_remainder_edges: int = MAX_REMAINDER_EDGES
+) -> DataFrame:
     """(node, component, members) for each node with an edge to another; `component` is its least node.
 
     In every pass each node joins the neighbour, or itself, with the lowest hash, and the edges are
     rewritten between these leaders. The graph shrinks by a constant share each time, so even a long
     chain takes only a logarithmic number of passes, and no task ever holds a whole neighbourhood.
+    Once at most `max_remainder_edges` are left, a union-find over those replaces the last passes.
     """
     graph, edge_count = materialize_counted(_simple_graph(edges, a, b))
     passes = []
-    while edge_count or not passes:
-        leaders = _leaders(graph, seed=len(passes))
-        passes.append((leaders, 2 * edge_count))
-        for end in ("a", "b"):
-            renamed = leaders.selectExpr(f"node AS {end}", f"leader AS {end}_leader")
-            graph = chunked_join(graph, renamed, end, left_rows=edge_count)
-        graph, edge_count = materialize_counted(_simple_graph(graph, "a_leader", "b_leader"))
+    while edge_count > max_remainder_edges or not passes:
+        leaders, node_count = materialize_counted(_leaders(graph, seed=len(passes)))
+        passes.append((leaders, node_count))
+        rewritten = graph
+        for end in "ab":
+            plan = ChunkPlan.of(end, graph, left_rows=edge_count)
+            rewritten = plan.join(rewritten, leaders.toDF(end, f"{end}_leader"))
+        graph, edge_count = materialize_counted(_simple_graph(rewritten, "a_leader", "b_leader"))
+    if edge_count:
+        passes.append((_roots_of_remainder(graph), 2 * edge_count))
 
     roots, node_count = materialize_counted(_follow_leaders(passes))
     components = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("members"))
@@ -39,9 +47,26 @@ def _simple_graph(edges: DataFrame, a: str, b: str) -> DataFrame:
 
 
 def _leaders(graph: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(end, F.lit(seed)).alias("rank"), F.col(end).alias("id")) for end in "ab"]
-    offers = graph.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["id"].alias("leader"))
+    ends = ", ".join(f"struct(xxhash64({end}, {seed}) AS rank, {end} AS id)" for end in "ab")
+    offers = graph.selectExpr("explode(array(a, b)) AS node", f"least({ends}) AS offer")
+    return offers.groupBy("node").agg(F.expr("min(offer).id AS leader"))
+
+
+def _roots_of_remainder(graph: DataFrame) -> DataFrame:
+    def union_find(edges: pa.Table) -> pa.Table:
+        parent = {}
+
+        def root(node: object) -> object:
+            while parent.setdefault(node, node) != node:
+                parent[node] = parent[parent[node]]
+                node = parent[node]
+            return node
+
+        for a, b in zip(edges["a"].to_pylist(), edges["b"].to_pylist(), strict=True):
+            parent[root(a)] = root(b)
+        return pa.table({"a": list(parent), "b": [root(node) for node in parent]}, schema=edges.schema)
+
+    return graph.groupBy().applyInArrow(union_find, graph.schema).toDF("node", "leader")
 
 
 def _follow_leaders(passes: list[tuple[DataFrame, int]]) -> DataFrame:

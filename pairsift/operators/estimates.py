@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairsift.functions.columns import union_all
-from pairsift.operators.distance import DEFAULT_NEARNESS, Nearness
 from pairsift.operators.joins import lookup_join
 from pairsift.operators.signatures import CoveringScheme
-from pairsift.operators.similarity import TextIndex, index_sides, near_pairs
+from pairsift.operators.similarity import near_pairs
 from pairsift.operators.sketches import distinct_sketches
+from pairsift.operators.text_index import TextIndex
 from pairsift.sources.scratch import materialize
 from pairsift.sources.tables import small_table
 
@@ -86,13 +86,7 @@ def estimate_key_overlaps(tables: Mapping[str, DataFrame], key: str) -> DataFram
 
 
 def estimate_near_pairs(
-    left: DataFrame,
-    left_text: str,
-    right: DataFrame,
-    right_text: str,
-    nearness: Nearness = DEFAULT_NEARNESS,
-    *,
-    sample_texts: int = FIRST_SAMPLE_TEXTS,
+    x_index: TextIndex, y_index: TextIndex, *, sample_texts: int = FIRST_SAMPLE_TEXTS
 ) -> DataFrame:
     """One row (pairs, x_entries): the near pairs at a distance above 0, and the left texts in them.
 
@@ -100,14 +94,13 @@ def estimate_near_pairs(
     stream past a broadcast instead of being shuffled. Lists hardly larger than a sample are
     simply counted.
     """
-    x_index, y_index = index_sides(left, left_text, right, right_text, nearness)
     rate = _capped(sample_texts / max(1, x_index.extent.texts))
     while rate < 1:
         partners = _sampled_partner_counts(x_index, y_index, rate)
         pairs, entries = partners.agg(_scaled_sum(F.col("count")), _scaled_sum(F.lit(1))).first()
         if _is_precise(*pairs) and _is_precise(*entries):
             row = round(pairs.total), round(entries.total)
-            return small_table(left.sparkSession, [row], "pairs BIGINT, x_entries BIGINT")
+            return small_table(partners.sparkSession, [row], "pairs BIGINT, x_entries BIGINT")
         rate = _capped(rate * RATE_GROWTH)
     return _partner_counts(x_index, y_index).agg(
         F.coalesce(F.sum("count"), F.lit(0)).alias("pairs"), F.count("*").alias("x_entries")

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pairsift.functions.columns import union_all
 from pairsift.operators.components import connected_components
 from pairsift.operators.keys import keep_first
-from pairsift.operators.skew import chunked_join
+from pairsift.operators.skew import ChunkPlan, chunked_join
 from pairsift.sources.scratch import materialize, materialize_counted
 
-MAX_WALKED_PAIRS = 1_000_000
+MAX_WALKED_PAIRS = 250_000
 # A pass that leaves more than this share of the open pairs is making little headway.
 STALLED_SHARE = 0.8
 
@@ -25,20 +25,25 @@ def greedy_matching(
     """Accept each of the distinct pairs, by `order`, x and y, unless an accepted one has its x or y.
 
     A pair that comes first for both its ends is certain to be accepted, so each pass accepts all
-    of those and drops their rivals. Passes stall on long chains of ties; connected groups of at
-    most `max_walked_pairs` are then each walked inside a task, and passes go on for larger ones.
+    of those and drops their rivals. Passes stall on long chains of ties, and are wasteful on the
+    last few pairs. The open pairs are then split into independent groups, each group of at most
+    `max_walked_pairs` is walked inside a task, and passes go on for larger ones.
     """
     order = [*order, x, y]
     remaining, count = materialize_counted(pairs)
     accepted = [remaining.limit(0)]
     while count:
         first_for_y = keep_first(remaining, y, order).select(x, y)
-        certain = keep_first(remaining, x, order).join(first_for_y, [x, y], "left_semi")
+        certain = materialize(keep_first(remaining, x, order).join(first_for_y, [x, y], "left_semi"))
         accepted.append(certain)
+        unblocked, before = remaining, count
         for end in (x, y):
-            remaining = chunked_join(remaining, certain.select(end), end, "left_anti", left_rows=count)
-        before = count
-        remaining, count = materialize_counted(remaining)
+            plan = ChunkPlan.of(end, remaining, left_rows=count)
+            unblocked = plan.join(unblocked, certain.select(end), "left_anti")
+        remaining, count = materialize_counted(unblocked)
+
+        if 0 < count <= max_walked_pairs:
+            return union_all([*accepted, _walk_groups(remaining.withColumn("_group", F.lit(0)), x, y, order)])
         if count > STALLED_SHARE * before:
             grouped = _with_groups(remaining, x, y, count)
             fits = F.col("_pairs") <= max_walked_pairs

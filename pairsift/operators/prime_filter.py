@@ -57,8 +57,8 @@ def filter_words(table: DataFrame, key: str, *prime_lists: Primes, by: Sequence[
     Null keys are skipped, and words without any set position are absent. Works on streams too.
     """
     hits = ", ".join(
-        f"struct({filter_size(primes)} AS size, {_position(key, prime)} AS position)"
-        for primes in prime_lists
+        f"struct({size} AS size, {_position(key, prime)} AS position)"
+        for size, primes in zip(map(filter_size, prime_lists), prime_lists, strict=True)
         for prime in primes
     )
     placed = table.where(F.col(key).isNotNull()).select(*by, F.expr(f"inline(array({hits}))"))

@@ -80,14 +80,16 @@ class CoveringScheme:
         threshold = self.nearness.max_distance
         if threshold == 0:
             return [Level(1, 1, MAX_BAG_SIZE, 1, 1)]
+        largest_partner = min(MAX_BAG_SIZE, max(1, largest_bag) / (1 - threshold))
         levels, home_from, capacity = [], 1, 1
-        while (smallest := math.ceil(home_from * (1 - threshold))) <= max(1, largest_bag):
+        while home_from <= largest_partner:
             parts = math.ceil(capacity / self.depth)
             bits = math.ceil(capacity / parts)
             capacity = parts * bits
             usable = capacity - capacity // self.SPARE_EVERY
             largest = math.ceil(usable * (2 - threshold) / (2 * threshold)) - 1
             if largest >= home_from:
+                smallest = math.ceil(home_from * (1 - threshold))
                 levels.append(Level(smallest, home_from, min(largest, MAX_BAG_SIZE), parts, bits))
                 home_from = largest + 1
             capacity = max(capacity + 1, int(capacity * self.LEVEL_GROWTH))
@@ -160,7 +162,8 @@ class MinHashScheme:
         """Sign each bag once per band, whatever the bags' sizes."""
         least = [f"min(xxhash64(token, {ordering}))" for ordering in range(self.width * self.bands)]
         bands = ", ".join(f"xxhash64({', '.join(least[band :: self.bands])})" for band in range(self.bands))
-        tokens = _hashed(bags, keys).withColumn("token", F.explode("hashes"))
+        # No bag is empty. A plain explode would have Catalyst check that by tokenising a second time.
+        tokens = _hashed(bags, keys).withColumn("token", F.explode_outer("hashes"))
         banded = tokens.groupBy(*keys, "size", "sketch").agg(F.expr(f"array({bands})").alias("bands"))
         return banded.select(
             *keys,

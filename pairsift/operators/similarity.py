@@ -11,113 +11,26 @@ Optional `block` columns must be equal, and not null, in the two rows of a pair.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairsift.functions.columns import union_all
-from pairsift.functions.grams import bag_size, gram_tokens
 from pairsift.operators.distance import DEFAULT_NEARNESS, Nearness, with_distance
 from pairsift.operators.joins import broadcast_if_small
 from pairsift.operators.keys import keep_first
 from pairsift.operators.signatures import CoveringScheme, Scheme
-from pairsift.operators.skew import ChunkPlan, many_to_many_join, sample_rows
-from pairsift.session import task_count
-from pairsift.sources.scratch import materialize, materialize_measured
-
-LEAST_GRAMS_PER_TASK = 20_000
-MOST_GRAMS_PER_TASK = 4_000_000
-# One task gets through this many sketch comparisons in seconds; below it no list needs splitting.
-HARMLESS_COMPARISONS = 10**9
-# A side with this many times fewer grams than the other is worth measuring for a broadcast.
+from pairsift.operators.skew import ChunkPlan, many_to_many_join
+from pairsift.operators.text_index import TextIndex, index_sides
+from pairsift.sources.scratch import materialize
+
+# With at most this many possible pairs, even a signature that a third of each side shares leaves
+# one task with only seconds of sketch comparisons, so crowded signatures are not looked for.
+HARMLESS_PAIRS = 10**10
+# A side with this many times fewer characters than the other is worth measuring for a broadcast.
 LOPSIDED = 20
 
-SIGNATURE_SCHEMA = "handle BIGINT, size INT, signature BIGINT, sketch BIGINT, home BOOLEAN, capacity BIGINT"
-
-
-class Extent(NamedTuple):
-    """Upper bounds on a side's number of texts, their total length, and the longest one's length."""
-
-    texts: int
-    characters: int
-    longest: int
-
-    @staticmethod
-    def aggregate(text: Column | str) -> Column:
-        """The aggregate that measures the non-null values of a text column."""
-        length = F.coalesce(F.length(text), F.lit(0))
-        totals = F.count(text), F.sum(length), F.max(length)
-        return F.struct(*[F.zeroifnull(total).alias(name) for total, name in zip(totals, Extent._fields)])
-
-    def plus(self, other: Extent) -> Extent:
-        """Bounds for the texts of both."""
-        return Extent(self.texts + other.texts, self.characters + other.characters, max(self[2], other[2]))
-
-
-@dataclass(frozen=True)
-class TextIndex:
-    """One side of a similarity join: a row (*block, text, ...) per distinct text, cheap to read again.
-
-    `stored` holds signatures that were written earlier; without it they are computed when needed.
-    Further columns of `texts` come out with the pairs, prefixed by `x_` or `y_`.
-    """
-
-    scheme: Scheme
-    texts: DataFrame
-    extent: Extent
-    block: tuple[str, ...] = ()
-    stored: DataFrame | None = None
-
-    @classmethod
-    def of(
-        cls, table: DataFrame, text: str, scheme: Scheme, block: Sequence[str] = (), **summaries: Column
-    ) -> TextIndex:
-        """Index the distinct texts of a column, each with named aggregates of its rows."""
-        groups = _usable(table, text, scheme.nearness, block).groupBy(*block, F.col(text).alias("text"))
-        named = [summary.alias(name) for name, summary in summaries.items()]
-        distinct = groups.agg(F.count("*"), *named).select(*block, "text", *summaries)
-        texts, measured = materialize_measured(distinct, extent=Extent.aggregate("text"))
-        return cls(scheme, texts, Extent(*measured["extent"]), tuple(block))
-
-    @classmethod
-    def fitted(
-        cls, table: DataFrame, text: str, nearness: Nearness, block: Sequence[str] = (), **summaries: Column
-    ) -> TextIndex:
-        """Like `of`, under the exact scheme that suits the number of texts."""
-        index = cls.of(table, text, CoveringScheme(nearness), block, **summaries)
-        return index.under(CoveringScheme.fitted(nearness, index.extent.texts))
-
-    @property
-    def tasks(self) -> int:
-        """How many tasks should share the work on this side's grams."""
-        spark = self.texts.sparkSession
-        return task_count(spark, self.extent.characters, LEAST_GRAMS_PER_TASK, MOST_GRAMS_PER_TASK)
-
-    def signatures(self, tokens: Column | None = None) -> DataFrame:
-        """Compute the signatures, from the texts or else from a column that has their tokens."""
-        q, keys = self.scheme.nearness.q, [*self.block, "handle"]
-        tokens = gram_tokens("text", q) if tokens is None else tokens
-        spread = self.texts.withColumn("handle", F.xxhash64("text")).repartition(self.tasks, *keys)
-        bags = spread.select(*keys, bag_size("text", q).alias("size"), tokens.alias("tokens"))
-        return self.scheme.signatures(bags, keys, self.extent.longest)
-
-    def under(self, scheme: Scheme) -> TextIndex:
-        """The same texts, to be signed by another scheme."""
-        return replace(self, scheme=scheme, stored=None)
-
-    def only(self, column: str, value: object) -> TextIndex:
-        """The part of the index with one value in a block column, without that column."""
-        part = self.map_blocks(lambda rows: rows.where(F.col(column) == value).drop(column))
-        return replace(part, block=tuple(name for name in self.block if name != column))
-
-    def map_blocks(self, change: Callable[[DataFrame], DataFrame]) -> TextIndex:
-        """Filter or relabel the block columns of texts and stored signatures alike."""
-        stored = None if self.stored is None else change(self.stored)
-        return replace(self, texts=change(self.texts), stored=stored)
-
 
 def similarity_join(
     left: DataFrame,
@@ -134,7 +47,11 @@ def similarity_join(
     Returns (*block, x, y, common, union_size, distance). Null texts and those shorter than a gram
     match nothing. The result is complete unless `scheme` is `MinHashScheme`.
     """
-    return near_pairs(*index_sides(left, left_text, right, right_text, nearness, block=block, scheme=scheme))
+    both = union_all(
+        table.select(*block, F.col(text).alias("text"), F.lit(is_left).alias("is_left"))
+        for table, text, is_left in ((left, left_text, True), (right, right_text, False))
+    )
+    return near_pairs(*index_sides(both, "text", "is_left", nearness, block=block, scheme=scheme))
 
 
 def similarity_self_join(
@@ -145,68 +62,36 @@ def similarity_self_join(
     block: Sequence[str] = (),
     **summaries: Column,
 ) -> DataFrame:
-    """Like `similarity_join` within one table: each pair of different near texts once, either way round.
+    """Like `similarity_join` within one table: each pair of different near texts once, in either order.
 
     `summaries` are named aggregates of each text's rows; `first=F.min("id")` adds `x_first` and `y_first`.
     """
     return near_pairs(TextIndex.fitted(table, text, nearness, block, **summaries))
 
 
-def index_sides(
-    left: DataFrame,
-    left_text: str,
-    right: DataFrame,
-    right_text: str,
-    nearness: Nearness,
-    *,
-    block: Sequence[str] = (),
-    scheme: type[Scheme] = CoveringScheme,
-) -> tuple[TextIndex, TextIndex]:
-    """Index two sides in one pass, under a scheme that is fitted to their sizes."""
-    both = union_all(
-        _usable(table, text, nearness, block).select(*block, F.col(text).alias("text"), F.lit(side).alias("_side"))
-        for side, table, text in (("x", left, left_text), ("y", right, right_text))
-    )
-    extents = {side: Extent.aggregate(F.expr(f"if(_side = '{side}', text, NULL)")) for side in "xy"}
-    texts, measured = materialize_measured(both.distinct(), **extents)
-    fitted = scheme.fitted(nearness, min(measured["x"].texts, measured["y"].texts))
-    x_index, y_index = (
-        TextIndex(fitted, texts.where(f"_side = '{side}'").drop("_side"), Extent(*measured[side]), tuple(block))
-        for side in "xy"
-    )
-    return x_index, y_index
-
-
 def near_pairs(left: TextIndex, right: TextIndex | None = None) -> DataFrame:
     """The near pairs between two indexes, or those within one, as `similarity_join` gives them."""
     nearness = left.scheme.nearness
-    tasks = max(left.tasks, (right or left).tasks)
     # Candidates are few bytes but much work, and one text may be in very many of them.
-    candidates = candidate_pairs(left, right).repartition(tasks, "x", "y")
+    candidates = candidate_pairs(left, right).repartition(max(left.tasks, (right or left).tasks), "x", "y")
     return with_distance(candidates, "x", "y", nearness.q).where(nearness.accepts())
 
 
 def candidate_pairs(left: TextIndex, right: TextIndex | None = None) -> DataFrame:
     """Distinct pairs (*block, x, y) that the signatures cannot rule out."""
-    within = right is None
     right = right or left
-    if (left.scheme, left.block) != (right.scheme, right.block):
-        raise ValueError("both sides of a similarity join need the same scheme and block columns")
     block = list(left.block)
-    x_signed = _joinable_signatures(left, right)
-    y_signed = x_signed if within else _joinable_signatures(right, left)
-    meetings = _chunk_plan(left, right, x_signed).join(_prefixed(x_signed, "x"), _prefixed(y_signed, "y"))
+    if left.scheme != right.scheme or left.block_types != right.block_types:
+        raise ValueError("both sides of a similarity join need the same scheme and block columns")
+
     allowed = left.scheme.nearness.allowed_differences("x_size", "y_size")
     known_differences = "greatest(abs(x_size - y_size), bit_count(x_sketch ^ y_sketch))"
-    meetings = meetings.where(f"(x_home OR y_home) AND {known_differences} <= {allowed}")
-    if within:
-        meetings = meetings.where("x_handle < y_handle")
-    # Both sides use the same columns, which lets a self join shuffle its signatures only once.
+    plausible = _meetings(left, right).where(f"(x_home OR y_home) AND {known_differences} <= {allowed}")
     enough = F.expr(f"count(*) >= min(least(x_capacity, y_capacity) - {allowed}) AS enough")
-    pairs = meetings.groupBy(*block, "x_handle", "y_handle").agg(enough).where("enough").drop("enough")
-    for side, index in (("x", left), ("y", right)):
-        pairs = pairs.join(_texts_by_handle(index, side), [*block, f"{side}_handle"])
-    return pairs.drop("x_handle", "y_handle")
+    handles = plausible.groupBy("x_handle", "y_handle").agg(enough).where("enough")
+
+    pairs = handles.join(_texts(left, "x"), "x_handle").join(_texts(right, "y"), ["y_handle", *block])
+    return pairs.drop("x_handle", "y_handle", "enough")
 
 
 def attach_rows(pairs: DataFrame, x_rows: DataFrame, y_rows: DataFrame, block: Sequence[str] = ()) -> DataFrame:
@@ -214,23 +99,40 @@ def attach_rows(pairs: DataFrame, x_rows: DataFrame, y_rows: DataFrame, block: S
 
     A pair of texts with m and n rows gives m * n rows, which are spread over tasks if they are many.
     """
-    with_x = materialize(many_to_many_join(materialize(pairs), x_rows, [*block, "x"]))
-    return many_to_many_join(with_x, y_rows, [*block, "y"])
+    x_key, y_key = [*block, "x"], [*block, "y"]
+    if not ChunkPlan.of(x_key, x_rows.select(x_key).union(y_rows.select(y_key))).chunks:
+        return pairs.join(x_rows, x_key).join(y_rows, y_key)
+    with_x = materialize(many_to_many_join(materialize(pairs), x_rows, x_key))
+    return many_to_many_join(with_x, y_rows, y_key)
 
 
 def nearest_partner(pairs: DataFrame) -> DataFrame:
     """Reduce near pairs to (x, y, distance, candidates): x itself, else the nearest, then first y."""
-    ranked = pairs.select("x", "y", "distance", F.expr("x <> y").alias("differs"))
+    ranked = pairs.selectExpr("x", "y", "distance", "x <> y AS differs")
     return keep_first(ranked, "x", ["differs", "distance", "y"], candidates=F.count("*")).drop("differs")
 
 
-def _usable(table: DataFrame, text: str, nearness: Nearness, block: Sequence[str]) -> DataFrame:
-    return table.dropna(subset=[*block, text]).where(F.length(text) >= nearness.q)
+def _meetings(left: TextIndex, right: TextIndex) -> DataFrame:
+    """One row for each signature that a left and a right text share.
 
-
-def _joinable_signatures(side: TextIndex, other: TextIndex) -> DataFrame:
-    """A side's signatures, which are broadcast only after their true size has been measured."""
-    signatures = side.signatures() if side.stored is None else side.stored
+    Signatures that very many texts have, such as those of a long common ending, are joined in chunks.
+    Within one index both sides are the same plan, which Spark computes and shuffles only once.
+    """
+    x_signed = _joinable(left, right)
+    y_signed = x_signed if right is left else _joinable(right, left)
+    if left.extent.texts * right.extent.texts <= HARMLESS_PAIRS:
+        plan = ChunkPlan.unsplit("signature", x_signed)
+    else:
+        x_sample = _within_blocks(left.sampled_signatures(), left)
+        y_sample = x_sample if right is left else _within_blocks(right.sampled_signatures(), right)
+        plan = ChunkPlan.from_samples("signature", x_sample, y_sample)
+    met = plan.join(_prefixed(x_signed, "x", ["signature"]), _prefixed(y_signed, "y", ["signature"]))
+    return met.where("x_handle < y_handle") if right is left else met
+
+
+def _joinable(side: TextIndex, other: TextIndex) -> DataFrame:
+    """A side's signatures with a join hint: the planner cannot foresee how many rows signing makes."""
+    signatures = _within_blocks(side.signatures(), side)
     if side.extent.characters * LOPSIDED < other.extent.characters:
         signatures, is_small = broadcast_if_small(signatures)
         if is_small:
@@ -238,27 +140,20 @@ def _joinable_signatures(side: TextIndex, other: TextIndex) -> DataFrame:
     return signatures.hint("merge")
 
 
-def _chunk_plan(left: TextIndex, right: TextIndex, signatures: DataFrame) -> ChunkPlan:
-    """Split the signatures that very many texts share, such as those of a long common ending."""
-    key = [*left.block, "signature"]
-    if left.extent.texts * right.extent.texts <= HARMLESS_COMPARISONS:
-        return ChunkPlan.unsplit(key, signatures)
-    return ChunkPlan.from_samples(key, _sampled_signatures(left), _sampled_signatures(right))
-
-
-def _sampled_signatures(side: TextIndex) -> DataFrame:
-    if side.stored is not None:
-        return sample_rows(side.stored)
-    return replace(side, texts=sample_rows(side.texts)).signatures()
+def _within_blocks(rows: DataFrame, index: TextIndex) -> DataFrame:
+    """Hash the block into signatures and handles, so that the large join is on one narrow key."""
+    if not index.block:
+        return rows
+    hashed = {name: F.xxhash64(name, *index.block) for name in ("signature", "handle")}
+    return rows.withColumns(hashed).drop(*index.block)
 
 
-def _prefixed(signatures: DataFrame, side: str) -> DataFrame:
-    own = ("handle", "size", "sketch", "home", "capacity")
-    return signatures.withColumnsRenamed({name: f"{side}_{name}" for name in own})
+def _texts(index: TextIndex, side: str) -> DataFrame:
+    """Texts by handle. Those whose handles collide merely bring each other along as candidates."""
+    handle = F.xxhash64(F.xxhash64("text"), *index.block) if index.block else F.xxhash64("text")
+    texts = index.texts.withColumn("handle", handle).withColumnRenamed("text", side)
+    return _prefixed(texts, side, [side, *index.block])
 
 
-def _texts_by_handle(index: TextIndex, side: str) -> DataFrame:
-    """Texts whose handles collide merely bring each other along as further candidates."""
-    texts = index.texts.withColumn("handle", F.xxhash64("text"))
-    own = {name: f"{side}_{name}" for name in texts.columns if name not in index.block}
-    return texts.withColumnsRenamed({**own, "text": side})
+def _prefixed(table: DataFrame, side: str, shared: list[str]) -> DataFrame:
+    return table.toDF(*[name if name in shared else f"{side}_{name}" for name in table.columns])

@@ -53,13 +53,21 @@ class ChunkPlan:
 
     @classmethod
     def of(
-        cls, on: Names, left: DataFrame, right: DataFrame | None = None, *, chunk_rows: int = CHUNK_ROWS
+        cls,
+        on: Names,
+        left: DataFrame,
+        right: DataFrame | None = None,
+        *,
+        left_rows: int | None = None,
+        chunk_rows: int = CHUNK_ROWS,
     ) -> ChunkPlan:
         """Find the heavy keys of `left`, and of `right` if keys can be heavy there too.
 
         The tables only have to resemble the ones joined later, so a raw scan can stand in for a
-        table that is costly to compute.
+        table that is costly to compute. Pass `left_rows` if it is known: a small table is not sampled.
         """
+        if right is None and left_rows is not None and left_rows <= HARMLESS_ROWS:
+            return cls.unsplit(on, left)
         right_sample = None if right is None else sample_rows(right)
         return cls.from_samples(on, sample_rows(left), right_sample, chunk_rows=chunk_rows)
 
@@ -128,13 +136,8 @@ class ChunkPlan:
 def chunked_join(
     left: DataFrame, right: DataFrame, on: Names, how: str = "inner", *, left_rows: int | None = None
 ) -> DataFrame:
-    """Join a table whose keys may be heavy to one with few rows per key.
-
-    Pass `left_rows` if it is known; a small left side is then joined without being sampled.
-    """
-    if left_rows is not None and left_rows <= HARMLESS_ROWS:
-        return left.join(right, as_names(on), how)
-    return ChunkPlan.of(on, left).join(left, right, how)
+    """Join a table whose keys may be heavy to one with few rows per key."""
+    return ChunkPlan.of(on, left, left_rows=left_rows).join(left, right, how)
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, on: Names) -> DataFrame:

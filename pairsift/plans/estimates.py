@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pairsift.domain.titles import sided_titles, split_sides
+from pairsift.domain.titles import index_lists
 from pairsift.operators.estimates import estimate_join_sizes, estimate_key_overlaps, estimate_near_pairs
 from pairsift.operators.sketches import frequent_keys
 from pairsift.sources.tables import read_table
@@ -12,8 +12,7 @@ from pairsift.sources.tables import read_table
 
 def title_pair_count_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many pairs title matching will return, and how many X titles will find a partner."""
-    x_titles, y_titles = split_sides(sided_titles(read_table(spark, data_dir, "title_lines")))
-    return estimate_near_pairs(x_titles, "entry", y_titles, "entry")
+    return estimate_near_pairs(*index_lists(read_table(spark, data_dir, "title_lines")))
 
 
 def join_size_estimate(spark: SparkSession, data_dir: str) -> DataFrame:

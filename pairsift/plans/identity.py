@@ -11,14 +11,9 @@ from pairsift.functions.text import trimmed
 from pairsift.operators.components import connected_components
 from pairsift.operators.distance import DEFAULT_NEARNESS, with_distance
 from pairsift.operators.keys import keep_first, keep_last
-from pairsift.operators.similarity import (
-    TextIndex,
-    attach_rows,
-    near_pairs,
-    similarity_join,
-    similarity_self_join,
-)
+from pairsift.operators.similarity import attach_rows, near_pairs, similarity_join, similarity_self_join
 from pairsift.operators.skew import ChunkPlan, chunked_join
+from pairsift.operators.text_index import TextIndex
 from pairsift.sources.publish import publish_table
 from pairsift.sources.scratch import materialize_counted, scratch_folder
 from pairsift.sources.tables import read_table

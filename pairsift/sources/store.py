@@ -112,25 +112,27 @@ class Store:
         }
         return self.read(name)
 
-    def merge(self, name: str, rows: DataFrame, key: Names, *, delete_where: Condition = "false") -> None:
+    def merge(self, name: str, rows: DataFrame, key: Names, *, delete_where: Condition = "false") -> DataFrame:
         """Insert or replace `rows` by key, except that those meeting `delete_where` delete theirs.
 
-        There must be one row per key. A table that does not exist yet is created.
+        There must be one row per key. Returns the rows as written, including any columns that the
+        table lacks. A table that does not exist yet is created from the rows that are no deletes.
         """
         deleted = holds(delete_where)
         if not self.has(name):
-            self.replace(name, rows.where(~deleted), key)
-            return
+            return self.replace(name, rows.where(~deleted), key)
         table = self._table(name)
         if as_names(key) != table["key"]:
             raise ValueError(f"table {name} has the key {table['key']}, not {key}")
-        columns = StructType.fromJson(table["schema"])
-        typed = [F.col(column.name).cast(column.dataType) for column in columns]
-        part = self._write_part(name, rows.select(*typed, deleted.alias(_DELETED)))
+        schema = StructType.fromJson(table["schema"])
+        typed = {column.name: F.col(column.name).cast(column.dataType) for column in schema}
+        changes = rows.withColumns({**typed, _DELETED: deleted})
+        part = self._write_part(name, changes)
         if part["rows"]:
             table["changes"].append(part)
         if len(table["changes"]) > MAX_CHANGE_FOLDERS:
             self._compact(name)
+        return self._read_part(part, changes.schema).drop(_DELETED)
 
     def unused_folders(self) -> list[str]:
         """Data that this version no longer needs; it can go once no job is using the store."""

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pairsift.domain.titles import matches_involving, sided_titles, split_sides
 from pairsift.functions.text import trimmed
 from pairsift.operators.distance import DEFAULT_NEARNESS
 from pairsift.operators.signatures import CoveringScheme
-from pairsift.operators.similarity import SIGNATURE_SCHEMA, Extent, TextIndex, near_pairs, nearest_partner
+from pairsift.operators.similarity import near_pairs, nearest_partner
 from pairsift.operators.skew import chunked_join
+from pairsift.operators.text_index import SIGNATURE_SCHEMA, Extent, TextIndex
 from pairsift.sources.scratch import materialize, scratch_folder
 from pairsift.sources.tables import read_table, stream_table
 from pairsift.streaming.batches import BatchTable, start_batches
@@ -33,7 +31,7 @@ class SearchMatcher:
     def start(self, searches: DataFrame, titles: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start on a stream of (search_id, phrase) and a table of titles in the column `entry`."""
         listed = TextIndex.fitted(titles, "entry", DEFAULT_NEARNESS)
-        listed = replace(listed, stored=materialize(listed.signatures()))
+        listed = listed.with_signatures(materialize(listed.signatures()))
 
         def answer(batch: DataFrame, count: int, batch_id: int) -> None:
             best = nearest_partner(near_pairs(TextIndex.of(batch, "x", listed.scheme), listed))
@@ -69,13 +67,13 @@ class GrowingTitleMatcher:
     def _match(self, added: DataFrame, _: int, batch_id: int) -> None:
         texts = self.titles.append(added.withColumnRenamed("entry", "text"), batch_id)
         fresh = self._index(texts)
-        fresh = replace(fresh, stored=self.signatures.append(fresh.signatures(), batch_id))
-        listed = replace(self._index(self.titles.read()), stored=self.signatures.read())
+        fresh = fresh.with_signatures(self.signatures.append(fresh.signatures(), batch_id))
+        listed = self._index(self.titles.read()).with_signatures(self.signatures.read())
         self.pairs.append(matches_involving(fresh, listed), batch_id)
 
     @staticmethod
     def _index(texts: DataFrame) -> TextIndex:
-        extent = Extent(*texts.agg(Extent.aggregate("text")).first()[0])
+        extent = Extent(*texts.agg(Extent.aggregate()).first()[0])
         return TextIndex(GROWING_LIST_SCHEME, texts, extent, ("side",))
 
 
