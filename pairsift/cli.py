@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pairsift.domain.exams import SCORE_RULE, STUDENT_RULE
 from pairsift.jobs import honour_roll, title_match
+from pairsift.jobs.loading import numbered_lines
 from pairsift.jobs.manifest import folder_manifest
 from pairsift.operators.distance import DEFAULT_NEARNESS, Nearness
 from pairsift.operators.prime_filter import PRIME_LISTS, Primes
@@ -73,6 +74,11 @@ def _title_postings(spark: SparkSession, args: argparse.Namespace) -> None:
     title_match.run_posting_stage(spark, args.output)
 
 
+def _import_lines(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store a text folder as a table of numbered lines, such as tables/title_lines.parquet."""
+    publish_table(numbered_lines(spark, args.input), args.table)
+
+
 def _manifest(spark: SparkSession, args: argparse.Namespace) -> None:
     """List which files of the two input folders feed which side."""
     _deliver(folder_manifest(spark, args.roster, args.titles), args)
@@ -135,6 +141,7 @@ def _parser() -> argparse.ArgumentParser:
     add("title-stages", _title_stages, "input", "output")
     add("title-grams", _title_grams, "input", "output")
     add("title-postings", _title_postings, "output")
+    add("import-lines", _import_lines, "input", "table")
 
     query = add("query", _query, "name", "tables")
     query.add_argument("--state", help="folder for the tables, filters or models that the query stores")

@@ -121,6 +121,17 @@ TITLE_PAIRS = f"title_pairs AS {text_pairs(X_ENTRIES, Y_ENTRIES)}"
 
 MATCHES = f"matches AS (SELECT * FROM title_pairs WHERE distance > 0 AND {within(15)})"
 
+MATCH_DIFFERENCES = f"""
+{ENTRIES}, {ENTRY_GRAMS}, {TITLE_PAIRS}, {MATCHES},
+match_differences AS (
+    SELECT x, y, distance, gram
+    FROM (
+        SELECT x, y, distance, gram, n FROM matches JOIN entry_grams ON side = 'X' AND entry = x
+        UNION ALL SELECT x, y, distance, gram, -n FROM matches JOIN entry_grams ON side = 'Y' AND entry = y
+    )
+    GROUP BY x, y, distance, gram HAVING sum(n) <> 0
+)"""
+
 REVIEWS = f"""
 trimmed_reviews AS (
     SELECT review_id, is_same, {trim("title_x")} AS x, {trim("title_y")} AS y FROM title_reviews

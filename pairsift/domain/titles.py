@@ -11,6 +11,7 @@ from pairsift.operators.distance import DEFAULT_NEARNESS, Nearness
 from pairsift.operators.signatures import CoveringScheme, Scheme
 from pairsift.operators.similarity import near_pairs
 from pairsift.operators.text_index import TextIndex, index_sides
+from pairsift.session import on_all_cores, shuffle_partitions
 from pairsift.sources.text import file_tag
 
 Y_FILE = "s2.txt"
@@ -41,13 +42,18 @@ def split_sides(titles: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def entry_grams(entries: DataFrame) -> DataFrame:
-    """Each row once per distinct `gram` of its entry, with `n`, the gram's count in the entry."""
-    return entries.select("*", F.inline(gram_counts("entry", GRAM_LENGTH)))
+    """Each row once per distinct `gram` of its entry, with `n`, the gram's count in the entry.
+
+    The entries are spread out first, since partitions that suit them would be too large for their grams.
+    """
+    spread = entries.repartition(shuffle_partitions(entries.sparkSession), "entry")
+    return spread.select("*", F.inline(gram_counts("entry", GRAM_LENGTH)))
 
 
 def reviewed_pairs(reviews: DataFrame) -> DataFrame:
     """(review_id, x, y, is_same) for title pairs that were judged by hand, with the titles trimmed."""
-    return reviews.select("review_id", trimmed("title_x").alias("x"), trimmed("title_y").alias("y"), "is_same")
+    titles = trimmed("title_x").alias("x"), trimmed("title_y").alias("y")
+    return on_all_cores(reviews).select("review_id", *titles, "is_same")
 
 
 def index_lists(

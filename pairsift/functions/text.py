@@ -11,7 +11,10 @@ PADDING = "".join(map(chr, range(0x21)))
 
 def trimmed(text: Column | str) -> Column:
     """The text without blanks and control characters at either end."""
-    return F.btrim(text, F.lit(PADDING))
+    text = F.col(text) if isinstance(text, str) else text
+    # `btrim` with a set of characters indexes the whole text, so it is kept to texts that need it.
+    ends = F.least(F.ascii(text), F.ascii(F.substring(text, -1, 1)))
+    return F.when(ends <= ord(" "), F.btrim(text, F.lit(PADDING))).otherwise(text)
 
 
 def folded(text: Column | str) -> Column:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairsift.domain.exams import SCORE_RULE, STUDENT_RULE, last_scores
-from pairsift.functions.columns import holds
 from pairsift.incremental.changes import merge_newer
 from pairsift.operators.prime_filter import MEDIUM, PrimeFilter, Primes, positions, words_of_positions
 from pairsift.sources.scratch import scratch_folder
@@ -55,13 +54,9 @@ class HonourRoll:
         `action` is `added`, `updated` or `removed`; a removed entry shows its old values.
         """
         with self.store.commit():
-            changed = _merge_changes(self.store, changes)
-            high = changed.join(self.store.lookup("high_marks", changed), "id", "left_semi")
-            entry = F.when(holds(f"present AND {STUDENT_RULE}"), F.struct("name", "byear"))
-            entries = high.select(entry.alias("new"), "id", "old.present", "old.name", "old.byear").select(
-                "id", "new", entry.alias("old")
-            )
-            altered = entries.where("new IS DISTINCT FROM old").selectExpr(
+            entries = _qualifying_entries(_merge_changes(self.store, changes))
+            with_high_marks = entries.join(self.store.lookup("high_marks", entries), "id", "left_semi")
+            altered = with_high_marks.where("new IS DISTINCT FROM old").selectExpr(
                 "id",
                 "if(old IS NULL, 'added', if(new IS NULL, 'removed', 'updated')) AS action",
                 "coalesce(new, old).name AS name",
@@ -90,12 +85,8 @@ class CountingFilter:
     def apply(self, changes: DataFrame) -> DataFrame:
         """Merge register changes; return (position, hits_before, hits_after) where the two differ."""
         with self.store.commit():
-            is_member = holds(f"present AND {STUDENT_RULE}").cast("int")
-            moves = (
-                _merge_changes(self.store, changes)
-                .select("id", is_member.alias("now"), "old.present", "old.byear")
-                .select("id", (F.col("now") - is_member).alias("hits"))
-            )
+            entries = _qualifying_entries(_merge_changes(self.store, changes))
+            moves = entries.selectExpr("id", "int(new IS NOT NULL) - int(old IS NOT NULL) AS hits")
             gains = _hits_by_position(moves.where("hits <> 0"), self.store.notes["primes"])
             stored = self.store.read("hits").withColumnRenamed("hits", "stored")
             counts = gains.where("hits <> 0").join(stored, "position", "left").selectExpr(
@@ -144,6 +135,13 @@ def _merge_changes(store: Store, changes: DataFrame) -> DataFrame:
     return merge_newer(store, "register", rows, ["id"], ["changed_at", "change_id"])
 
 
+def _qualifying_entries(changed: DataFrame) -> DataFrame:
+    """(id, old, new): name and year before and after a change, each null unless the student qualified."""
+    entry = F.when(F.expr(f"present AND {STUDENT_RULE}"), F.struct("name", "byear"))
+    beside_old_row = changed.select(entry.alias("new"), "id", "old.present", "old.name", "old.byear")
+    return beside_old_row.select("id", entry.alias("old"), "new")
+
+
 def _hits_by_position(ids: DataFrame, primes: Primes) -> DataFrame:
     placed = ids.select(F.explode(positions("id", primes)).alias("position"), "hits")
     return placed.groupBy("position").agg(F.sum("hits").alias("hits"))

@@ -1,12 +1,14 @@
 """Loading numbered roster lines into typed tables, with a quarantine for those that do not fit.
 
 The tables of a roster store are `students`, `scores` and `quarantine`. All are keyed by
-`line_id`, so loading the same lines again adds no rows.
+`line_id`, so loading the same lines again adds no rows, and a line that has been repaired since
+moves from the quarantine to its table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pairsift.domain.roster import (
     SCORE_FIELDS,
@@ -18,9 +20,17 @@ from pairsift.domain.roster import (
     reject_malformed,
     valid_lines,
 )
-from pairsift.sources.scratch import scratch_folder
+from pairsift.operators.ordering import with_positions
+from pairsift.sources.scratch import materialize, scratch_folder
 from pairsift.sources.store import Store
 from pairsift.sources.tables import read_table
+from pairsift.sources.text import read_text_folder
+
+
+def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """A text folder as rows (line_id, file_name, line), numbered by file name and then line order."""
+    lines = with_positions(materialize(read_text_folder(spark, folder, with_place=True)), "file_name", "place")
+    return lines.selectExpr("position AS line_id", "file_name", "line")
 
 
 def load_students(lines: DataFrame, store_folder: str, *, strict: bool = False) -> DataFrame:
@@ -37,7 +47,7 @@ def quarantine_lines(lines: DataFrame, store_folder: str) -> DataFrame:
     """Store the malformed lines of both files without loading anything; return the quarantine."""
     store = Store(lines.sparkSession, store_folder)
     with store.commit():
-        store.merge("quarantine", malformed_lines(parse_roster(lines)), "line_id")
+        _update_quarantine(store, parse_roster(lines))
     return store.read("quarantine")
 
 
@@ -62,11 +72,20 @@ def malformed_line_quarantine(spark: SparkSession, data_dir: str, output: str |
 def _load(
     lines: DataFrame, file_name: str, fields: tuple[str, ...], table: str, store_folder: str, strict: bool
 ) -> DataFrame:
-    parsed = parse_roster(lines.where(lines["file_name"] == file_name))
+    parsed = parse_roster(lines.where(F.col("file_name") == file_name))
     if strict:
         reject_malformed(parsed)
     store = Store(lines.sparkSession, store_folder)
     with store.commit():
-        store.merge(table, valid_lines(parsed).select("line_id", *fields), "line_id")
-        store.merge("quarantine", malformed_lines(parsed), "line_id")
+        typed = parsed.withColumn("id", F.expr("if(reason IS NULL, id, NULL)")).select("line_id", *fields)
+        store.merge(table, typed, "line_id", delete_where="id IS NULL")
+        _update_quarantine(store, parsed)
     return store.read(table)
+
+
+def _update_quarantine(store: Store, parsed: DataFrame) -> None:
+    changes = malformed_lines(parsed)
+    if store.has("quarantine"):
+        repaired = valid_lines(parsed).join(store.read("quarantine"), "line_id", "left_semi")
+        changes = changes.union(repaired.select(changes.columns))
+    store.merge("quarantine", changes, "line_id", delete_where="reason IS NULL")

@@ -10,9 +10,9 @@ from __future__ import annotations
 import logging
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,7 +74,7 @@ class PairClassifier:
             "double(id) AS label", f"array_repeat(0D, {len(_TRAITS)}) AS features"
         )
         training = prior.union(examples).withColumn("features", array_to_vector(F.col("features")))
-        model = LogisticRegression(regParam=0.002, maxIter=50, tol=1e-4).fit(training)
+        model = GeneralizedLinearRegression(family="binomial", regParam=0.002, tol=1e-3).fit(training)
         return cls(model.intercept, dict(zip(_TRAITS, model.coefficients.toArray().tolist(), strict=True)))
 
     @classmethod

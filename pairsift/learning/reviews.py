@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pairsift.domain.titles import GRAM_LENGTH, reviewed_pairs
+from pairsift.domain.titles import GRAM_LENGTH, match_titles, reviewed_pairs
 from pairsift.functions.grams import differing_grams
 from pairsift.operators.distance import first_percent, with_distance
 from pairsift.operators.joins import lookup_join
 from pairsift.operators.ordering import cumulative_counts
-from pairsift.sources.publish import publish_table, read_published
+from pairsift.sources.publish import is_finished, publish_table, read_published
 from pairsift.sources.scratch import scratch_folder
 from pairsift.sources.tables import read_table
 
@@ -71,6 +71,15 @@ def learn_gram_weights(spark: SparkSession, data_dir: str, output: str | None =
     return publish_table(weights, output or scratch_folder(spark, "gram-weights"))
 
 
+def title_match_evidence(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each match of the two lists with the `evidence` of the learned gram weights that it is one subject."""
+    weights_folder = output or scratch_folder(spark, "gram-weights")
+    if not is_finished(spark, weights_folder):
+        learn_gram_weights(spark, data_dir, weights_folder)
+    matches = match_titles(read_table(spark, data_dir, "title_lines"))
+    return weigh_pairs(matches.select("x", "y", "distance"), weights_folder)
+
+
 def _labelled(reviews: DataFrame) -> DataFrame:
     comparable = F.least(F.length("x"), F.length("y")) >= GRAM_LENGTH
     return reviewed_pairs(reviews.where("is_same IS NOT NULL")).where(comparable)

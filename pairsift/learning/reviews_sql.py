@@ -1,6 +1,6 @@
 """The results of `reviews`, stated in DuckDB SQL."""
 
-from pairsift.domain.shared_sql import REVIEWS, gram_rows, within
+from pairsift.domain.shared_sql import MATCH_DIFFERENCES, REVIEWS, gram_rows, within
 
 _USED = "used AS (SELECT * FROM reviews WHERE is_same IS NOT NULL AND distance IS NOT NULL)"
 
@@ -30,3 +30,8 @@ SELECT gram, count(*) FILTER (is_same) AS same_reviews, count(*) FILTER (NOT is_
     ((same_reviews + 1) / (SELECT count(*) + 2 FROM used WHERE is_same))
         / ((other_reviews + 1) / (SELECT count(*) + 2 FROM used WHERE NOT is_same)) AS weight
 FROM differing GROUP BY gram"""
+
+EVIDENCE_PER_MATCH = f"""
+WITH {MATCH_DIFFERENCES}
+SELECT x, y, distance, coalesce(sum(ln(weight)), 0) AS evidence
+FROM match_differences LEFT JOIN ({GRAM_WEIGHTS}) USING (gram) GROUP BY x, y, distance"""

@@ -28,12 +28,12 @@ STANDARD_ERROR = 0.02
 MIN_MATCHES = 1000
 RATE_GROWTH = 6
 # Beyond this rate a sample saves too little to be worth its extra passes, and all is counted.
-MAX_RATE = 0.4
+MAX_RATE = 0.2
 # A key seen this often in a sample is counted in full; one with 10 / rate rows hardly ever escapes.
 HEAVY_SIGHTINGS = 3
 # At the rate sqrt(this / size), a key that escapes in both tables holds at most 2.5% of a join's size.
 JOIN_SAMPLE_FACTOR = 4000
-FIRST_SAMPLE_TEXTS = 30_000
+FIRST_SAMPLE_TEXTS = 25_000
 
 
 def estimate_join_sizes(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
@@ -44,7 +44,9 @@ def estimate_join_sizes(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
         for n, table in enumerate(tables.values())
     )
     joins = list(combinations(range(len(names)), 2))
-    rate = _capped(math.sqrt(JOIN_SAMPLE_FACTOR * len(names) / max(1, keys.count())) * 1.5)
+    fewest_rows = keys.groupBy("source").count().agg(F.min("count")).first()[0] or 1
+    guessed_size = fewest_rows / 2
+    rate = _capped(math.sqrt(JOIN_SAMPLE_FACTOR / guessed_size))
     sizes: dict[tuple[int, int], int] = {}
     while pending := [join for join in joins if join not in sizes]:
         per_key = _weighted_keys(keys, rate).groupBy("key", "weight").agg(

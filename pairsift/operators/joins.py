@@ -35,11 +35,11 @@ def filtered_join(
     - `chunked` splits keys that are heavy on the left and leaves the rest to Spark
     - `many_to_many` splits keys that are heavy on either side
     - `broadcast` ships the right side to every task if it measures small enough, else chunks
-    - `merge` and `shuffle_hash` ask Spark for that kind of shuffled join
+    - `merge` and `shuffle_hash` are `chunked`, but ask Spark for that kind of shuffled join
     """
     left, right = left.where(as_condition(left_where)), right.where(as_condition(right_where))
     if strategy in ("merge", "shuffle_hash"):
-        return left.join(right.hint(strategy), as_names(on))
+        return chunked_join(left, right.hint(strategy), on)
     joins = {"chunked": chunked_join, "many_to_many": many_to_many_join, "broadcast": lookup_join}
     if strategy not in joins:
         raise ValueError(f"unknown join strategy {strategy!r}")

@@ -14,7 +14,9 @@ from pairsift.operators.keys import keep_first
 from pairsift.operators.skew import ChunkPlan, chunked_join
 from pairsift.sources.scratch import materialize, materialize_counted
 
-MAX_WALKED_PAIRS = 250_000
+MAX_WALKED_PAIRS = 10_000_000
+# So few open pairs are walked as one group, without finding out how they are connected.
+FEW_PAIRS = 100_000
 # A pass that leaves more than this share of the open pairs is making little headway.
 STALLED_SHARE = 0.8
 
@@ -30,7 +32,7 @@ def greedy_matching(
     `max_walked_pairs` is walked inside a task, and passes go on for larger ones.
     """
     order = [*order, x, y]
-    remaining, count = materialize_counted(pairs)
+    remaining, count = materialize_counted(pairs.dropna(subset=[x, y]))
     accepted = [remaining.limit(0)]
     while count:
         first_for_y = keep_first(remaining, y, order).select(x, y)
@@ -42,7 +44,7 @@ def greedy_matching(
             unblocked = plan.join(unblocked, certain.select(end), "left_anti")
         remaining, count = materialize_counted(unblocked)
 
-        if 0 < count <= max_walked_pairs:
+        if 0 < count <= min(FEW_PAIRS, max_walked_pairs):
             return union_all([*accepted, _walk_groups(remaining.withColumn("_group", F.lit(0)), x, y, order)])
         if count > STALLED_SHARE * before:
             grouped = _with_groups(remaining, x, y, count)

@@ -86,7 +86,8 @@ def screened_join(
         left, right = screening.apply(left, right, key, left_where, right_where)
         return filtered_join(left, right, key, left_where, right_where)
     left, right = left.where(as_condition(left_where)), right.where(as_condition(right_where))
-    partners = SizedFilter.build(right, key, scratch_folder(right.sparkSession, "filter"))
+    keys_of_common_type = left.select(key).limit(0).union(right.select(key))
+    partners = SizedFilter.build(keys_of_common_type, key, scratch_folder(right.sparkSession, "filter"))
     return ChunkPlan.of(key, left).join(partners.screen(left, key), right)
 
 

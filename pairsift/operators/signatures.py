@@ -16,7 +16,7 @@ A scheme maps rows (*keys, size, tokens), partitioned by the keys, to rows of
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -27,8 +27,11 @@ from pairsift.operators.distance import Nearness
 MAX_BAG_SIZE = 2**31 - 1
 # Two unrelated texts of n grams each are taken to differ in about 1.5 n of them.
 UNRELATED_DIFFERENCE = 1.5
-# Comparing two sketches is this much cheaper than shuffling one more signature.
-TOLERATED_CHANCE_MEETINGS = 50
+# Making, shuffling and sorting one more signature costs about as much as this many chance meetings.
+TOLERATED_CHANCE_MEETINGS = 100
+# Sketches only tell texts apart that may differ in fewer tokens than this. Longer texts that meet by
+# chance have their shared signatures counted, which costs about as much as another signature.
+SKETCH_REACH = 20
 
 
 class Level(NamedTuple):
@@ -75,6 +78,10 @@ class CoveringScheme:
                 break
         return cls(nearness, depth)
 
+    def stricter(self) -> CoveringScheme | None:
+        """The next more selective scheme, if there is one."""
+        return replace(self, depth=self.depth + 1) if self.depth + 1 in self.DEPTHS else None
+
     def levels(self, largest_bag: int = MAX_BAG_SIZE) -> list[Level]:
         """Consecutive ranges of bag sizes. A pair meets on the level where its larger bag is at home."""
         threshold = self.nearness.max_distance
@@ -136,27 +143,38 @@ class CoveringScheme:
 
 @dataclass(frozen=True)
 class MinHashScheme:
-    """A fixed, small number of signatures per text, at the price of missing a few near pairs.
+    """The same few signatures for a text of any length, at the price of missing a few near pairs.
 
-    Each of `bands` signatures hashes the least token under `width` orderings, which two bags of
-    similarity s share with probability `s ** width` (Broder, 1997).
+    Each signature, or band, hashes the least token under `width` orderings, which two bags of
+    similarity s share with probability `s ** width` (Broder, 1997). The exact scheme needs more
+    signatures the longer a text is, so this one saves much on long texts and little on short ones.
     """
 
     nearness: Nearness
     width: int
-    bands: int
 
+    WIDTHS = range(3, 11)
     # The chance of missing a pair that is exactly at the threshold; closer pairs fare better.
-    MISS_RATE = 0.01
+    MISS_RATE = 0.004
 
     @classmethod
     def fitted(cls, nearness: Nearness, texts: int) -> MinHashScheme:
-        """Bands wide enough to keep lists short for this many texts, and enough of them for recall."""
+        """The narrowest bands that keep the lists short when a side has this many texts."""
         unrelated_similarity = (2 - UNRELATED_DIFFERENCE) / (2 + UNRELATED_DIFFERENCE)
-        crowding = max(1, texts / TOLERATED_CHANCE_MEETINGS)
-        width = max(3, math.ceil(math.log(crowding, 1 / unrelated_similarity)))
-        band_miss = 1 - float(1 - nearness.max_distance) ** width
-        return cls(nearness, width, math.ceil(math.log(cls.MISS_RATE, band_miss)) if band_miss else 1)
+        for width in cls.WIDTHS:
+            if texts * unrelated_similarity**width <= TOLERATED_CHANCE_MEETINGS:
+                break
+        return cls(nearness, width)
+
+    @property
+    def bands(self) -> int:
+        """Enough bands to keep to `MISS_RATE`."""
+        band_miss = 1 - float(1 - self.nearness.max_distance) ** self.width
+        return math.ceil(math.log(self.MISS_RATE, band_miss)) if band_miss else 1
+
+    def stricter(self) -> MinHashScheme | None:
+        """The next more selective scheme, if there is one."""
+        return replace(self, width=self.width + 1) if self.width + 1 in self.WIDTHS else None
 
     def signatures(self, bags: DataFrame, keys: list[str], largest_bag: int = MAX_BAG_SIZE) -> DataFrame:
         """Sign each bag once per band, whatever the bags' sizes."""

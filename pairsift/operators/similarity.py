@@ -28,8 +28,9 @@ from pairsift.sources.scratch import materialize
 # With at most this many possible pairs, even a signature that a third of each side shares leaves
 # one task with only seconds of sketch comparisons, so crowded signatures are not looked for.
 HARMLESS_PAIRS = 10**10
-# A side with this many times fewer characters than the other is worth measuring for a broadcast.
-LOPSIDED = 20
+# A side is measured for a broadcast if it has few characters, and several times fewer than the other.
+FEW_CHARACTERS = 4_000_000
+LOPSIDED = 5
 
 
 def similarity_join(
@@ -86,7 +87,7 @@ def candidate_pairs(left: TextIndex, right: TextIndex | None = None) -> DataFram
 
     allowed = left.scheme.nearness.allowed_differences("x_size", "y_size")
     known_differences = "greatest(abs(x_size - y_size), bit_count(x_sketch ^ y_sketch))"
-    plausible = _meetings(left, right).where(f"(x_home OR y_home) AND {known_differences} <= {allowed}")
+    plausible = signature_meetings(left, right).where(f"(x_home OR y_home) AND {known_differences} <= {allowed}")
     enough = F.expr(f"count(*) >= min(least(x_capacity, y_capacity) - {allowed}) AS enough")
     handles = plausible.groupBy("x_handle", "y_handle").agg(enough).where("enough")
 
@@ -112,7 +113,7 @@ def nearest_partner(pairs: DataFrame) -> DataFrame:
     return keep_first(ranked, "x", ["differs", "distance", "y"], candidates=F.count("*")).drop("differs")
 
 
-def _meetings(left: TextIndex, right: TextIndex) -> DataFrame:
+def signature_meetings(left: TextIndex, right: TextIndex) -> DataFrame:
     """One row for each signature that a left and a right text share.
 
     Signatures that very many texts have, such as those of a long common ending, are joined in chunks.
@@ -133,7 +134,7 @@ def _meetings(left: TextIndex, right: TextIndex) -> DataFrame:
 def _joinable(side: TextIndex, other: TextIndex) -> DataFrame:
     """A side's signatures with a join hint: the planner cannot foresee how many rows signing makes."""
     signatures = _within_blocks(side.signatures(), side)
-    if side.extent.characters * LOPSIDED < other.extent.characters:
+    if side.extent.characters < min(FEW_CHARACTERS, other.extent.characters / LOPSIDED):
         signatures, is_small = broadcast_if_small(signatures)
         if is_small:
             return signatures

@@ -25,7 +25,7 @@ CHUNK_ROWS = 5000
 SAMPLE_FRACTION = 0.01
 # A key beyond the heaviest thousand holds under 0.1% of the work and is joined in the plain way.
 MAX_HEAVY_KEYS = 1000
-TILES_PER_PARTITION = 4
+TILES_PER_PARTITION = 16
 # A side known to be this small cannot overload a task, so looking for its heavy keys does not pay.
 HARMLESS_ROWS = 200_000
 
@@ -33,9 +33,9 @@ _LEFT_JOINS = ("left", "left_semi", "left_anti")
 _TILE = "_tile"
 
 
-def sample_rows(table: DataFrame) -> DataFrame:
+def sample_rows(table: DataFrame, seed: int = 1) -> DataFrame:
     """The share of a table that `ChunkPlan.from_samples` expects."""
-    return table.sample(fraction=SAMPLE_FRACTION, seed=1)
+    return table.sample(fraction=SAMPLE_FRACTION, seed=seed)
 
 
 @dataclass(frozen=True)

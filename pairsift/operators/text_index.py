@@ -9,16 +9,18 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairsift.functions.columns import Condition, as_condition
+from pairsift.functions.columns import Condition, as_condition, union_all
 from pairsift.functions.grams import bag_size, gram_tokens
 from pairsift.operators.distance import Nearness
-from pairsift.operators.signatures import CoveringScheme, Scheme
-from pairsift.operators.skew import sample_rows
+from pairsift.operators.signatures import SKETCH_REACH, TOLERATED_CHANCE_MEETINGS, CoveringScheme, Scheme
+from pairsift.operators.skew import SAMPLE_FRACTION, sample_rows
 from pairsift.session import task_count
 from pairsift.sources.scratch import materialize_measured
 
 LEAST_GRAMS_PER_TASK = 20_000
 MOST_GRAMS_PER_TASK = 4_000_000
+# From this many possible pairs on, it pays to try a scheme on a sample before signing everything.
+PAIRS_WORTH_A_TRIAL = 10**11
 
 SIGNATURE_SCHEMA = "handle BIGINT, size INT, signature BIGINT, sketch BIGINT, home BOOLEAN, capacity BIGINT"
 
@@ -68,9 +70,9 @@ class TextIndex:
     def fitted(
         cls, table: DataFrame, text: str, nearness: Nearness, block: Sequence[str] = (), **summaries: Column
     ) -> TextIndex:
-        """Like `of`, under the exact scheme that suits the number of texts."""
+        """Like `of`, under the exact scheme that suits the texts."""
         index = cls.of(table, text, CoveringScheme(nearness), block, **summaries)
-        return index.under(CoveringScheme.fitted(nearness, index.extent.texts))
+        return index.under(suitable_scheme(index, index))
 
     @property
     def tasks(self) -> int:
@@ -90,11 +92,11 @@ class TextIndex:
             return self.known_signatures
         return self.sign(gram_tokens("text", self.scheme.nearness.q))
 
-    def sampled_signatures(self) -> DataFrame:
+    def sampled_signatures(self, seed: int = 1) -> DataFrame:
         """The share of the signatures that `ChunkPlan.from_samples` expects, without computing all."""
         if self.known_signatures is not None:
-            return sample_rows(self.known_signatures)
-        return replace(self, texts=sample_rows(self.texts)).signatures()
+            return sample_rows(self.known_signatures, seed)
+        return replace(self, texts=sample_rows(self.texts, seed)).signatures()
 
     def sign(self, tokens: Column) -> DataFrame:
         """Compute the signatures from an expression for each text's `gram_tokens`."""
@@ -132,19 +134,47 @@ def index_sides(
     block: Sequence[str] = (),
     scheme: type[Scheme] = CoveringScheme,
 ) -> tuple[TextIndex, TextIndex]:
-    """Index the left and the right rows of one table in one pass, under a scheme fitted to their sizes."""
+    """Index the left and the right rows of one table in one pass, under a scheme that suits them."""
     sided = table.withColumn("_left", as_condition(is_left))
     sides = {"left": "_left", "right": "NOT _left"}
     texts, measured = materialize_measured(
         _distinct_texts(sided, text, nearness, [*block, "_left"], {}),
         **{side: Extent.aggregate(f"if({rows}, text, NULL)") for side, rows in sides.items()},
     )
-    fitted = scheme.fitted(nearness, min(measured[side].texts for side in sides))
+    provisional = scheme.fitted(nearness, 0)
     left, right = (
-        TextIndex(fitted, texts.where(rows).drop("_left"), Extent(*measured[side]), tuple(block))
+        TextIndex(provisional, texts.where(rows).drop("_left"), Extent(*measured[side]), tuple(block))
         for side, rows in sides.items()
     )
-    return left, right
+    chosen = suitable_scheme(left, right)
+    return left.under(chosen), right.under(chosen)
+
+
+def suitable_scheme(left: TextIndex, right: TextIndex) -> Scheme:
+    """The scheme of the sides' kind that balances their signatures against chance meetings.
+
+    The first choice assumes unrelated texts. Where very many share much of their text, such as
+    a long common beginning, a sample shows crowded lists and a stricter scheme is taken.
+    """
+    scheme = type(left.scheme).fitted(left.scheme.nearness, min(left.extent.texts, right.extent.texts))
+    if left.extent.texts * right.extent.texts >= PAIRS_WORTH_A_TRIAL:
+        while scheme.stricter() and _meetings_per_signature(left, right, scheme) > TOLERATED_CHANCE_MEETINGS:
+            scheme = scheme.stricter()
+    return scheme
+
+
+def _meetings_per_signature(left: TextIndex, right: TextIndex, scheme: Scheme) -> float:
+    sampled = union_all(
+        index.under(scheme).sampled_signatures(seed).withColumn("_left", F.lit(is_left))
+        for index, is_left, seed in ((left, True, 1), (right, False, 2**40))
+    )
+    beyond_sketch = f"{scheme.nearness.allowed_differences('size', 'size')} >= {SKETCH_REACH}"
+    lists = sampled.groupBy(*left.block, "signature").agg(
+        F.expr("double(count_if(_left)) AS l"),
+        F.expr("double(count_if(NOT _left)) AS r"),
+        F.expr(f"max(if({beyond_sketch}, {TOLERATED_CHANCE_MEETINGS}, 1)) AS cost"),
+    )
+    return lists.selectExpr("zeroifnull(sum(l * r * cost) / sum(l + r))").first()[0] / SAMPLE_FRACTION
 
 
 def _distinct_texts(

@@ -7,11 +7,21 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairsift.domain.titles import GRAM_LENGTH, entry_grams, match_titles, reviewed_pairs, title_entries
+from pairsift.domain.titles import (
+    GRAM_LENGTH,
+    IS_MATCH,
+    entry_grams,
+    index_lists,
+    match_titles,
+    reviewed_pairs,
+    title_entries,
+)
+from pairsift.functions.columns import union_all
 from pairsift.functions.grams import differing_grams
 from pairsift.operators.distance import DEFAULT_NEARNESS, Nearness, first_percent, with_distance
 from pairsift.operators.ordering import cumulative_counts, with_positions
-from pairsift.sources.tables import read_table
+from pairsift.operators.similarity import candidate_pairs, signature_meetings
+from pairsift.sources.tables import read_table, small_table
 
 
 def gram_workload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,10 +38,33 @@ def gram_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def title_match_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(step, row_count): the rows that matching handles at each step, beside those of two naive ways.
+
+    `all_pairs` and `shared_grams`, the size of a join on single grams, are worked out from counts.
+    """
+    x_index, y_index = index_lists(read_table(spark, data_dir, "title_lines"))
+    entries = x_index.texts.selectExpr("true AS is_x", "text AS entry").union(y_index.texts.selectExpr("false", "text"))
+    per_gram = entry_grams(entries).groupBy("gram").agg(F.expr("count_if(is_x) * count_if(NOT is_x) AS pairs"))
+    candidates = with_distance(candidate_pairs(x_index, y_index), "x", "y").agg(
+        F.count("*").alias("candidates"), F.count_if(DEFAULT_NEARNESS.accepts() & F.expr(IS_MATCH)).alias("matches")
+    )
+    all_pairs = [("all_pairs", x_index.extent.texts * y_index.extent.texts)]
+    return union_all(
+        step.toDF("step", "row_count")
+        for step in (
+            small_table(spark, all_pairs, "step STRING, row_count BIGINT"),
+            per_gram.selectExpr("'shared_grams'", "zeroifnull(sum(pairs))"),
+            signature_meetings(x_index, y_index).selectExpr("'shared_signatures'", "count(*)"),
+            candidates.unpivot([], candidates.columns, "step", "row_count"),
+        )
+    )
+
+
 def given_pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distance of each reviewed title pair, and whether matching would have `kept` it."""
     measured = with_distance(reviewed_pairs(read_table(spark, data_dir, "title_reviews")), "x", "y")
-    kept = DEFAULT_NEARNESS.accepts() & F.expr("common < union_size")
+    kept = DEFAULT_NEARNESS.accepts() & F.expr(IS_MATCH)
     return measured.select("review_id", "common", "union_size", "distance", kept.alias("kept"))
 
 

@@ -1,6 +1,6 @@
 """The results of `title_reports`, stated in DuckDB SQL."""
 
-from pairsift.domain.shared_sql import ENTRIES, ENTRY_GRAMS, MATCHES, REVIEWS, TITLE_PAIRS, within
+from pairsift.domain.shared_sql import ENTRIES, ENTRY_GRAMS, MATCH_DIFFERENCES, REVIEWS, TITLE_PAIRS, within
 
 GRAM_LOADS = f"""
 WITH {ENTRIES}, {ENTRY_GRAMS}
@@ -18,17 +18,8 @@ SELECT review_id, common, union_size, distance, coalesce(distance > 0 AND {withi
 FROM reviews"""
 
 GRAMS_DIFFERING_IN_MATCHES = f"""
-WITH {ENTRIES}, {ENTRY_GRAMS}, {TITLE_PAIRS}, {MATCHES}
-SELECT gram, count(*) AS matches, min(distance) AS least_distance
-FROM (
-    SELECT gram, distance
-    FROM (
-        SELECT x, y, distance, gram, n FROM matches JOIN entry_grams ON side = 'X' AND entry = x
-        UNION ALL SELECT x, y, distance, gram, -n FROM matches JOIN entry_grams ON side = 'Y' AND entry = y
-    )
-    GROUP BY x, y, distance, gram HAVING sum(n) <> 0
-)
-GROUP BY gram"""
+WITH {MATCH_DIFFERENCES}
+SELECT gram, count(*) AS matches, min(distance) AS least_distance FROM match_differences GROUP BY gram"""
 
 MATCHES_BY_THRESHOLD = f"""
 WITH {ENTRIES}, {TITLE_PAIRS}

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # No result depends on these: the library also runs in a session that somebody else has built.
 SETTINGS = {
@@ -19,6 +20,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Operators ask for more tasks than this only if the session's shuffles have more partitions too.
+MAX_UNREQUESTED_TASKS = 10_000
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -36,4 +39,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def task_count(spark: SparkSession, work: int, least_per_task: int, most_per_task: int) -> int:
     """Tasks for `work` units: all cores if each gets enough to do, more if they would get too much."""
     busy_cores = min(spark.sparkContext.defaultParallelism, work // least_per_task)
-    return max(1, busy_cores, -(-work // most_per_task))
+    needed = min(math.ceil(work / most_per_task), max(MAX_UNREQUESTED_TASKS, shuffle_partitions(spark)))
+    return max(1, busy_cores, needed)
+
+
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a scan with fewer partitions than cores, before costly work on each row; leave others."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

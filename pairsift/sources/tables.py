@@ -42,13 +42,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def stream_table(
-    spark: SparkSession, folder: str, name: str, *, files_per_batch: int | None = None
-) -> DataFrame:
-    """Read an input table as a stream with its declared schema; new part files are new rows."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_table(spark: SparkSession, folder: str, name: str, *, batch_bytes: int = 100 * 2**30) -> DataFrame:
+    """Read an input table as a stream with its declared schema; new part files are new rows.
+
+    A backlog is worked off in batches of at most `batch_bytes`, so a crash loses little progress.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # A file stream refuses the path of a single file, but accepts a pattern that matches one.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 

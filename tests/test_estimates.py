@@ -41,14 +41,14 @@ def test_frequent_keys_among_many_rare_ones(spark):
 
 def test_near_pairs_are_estimated_from_a_sample_despite_a_hub(spark):
     rng = random.Random(5)
-    xs = [random_text(rng, 20) for _ in range(8000)]
+    xs = [random_text(rng, 20) for _ in range(16_000)]
     hub = random_text(rng, 60)
-    hub_partners = {hub + random_text(rng, 3) for _ in range(3000)}
-    ys = [f"{x}s" for x in xs[:6000]] + sorted(hub_partners)
+    hub_partners = {hub + random_text(rng, 3) for _ in range(6000)}
+    ys = [f"{x}s" for x in xs[:12_000]] + sorted(hub_partners)
     sides = (TextIndex.fitted(column(spark, side, "t STRING"), "t", Nearness()) for side in ([*xs, hub], ys))
     pairs, x_entries = estimate_near_pairs(*sides, sample_texts=3000).first()
-    assert (pairs, x_entries) == pytest.approx((6000 + len(hub_partners), 6001), rel=0.06)
-    assert x_entries != 6001
+    assert (pairs, x_entries) == pytest.approx((12_000 + len(hub_partners), 12_001), rel=0.06)
+    assert x_entries != 12_001
 
 
 def test_small_tables_get_exact_answers(spark, tables, table_rows):

@@ -1,5 +1,7 @@
 """A stored result ends up as a fresh run would, however its feed is split, reordered or repeated."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from pairsift.domain.exams import HONOUR_RULE, STUDENT_RULE
@@ -15,23 +17,36 @@ from pairsift.sources.store import Store
 from pairsift.sources.tables import read_table
 from tests.support import bag, gram_bag, near_by_brute_force, run_sql, sides_of, snapshot, typed
 
+INPUTS = {
+    TitleMatches: (["title_lines"], "title_changes"),
+    GramIndex: (["title_lines"], "title_changes"),
+    HonourRoll: (["students", "scores"], "student_changes"),
+    CountingFilter: (["students"], "student_changes"),
+    Register: (["students"], "student_changes"),
+    CurrentScores: (["scores"], "score_sheets"),
+}
+
 
-@pytest.fixture
-def updated(spark, tables, table_rows, tmp_path):
-    """Create a stored result, then apply the newer half of its feed, the older half, and all again."""
+@pytest.fixture(scope="module")
+def updated(spark, tables, table_rows, tmp_path_factory):
+    """Each stored result after the newer half of its feed, then the older half, then all of it again."""
 
-    def update(kind, starting_tables, feed):
-        kind(spark, str(tmp_path)).create(*(read_table(spark, tables, name) for name in starting_tables))
+    def update(kind, folder):
+        starting_tables, feed = INPUTS[kind]
+        kind(spark, str(folder)).create(*(read_table(spark, tables, name) for name in starting_tables))
         rows = sorted(table_rows[feed], key=lambda row: (row[-2] or row[-1], row[0]))
         for part in rows[len(rows) // 2 :], rows[: len(rows) // 2]:
-            kind(spark, str(tmp_path)).apply(typed(spark, feed, part))
-        versions = snapshot(tmp_path / "versions")
-        report = kind(spark, str(tmp_path)).apply(read_table(spark, tables, feed))
+            kind(spark, str(folder)).apply(typed(spark, feed, part))
+        versions = snapshot(folder / "versions")
+        report = kind(spark, str(folder)).apply(read_table(spark, tables, feed))
         assert report is None or report.isEmpty()
-        assert snapshot(tmp_path / "versions") == versions
-        return kind(spark, str(tmp_path))
+        assert snapshot(folder / "versions") == versions
+        return kind(spark, str(folder))
 
-    return update
+    with ThreadPoolExecutor(4) as pool:
+        runs = {kind: pool.submit(update, kind, tmp_path_factory.mktemp("store")) for kind in INPUTS}
+        yield lambda kind: runs[kind].result()
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture(scope="module")
@@ -44,11 +59,11 @@ def changed_sides(table_rows):
 
 
 def test_register(updated, tables):
-    assert bag(updated(Register, ["students"], "student_changes").read()) == run_sql(tables, CHANGED_REGISTER)[1]
+    assert bag(updated(Register).read()) == run_sql(tables, CHANGED_REGISTER)[1]
 
 
 def test_current_scores_and_their_quarantine(updated, tables, table_rows):
-    current = updated(CurrentScores, ["scores"], "score_sheets")
+    current = updated(CurrentScores)
     assert bag(current.read()) == run_sql(tables, CURRENT_SCORES)[1]
     incomplete = {row for row in table_rows["score_sheets"] if None in (row[1], *row[4:])}
     assert bag(current.quarantined()) == bag(incomplete)
@@ -57,18 +72,18 @@ def test_current_scores_and_their_quarantine(updated, tables, table_rows):
 def test_honour_roll(updated, tables):
     fresh = f"""WITH {CHANGED_STUDENTS}, {LAST_SCORES}
         SELECT id, name, byear FROM changed_students JOIN last_scores USING (id) WHERE {HONOUR_RULE}"""
-    assert bag(updated(HonourRoll, ["students", "scores"], "student_changes").read()) == run_sql(tables, fresh)[1]
+    assert bag(updated(HonourRoll).read()) == run_sql(tables, fresh)[1]
 
 
 def test_counting_filter(updated, tables):
-    words = updated(CountingFilter, ["students"], "student_changes").read().words.collect()
+    words = updated(CountingFilter).read().words.collect()
     _, members = run_sql(tables, f"SELECT id FROM ({CHANGED_REGISTER}) WHERE {STUDENT_RULE}")
     is_set = {32 * word + bit for word, bits in words for bit in range(32) if bits >> bit & 1}
     assert is_set == {key % prime for (key,) in members for prime in MEDIUM}
 
 
 def test_gram_index(updated, changed_sides):
-    assert bag(updated(GramIndex, ["title_lines"], "title_changes").read()) == bag(
+    assert bag(updated(GramIndex).read()) == bag(
         (side, entry, gram, n)
         for side, entries in zip("XY", changed_sides, strict=True)
         for entry in entries
@@ -78,7 +93,7 @@ def test_gram_index(updated, changed_sides):
 
 def test_title_matches(updated, changed_sides):
     fresh = [(x, y, distance) for x, y, _, _, distance in near_by_brute_force(*changed_sides) if distance]
-    assert bag(updated(TitleMatches, ["title_lines"], "title_changes").read()) == bag(fresh)
+    assert bag(updated(TitleMatches).read()) == bag(fresh)
 
 
 def test_an_update_that_stops_halfway_can_simply_be_run_again(spark, tables, tmp_path, monkeypatch):

@@ -88,6 +88,7 @@ STATED_IN_SQL = {
     title_streams.stream_title_match: title_streams_sql.MATCHES_OF_ADDED_TITLES,
     reviews.learn_distance_threshold: reviews_sql.THRESHOLD_SCORES,
     reviews.learn_gram_weights: reviews_sql.GRAM_WEIGHTS,
+    reviews.title_match_evidence: reviews_sql.EVIDENCE_PER_MATCH,
 }
 
 

@@ -114,3 +114,7 @@ def test_loading_again_adds_no_rows_and_every_line_lands_somewhere(spark, tmp_pa
     assert bag(load_students(lines, str(tmp_path))) == first
     loaded = first.total() + load_scores(lines, str(tmp_path)).count()
     assert loaded + Store(spark, str(tmp_path)).read("quarantine").count() == len(named)
+
+    edited = typed(spark, "roster_lines", [(0, "student.csv", "10,Ann"), (10, "student.csv", "1,Mended,1990")])
+    assert {row.line_id for row in load_students(edited, str(tmp_path)).collect()} == set(range(1, 11))
+    assert {row.line_id for row in Store(spark, str(tmp_path)).read("quarantine").collect()} == {0, 22}

@@ -1,6 +1,7 @@
 """The similarity join finds exactly the pairs that comparing everything would."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import pairwise
 
@@ -13,10 +14,11 @@ from pairsift.operators.signatures import MAX_BAG_SIZE, CoveringScheme, MinHashS
 from pairsift.operators.similarity import candidate_pairs, near_pairs
 from pairsift.operators.skew import ChunkPlan
 from pairsift.operators.text_index import TextIndex
+from pairsift.plans.title_reports import title_match_funnel
 from pairsift.plans.titles import title_match_approx
 from pairsift.sources.tables import small_table
 from tests.awkward_rows import AT_THRESHOLD, X_TITLES, Y_TITLES
-from tests.support import bag, column, mistyped, near_by_brute_force, plan_of, random_text, sides_of
+from tests.support import bag, column, gram_bag, mistyped, near_by_brute_force, plan_of, random_text, sides_of
 
 
 def families(seed, count=60, alphabets=("ab", "abc😀 ", "abcdefghijklmnopqrstuvwxyz")):
@@ -124,6 +126,27 @@ def test_schemes_get_more_selective_as_lists_grow():
     assert widths == sorted(widths) and widths[0] < widths[-1]
 
 
+def test_a_common_beginning_makes_the_scheme_stricter(spark, monkeypatch):
+    monkeypatch.setattr(text_index, "PAIRS_WORTH_A_TRIAL", 0)
+    own = "left(base64(unhex(md5(string(id)))), 10)"
+    plain, templated = (
+        TextIndex.fitted(spark.range(60_000).selectExpr(f"'{start}' || {own} AS t"), "t", Nearness()).scheme.depth
+        for start in ("", "List_of_minor_planets_named_")
+    )
+    assert plain == CoveringScheme.DEPTHS[0] < templated
+
+
+def test_the_funnel_counts_each_step(spark, tables, table_rows):
+    xs, ys = sides_of(table_rows["title_lines"])
+    near = near_by_brute_force(xs, ys)
+    x_lists, y_lists = (Counter(gram for text in side for gram in gram_bag(text)) for side in (xs, ys))
+    steps = dict(title_match_funnel(spark, tables).collect())
+    assert steps["all_pairs"] == len(xs) * len(ys)
+    assert steps["shared_grams"] == sum(length * y_lists[gram] for gram, length in x_lists.items())
+    assert steps["shared_grams"] / 10 > steps["shared_signatures"] >= steps["candidates"] >= len(near)
+    assert steps["matches"] == sum(distance > 0 for *_, distance in near)
+
+
 def test_approximate_matching_reports_only_true_pairs_and_misses_few(spark, tables, table_rows):
     near = near_by_brute_force(*sides_of(table_rows["title_lines"]))
     true = bag([(x, y, distance) for x, y, _, _, distance in near if distance])

@@ -8,7 +8,16 @@ from pairsift.cli import main
 from pairsift.jobs.title_match import run_gram_stage, run_posting_stage, run_staged_title_match, run_title_match
 from pairsift.sources.publish import UnfinishedOutputError
 from tests.awkward_rows import X_TITLES, Y_TITLES
-from tests.support import bag, gram_bag, near_by_brute_force, output_lines, sides_of, snapshot, write_text_files
+from tests.support import (
+    bag,
+    gram_bag,
+    near_by_brute_force,
+    output_lines,
+    read_rows,
+    sides_of,
+    snapshot,
+    write_text_files,
+)
 
 FILES = {"s1.txt": X_TITLES[:10], "s2.txt.old": X_TITLES[5:], "s2.txt": Y_TITLES}
 SIDES = sides_of([(0, name, line) for name, lines in FILES.items() for line in lines])
@@ -66,7 +75,12 @@ def test_a_restart_needs_no_input_ignores_leftovers_and_then_changes_nothing(spa
     assert snapshot(output) == finished
 
 
-def test_command_line_runs_a_named_query(spark, tables, tmp_path):
-    assert main(["query", "plans.input_checks.title_list_check", tables, "--result", str(tmp_path / "out")]) == 0
-    assert {row.side for row in spark.read.parquet(str(tmp_path / "out")).collect()} == {"X", "Y"}
+def test_command_line_imports_a_folder_and_runs_a_named_query_on_it(spark, lists, tmp_path):
+    tables, result = str(tmp_path / "tables"), str(tmp_path / "out")
+    assert main(["import-lines", lists, f"{tables}/title_lines.parquet"]) == 0
+    in_order = [(name, line) for name in sorted(FILES) for line in FILES[name]]
+    assert sorted(read_rows(tables, "title_lines")) == [(number, *row) for number, row in enumerate(in_order, 1)]
+
+    assert main(["query", "plans.input_checks.title_list_check", tables, "--result", result]) == 0
+    assert [row.entries for row in sorted(spark.read.parquet(result).collect())] == list(map(len, SIDES))
     assert main(["query", "plans.titles.no_such_query", tables]) == 1
