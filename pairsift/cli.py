@@ -10,6 +10,7 @@ from dataclasses import asdict
 from inspect import signature
 from pkgutil import resolve_name
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from pairsift.domain.exams import SCORE_RULE, STUDENT_RULE
@@ -33,7 +34,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope(spark):
             args.run(spark, args)
-    except (OSError, ValueError) as error:
+    except (AnalysisException, OSError, ValueError) as error:
         print(f"pairsift: {error}", file=sys.stderr)
         return 1
     return 0

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairsift.operators.skew import ChunkPlan, chunked_join
+from pairsift.operators.skew import chunked_join
 from pairsift.sources.scratch import materialize, materialize_counted
 
 MAX_REMAINDER_EDGES = 50_000
@@ -30,8 +30,8 @@ def connected_components(
         passes.append((leaders, node_count))
         rewritten = graph
         for end in "ab":
-            plan = ChunkPlan.of(end, graph, left_rows=edge_count)
-            rewritten = plan.join(rewritten, leaders.toDF(end, f"{end}_leader"))
+            of_end = leaders.toDF(end, f"{end}_leader")
+            rewritten = chunked_join(rewritten, of_end, end, like=graph, left_rows=edge_count)
         graph, edge_count = materialize_counted(_simple_graph(rewritten, "a_leader", "b_leader"))
     if edge_count:
         passes.append((_roots_of_remainder(graph), 2 * edge_count))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType, VariantType
 
 from pairsift.functions.columns import Condition, Names, as_condition, as_names
-from pairsift.operators.skew import chunked_join, many_to_many_join
+from pairsift.operators.skew import ChunkPlan, chunked_join, many_to_many_join
 from pairsift.sources.scratch import materialize_measured
 
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -32,14 +32,14 @@ def filtered_join(
 
     The conditions are applied before anything is shuffled. No strategy changes the rows:
 
-    - `chunked` splits keys that are heavy on the left and leaves the rest to Spark
+    - `chunked` lets Spark broadcast a small right side, and otherwise splits keys that are heavy on the left
     - `many_to_many` splits keys that are heavy on either side
     - `broadcast` ships the right side to every task if it measures small enough, else chunks
-    - `merge` and `shuffle_hash` are `chunked`, but ask Spark for that kind of shuffled join
+    - `merge` and `shuffle_hash` ask for that kind of shuffled join, and split heavy left keys too
     """
     left, right = left.where(as_condition(left_where)), right.where(as_condition(right_where))
     if strategy in ("merge", "shuffle_hash"):
-        return chunked_join(left, right.hint(strategy), on)
+        return ChunkPlan.of(on, left).join(left, right.hint(strategy))
     joins = {"chunked": chunked_join, "many_to_many": many_to_many_join, "broadcast": lookup_join}
     if strategy not in joins:
         raise ValueError(f"unknown join strategy {strategy!r}")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pairsift.functions.columns import union_all
 from pairsift.operators.components import connected_components
 from pairsift.operators.keys import keep_first
-from pairsift.operators.skew import ChunkPlan, chunked_join
+from pairsift.operators.skew import chunked_join
 from pairsift.sources.scratch import materialize, materialize_counted
 
 MAX_WALKED_PAIRS = 10_000_000
@@ -40,8 +40,7 @@ def greedy_matching(
         accepted.append(certain)
         unblocked, before = remaining, count
         for end in (x, y):
-            plan = ChunkPlan.of(end, remaining, left_rows=count)
-            unblocked = plan.join(unblocked, certain.select(end), "left_anti")
+            unblocked = chunked_join(unblocked, certain.select(end), end, "left_anti", like=remaining, left_rows=count)
         remaining, count = materialize_counted(unblocked)
 
         if 0 < count <= min(FEW_PAIRS, max_walked_pairs):

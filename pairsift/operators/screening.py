@@ -16,7 +16,7 @@ from pairsift.functions.columns import Condition, as_condition
 from pairsift.operators.joins import filtered_join
 from pairsift.operators.prime_filter import LARGE, MEDIUM, TINY, FilterSet, PrimeFilter, Primes, filter_size
 from pairsift.operators.sized_filter import SizedFilter
-from pairsift.operators.skew import ChunkPlan
+from pairsift.operators.skew import chunked_join
 from pairsift.sources.scratch import materialize_measured, scratch_folder
 
 Mode = Literal["one_way", "mutual", "qualified"]
@@ -88,7 +88,7 @@ def screened_join(
     left, right = left.where(as_condition(left_where)), right.where(as_condition(right_where))
     keys_of_common_type = left.select(key).limit(0).union(right.select(key))
     partners = SizedFilter.build(keys_of_common_type, key, scratch_folder(right.sparkSession, "filter"))
-    return ChunkPlan.of(key, left).join(partners.screen(left, key), right)
+    return chunked_join(partners.screen(left, key), right, key, like=left)
 
 
 def screen_until_stable(

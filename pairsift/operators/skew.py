@@ -53,21 +53,13 @@ class ChunkPlan:
 
     @classmethod
     def of(
-        cls,
-        on: Names,
-        left: DataFrame,
-        right: DataFrame | None = None,
-        *,
-        left_rows: int | None = None,
-        chunk_rows: int = CHUNK_ROWS,
+        cls, on: Names, left: DataFrame, right: DataFrame | None = None, *, chunk_rows: int = CHUNK_ROWS
     ) -> ChunkPlan:
         """Find the heavy keys of `left`, and of `right` if keys can be heavy there too.
 
         The tables only have to resemble the ones joined later, so a raw scan can stand in for a
-        table that is costly to compute. Pass `left_rows` if it is known: a small table is not sampled.
+        table that is costly to compute.
         """
-        if right is None and left_rows is not None and left_rows <= HARMLESS_ROWS:
-            return cls.unsplit(on, left)
         right_sample = None if right is None else sample_rows(right)
         return cls.from_samples(on, sample_rows(left), right_sample, chunk_rows=chunk_rows)
 
@@ -134,10 +126,22 @@ class ChunkPlan:
 
 
 def chunked_join(
-    left: DataFrame, right: DataFrame, on: Names, how: str = "inner", *, left_rows: int | None = None
+    left: DataFrame,
+    right: DataFrame,
+    on: Names,
+    how: str = "inner",
+    *,
+    like: DataFrame | None = None,
+    left_rows: int | None = None,
 ) -> DataFrame:
-    """Join a table whose keys may be heavy to one with few rows per key."""
-    return ChunkPlan.of(on, left, left_rows=left_rows).join(left, right, how)
+    """Join a table whose keys may be heavy to one with few rows per key.
+
+    Heavy keys are looked for in `like`, if that is a cheaper table with about the same keys. They
+    cannot hurt, and are not looked for, if `left_rows` is small or Spark will broadcast `right`.
+    """
+    if (left_rows is not None and left_rows <= HARMLESS_ROWS) or _will_be_broadcast(right):
+        return ChunkPlan.unsplit(on, left).join(left, right, how)
+    return ChunkPlan.of(on, left if like is None else like).join(left, right, how)
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, on: Names) -> DataFrame:
@@ -145,6 +149,12 @@ def many_to_many_join(left: DataFrame, right: DataFrame, on: Names) -> DataFrame
     return ChunkPlan.of(on, left, right).join(left, right)
 
 
+def _will_be_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's own size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
 def _fewer_tiles(left: float, right: float, excess: float) -> tuple[int, int]:
     """Shrink a grid of tiles by the factor `excess`, keeping the tiles as square as possible."""
     tiles = math.ceil(left * right / excess)

@@ -22,7 +22,7 @@ from pairsift.operators.prime_filter import (
 )
 from pairsift.operators.screening import Screening, screen_until_stable
 from pairsift.operators.sized_filter import GroupFilters, SizedFilter
-from pairsift.operators.skew import ChunkPlan
+from pairsift.operators.skew import chunked_join
 from pairsift.sources.publish import publish_table
 from pairsift.sources.scratch import scratch_folder
 from pairsift.sources.tables import read_table, small_table
@@ -89,7 +89,7 @@ def mutual_filter_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
     qualified_in = qualifying.groupBy("id").agg(
         *[F.bool_or(F.col("source") == source).alias(source) for source in _OTHER_SOURCE]
     )
-    checked = ChunkPlan.of("id", rows).join(survivors, qualified_in, "left")
+    checked = chunked_join(survivors, qualified_in, "id", "left", like=rows)
     false_positive = ~holds("if(other = 'scores', scores, students)")
     return checked.select("size", "source", "row_id", "id", false_positive.alias("false_positive"))
 

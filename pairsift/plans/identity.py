@@ -12,7 +12,7 @@ from pairsift.operators.components import connected_components
 from pairsift.operators.distance import DEFAULT_NEARNESS, with_distance
 from pairsift.operators.keys import keep_first, keep_last
 from pairsift.operators.similarity import attach_rows, near_pairs, similarity_join, similarity_self_join
-from pairsift.operators.skew import ChunkPlan, chunked_join
+from pairsift.operators.skew import chunked_join
 from pairsift.operators.text_index import TextIndex
 from pairsift.sources.publish import publish_table
 from pairsift.sources.scratch import materialize_counted, scratch_folder
@@ -100,7 +100,7 @@ def compare_names(sheets: DataFrame, students: DataFrame, how: str) -> DataFrame
     """Each sheet once, with its `written` name, its id's `registered` name and their distance."""
     written = distinct_sheets(sheets.withColumn("written", trimmed("name")), "id", "byear", "written")
     registered = students.select("id", trimmed("name").alias("registered"))
-    return with_distance(ChunkPlan.of("id", sheets).join(written, registered, how), "written", "registered")
+    return with_distance(chunked_join(written, registered, "id", how, like=sheets), "written", "registered")
 
 
 def _named(students: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pairsift.functions.columns import holds, union_all
 from pairsift.operators.joins import Strategy, filtered_join
 from pairsift.operators.keys import keep_last
 from pairsift.operators.screening import screened_join
-from pairsift.operators.skew import CHUNK_ROWS, ChunkPlan
+from pairsift.operators.skew import CHUNK_ROWS, ChunkPlan, chunked_join
 from pairsift.sources.scratch import materialize_measured
 from pairsift.sources.tables import read_table
 
@@ -144,11 +144,10 @@ def cutoff_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hot_key_sheet_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sheet of a registered id with the student's record; the guest account is joined in chunks."""
+    """Each sheet of a registered id with the student's record; no task gets all of the guest account."""
     sheets = read_table(spark, data_dir, "score_sheets").where("id IS NOT NULL")
-    joined = ChunkPlan.of("id", sheets).join(
-        distinct_sheets(sheets, "id", *MARKS), read_table(spark, data_dir, "students")
-    )
+    students = read_table(spark, data_dir, "students")
+    joined = chunked_join(distinct_sheets(sheets, "id", *MARKS), students, "id", like=sheets)
     return joined.select("sheet_id", "id", "name", "byear", *MARKS, holds(HONOUR_RULE).alias("qualifies"))
 
 

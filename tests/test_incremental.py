@@ -105,7 +105,7 @@ def test_an_update_that_stops_halfway_can_simply_be_run_again(spark, tables, tmp
     def stop_before_the_roll(store, name, *args, **options):
         if name == "roll":
             raise KeyboardInterrupt
-        merge(store, name, *args, **options)
+        return merge(store, name, *args, **options)
 
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
         patched.setattr(Store, "merge", stop_before_the_roll)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pairsift import Screening, filtered_join, keep_first, keep_last, lookup_join, require_unique, screened_join
 from pairsift.operators.keys import RepeatedKeyError
-from pairsift.operators.skew import TILES_PER_PARTITION, ChunkPlan
+from pairsift.operators.skew import TILES_PER_PARTITION, ChunkPlan, chunked_join
 from pairsift.plans.joins import filtered_key_join
 from pairsift.sources.tables import small_table
 from tests.support import bag, plan_of
@@ -74,6 +74,12 @@ def test_chunked_join_equals_the_plain_join_even_across_key_types(spark, skewed,
     assert digest(plan.join(skewed, right, how)) == digest(skewed.join(right, "key", how))
 
 
+def test_heavy_keys_are_split_only_if_the_other_side_is_too_large_to_broadcast(spark, skewed):
+    small, large = (chunked_join(skewed, spark.range(rows).toDF("key"), "key", "left") for rows in (10, 10**9))
+    assert "BroadcastHashJoin" in plan_of(small) and "_tile" not in plan_of(small)
+    assert "BroadcastHashJoin" not in plan_of(large) and "_tile" in plan_of(large)
+
+
 def test_a_key_that_is_heavy_on_both_sides_is_spread_over_tasks(spark):
     left = spark.range(3000).selectExpr("if(id % 3 = 0, -1, id) AS key", "id AS a")
     right = spark.range(3000).selectExpr("if(id % 3 = 1, -1, id) AS key", "id AS b")

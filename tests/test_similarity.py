@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pairsift import Nearness, similarity_join, similarity_self_join
 from pairsift.operators import similarity, text_index
 from pairsift.operators.signatures import MAX_BAG_SIZE, CoveringScheme, MinHashScheme
-from pairsift.operators.similarity import candidate_pairs, near_pairs
+from pairsift.operators.similarity import attach_rows, candidate_pairs, near_pairs
 from pairsift.operators.skew import ChunkPlan
 from pairsift.operators.text_index import TextIndex
 from pairsift.plans.title_reports import title_match_funnel
@@ -102,6 +102,15 @@ def test_splitting_crowded_signatures_changes_nothing(spark, monkeypatch):
     assert bag(found) == bag(near_by_brute_force(xs, ys))
 
 
+def test_a_text_with_very_many_rows_gets_all_its_pairs(spark):
+    x_rows = spark.range(30_000).selectExpr("if(id < 20000, 'common', string(id)) AS x", "id AS a")
+    y_rows = spark.range(4).selectExpr("if(id < 3, 'commons', 'rare') AS y", "id AS b")
+    pairs = small_table(spark, [("common", "commons"), ("29999", "rare")], "x STRING, y STRING")
+    found = attach_rows(pairs, x_rows, y_rows)
+    assert found.selectExpr("count(*)", "count(DISTINCT a, b)").first() == (60_001, 60_001)
+    assert "_tile" in plan_of(found)
+
+
 def test_a_small_side_is_measured_and_broadcast(spark):
     xs, ys = families(seed=3, count=200)
     few = sorted(filter(None, xs), key=len)[200:230]
