@@ -51,12 +51,15 @@ def gram_tokens(text: Column | str, q: int) -> Column:
 
 
 def common_grams(x: Column, y: Column, q: int) -> Column:
-    """The size of the two bags' intersection: each gram's smaller count, summed."""
-    return (
-        F.when(x.isNull() | y.isNull(), 0)
-        .when(x == y, bag_size(x, q))
-        .otherwise(F.size(F.array_intersect(gram_tokens(x, q), gram_tokens(y, q))))
-    )
+    """The size of the two bags' intersection: each gram's smaller count, summed.
+
+    Near texts mostly begin and end alike, so only what lies between is cut into grams.
+    """
+    middles = _reversed_rests(_reversed_rests(F.array(x, y), F.length(x), q), F.length(x), q)
+    token_sets = F.transform(middles, lambda middle: gram_tokens(middle, q))
+    only_in_x = F.transform(F.array(token_sets), lambda sets: F.size(F.array_except(sets[0], sets[1])))[0]
+    size = bag_size(x, q)
+    return F.when(x == y, size).when(x != y, size - only_in_x).otherwise(0)
 
 
 def differing_grams(x: Column | str, y: Column | str, q: int) -> Column:
@@ -76,3 +79,20 @@ def _runs(text: Column | str, q: int) -> Column:
 
 def _repeats(run: Column, q: int) -> Column:
     return (F.length(run) / q).cast("int")
+
+
+def _reversed_rests(two_texts: Column, longest_match: Column, q: int) -> Column:
+    """Two different texts, reversed, without the grams of their common beginning.
+
+    The beginning is cut off in pieces of halving length. Reversing both texts changes no count of
+    common grams, and lets a second call remove the common ending.
+    """
+
+    def cut_if_common(texts: Column, power: Column) -> Column:
+        piece = F.pow(2, power).cast("int")
+        covered = piece + (q - 1)
+        rests = F.transform(texts, lambda text: F.substr(text, piece + 1))
+        return F.when(F.left(texts[0], covered) == F.left(texts[1], covered), rests).otherwise(texts)
+
+    powers = F.sequence(F.floor(F.log2(longest_match + 1)), F.lit(0), F.lit(-1))
+    return F.aggregate(powers, two_texts, cut_if_common, lambda texts: F.transform(texts, F.reverse))

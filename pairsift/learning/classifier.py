@@ -8,6 +8,7 @@ titles alone, none of which depends on their order.
 from __future__ import annotations
 
 import logging
+import math
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -66,14 +67,14 @@ class PairClassifier:
     def train(cls, described: DataFrame) -> PairClassifier:
         """Fit to the rows of `describe_pairs` whose `is_same` is known.
 
-        One featureless example of each label acts as a prior, so that few or one-sided reviews
-        still give probabilities between 0 and 1.
+        Unless both labels occur there is nothing to tell apart, and every pair gets the smoothed base rate.
         """
-        examples = described.where("is_same IS NOT NULL").selectExpr("double(is_same)", "array(traits.*)")
-        prior = described.sparkSession.range(0, 2, numPartitions=1).selectExpr(
-            "double(id) AS label", f"array_repeat(0D, {len(_TRAITS)}) AS features"
+        same, other = _label_counts(described)
+        if not (same and other):
+            return cls(math.log((same + 1) / (other + 1)), dict.fromkeys(_TRAITS, 0.0))
+        training = described.where("is_same IS NOT NULL").select(
+            F.expr("double(is_same) AS label"), array_to_vector(F.expr("array(traits.*)")).alias("features")
         )
-        training = prior.union(examples).withColumn("features", array_to_vector(F.col("features")))
         model = GeneralizedLinearRegression(family="binomial", regParam=0.002, tol=1e-3).fit(training)
         return cls(model.intercept, dict(zip(_TRAITS, model.coefficients.toArray().tolist(), strict=True)))
 
@@ -96,9 +97,9 @@ class PairClassifier:
 
     def evaluate(self, described: DataFrame) -> Evaluation:
         """Compare the model with ranking by plain distance, on labelled pairs that it has not seen."""
-        labelled = described.where("is_same IS NOT NULL")
-        if labelled.select("is_same").distinct().count() < 2:
+        if not all(_label_counts(described)):
             return Evaluation(None, None)
+        labelled = described.where("is_same IS NOT NULL")
         scored = self.score(labelled).selectExpr("double(is_same) AS label", "probability", "-distance AS baseline")
         areas = (BinaryClassificationEvaluator(rawPredictionCol=by, numBins=0) for by in ("probability", "baseline"))
         return Evaluation(*(area.evaluate(scored) for area in areas))
@@ -130,3 +131,7 @@ def learn_pair_classifier(spark: SparkSession, data_dir: str, output: str | None
     logger.info("pair classifier on held-out reviews: %s", evaluation)
     classifier.save(spark, output or scratch_folder(spark, "pair-classifier"), evaluation)
     return classifier.score(described).select("review_id", "held_out", "probability")
+
+
+def _label_counts(pairs: DataFrame) -> tuple[int, int]:
+    return pairs.selectExpr("count_if(is_same)", "count_if(NOT is_same)").first()

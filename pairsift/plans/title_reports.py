@@ -42,10 +42,12 @@ def title_match_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """(step, row_count): the rows that matching handles at each step, beside those of two naive ways.
 
     `all_pairs` and `shared_grams`, the size of a join on single grams, are worked out from counts.
+    For long lists they outgrow 64 bits, so `row_count` is a decimal.
     """
     x_index, y_index = index_lists(read_table(spark, data_dir, "title_lines"))
     entries = x_index.texts.selectExpr("true AS is_x", "text AS entry").union(y_index.texts.selectExpr("false", "text"))
-    per_gram = entry_grams(entries).groupBy("gram").agg(F.expr("count_if(is_x) * count_if(NOT is_x) AS pairs"))
+    pairs = F.expr("cast(count_if(is_x) AS DECIMAL(17, 0)) * count_if(NOT is_x) AS pairs")
+    per_gram = entry_grams(entries).groupBy("gram").agg(pairs)
     candidates = with_distance(candidate_pairs(x_index, y_index), "x", "y").agg(
         F.count("*").alias("candidates"), F.count_if(DEFAULT_NEARNESS.accepts() & F.expr(IS_MATCH)).alias("matches")
     )
@@ -53,7 +55,7 @@ def title_match_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(
         step.toDF("step", "row_count")
         for step in (
-            small_table(spark, all_pairs, "step STRING, row_count BIGINT"),
+            small_table(spark, all_pairs, "step STRING, row_count DECIMAL(38, 0)"),
             per_gram.selectExpr("'shared_grams'", "zeroifnull(sum(pairs))"),
             signature_meetings(x_index, y_index).selectExpr("'shared_signatures'", "count(*)"),
             candidates.unpivot([], candidates.columns, "step", "row_count"),

@@ -1,9 +1,11 @@
 """Column functions, against plain Python."""
 
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
-from pairsift.functions.grams import bag_key, bag_size, differing_grams, gram_counts, gram_tokens, grams
+from pairsift.functions.grams import bag_key, bag_size, common_grams, differing_grams, gram_counts, gram_tokens, grams
 from pairsift.functions.text import folded, keyed_line, strict_integer, trimmed
 from pairsift.sources.tables import small_table
 from tests.support import column, gram_bag
@@ -22,6 +24,14 @@ def test_grams_are_overlapping_code_points(spark, q):
         assert key == "".join(sorted(expected))
 
 
+@pytest.mark.parametrize("q", [1, 2, 3])
+def test_common_grams_of_all_short_texts(spark, q):
+    texts = [None, *("".join(letters) for length in range(7) for letters in product("a😀", repeat=length))]
+    pairs = small_table(spark, list(product(texts, texts)), "x STRING, y STRING")
+    for x, y, common in pairs.select("x", "y", common_grams(F.col("x"), F.col("y"), q)).collect():
+        assert common == (gram_bag(x or "", q) & gram_bag(y or "", q)).total(), (x, y)
+
+
 def test_a_gram_differs_if_its_counts_do(spark):
     pair = small_table(spark, [("aaabc", "aabcd")], "x STRING, y STRING")
     assert sorted(pair.select(differing_grams("x", "y", 2)).first()[0]) == ["aa", "cd"]

@@ -50,6 +50,13 @@ def test_classifier_beats_the_distance_without_seeing_held_out_labels(spark, dat
     assert respelling.probability > 0.5 > sequel.probability
 
 
+@pytest.mark.parametrize("labels", [(True, True), (True, False)])
+def test_classifier_copes_with_hardly_any_reviews(spark, tmp_path, labels):
+    reviews = [(1, "colour", "color", labels[0]), (2, "", "part_2", labels[1]), (5, "a", "a", None)]
+    scored = learn_pair_classifier(spark, write_tables(tmp_path, {"title_reviews": reviews})).collect()
+    assert len(scored) == 3 and all(0 <= row.probability <= 1 for row in scored)
+
+
 def test_stored_gram_weights_score_new_pairs(spark, tmp_path):
     judged = [("colour", "color", True), ("flavour", "flavor", True), ("part_1", "part_2", False)] * 3
     folder = write_tables(tmp_path, {"title_reviews": [(number, *row) for number, row in enumerate(judged)]})
