@@ -22,6 +22,8 @@ from pairsift.functions.columns import Names, as_names
 from pairsift.session import shuffle_partitions
 
 CHUNK_ROWS = 5000
+# A tile of a many-to-many join puts out the product of its two chunks, so these are smaller.
+MANY_TO_MANY_CHUNK_ROWS = 1000
 SAMPLE_FRACTION = 0.01
 # A key beyond the heaviest thousand holds under 0.1% of the work and is joined in the plain way.
 MAX_HEAVY_KEYS = 1000
@@ -144,9 +146,10 @@ def chunked_join(
     return ChunkPlan.of(on, left if like is None else like).join(left, right, how)
 
 
-def many_to_many_join(left: DataFrame, right: DataFrame, on: Names) -> DataFrame:
-    """Inner join of two tables, either or both of which may have heavy keys."""
-    return ChunkPlan.of(on, left, right).join(left, right)
+def many_to_many_join(left: DataFrame, right: DataFrame, on: Names, *, like: DataFrame | None = None) -> DataFrame:
+    """Inner join of two tables, either or both of which may have heavy keys; `like` as in `chunked_join`."""
+    plan = ChunkPlan.of(on, left if like is None else like, right, chunk_rows=MANY_TO_MANY_CHUNK_ROWS)
+    return plan.join(left, right)
 
 
 def _will_be_broadcast(table: DataFrame) -> bool:

@@ -1,5 +1,5 @@
 """Ready-made queries. Each takes a session and the folder of the input tables, and returns a DataFrame.
 
 Queries that also store something take an optional `output` folder, which defaults to scratch space.
-Beside each module lies one ending in `_sql` that states the same results in plain DuckDB SQL.
+Where results can be stated in SQL, a module ending in `_sql` beside the query does so for DuckDB.
 """

@@ -11,7 +11,7 @@ from pairsift.functions.columns import holds, union_all
 from pairsift.operators.joins import Strategy, filtered_join
 from pairsift.operators.keys import keep_last
 from pairsift.operators.screening import screened_join
-from pairsift.operators.skew import CHUNK_ROWS, ChunkPlan, chunked_join
+from pairsift.operators.skew import CHUNK_ROWS, chunked_join, many_to_many_join
 from pairsift.sources.scratch import materialize_measured
 from pairsift.sources.tables import read_table
 
@@ -156,10 +156,8 @@ def many_to_many_sheet_join(spark: SparkSession, data_dir: str) -> DataFrame:
     sheets = read_table(spark, data_dir, "score_sheets").where("id IS NOT NULL")
     scores = read_table(spark, data_dir, "scores").where("id IS NOT NULL")
     total = F.expr("bigint(s1) + s2 + s3")
-    joined = ChunkPlan.of("id", sheets, scores).join(
-        distinct_sheets(sheets.withColumn("on_sheet", total), "id", "on_sheet"),
-        scores.select("line_id", "id", total.alias("on_file")),
-    )
+    on_sheets = distinct_sheets(sheets.withColumn("on_sheet", total), "id", "on_sheet")
+    joined = many_to_many_join(on_sheets, scores.select("line_id", "id", total.alias("on_file")), "id", like=sheets)
     return joined.selectExpr("sheet_id", "line_id", "id", "on_sheet - on_file AS gain")
 
 

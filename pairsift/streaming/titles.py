@@ -56,8 +56,11 @@ class GrowingTitleMatcher:
         self.pairs = BatchTable(spark, f"{folder}/pairs", "x STRING, y STRING, distance DOUBLE")
 
     def start(self, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start on a stream of list changes. Removals are ignored, and so is a title added again."""
-        added = sided_titles(changes.where("op <> 'remove'")).dropDuplicates(["side", "entry"])
+        """Start on a stream of list changes. Removals are ignored, and so is a title added again.
+
+        The stored titles are the job's memory, so the stream itself keeps no state.
+        """
+        added = sided_titles(changes.where("op <> 'remove'")).withColumnRenamed("entry", "text")
         return start_batches(added, self.folder, self._match, interval)
 
     def read(self) -> DataFrame:
@@ -65,8 +68,8 @@ class GrowingTitleMatcher:
         return self.pairs.read()
 
     def _match(self, added: DataFrame, _: int, batch_id: int) -> None:
-        texts = self.titles.append(added.withColumnRenamed("entry", "text"), batch_id)
-        fresh = self._index(texts)
+        known = self.titles.read().join(added, added.columns, "left_semi")
+        fresh = self._index(self.titles.append(added.distinct().join(known, added.columns, "left_anti"), batch_id))
         fresh = fresh.with_signatures(self.signatures.append(fresh.signatures(), batch_id))
         listed = self._index(self.titles.read()).with_signatures(self.signatures.read())
         self.pairs.append(matches_involving(fresh, listed), batch_id)
