@@ -1,7 +1,7 @@
 """A text as the bag (multiset) of its q-grams: its overlapping substrings of q code points.
 
-Every function takes O(n log n) time in the length of the text. Cutting grams out with
-`substring` would be quadratic, because each call walks the UTF-8 bytes from the start.
+The functions take column names, and O(n log n) time in the length of the text. Cutting grams out
+with `substring` would be quadratic, because each call walks the UTF-8 bytes from the start.
 """
 
 from __future__ import annotations
@@ -10,59 +10,51 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def grams(text: Column | str, q: int) -> Column:
+def grams(text: str, q: int) -> Column:
     """The grams in text order, repeats included; empty for a text shorter than q."""
-    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{q}}}))."), 1)
+    return F.expr(_grams(f"`{text}`", q))
 
 
-def bag_size(text: Column | str, q: int) -> Column:
+def bag_size(text: str, q: int) -> Column:
     """How many grams the text has; 0 if it is null or shorter than q."""
-    return F.greatest(F.length(text) - (q - 1), F.lit(0))
+    return F.expr(_size(f"`{text}`", q))
 
 
-def bag_key(text: Column | str, q: int) -> Column:
+def bag_key(text: str, q: int) -> Column:
     """The sorted grams as one string, which two texts share exactly if their bags are equal."""
-    return F.array_join(F.sort_array(grams(text, q)), "")
+    return F.expr(_key(f"`{text}`", q))
 
 
-def gram_counts(text: Column | str, q: int) -> Column:
+def gram_counts(text: str, q: int) -> Column:
     """The bag as an array of (gram, n), with one element for each distinct gram."""
-    return F.transform(
-        _runs(text, q),
-        lambda run: F.struct(F.substring(run, 1, q).alias("gram"), _repeats(run, q).alias("n")),
-    )
+    counted = f"struct(left(run, {q}) AS gram, int(length(run) div {q}) AS n)"
+    return F.expr(f"transform({_runs(f'`{text}`', q)}, run -> {counted})")
 
 
-def numbered_occurrences(gram: Column, n: Column) -> Column:
+def numbered_occurrences(gram: str, n: str) -> Column:
     """Distinct tokens for the n occurrences of a gram: `ab` three times gives `ab1, ab2, ab3`."""
-    return F.transform(F.sequence(F.lit(1), n), lambda number: F.concat(gram, number.cast("string")))
+    return F.expr(_numbered(f"`{gram}`", f"`{n}`"))
 
 
-def gram_tokens(text: Column | str, q: int) -> Column:
+def gram_tokens(text: str, q: int) -> Column:
     """The bag as a set of numbered occurrences, so that set operations on it count repeats."""
-    return F.flatten(
-        F.transform(
-            _runs(text, q),
-            lambda run: F.when(F.length(run) == q, F.array(F.concat(run, F.lit("1")))).otherwise(
-                numbered_occurrences(F.substring(run, 1, q), _repeats(run, q))
-            ),
-        )
-    )
+    return F.expr(_tokens(f"`{text}`", q))
 
 
-def common_grams(x: Column, y: Column, q: int) -> Column:
-    """The size of the two bags' intersection: each gram's smaller count, summed.
+def common_grams(x: str, y: str, q: int) -> Column:
+    """The size of the two bags' intersection: each gram's smaller count, summed; 0 if a text is null.
 
     Near texts mostly begin and end alike, so only what lies between is cut into grams.
     """
-    middles = _reversed_rests(_reversed_rests(F.array(x, y), F.length(x), q), F.length(x), q)
-    token_sets = F.transform(middles, lambda middle: gram_tokens(middle, q))
-    only_in_x = F.transform(F.array(token_sets), lambda sets: F.size(F.array_except(sets[0], sets[1])))[0]
-    size = bag_size(x, q)
-    return F.when(x == y, size).when(x != y, size - only_in_x).otherwise(0)
+    x, y = f"`{x}`", f"`{y}`"
+    middles = _reversed_rests(_reversed_rests(f"array({x}, {y})", f"length({x})", q), f"length({x})", q)
+    token_sets = f"transform({middles}, middle -> {_tokens('middle', q)})"
+    only_in_x = f"transform(array({token_sets}), two -> size(array_except(two[0], two[1])))[0]"
+    size = _size(x, q)
+    return F.expr(f"CASE WHEN {x} = {y} THEN {size} WHEN {x} <> {y} THEN {size} - {only_in_x} ELSE 0 END")
 
 
-def differing_grams(x: Column | str, y: Column | str, q: int) -> Column:
+def differing_grams(x: str, y: str, q: int) -> Column:
     """The distinct grams whose counts in the two texts are unequal."""
     agrees = F.map_zip_with(
         F.map_from_entries(gram_counts(x, q)),
@@ -72,27 +64,46 @@ def differing_grams(x: Column | str, y: Column | str, q: int) -> Column:
     return F.map_keys(F.map_filter(agrees, lambda _, equal: ~equal))
 
 
-def _runs(text: Column | str, q: int) -> Column:
+def _size(text: str, q: int) -> str:
+    return f"greatest(length({text}) - {q - 1}, 0)"
+
+
+def _grams(text: str, q: int) -> str:
+    return f"regexp_extract_all({text}, '(?s)(?=(.{{{q}}})).', 1)"
+
+
+def _key(text: str, q: int) -> str:
+    return f"array_join(sort_array({_grams(text, q)}), '')"
+
+
+def _runs(text: str, q: int) -> str:
     """The bag key cut wherever the gram changes: `abab` (q = 2) gives `abab, ba`."""
-    return F.regexp_extract_all(bag_key(text, q), F.lit(rf"(?s)(.{{{q}}})\1*+"), 0)
+    return rf"regexp_extract_all({_key(text, q)}, r'(?s)(.{{{q}}})\1*+', 0)"
+
 
+def _numbered(gram: str, n: str) -> str:
+    return f"transform(sequence(1, {n}), occurrence -> concat({gram}, string(occurrence)))"
 
-def _repeats(run: Column, q: int) -> Column:
-    return (F.length(run) / q).cast("int")
 
+def _tokens(text: str, q: int) -> str:
+    repeated = _numbered(f"left(run, {q})", f"int(length(run) div {q})")
+    return f"flatten(transform({_runs(text, q)}, run -> if(length(run) = {q}, array(run || '1'), {repeated})))"
 
-def _reversed_rests(two_texts: Column, longest_match: Column, q: int) -> Column:
-    """Two different texts, reversed, without the grams of their common beginning.
+
+def _reversed_rests(two_texts: str, longest_match: str, q: int) -> str:
+    """An array of two different texts, reversed, without the grams of their common beginning.
 
     The beginning is cut off in pieces of halving length. Reversing both texts changes no count of
     common grams, and lets a second call remove the common ending.
     """
-
-    def cut_if_common(texts: Column, power: Column) -> Column:
-        piece = F.pow(2, power).cast("int")
-        covered = piece + (q - 1)
-        rests = F.transform(texts, lambda text: F.substr(text, piece + 1))
-        return F.when(F.left(texts[0], covered) == F.left(texts[1], covered), rests).otherwise(texts)
-
-    powers = F.sequence(F.floor(F.log2(longest_match + 1)), F.lit(0), F.lit(-1))
-    return F.aggregate(powers, two_texts, cut_if_common, lambda texts: F.transform(texts, F.reverse))
+    piece = "shiftleft(1, halvings)"
+    return f"""aggregate(
+        sequence(int(log2({longest_match} + 1)), 0, -1),
+        {two_texts},
+        (rests, halvings) -> if(
+            left(rests[0], {piece} + {q - 1}) = left(rests[1], {piece} + {q - 1}),
+            transform(rests, rest -> substr(rest, {piece} + 1)),
+            rests
+        ),
+        rests -> transform(rests, rest -> reverse(rest))
+    )"""

@@ -119,7 +119,7 @@ def run_pair_stage(spark: SparkSession, output_folder: str) -> DataFrame:
     signed, and the lists are joined only for the pairs whose signatures meet.
     """
     postings = read_stage(spark, output_folder, POSTINGS)
-    tokens = F.flatten(F.collect_list(numbered_occurrences(F.col("gram"), F.col("n")))).alias("tokens")
+    tokens = F.flatten(F.collect_list(numbered_occurrences("gram", "n"))).alias("tokens")
     with scratch_scope(spark):
         bags = postings.groupBy("side", F.col("entry").alias("text")).agg(tokens)
         bags, measured = materialize_measured(bags, extent=Extent.aggregate())

@@ -50,7 +50,7 @@ DEFAULT_NEARNESS = Nearness()
 
 def with_distance(pairs: DataFrame, x: str, y: str, q: int = DEFAULT_NEARNESS.q) -> DataFrame:
     """Add `common`, `union_size` and `distance`, which is null if either text has no gram."""
-    common = computed_once(common_grams(F.col(x), F.col(y), q))
+    common = computed_once(common_grams(x, y, q))
     return _with_union_and_distance(pairs.withColumn("common", common), x, y, q)
 
 

@@ -101,11 +101,11 @@ class PrimeFilter:
 
     def flag(self, table: DataFrame, key: str, name: str) -> DataFrame:
         """All rows, with a column `name` that says whether the key passes; a null key does not."""
-        words, columns = self._broadcast_words(), table.columns
-        still_passing = (F.col(name) & F.col("_word").isNotNull()).alias(name)
+        words, still_passing = self._broadcast_words(), F.expr(f"`{name}` AND _word IS NOT NULL AS `{name}`")
+        columns = [*map(F.col, table.columns), still_passing]
         flagged = table.withColumn(name, F.lit(True))
         for prime in self.primes:
-            flagged = flagged.join(words, _is_set(key, prime), "left").select(*columns, still_passing)
+            flagged = flagged.join(words, _is_set(key, prime), "left").select(columns)
         return flagged
 
     def _broadcast_words(self) -> DataFrame:

@@ -28,7 +28,7 @@ def test_grams_are_overlapping_code_points(spark, q):
 def test_common_grams_of_all_short_texts(spark, q):
     texts = [None, *("".join(letters) for length in range(7) for letters in product("a😀", repeat=length))]
     pairs = small_table(spark, list(product(texts, texts)), "x STRING, y STRING")
-    for x, y, common in pairs.select("x", "y", common_grams(F.col("x"), F.col("y"), q)).collect():
+    for x, y, common in pairs.select("x", "y", common_grams("x", "y", q)).collect():
         assert common == (gram_bag(x or "", q) & gram_bag(y or "", q)).total(), (x, y)
 
 
