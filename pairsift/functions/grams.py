@@ -31,14 +31,9 @@ def gram_counts(text: str, q: int) -> Column:
     return F.expr(f"transform({_runs(f'`{text}`', q)}, run -> {counted})")
 
 
-def numbered_occurrences(gram: str, n: str) -> Column:
-    """Distinct tokens for the n occurrences of a gram: `ab` three times gives `ab1, ab2, ab3`."""
-    return F.expr(_numbered(f"`{gram}`", f"`{n}`"))
-
-
-def gram_tokens(text: str, q: int) -> Column:
-    """The bag as a set of numbered occurrences, so that set operations on it count repeats."""
-    return F.expr(_tokens(f"`{text}`", q))
+def gram_hashes(text: str, q: int) -> Column:
+    """The `xxhash64` of each gram, repeats included."""
+    return F.expr(f"transform({_grams(f'`{text}`', q)}, gram -> xxhash64(gram))")
 
 
 def common_grams(x: str, y: str, q: int) -> Column:
@@ -81,12 +76,9 @@ def _runs(text: str, q: int) -> str:
     return rf"regexp_extract_all({_key(text, q)}, r'(?s)(.{{{q}}})\1*+', 0)"
 
 
-def _numbered(gram: str, n: str) -> str:
-    return f"transform(sequence(1, {n}), occurrence -> concat({gram}, string(occurrence)))"
-
-
 def _tokens(text: str, q: int) -> str:
-    repeated = _numbered(f"left(run, {q})", f"int(length(run) div {q})")
+    """The bag as a set, so that set operations count repeats: `ab` three times gives `ab1, ab2, ab3`."""
+    repeated = f"transform(sequence(1, length(run) div {q}), occurrence -> left(run, {q}) || string(occurrence))"
     return f"flatten(transform({_runs(text, q)}, run -> if(length(run) = {q}, array(run || '1'), {repeated})))"
 
 

@@ -23,7 +23,6 @@ from pairsift.domain.titles import (
     split_sides,
     title_entries,
 )
-from pairsift.functions.grams import numbered_occurrences
 from pairsift.operators.distance import DEFAULT_NEARNESS, Nearness, distance_from_gram_rows
 from pairsift.operators.joins import lookup_join
 from pairsift.operators.ordering import with_chunks
@@ -119,13 +118,13 @@ def run_pair_stage(spark: SparkSession, output_folder: str) -> DataFrame:
     signed, and the lists are joined only for the pairs whose signatures meet.
     """
     postings = read_stage(spark, output_folder, POSTINGS)
-    tokens = F.flatten(F.collect_list(numbered_occurrences("gram", "n"))).alias("tokens")
+    hashes = F.flatten(F.collect_list(F.array_repeat(F.xxhash64("gram"), F.col("n")))).alias("hashes")
     with scratch_scope(spark):
-        bags = postings.groupBy("side", F.col("entry").alias("text")).agg(tokens)
+        bags = postings.groupBy("side", F.col("entry").alias("text")).agg(hashes)
         bags, measured = materialize_measured(bags, extent=Extent.aggregate())
         scheme = CoveringScheme.fitted(DEFAULT_NEARNESS, measured["rows"])
         index = TextIndex(scheme, bags, Extent(*measured["extent"]), ("side",))
-        index = index.with_signatures(index.sign(F.col("tokens")))
+        index = index.with_signatures(index.sign(F.col("hashes")))
         candidates = candidate_pairs(index.only("side", "X"), index.only("side", "Y")).select("x", "y")
         pairs = distance_from_gram_rows(candidates, *split_sides(postings), GRAM_LENGTH)
         matches = pairs.where(DEFAULT_NEARNESS.accepts()).where(IS_MATCH)

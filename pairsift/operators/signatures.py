@@ -5,7 +5,8 @@ many short grams, so every gram's list grows with the data. A signature hashes m
 which keeps the lists short at any size. It depends on its own text alone, needing no gram
 statistics, so stored signatures stay valid while texts come and go.
 
-A scheme maps rows (*keys, size, tokens), partitioned by the keys, to rows of
+A bag is treated as a set of tokens, one for each occurrence of each gram. A scheme maps rows
+(*keys, size, hashes), which hold `gram_hashes` and are partitioned by the keys, to rows of
 
     *keys, size, signature
     sketch     64 parity bits; two bags differ in at least as many tokens as their sketches in bits
@@ -105,13 +106,10 @@ class CoveringScheme:
     def signatures(self, bags: DataFrame, keys: list[str], largest_bag: int = MAX_BAG_SIZE) -> DataFrame:
         """Sign each bag on its own level and on every higher one where it can have a partner."""
         # Two bags also agree on a part that is empty in both, so a zero is put into every part.
-        tokens = self._on_levels(_hashed(bags, keys), largest_bag).selectExpr(
-            "*", "posexplode(concat(array_repeat(0L, int(parts)), hashes)) AS (slot, token)"
-        )
-        placed = tokens.selectExpr(
+        placed = _tokens(self._on_levels(_as_runs(bags, keys), largest_bag), zeros="int(parts)").selectExpr(
             "*",
-            "if(slot < parts, slot, shiftrightunsigned(token, 32) % parts) AS part",
-            "1 + (shiftright(token, 6) & 65535) % (shiftleft(1, bits) - 1) AS vector",
+            "if(gram_hash IS NULL, occurrence - 1, shiftrightunsigned(token, 32) % parts) AS part",
+            "1 + (token & 65535) % (shiftleft(1, bits) - 1) AS vector",
         )
         selections = ", ".join(
             f"bit_xor(token * (bit_count(vector & {mask}) & 1))" for mask in range(1, 2**self.depth)
@@ -180,8 +178,7 @@ class MinHashScheme:
         """Sign each bag once per band, whatever the bags' sizes."""
         least = [f"min(xxhash64(token, {ordering}))" for ordering in range(self.width * self.bands)]
         bands = ", ".join(f"xxhash64({', '.join(least[band :: self.bands])})" for band in range(self.bands))
-        # No bag is empty. A plain explode would have Catalyst check that by tokenising a second time.
-        tokens = _hashed(bags, keys).withColumn("token", F.explode_outer("hashes"))
+        tokens = _tokens(_as_runs(bags, keys))
         banded = tokens.groupBy(*keys, "size", "sketch").agg(F.expr(f"array({bands})").alias("bands"))
         return banded.select(
             *keys,
@@ -196,7 +193,23 @@ class MinHashScheme:
 Scheme = CoveringScheme | MinHashScheme
 
 
-def _hashed(bags: DataFrame, keys: list[str]) -> DataFrame:
-    hashed = bags.select(*keys, "size", F.expr("transform(tokens, token -> xxhash64(token))").alias("hashes"))
-    sketch = F.expr("aggregate(hashes, 0L, (parity, token) -> parity ^ shiftleft(1L, int(token & 63)))")
-    return hashed.withColumn("sketch", sketch)
+def _as_runs(bags: DataFrame, keys: list[str]) -> DataFrame:
+    """Sort each bag. Keep its sketch, its distinct `hashes`, and the position where each one's run `ends`."""
+    return bags.select(*keys, "size", F.sort_array("hashes").alias("sorted")).select(
+        *keys,
+        "size",
+        F.expr("aggregate(sorted, 0L, (parity, hash) -> parity ^ shiftleft(1L, int(hash & 63))) AS sketch"),
+        F.expr("array_distinct(sorted) AS hashes"),
+        F.expr("filter(sequence(1, size), i -> i = size OR get(sorted, i) <> sorted[i - 1]) AS ends"),
+    )
+
+
+def _tokens(runs: DataFrame, zeros: str = "NULL") -> DataFrame:
+    """One row per `occurrence` of each gram, with its `token`, and `zeros` more rows whose token is 0.
+
+    There is one more run start than there are runs; that last, gramless element makes the zeros.
+    """
+    each_run = "inline(arrays_zip(hashes, array_prepend(ends, 0), ends)) AS (gram_hash, run_start, run_end)"
+    each_occurrence = f"explode(sequence(1, coalesce(run_end - run_start, {zeros}))) AS occurrence"
+    token = "if(gram_hash IS NULL, 0L, xxhash64(gram_hash, occurrence)) AS token"
+    return runs.selectExpr("*", each_run).selectExpr("*", each_occurrence).selectExpr("*", token)

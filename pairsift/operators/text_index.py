@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairsift.functions.columns import Condition, as_condition, union_all
-from pairsift.functions.grams import bag_size, gram_tokens
+from pairsift.functions.grams import bag_size, gram_hashes
 from pairsift.operators.distance import Nearness
 from pairsift.operators.signatures import SKETCH_REACH, TOLERATED_CHANCE_MEETINGS, CoveringScheme, Scheme
 from pairsift.operators.skew import SAMPLE_FRACTION, sample_rows
@@ -90,7 +90,7 @@ class TextIndex:
         """The rows (*block, *SIGNATURE_SCHEMA); computed from the texts unless they are known."""
         if self.known_signatures is not None:
             return self.known_signatures
-        return self.sign(gram_tokens("text", self.scheme.nearness.q))
+        return self.sign(gram_hashes("text", self.scheme.nearness.q))
 
     def sampled_signatures(self, seed: int = 1) -> DataFrame:
         """The share of the signatures that `ChunkPlan.from_samples` expects, without computing all."""
@@ -98,12 +98,12 @@ class TextIndex:
             return sample_rows(self.known_signatures, seed)
         return replace(self, texts=sample_rows(self.texts, seed)).signatures()
 
-    def sign(self, tokens: Column) -> DataFrame:
-        """Compute the signatures from an expression for each text's `gram_tokens`."""
+    def sign(self, hashes: Column) -> DataFrame:
+        """Compute the signatures from an expression for each text's `gram_hashes`, in any order."""
         keys = [*self.block, "handle"]
         spread = self.texts.withColumn("handle", F.xxhash64("text")).repartition(self.tasks, *keys)
         size = bag_size("text", self.scheme.nearness.q)
-        bags = spread.select(*keys, size.alias("size"), tokens.alias("tokens"))
+        bags = spread.select(*keys, size.alias("size"), hashes.alias("hashes"))
         return self.scheme.signatures(bags, keys, self.extent.longest)
 
     def with_signatures(self, signatures: DataFrame) -> TextIndex:

@@ -5,7 +5,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from pairsift.functions.grams import bag_key, bag_size, common_grams, differing_grams, gram_counts, gram_tokens, grams
+from pairsift.functions.grams import bag_key, bag_size, common_grams, differing_grams, gram_counts, gram_hashes, grams
 from pairsift.functions.text import folded, keyed_line, strict_integer, trimmed
 from pairsift.sources.tables import small_table
 from tests.support import column, gram_bag
@@ -15,12 +15,13 @@ TEXTS = ["", "a", "aaa", "abab", "a b\n\tc", "😀😀😁x😀", "e\u0301é", r
 
 @pytest.mark.parametrize("q", [1, 2, 5])
 def test_grams_are_overlapping_code_points(spark, q):
-    parts = (function("text", q) for function in (grams, gram_counts, gram_tokens, bag_size, bag_key))
-    for text, listed, counts, tokens, size, key in column(spark, TEXTS, "text STRING").select("*", *parts).collect():
+    parts = (function("text", q) for function in (grams, gram_counts, gram_hashes, bag_size, bag_key))
+    for text, listed, counts, hashes, size, key in column(spark, TEXTS, "text STRING").select("*", *parts).collect():
         expected = [text[start : start + q] for start in range(len(text) - q + 1)]
         assert listed == expected
         assert sorted(counts) == sorted(gram_bag(text, q).items())
-        assert len(set(tokens)) == len(tokens) == size == len(expected)
+        assert len(hashes) == size == len(expected)
+        assert len(set(hashes)) == len(set(zip(hashes, expected))) == len(set(expected))
         assert key == "".join(sorted(expected))
 
 
