@@ -100,9 +100,9 @@ class TitleMatches:
         return TextIndex(self._scheme(), texts, extent, ("side",), self.store.read("signatures"))
 
     def _matches_of(self, entries: DataFrame) -> DataFrame:
-        matches, count = self.read(), self.store.row_bound("matches")
+        matches = self.read()
         of_x, of_y = (
-            chunked_join(matches, side.select(F.col("entry").alias(end)), end, "left_semi", left_rows=count)
+            chunked_join(matches, side.select(F.col("entry").alias(end)), end, "left_semi")
             for end, side in zip(_PAIR_KEY, split_sides(entries), strict=True)
         )
         return of_x.unionByName(of_y).distinct()

@@ -1,44 +1,46 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by alternating star steps (Kiveris et al., "Connected components in MapReduce and beyond")."""
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairsift.operators.skew import chunked_join
-from pairsift.sources.scratch import materialize, materialize_counted
+from pairsift.sources.scratch import materialize, materialize_measured
 
-MAX_REMAINDER_EDGES = 50_000
-_JOINS_PER_PLAN = 6
+# A graph is a set of stars around their least nodes once no node is of either kind.
+_RELAY = "smaller > 0 AND larger > 0"
+_FORK = "smaller > 1"
 
 
-def connected_components(
-    edges: DataFrame, a: str, b: str, *, max_remainder_edges: int = MAX_REMAINDER_EDGES
-) -> DataFrame:
-    """(node, component, members) for each node with an edge to another; `component` is its least node.
+def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """(node, component, members) for each node with an edge to another; `component` is its least node."""
+    nodes = _settle(edges, a, b)
+    centres = nodes.where("smaller = 0").selectExpr("least", "larger + 1 AS members")
+    return chunked_join(nodes, centres, "least").selectExpr("node", "least AS component", "members")
 
-    In every pass each node joins the neighbour, or itself, with the lowest hash, and the edges are
-    rewritten between these leaders. The graph shrinks by a constant share each time, so even a long
-    chain takes only a logarithmic number of passes, and no task ever holds a whole neighbourhood.
-    Once at most `max_remainder_edges` are left, a union-find over those replaces the last passes.
+
+def component_labels(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """Like `connected_components` without `members`, which saves a join."""
+    return _settle(edges, a, b).selectExpr("node", "least AS component")
+
+
+def _settle(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """Rewire the edges until every component is a star, and describe its nodes.
+
+    One step hands each node's larger neighbours to its least neighbour, the next its smaller ones.
+    No step adds edges or needs a neighbourhood in one task, and two steps halve a chain.
     """
-    graph, edge_count = materialize_counted(_simple_graph(edges, a, b))
-    passes = []
-    while edge_count > max_remainder_edges or not passes:
-        leaders, node_count = materialize_counted(_leaders(graph, seed=len(passes)))
-        passes.append((leaders, node_count))
-        rewritten = graph
-        for end in "ab":
-            of_end = leaders.toDF(end, f"{end}_leader")
-            rewritten = chunked_join(rewritten, of_end, end, like=graph, left_rows=edge_count)
-        graph, edge_count = materialize_counted(_simple_graph(rewritten, "a_leader", "b_leader"))
-    if edge_count:
-        passes.append((_roots_of_remainder(graph), 2 * edge_count))
-
-    roots, node_count = materialize_counted(_follow_leaders(passes))
-    components = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("members"))
-    return chunked_join(roots, components, "leader", left_rows=node_count).drop("leader")
+    graph, moved_larger = materialize(_simple_graph(edges, a, b)), False
+    while True:
+        nodes, unsettled = materialize_measured(
+            _neighbourhoods(graph), relays=F.count_if(F.expr(_RELAY)), forks=F.count_if(F.expr(_FORK))
+        )
+        if not unsettled["relays"] and not unsettled["forks"]:
+            return nodes
+        moved_larger = bool(unsettled["relays"]) and not (moved_larger and unsettled["forks"])
+        step = _move_larger_neighbours if moved_larger else _move_smaller_neighbours
+        graph = materialize(step(graph, nodes).distinct())
 
 
 def _simple_graph(edges: DataFrame, a: str, b: str) -> DataFrame:
@@ -46,36 +48,19 @@ def _simple_graph(edges: DataFrame, a: str, b: str) -> DataFrame:
     return proper.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
 
 
-def _leaders(graph: DataFrame, seed: int) -> DataFrame:
-    ends = ", ".join(f"struct(xxhash64({end}, {seed}) AS rank, {end} AS id)" for end in "ab")
-    offers = graph.selectExpr("explode(array(a, b)) AS node", f"least({ends}) AS offer")
-    return offers.groupBy("node").agg(F.expr("min(offer).id AS leader"))
-
-
-def _roots_of_remainder(graph: DataFrame) -> DataFrame:
-    def union_find(edges: pa.Table) -> pa.Table:
-        parent = {}
-
-        def root(node: object) -> object:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
+def _neighbourhoods(graph: DataFrame) -> DataFrame:
+    """For each node the `least` of itself and its neighbours, and how many are `smaller` and `larger`."""
+    ends = graph.selectExpr("explode(array(a, b)) AS node", "a")
+    return ends.groupBy("node").agg(
+        F.min("a").alias("least"), F.expr("count_if(node <> a) AS smaller"), F.expr("count_if(node = a) AS larger")
+    )
 
-        for a, b in zip(edges["a"].to_pylist(), edges["b"].to_pylist(), strict=True):
-            parent[root(a)] = root(b)
-        return pa.table({"a": list(parent), "b": [root(node) for node in parent]}, schema=edges.schema)
 
-    return graph.groupBy().applyInArrow(union_find, graph.schema).toDF("node", "leader")
+def _move_larger_neighbours(graph: DataFrame, nodes: DataFrame) -> DataFrame:
+    relays = nodes.where(_RELAY).selectExpr("node AS a", "least")
+    return chunked_join(graph, relays, "a", "left").selectExpr("coalesce(least, a) AS a", "b")
 
 
-def _follow_leaders(passes: list[tuple[DataFrame, int]]) -> DataFrame:
-    """Map each original node to its last leader, working back from the smallest graph."""
-    roots, _ = passes[-1]
-    for done, (leaders, node_count) in enumerate(reversed(passes[:-1]), start=1):
-        onward = roots.selectExpr("node AS leader", "leader AS root")
-        followed = chunked_join(leaders, onward, "leader", "left", left_rows=node_count)
-        roots = followed.selectExpr("node", "coalesce(root, leader) AS leader")
-        if done % _JOINS_PER_PLAN == 0:
-            roots = materialize(roots)
-    return roots
+def _move_smaller_neighbours(graph: DataFrame, nodes: DataFrame) -> DataFrame:
+    forks = nodes.where(_FORK).selectExpr("node AS b", "least")
+    return chunked_join(graph, forks, "b", "left").selectExpr("coalesce(least, a) AS a", "if(least < a, a, b) AS b")

@@ -9,27 +9,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairsift.functions.columns import union_all
-from pairsift.operators.components import connected_components
+from pairsift.operators.components import component_labels
 from pairsift.operators.keys import keep_first
 from pairsift.operators.skew import chunked_join
 from pairsift.sources.scratch import materialize, materialize_counted
 
-MAX_WALKED_PAIRS = 10_000_000
-# So few open pairs are walked as one group, without finding out how they are connected.
-FEW_PAIRS = 100_000
 # A pass that leaves more than this share of the open pairs is making little headway.
 STALLED_SHARE = 0.8
 
 
-def greedy_matching(
-    pairs: DataFrame, x: str, y: str, order: Sequence[str], *, max_walked_pairs: int = MAX_WALKED_PAIRS
-) -> DataFrame:
+def greedy_matching(pairs: DataFrame, x: str, y: str, order: Sequence[str]) -> DataFrame:
     """Accept each of the distinct pairs, by `order`, x and y, unless an accepted one has its x or y.
 
     A pair that comes first for both its ends is certain to be accepted, so each pass accepts all
-    of those and drops their rivals. Passes stall on long chains of ties, and are wasteful on the
-    last few pairs. The open pairs are then split into independent groups, each group of at most
-    `max_walked_pairs` is walked inside a task, and passes go on for larger ones.
+    of those and drops their rivals, which dissolves hubs of any size. Passes stall only on chains
+    in which each pair waits for the one before. Nothing in such a chain can be decided in
+    parallel, so each connected group of the open pairs is then walked in order, all groups at once.
     """
     order = [*order, x, y]
     remaining, count = materialize_counted(pairs.dropna(subset=[x, y]))
@@ -40,29 +35,21 @@ def greedy_matching(
         accepted.append(certain)
         unblocked, before = remaining, count
         for end in (x, y):
-            unblocked = chunked_join(unblocked, certain.select(end), end, "left_anti", like=remaining, left_rows=count)
+            unblocked = chunked_join(unblocked, certain.select(end), end, "left_anti", like=remaining)
         remaining, count = materialize_counted(unblocked)
-
-        if 0 < count <= min(FEW_PAIRS, max_walked_pairs):
-            return union_all([*accepted, _walk_groups(remaining.withColumn("_group", F.lit(0)), x, y, order)])
         if count > STALLED_SHARE * before:
-            grouped = _with_groups(remaining, x, y, count)
-            fits = F.col("_pairs") <= max_walked_pairs
-            accepted = [materialize(union_all([*accepted, _walk_groups(grouped.where(fits), x, y, order)]))]
-            remaining, count = materialize_counted(grouped.where(~fits).select(pairs.columns))
+            return union_all([*accepted, _walk_groups(_with_groups(remaining, x, y), x, y, order)])
     return union_all(accepted)
 
 
-def _with_groups(pairs: DataFrame, x: str, y: str, count: int) -> DataFrame:
-    """Add each pair's connected `_group` and the number of `_pairs` in it.
+def _with_groups(pairs: DataFrame, x: str, y: str) -> DataFrame:
+    """Add each pair's connected `_group`.
 
     Ends are hashed to give both sides one type. A collision can only merge two groups, which is harmless.
     """
     hashed = pairs.withColumns({"_x": F.xxhash64(x, F.lit("x")), "_y": F.xxhash64(y, F.lit("y"))})
-    groups = connected_components(hashed, "_x", "_y").selectExpr("node AS _x", "component AS _group")
-    grouped = materialize(chunked_join(hashed, groups, "_x", left_rows=count).drop("_x", "_y"))
-    sizes = grouped.groupBy("_group").agg(F.count("*").alias("_pairs"))
-    return chunked_join(grouped, sizes, "_group", left_rows=count)
+    groups = component_labels(hashed, "_x", "_y").toDF("_x", "_group")
+    return chunked_join(hashed, groups, "_x").drop("_x", "_y")
 
 
 def _walk_groups(grouped: DataFrame, x: str, y: str, order: list[str]) -> DataFrame:
@@ -80,4 +67,4 @@ def _walk_groups(grouped: DataFrame, x: str, y: str, order: list[str]) -> DataFr
             yield batch.filter(pa.array(keep, pa.bool_()))
 
     in_order = grouped.repartition("_group").sortWithinPartitions("_group", *order)
-    return in_order.mapInArrow(walk, grouped.schema).drop("_group", "_pairs")
+    return in_order.mapInArrow(walk, grouped.schema).drop("_group")

@@ -5,7 +5,9 @@ A heavy key's left rows are dealt into `l` chunks and its right rows into `r`. E
 its chunk, so every pair of rows still meets exactly once. Other keys have a single tile.
 
 Heavy keys are spotted in a sample. The sample only steers where rows go, never which rows come
-out, and a row's chunk is a hash of its values, so a retried task sends it to the same place.
+out. A row's chunk is a hash of its values plus the number of the partition that it comes from:
+identical rows are spread as widely as they were before, and a retried task sends every row to the
+same place again, in whatever order it reads them.
 """
 
 from __future__ import annotations
@@ -25,11 +27,7 @@ CHUNK_ROWS = 5000
 # A tile of a many-to-many join puts out the product of its two chunks, so these are smaller.
 MANY_TO_MANY_CHUNK_ROWS = 1000
 SAMPLE_FRACTION = 0.01
-# A key beyond the heaviest thousand holds under 0.1% of the work and is joined in the plain way.
-MAX_HEAVY_KEYS = 1000
 TILES_PER_PARTITION = 16
-# A side known to be this small cannot overload a task, so looking for its heavy keys does not pay.
-HARMLESS_ROWS = 200_000
 
 _LEFT_JOINS = ("left", "left_semi", "left_anti")
 _TILE = "_tile"
@@ -48,11 +46,6 @@ class ChunkPlan:
     chunks: dict[int, tuple[int, int]] = field(default_factory=dict)
     many_to_many: bool = False
 
-    @classmethod
-    def unsplit(cls, on: Names, left: DataFrame) -> ChunkPlan:
-        """The plan of a plain join."""
-        return cls(left.select(as_names(on)).schema)
-
     @classmethod
     def of(
         cls, on: Names, left: DataFrame, right: DataFrame | None = None, *, chunk_rows: int = CHUNK_ROWS
@@ -79,8 +72,9 @@ class ChunkPlan:
             F.expr(f"greatest(1D, ceil(count_if(_left) / {sampled_per_chunk}))").alias("l"),
             F.expr(f"greatest(1D, ceil(count_if(NOT _left) / {sampled_per_chunk}))").alias("r"),
         )
-        heavy = wanted.where("l * r > 1").orderBy(F.expr("l * r").desc()).limit(MAX_HEAVY_KEYS).collect()
+        # With that many heavier keys before it, a key holds less than one tile's share of the work.
         affordable = TILES_PER_PARTITION * shuffle_partitions(left.sparkSession)
+        heavy = wanted.where("l * r > 1").orderBy(F.expr("l * r").desc()).limit(affordable).collect()
         excess = max(1.0, sum(row.l * row.r for row in heavy) / affordable)
         chunks = {row.key_hash: _fewer_tiles(row.l, row.r, excess) for row in heavy}
         return cls(keys.select(names).schema, chunks, many_to_many=right is not None)
@@ -116,7 +110,8 @@ class ChunkPlan:
     def _with_chunks(self, table: DataFrame) -> DataFrame:
         key_hash = F.xxhash64(*[F.col(part.name).try_cast(part.dataType) for part in self.key])
         hashable = [part.name for part in table.schema if "map<" not in part.dataType.simpleString()]
-        hashed = table.withColumns({"_key": key_hash, "_row": F.xxhash64(*hashable)})
+        row = F.hash(*hashable).cast("bigint") + F.spark_partition_id()
+        hashed = table.withColumns({"_key": key_hash, "_row": row})
         return hashed.withColumns({"_l": self._chunk_count(0), "_r": self._chunk_count(1)})
 
     def _chunk_count(self, side: int) -> Column:
@@ -128,21 +123,12 @@ class ChunkPlan:
 
 
 def chunked_join(
-    left: DataFrame,
-    right: DataFrame,
-    on: Names,
-    how: str = "inner",
-    *,
-    like: DataFrame | None = None,
-    left_rows: int | None = None,
+    left: DataFrame, right: DataFrame, on: Names, how: str = "inner", *, like: DataFrame | None = None
 ) -> DataFrame:
     """Join a table whose keys may be heavy to one with few rows per key.
 
-    Heavy keys are looked for in `like`, if that is a cheaper table with about the same keys. They
-    cannot hurt, and are not looked for, if `left_rows` is small or Spark will broadcast `right`.
+    Heavy keys are looked for in `like`, if that is a cheaper table with about the same keys.
     """
-    if (left_rows is not None and left_rows <= HARMLESS_ROWS) or _will_be_broadcast(right):
-        return ChunkPlan.unsplit(on, left).join(left, right, how)
     return ChunkPlan.of(on, left if like is None else like).join(left, right, how)
 
 
@@ -152,12 +138,6 @@ def many_to_many_join(left: DataFrame, right: DataFrame, on: Names, *, like: Dat
     return plan.join(left, right)
 
 
-def _will_be_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's own size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
-
-
 def _fewer_tiles(left: float, right: float, excess: float) -> tuple[int, int]:
     """Shrink a grid of tiles by the factor `excess`, keeping the tiles as square as possible."""
     tiles = math.ceil(left * right / excess)

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from pairsift.domain.exams import HONOUR_RULE, distinct_sheets, last_scores
 from pairsift.domain.roster import MARKS
 from pairsift.functions.text import trimmed
-from pairsift.operators.components import connected_components
+from pairsift.operators.components import component_labels
 from pairsift.operators.distance import DEFAULT_NEARNESS, with_distance
 from pairsift.operators.keys import keep_first, keep_last
 from pairsift.operators.similarity import attach_rows, near_pairs, similarity_join, similarity_self_join
 from pairsift.operators.skew import chunked_join
 from pairsift.operators.text_index import TextIndex
 from pairsift.sources.publish import publish_table
-from pairsift.sources.scratch import materialize_counted, scratch_folder
+from pairsift.sources.scratch import materialize, scratch_folder
 from pairsift.sources.tables import read_table
 
 
@@ -39,9 +39,7 @@ def sheet_identity_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     students = read_table(spark, data_dir, "students")
     compared = compare_names(read_table(spark, data_dir, "score_sheets"), students, "left")
-    doubtful, count = materialize_counted(
-        compared.where(~DEFAULT_NEARNESS.accepts()).selectExpr("sheet_id", "byear", "written AS x")
-    )
+    doubtful = materialize(compared.where(~DEFAULT_NEARNESS.accepts()).selectExpr("sheet_id", "byear", "written AS x"))
     named = _named(students)
     near = similarity_join(doubtful, "x", named, "name", block=["byear"])
     bearers = named.groupBy("byear", F.col("name").alias("y")).agg(
@@ -53,7 +51,7 @@ def sheet_identity_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
         ["distance", "student_id"],
         candidates=F.sum("bearers"),
     )
-    recovered = chunked_join(doubtful, best, ["byear", "x"], "left", left_rows=count)
+    recovered = chunked_join(doubtful, best, ["byear", "x"], "left")
     return recovered.select("sheet_id", "student_id", "distance", "candidates").fillna({"candidates": 0})
 
 
@@ -87,7 +85,7 @@ def resolve_persons(students: DataFrame) -> DataFrame:
     Namesakes of one year are a single node of the graph, so they are never paired with each other.
     """
     names = TextIndex.fitted(_named(students), "name", DEFAULT_NEARNESS, ["byear"], node=F.min("id"))
-    components = connected_components(near_pairs(names), "x_node", "y_node")
+    components = component_labels(near_pairs(names), "x_node", "y_node")
     by_name = names.texts.join(components, "node", "left").selectExpr(
         "byear", "text AS name", "coalesce(component, node) AS person_id"
     )

@@ -16,13 +16,13 @@ from pairsift.sources.scratch import scratch_folder, scratch_scope, write_measur
 from pairsift.sources.store import Store
 from pairsift.sources.tables import small_table
 
-BatchHandler = Callable[[DataFrame, int, int], None]
+BatchHandler = Callable[[DataFrame, int], None]
 
 
 def start_batches(
     stream: DataFrame, folder: str, handle: BatchHandler, interval: str | None, output_mode: str = "append"
 ) -> StreamingQuery:
-    """Call `handle(rows, row_count, batch_id)` for each micro-batch that has rows.
+    """Call `handle(rows, batch_id)` for each micro-batch that has rows.
 
     With an `interval` such as "1 minute" the query keeps running; without one it works through what
     has arrived and stops. After a crash the last batch comes again under the same id.
@@ -37,7 +37,7 @@ def start_batches(
             landing = scratch_folder(spark, "batch")
             _, measured = write_measured(batch, landing)
             if measured["rows"]:
-                handle(spark.read.schema(batch.schema).parquet(landing), measured["rows"], batch_id)
+                handle(spark.read.schema(batch.schema).parquet(landing), batch_id)
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/progress")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)

@@ -38,7 +38,7 @@ class LineIngest:
         """(file_name, outcome, line_count) so far; an outcome is `loaded`, `malformed` or `ignored`."""
         return self.tallies.read().groupBy("file_name", "outcome").sum().toDF("file_name", "outcome", "line_count")
 
-    def _route(self, lines: DataFrame, _: int, batch_id: int) -> None:
+    def _route(self, lines: DataFrame, batch_id: int) -> None:
         parsed = parse_roster(lines)
         self.students.append(valid_lines(parsed, STUDENT_FILE).select("line_id", *STUDENT_FIELDS), batch_id)
         self.scores.append(valid_lines(parsed, SCORE_FILE).select("line_id", *SCORE_FIELDS), batch_id)

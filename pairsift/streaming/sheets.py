@@ -33,8 +33,8 @@ class HonourSheets:
         """Start on a sheet stream and a fixed register. Only qualifying sheet ids are kept as state."""
         qualifying = students.where(STUDENT_RULE).select("id", "name", "byear")
 
-        def publish(batch: DataFrame, count: int, batch_id: int) -> None:
-            self.table.append(chunked_join(batch, qualifying, "id", left_rows=count), batch_id)
+        def publish(batch: DataFrame, batch_id: int) -> None:
+            self.table.append(chunked_join(batch, qualifying, "id"), batch_id)
 
         high = sheets.where(f"id IS NOT NULL AND {SCORE_RULE}").select("sheet_id", "id", *MARKS)
         return start_batches(high.dropDuplicates(["sheet_id"]), self.folder, publish, interval)
@@ -55,7 +55,7 @@ class LatestSheets:
         """Start on a sheet stream. Each task reduces a hot id to one row before the state sees it."""
         latest = sheets.where("id IS NOT NULL").groupBy("id").agg(F.max(_by_recency()).alias("sheet"))
 
-        def update(batch: DataFrame, _: int, batch_id: int) -> None:
+        def update(batch: DataFrame, batch_id: int) -> None:
             self.table.merge(batch.select("id", "sheet.*"), batch_id)
 
         return start_batches(latest, self.folder, update, interval, "update")
@@ -92,7 +92,7 @@ class LiveHonourRoll:
                     WHEN change.op <> 'delete' THEN struct(change.name, change.byear) END"""
         )
 
-        def update(batch: DataFrame, _: int, batch_id: int) -> None:
+        def update(batch: DataFrame, batch_id: int) -> None:
             touched = starting.join(batch.select("id"), "id", "left_semi")
             judged = batch.join(touched, "id", "left").withColumn("student", student)
             rows = judged.select("id", "student.*", "sheet.*")
@@ -121,8 +121,8 @@ class DailyJoinCounts:
                     WHEN young AND high THEN 'selected' ELSE 'rejected' END"""
         )
 
-        def add(batch: DataFrame, count: int, batch_id: int) -> None:
-            judged = chunked_join(batch, register, "id", "left", left_rows=count)
+        def add(batch: DataFrame, batch_id: int) -> None:
+            judged = chunked_join(batch, register, "id", "left")
             ones = judged.select("day", *[(outcome == name).cast("bigint").alias(name) for name in OUTCOMES])
             totals = ones.union(self.read()).groupBy("day").agg(*[F.sum(name).alias(name) for name in OUTCOMES])
             self.table.merge(totals, batch_id)
@@ -154,7 +154,7 @@ class LiveKeyFilter:
     def start(self, sheets: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start on a sheet stream. The state is the filter itself, so it never outgrows the primes."""
 
-        def publish(words: DataFrame, _: int, batch_id: int) -> None:
+        def publish(words: DataFrame, batch_id: int) -> None:
             self.table.replace(words.select("word", "bits"), batch_id, primes=self.primes)
 
         words = filter_words(sheets.where(SCORE_RULE), "id", self.primes)

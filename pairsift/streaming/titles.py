@@ -33,9 +33,9 @@ class SearchMatcher:
         listed = TextIndex.fitted(titles, "entry", DEFAULT_NEARNESS)
         listed = listed.with_signatures(materialize(listed.signatures()))
 
-        def answer(batch: DataFrame, count: int, batch_id: int) -> None:
+        def answer(batch: DataFrame, batch_id: int) -> None:
             best = nearest_partner(near_pairs(TextIndex.of(batch, "x", listed.scheme), listed))
-            answered = chunked_join(batch, best, "x", "left", left_rows=count)
+            answered = chunked_join(batch, best, "x", "left")
             self.answers.append(answered.selectExpr("search_id", "y AS title", "distance"), batch_id)
 
         phrases = searches.select("search_id", trimmed("phrase").alias("x"))
@@ -67,7 +67,7 @@ class GrowingTitleMatcher:
         """(x, y, distance) of the pairs published so far."""
         return self.pairs.read()
 
-    def _match(self, added: DataFrame, _: int, batch_id: int) -> None:
+    def _match(self, added: DataFrame, batch_id: int) -> None:
         known = self.titles.read().join(added, added.columns, "left_semi")
         fresh = self._index(self.titles.append(added.distinct().join(known, added.columns, "left_anti"), batch_id))
         fresh = fresh.with_signatures(self.signatures.append(fresh.signatures(), batch_id))

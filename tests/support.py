@@ -82,6 +82,10 @@ def plan_of(table):
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_per_task(table):
+    return [row["count"] for row in table.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+
+
 def write_text_files(folder, lines_by_name):
     for name, lines in lines_by_name.items():
         path = Path(folder) / name

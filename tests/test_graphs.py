@@ -10,25 +10,35 @@ from pairsift.sources.tables import small_table
 from tests.support import bag, greedy_by_brute_force, near_by_brute_force, sides_of
 
 
-@pytest.mark.parametrize("remainder", [0, 1000])
-def test_components_of_a_long_chain_a_hub_and_stray_edges(spark, remainder):
+def test_components_of_a_long_chain_a_hub_and_stray_edges(spark):
     chain = [(node, node + 1) for node in range(300)]
     hub = [(2000, leaf) for leaf in range(1000, 1400)]
     stray = [(5001, 5000), (5000, 5001), (6000, 6000), (7000, None)]
     edges = small_table(spark, chain + hub + stray, "p BIGINT, q BIGINT")
-    found = connected_components(edges, "p", "q", max_remainder_edges=remainder)
+    found = connected_components(edges, "p", "q")
     groups = [range(301), [*range(1000, 1400), 2000], [5000, 5001]]
     assert bag(found) == bag([(node, min(group), len(group)) for group in groups for node in group])
 
 
-@pytest.mark.parametrize("chain_length, max_walked_pairs", [(120, 1000), (14, 3)])
-def test_matching_equals_the_sequential_walk(spark, chain_length, max_walked_pairs):
+def test_components_of_a_random_graph(spark):
+    rng = random.Random(1)
+    edges = [(rng.randrange(600), rng.randrange(600)) for _ in range(400)]
+    groups = {node: {node} for edge in edges for node in edge}
+    for a, b in edges:
+        united = groups[a] | groups[b]
+        groups |= dict.fromkeys(united, united)
+    found = connected_components(small_table(spark, edges, "p BIGINT, q BIGINT"), "p", "q")
+    assert bag(found) == bag([(node, min(group), len(group)) for node, group in groups.items() if len(group) > 1])
+
+
+@pytest.mark.parametrize("chain_length", [120, 14, 0])
+def test_matching_equals_the_sequential_walk(spark, chain_length):
     rng = random.Random(chain_length)
     tangle = {(rng.randrange(6), f"y{rng.randrange(6)}"): rng.randrange(3) for _ in range(12)}
     chain = {(100 + (link + 1) // 2, f"z{link // 2}"): link for link in range(chain_length)}
     pairs = [(x, y, cost) for (x, y), cost in (tangle | chain).items()]
     table = small_table(spark, pairs, "x INT, y STRING, cost INT")
-    found = greedy_matching(table, "x", "y", ["cost"], max_walked_pairs=max_walked_pairs)
+    found = greedy_matching(table, "x", "y", ["cost"])
     assert bag(found) == bag(greedy_by_brute_force(pairs, key=lambda pair: (pair[2], pair[0], pair[1])))
 
 

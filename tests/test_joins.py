@@ -8,7 +8,7 @@ from pairsift.operators.keys import RepeatedKeyError
 from pairsift.operators.skew import TILES_PER_PARTITION, ChunkPlan, chunked_join
 from pairsift.plans.joins import filtered_key_join
 from pairsift.sources.tables import small_table
-from tests.support import bag, plan_of
+from tests.support import bag, plan_of, rows_per_task
 
 LEFT = [(key, value) for value, key in enumerate([1, 1, 2, 3, None, -4, 5, 5, 7920])]
 RIGHT = [(key, value) for value, key in enumerate([9, 1, 1, 2, None, -4, 5, 3])]
@@ -74,19 +74,26 @@ def test_chunked_join_equals_the_plain_join_even_across_key_types(spark, skewed,
     assert digest(plan.join(skewed, right, how)) == digest(skewed.join(right, "key", how))
 
 
-def test_heavy_keys_are_split_only_if_the_other_side_is_too_large_to_broadcast(spark, skewed):
+def test_heavy_keys_are_split_at_any_size_and_a_small_side_is_still_broadcast(spark, skewed):
     small, large = (chunked_join(skewed, spark.range(rows).toDF("key"), "key", "left") for rows in (10, 10**9))
-    assert "BroadcastHashJoin" in plan_of(small) and "_tile" not in plan_of(small)
+    assert "BroadcastHashJoin" in plan_of(small) and "_tile" in plan_of(small)
     assert "BroadcastHashJoin" not in plan_of(large) and "_tile" in plan_of(large)
 
 
+def test_identical_rows_of_a_heavy_key_are_spread_over_tasks(spark, shuffled_joins):
+    joined = chunked_join(spark.range(100_000, numPartitions=8).selectExpr("1L AS key"), spark.range(5).toDF("key"), "key")
+    per_task = rows_per_task(joined)
+    assert "Broadcast" not in plan_of(joined)
+    assert sum(per_task) == 100_000 and len(per_task) > 3 and max(per_task) < 50_000
+
+
 def test_a_key_that_is_heavy_on_both_sides_is_spread_over_tasks(spark):
     left = spark.range(3000).selectExpr("if(id % 3 = 0, -1, id) AS key", "id AS a")
     right = spark.range(3000).selectExpr("if(id % 3 = 1, -1, id) AS key", "id AS b")
     plan = ChunkPlan.of("key", left, right, chunk_rows=200)
     joined = plan.join(left, right)
     assert digest(joined) == digest(left.join(right, "key"))
-    per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    per_task = rows_per_task(joined)
     assert max(per_task) < 0.4 * sum(per_task)
 
 

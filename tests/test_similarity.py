@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pairsift import Nearness, similarity_join, similarity_self_join
-from pairsift.operators import similarity, text_index
+from pairsift.operators import text_index
 from pairsift.operators.signatures import MAX_BAG_SIZE, CoveringScheme, MinHashScheme
 from pairsift.operators.similarity import attach_rows, candidate_pairs, near_pairs
 from pairsift.operators.skew import ChunkPlan
@@ -93,7 +93,6 @@ def test_splitting_crowded_signatures_changes_nothing(spark, monkeypatch):
         plans.append(from_samples(*args, chunk_rows=100))
         return plans[-1]
 
-    monkeypatch.setattr(similarity, "HARMLESS_PAIRS", 0)
     monkeypatch.setattr(ChunkPlan, "from_samples", eager_plan)
     rng = random.Random(2)
     xs, ys = ([f"List_of_lighthouses_in_{random_text(rng, 4, 'abcdefgh')}" for _ in range(400)] for _ in range(2))
