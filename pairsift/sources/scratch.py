@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from pairsift.sources import files
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -35,6 +37,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(outer)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free the shuffle files of each job in the block when that job ends.
+
+    Otherwise they stay until the next garbage collection. Use it around jobs that store their results.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def write_table(table: DataFrame, folder: str) -> DataFrame:
     """Write a new Parquet table and return it as read back."""
     table.write.parquet(folder)
