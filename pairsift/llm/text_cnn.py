@@ -11,6 +11,7 @@ strongly each hash alone explains the positive labels; after that all weights ar
 
 from __future__ import annotations
 
+import io
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -73,6 +74,11 @@ class Vocabulary:
             lost = self._rows[slots] != rows
             rows, slots = rows[lost], slots[lost] + 1 & self._mask
 
+    @property
+    def hashes(self) -> np.ndarray:
+        """The known hashes in the order of their rows."""
+        return self._hashes[1:]
+
     def rows(self, hashes: np.ndarray) -> np.ndarray:
         """The row of each hash, or 0."""
         flat = hashes.ravel()
@@ -84,29 +90,50 @@ class Vocabulary:
         return rows.reshape(hashes.shape)
 
 
+@dataclass
 class TextCnn:
     """The network. `kernels[i]` has the shape (width, filters, dimensions)."""
 
-    def __init__(self, vocabulary: Vocabulary, evidence: np.ndarray, shape: CnnShape) -> None:
+    vocabulary: Vocabulary
+    embeddings: np.ndarray
+    kernels: list[np.ndarray]
+    shifts: np.ndarray
+    head: np.ndarray
+    bias: np.ndarray
+
+    @classmethod
+    def initial(cls, vocabulary: Vocabulary, evidence: np.ndarray, shape: CnnShape) -> TextCnn:
+        """Small random weights, except that the first filter passes each row's `evidence` on to the output."""
         rng = np.random.default_rng(shape.seed)
 
         def noise(scale: float, *size: int) -> np.ndarray:
             return scale * rng.standard_normal(size, np.float32)
 
-        self.vocabulary = vocabulary
-        self.embeddings = noise(0.01, vocabulary.size, shape.dimensions)
-        self.kernels = [noise(0.1, width, shape.filters, shape.dimensions) for width in shape.widths]
-        self.shifts = np.zeros(len(shape.widths) * shape.filters, np.float32)
-        self.head, self.bias = noise(0.1, len(self.shifts)), np.array([-_EVIDENCE_GAIN / 3], np.float32)
-        self.embeddings[:, 0], self.embeddings[0] = evidence, 0
-        self.kernels[0][0, 0, 0], self.head[0] = 1, _EVIDENCE_GAIN
+        embeddings = noise(0.01, vocabulary.size, shape.dimensions)
+        kernels = [noise(0.1, width, shape.filters, shape.dimensions) for width in shape.widths]
+        head, bias = noise(0.1, len(kernels) * shape.filters), np.array([-_EVIDENCE_GAIN / 3], np.float32)
+        embeddings[:, 0], embeddings[0] = evidence, 0
+        kernels[0][0, 0, 0], head[0] = 1, _EVIDENCE_GAIN
+        return cls(vocabulary, embeddings, kernels, np.zeros_like(head), head, bias)
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> TextCnn:
+        """Read what `to_bytes` gave."""
+        hashes, embeddings, *kernels, shifts, head, bias = np.load(io.BytesIO(data)).values()
+        return cls(Vocabulary(hashes), embeddings, kernels, shifts, head, bias)
+
+    def to_bytes(self) -> bytes:
+        """The hashes and weights as a numpy archive."""
+        archive = io.BytesIO()
+        np.savez(archive, self.vocabulary.hashes, self.embeddings, *self.dense_weights())
+        return archive.getvalue()
 
     @classmethod
     def fit(cls, texts: Sequence[HashedTexts], labels: np.ndarray, shape: CnnShape) -> TextCnn:
         """Train with AdaGrad on the log loss. `labels` has a 0 or 1 for each text of each part."""
         vocabulary = Vocabulary(_recurring_hashes(texts))
         parts = [HashedTexts(vocabulary.rows(part.hashes), part.counts) for part in texts]
-        network = cls(vocabulary, _evidence(parts, labels, vocabulary.size), shape)
+        network = cls.initial(vocabulary, _evidence(parts, labels, vocabulary.size), shape)
         rows, counts = np.hstack([part.hashes for part in parts]), np.concatenate([part.counts for part in parts])
         del parts
         squares = [np.full_like(weights, 0.01) for weights in (network.embeddings, *network.dense_weights())]

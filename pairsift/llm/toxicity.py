@@ -7,6 +7,7 @@ least cost of errors. Scoring is one pass over the corpus without a shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -121,10 +122,21 @@ def _sample(docs: DataFrame, labels: DataFrame, training: ToxicityTraining) -> D
 
 
 def _train(sample: DataFrame, shape: CnnShape) -> TextCnn:
-    rows = sample.groupBy("doc_id", "label").agg(F.max("text").alias("text")).toArrow().sort_by("doc_id")
-    texts, labels = [HashedTexts.of(some["text"]) for some in text_slices(rows.to_batches())], rows["label"].to_numpy()
-    del rows
-    return TextCnn.fit(texts or [HashedTexts.of(pa.array([], pa.string()))], labels, shape)
+    """Fit in a task, so that only the weights reach the application."""
+
+    def fit(batches: Iterable[pa.RecordBatch]) -> TextCnn:
+        texts, labels = [HashedTexts.of(pa.array([], pa.string()))], []
+        for rows in text_slices(batches):
+            texts.append(HashedTexts.of(rows["text"]))
+            labels += rows["label"].to_pylist()
+        return TextCnn.fit(texts, np.array(labels), shape)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"network": [fit(batches).to_bytes()]})
+
+    rows = sample.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
+    fitted = rows.repartition(1).sortWithinPartitions("doc_id").mapInArrow(run, "network BINARY").collect()
+    return TextCnn.from_bytes(fitted[0].network) if fitted else fit([])
 
 
 def _scaling(histogram: DataFrame) -> Logistic:

@@ -49,7 +49,7 @@ def test_colliding_hashes_keep_their_own_rows():
 def test_gradients_equal_finite_differences():
     texts, labels = hashed(["alpha beta gamma delta", "beta alpha", "gamma"]), np.array([1, 0, 1])
     vocabulary = Vocabulary(np.unique(texts.hashes))
-    network = TextCnn(vocabulary, np.zeros(vocabulary.size), CnnShape(dimensions=3, filters=2))
+    network = TextCnn.initial(vocabulary, np.zeros(vocabulary.size), CnnShape(dimensions=3, filters=2))
     rng = np.random.default_rng(0)
     network.embeddings = np.vstack([np.zeros(3), rng.standard_normal((vocabulary.size - 1, 3))])
     network.kernels = [rng.standard_normal(kernel.shape) for kernel in network.kernels]
@@ -76,6 +76,7 @@ def test_wider_filters_learn_a_phrase_of_harmless_words():
     labels = np.arange(3000) % 2
     network = TextCnn.fit([hashed(texts[:2500])], labels[:2500], CnnShape(epochs=40, learning_rate=0.1))
     assert ((network.margins(hashed(texts[2500:])) > 0) == labels[2500:]).mean() > 0.95
+    assert (TextCnn.from_bytes(network.to_bytes()).margins(hashed(texts)) == network.margins(hashed(texts))).all()
 
 
 def test_held_out_documents_are_told_apart(spark, labelled, model):
