@@ -12,8 +12,9 @@ strongly each hash alone explains the positive labels; after that all weights ar
 from __future__ import annotations
 
 import io
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -129,26 +130,21 @@ class TextCnn:
         return archive.getvalue()
 
     @classmethod
-    def fit(cls, texts: Sequence[HashedTexts], labels: np.ndarray, shape: CnnShape) -> TextCnn:
-        """Train with AdaGrad on the log loss. `labels` has a 0 or 1 for each text of each part."""
-        vocabulary = Vocabulary(_recurring_hashes(texts))
-        parts = [HashedTexts(vocabulary.rows(part.hashes), part.counts) for part in texts]
-        network = cls.initial(vocabulary, _evidence(parts, labels, vocabulary.size), shape)
-        rows, counts = np.hstack([part.hashes for part in parts]), np.concatenate([part.counts for part in parts])
-        del parts
-        squares = [np.full_like(weights, 0.01) for weights in (network.embeddings, *network.dense_weights())]
-        rng, offsets = np.random.default_rng(shape.seed), offsets_of(counts)
+    def fit(cls, sample: Iterable[tuple[HashedTexts, np.ndarray]], shape: CnnShape) -> TextCnn:
+        """Train with AdaGrad on the log loss. The sample comes in parts of random texts, each with their 0/1 labels."""
+        parts = list(sample)
+        vocabulary = Vocabulary(_recurring_hashes(texts for texts, _ in parts))
+        for place, (texts, labels) in enumerate(parts):
+            parts[place] = HashedTexts(vocabulary.rows(texts.hashes), texts.counts), labels
+        network = cls.initial(vocabulary, _evidence(parts, vocabulary.size), shape)
+        weights = [network.embeddings, *network.dense_weights()]
+        squares, rng = [np.full_like(some, 0.01) for some in weights], np.random.default_rng(shape.seed)
         for _ in range(shape.epochs):
-            order = rng.permutation(len(labels))
-            for batch in (order[some] for some in bounded_slices(counts[order] + 1, _BATCH_WORDS)):
-                words = rows[:, ranges(offsets[batch], counts[batch])]
-                touched, gradients = network.gradients(words, counts[batch], labels[batch])
-                places = [touched, *[slice(None)] * (len(gradients) - 1)]
-                for weights, square, place, gradient in zip(
-                    (network.embeddings, *network.dense_weights()), squares, places, gradients
-                ):
+            for rows, counts, labels in _minibatches(parts, rng):
+                touched, gradients = network.gradients(rows, counts, labels)
+                for some, square, place, gradient in zip(weights, squares, chain([touched], repeat(...)), gradients):
                     square[place] += gradient**2
-                    weights[place] -= shape.learning_rate * gradient / np.sqrt(square[place])
+                    some[place] -= shape.learning_rate * gradient / np.sqrt(square[place])
         return network
 
     def margins(self, texts: HashedTexts) -> np.ndarray:
@@ -209,22 +205,34 @@ def _once_per_text(texts: HashedTexts) -> tuple[np.ndarray, np.ndarray]:
     return (pairs >> 32).astype(np.int32), pairs.astype(np.uint32)
 
 
-def _recurring_hashes(texts: Sequence[HashedTexts]) -> np.ndarray:
-    hashes = np.sort(np.concatenate([_once_per_text(part)[1] for part in texts]))
-    first, count = runs(hashes)
-    return hashes[first[count >= LEAST_TEXTS]]
+def _recurring_hashes(parts: Iterable[HashedTexts]) -> np.ndarray:
+    hashes = np.concatenate([np.zeros(0, np.uint32), *(_once_per_text(part)[1] for part in parts)])
+    hashes.sort()
+    is_recurring = hashes[LEAST_TEXTS - 1 :] == hashes[: 1 - LEAST_TEXTS]
+    is_recurring[1:] &= ~is_recurring[:-1]
+    return hashes[: 1 - LEAST_TEXTS][is_recurring]
 
 
-def _evidence(texts: Sequence[HashedTexts], labels: np.ndarray, rows: int) -> np.ndarray:
+def _minibatches(
+    parts: Sequence[tuple[HashedTexts, np.ndarray]], rng: np.random.Generator
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    for place in rng.permutation(len(parts)):
+        (rows, counts), labels = parts[place]
+        order, offsets = rng.permutation(len(labels)), offsets_of(counts)
+        for batch in (order[some] for some in bounded_slices(counts[order] + 1, _BATCH_WORDS)):
+            yield rows[:, ranges(offsets[batch], counts[batch])], counts[batch], labels[batch]
+
+
+def _evidence(parts: Sequence[tuple[HashedTexts, np.ndarray]], rows: int) -> np.ndarray:
     """Each row's chance of making a text positive on its own, by expectation-maximisation of a noisy OR.
 
     Unlike a plain frequency ratio, this gives no credit to words that merely accompany a telling one.
     """
-    in_texts, positives, first = np.zeros(rows), [], 0
-    for part in texts:
+    in_texts, positives, first = np.zeros(rows), [np.zeros((2, 0), np.int32)], 0
+    for part, labels in parts:
         text, row = _once_per_text(part)
         in_texts += np.bincount(row, minlength=rows)
-        counts = (labels[first + text] == 1) & (row > 0)
+        counts = (labels[text] == 1) & (row > 0)
         positives.append((first + text[counts], row[counts]))
         first += len(part.counts)
     text, row = map(np.concatenate, zip(*positives))

@@ -125,17 +125,14 @@ def _train(sample: DataFrame, shape: CnnShape) -> TextCnn:
     """Fit in a task, so that only the weights reach the application."""
 
     def fit(batches: Iterable[pa.RecordBatch]) -> TextCnn:
-        texts, labels = [HashedTexts.of(pa.array([], pa.string()))], []
-        for rows in text_slices(batches):
-            texts.append(HashedTexts.of(rows["text"]))
-            labels += rows["label"].to_pylist()
-        return TextCnn.fit(texts, np.array(labels), shape)
+        parts = ((HashedTexts.of(rows["text"]), np.array(rows["label"].to_pylist())) for rows in text_slices(batches))
+        return TextCnn.fit(parts, shape)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"network": [fit(batches).to_bytes()]})
 
     rows = sample.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
-    fitted = rows.repartition(1).sortWithinPartitions("doc_id").mapInArrow(run, "network BINARY").collect()
+    fitted = rows.repartition(1).sortWithinPartitions(F.xxhash64("doc_id")).mapInArrow(run, "network BINARY").collect()
     return TextCnn.from_bytes(fitted[0].network) if fitted else fit([])
 
 

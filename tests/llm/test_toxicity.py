@@ -74,7 +74,7 @@ def test_wider_filters_learn_a_phrase_of_harmless_words():
     phrases = ["soggy turnip" if n % 2 else "turnip soggy" for n in range(3000)]
     texts = [" ".join([*rng.choices(filler, k=6), phrase, *rng.choices(filler, k=6)]) for phrase in phrases]
     labels = np.arange(3000) % 2
-    network = TextCnn.fit([hashed(texts[:2500])], labels[:2500], CnnShape(epochs=40, learning_rate=0.1))
+    network = TextCnn.fit([(hashed(texts[:2500]), labels[:2500])], CnnShape(epochs=40, learning_rate=0.1))
     assert ((network.margins(hashed(texts[2500:])) > 0) == labels[2500:]).mean() > 0.95
     assert (TextCnn.from_bytes(network.to_bytes()).margins(hashed(texts)) == network.margins(hashed(texts))).all()
 
