@@ -24,6 +24,7 @@ from pairsift.llm.batches import SPANS, Columns, span_lists
 from pairsift.llm.parcels import Parcels, deliver
 from pairsift.llm.shards import SHARD_BYTES, Shard, Shards
 from pairsift.llm.words import Words
+from pairsift.sources.scratch import materialize, releasing_shuffles
 
 WINDOW = 13
 TEXT_BYTES_PER_BUCKET = 8 * 2**20
@@ -48,7 +49,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, *, shard_byt
         raise ValueError(f"a window has at least one word, not {window}")
     shards = Shards.of(docs, shard_bytes)
     search = _AnchorSearch(window, shards.groups(TEXT_BYTES_PER_BUCKET))
-    hits = deliver(shards.map(search.probe, _ANCHORS.schema), _find_hits, _ANCHORS.schema)
+    with releasing_shuffles(docs.sparkSession):
+        hits = materialize(deliver(shards.map(search.probe, _ANCHORS.schema), _find_hits, _ANCHORS.schema))
     repeats = deliver(shards.map_with(hits, search.extend, _EXTENSIONS.schema), _find_repeats, _REPEATS.schema)
     results = f"text STRING, n_words BIGINT, n_removed BIGINT, removed_spans {SPANS}"
     return shards.with_results(repeats, search.cut, results)
