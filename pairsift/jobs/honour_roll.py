@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pairsift.domain.exams import SCORE_RULE, STUDENT_RULE
@@ -41,6 +41,7 @@ REPEATED_IDS = "_quarantine/repeated_ids"
 REPORT = "_report.json"
 
 _REPEATED_IDS_SCHEMA = "id BIGINT, student_lines BIGINT, score_lines BIGINT"
+_QUALIFIES = "payload IS NOT NULL"
 _IS_REPEATED = "greatest(student_lines, score_lines) > 1"
 _IS_ON_ROLL = f"NOT {_IS_REPEATED} AND student IS NOT NULL AND score IS NOT NULL"
 
@@ -81,14 +82,15 @@ def run_paired_roll(
     prime list for dropping partnerless lines before the shuffle, and never changes the roll.
     """
     with scratch_scope(spark), publishing(spark, output_folder) as draft:
-        parsed = read_roster(spark, input_folder)
-        read = _quarantine_malformed(parsed, draft, strict)
+        qualifies = F.when(F.col("file_name") == STUDENT_FILE, as_condition(student_where))
+        payload = F.when(qualifies.otherwise(as_condition(score_where)), F.col("payload"))
+        parsed, read = _parse_once(read_roster(spark, input_folder), draft, strict, payload=payload)
         students, scores = valid_lines(parsed, STUDENT_FILE), valid_lines(parsed, SCORE_FILE)
         if screening is not None:
-            students, scores = screening.apply(students, scores, "id", student_where, score_where)
+            students, scores = screening.apply(students, scores, "id", _QUALIFIES, _QUALIFIES)
 
         grouped = Observation()
-        per_id = pair_lines(students, scores, student_where, score_where).observe(
+        per_id = pair_lines(students, scores, _QUALIFIES, _QUALIFIES).observe(
             grouped, F.sum("student_lines").alias("students"), F.sum("score_lines").alias("scores")
         )
         notable, found = materialize_measured(
@@ -155,13 +157,15 @@ def run_lookup_roll(
             parse_roster(read_text_file(spark, path).withColumn("file_name", F.lit(name)))
             for path, name in ((student_input, STUDENT_FILE), (score_file, SCORE_FILE))
         )
-        read = _quarantine_malformed(student_lines.union(score_lines), draft, strict)
-
-        score = F.when(as_condition(score_where), F.col("payload")).alias("score")
-        last_lines = keep_last(valid_lines(score_lines).select("id", "place", score), "id", "place")
-        lookup = last_lines.where("score IS NOT NULL").drop("place")
-        students = valid_lines(student_lines).where(as_condition(student_where))
-        students = students.select("id", "line", F.col("place.row").alias("tie_break"))
+        student = F.when(as_condition(student_where), F.col("line"))
+        score = F.when(as_condition(score_where), F.col("payload"))
+        payload = F.when(F.col("file_name") == STUDENT_FILE, student).otherwise(score)
+        parsed, read = _parse_once(student_lines.union(score_lines), draft, strict, payload=payload, place=F.col("place"))
+
+        last_lines = keep_last(valid_lines(parsed, SCORE_FILE).select("id", "place", "payload"), "id", "place")
+        lookup = last_lines.where(_QUALIFIES).selectExpr("id", "payload AS score")
+        students = valid_lines(parsed, STUDENT_FILE).where(_QUALIFIES)
+        students = students.selectExpr("id", "payload AS line", "place.row AS tie_break")
         roll, roll_lines = materialize_counted(
             lookup_join(students, lookup, "id", max_bytes=max_broadcast_bytes)
         )
@@ -197,16 +201,22 @@ def reconcile_rolls(spark: SparkSession, paired_folder: str, lookup_folder: str)
     return rows.join(repeated, "id", "left")
 
 
-def _quarantine_malformed(parsed: DataFrame, draft: str, strict: bool) -> dict[str, tuple[int, int]]:
-    """Write the malformed lines; return each side's numbers of lines and of malformed lines."""
-    if strict:
-        reject_malformed(parsed)
-    sides = {"students": STUDENT_FILE, "scores": SCORE_FILE}
-    counters = [
-        F.expr(f"count_if(file_name = '{name}' AND {which}) AS {side}_{counter}")
+def _parse_once(
+    parsed: DataFrame, draft: str, strict: bool, **wanted: Column
+) -> tuple[DataFrame, dict[str, tuple[int, int]]]:
+    """Store the id and the `wanted` values of each valid line, and quarantine the malformed lines.
+
+    Returns the stored table, and each side's numbers of lines and of malformed lines.
+    """
+    is_valid, sides = F.col("reason").isNull(), {"students": STUDENT_FILE, "scores": SCORE_FILE}
+    of_valid = (F.when(is_valid, value).alias(name) for name, value in wanted.items())
+    counters = {
+        side: F.struct(F.count_if(F.col("file_name") == name), F.count_if((F.col("file_name") == name) & ~is_valid))
         for side, name in sides.items()
-        for counter, which in (("read", "true"), ("malformed", "reason IS NOT NULL"))
-    ]
-    seen = Observation()
-    malformed_lines(parsed.observe(seen, *counters)).write.parquet(f"{draft}/{MALFORMED}")
-    return {side: (seen.get[f"{side}_read"], seen.get[f"{side}_malformed"]) for side in sides}
+    }
+    compact = parsed.select("file_name", "id", "reason", F.when(~is_valid, F.col("line")).alias("line"), *of_valid)
+    stored, seen = materialize_measured(compact, **counters)
+    if strict:
+        reject_malformed(stored)
+    malformed_lines(stored).write.parquet(f"{draft}/{MALFORMED}")
+    return stored, {side: tuple(seen[side]) for side in sides}

@@ -16,6 +16,7 @@ from pairsift.operators.prime_filter import (
     SMALL,
     TINY,
     FilterSet,
+    PrimeFilter,
     Primes,
     filter_size,
     merged_words,
@@ -95,31 +96,41 @@ def mutual_filter_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_variant_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each of `COMPARED_SETUPS`, how full the score filter gets and how many rows survive."""
+    """For each of `COMPARED_SETUPS`, how full the score filter gets and how many rows survive.
+
+    Each table is probed in one pass, which flags its rows for all setups.
+    """
     rows = _sourced_rows(spark, data_dir)
     stored = {}
     for qualified, members in ((False, rows), (True, rows.where("qualifies"))):
         lists = {setup.primes for setup in COMPARED_SETUPS if (setup.mode == "qualified") == qualified}
         stored[qualified] = _stored_filters(members, sorted(lists), ["source"])
 
-    def tallies(setup: Screening) -> DataFrame:
-        filters, size = stored[setup.mode == "qualified"], filter_size(setup.primes)
-        score_filter = filters.get(size, source="scores")
-        students = score_filter.screen(rows.where("source = 'students'"), "id")
-        scores = rows.where("source = 'scores'")
-        if setup.mode != "one_way":
-            scores = filters.get(size, source="students").screen(scores, "id")
-        set_bits = score_filter.words.selectExpr("'filter' AS source", "bit_count(bits) AS set_bits")
-        kept = students.union(scores).selectExpr("source", "0 AS set_bits")
-        return kept.union(set_bits).selectExpr(
-            f"'{setup.mode}' AS mode",
-            f"{size} AS size",
-            "coalesce(sum(set_bits), 0) AS score_bits",
-            "count_if(source = 'students') AS students_kept",
-            "count_if(source = 'scores') AS scores_kept",
-        )
-
-    return union_all(map(tallies, COMPARED_SETUPS))
+    def filter_of(setup: Screening, source: str) -> PrimeFilter:
+        return stored[setup.mode == "qualified"].get(filter_size(setup.primes), source=source)
+
+    def label(setup: Screening) -> list[str]:
+        return [f"'{setup.mode}' AS mode", f"{filter_size(setup.primes)} AS size"]
+
+    def survivors(source: str) -> DataFrame:
+        flagged, tallies = rows.where(F.col("source") == source).select("id"), []
+        for number, setup in enumerate(COMPARED_SETUPS):
+            is_screened = source == "students" or setup.mode != "one_way"
+            if is_screened:
+                flagged = filter_of(setup, _OTHER_SOURCE[source]).flag(flagged, "id", f"passes_{number}")
+            kept = f"count_if(passes_{number})" if is_screened else "count(*)"
+            tallies.append(f"struct({', '.join(label(setup))}, {kept} AS {source}_kept)")
+        return flagged.selectExpr(f"array({', '.join(tallies)}) AS tallies").select(F.inline("tallies"))
+
+    set_bits = union_all(
+        filter_of(setup, "scores").words.selectExpr(*label(setup), "bit_count(bits) AS score_bits")
+        for setup in COMPARED_SETUPS
+    )
+    tallies = set_bits
+    for source in _OTHER_SOURCE:
+        tallies = tallies.unionByName(survivors(source), allowMissingColumns=True)
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in ("score_bits", "students_kept", "scores_kept"))
+    return tallies.groupBy("mode", "size").agg(*totals)
 
 
 def mutual_filter_fixpoint(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -177,7 +188,7 @@ def title_filter_probe(spark: SparkSession, data_dir: str, output: str | None =
     titles = sided_titles(read_table(spark, data_dir, "title_lines")).withColumnRenamed("entry", "x")
     x_titles, y_titles = split_sides(titles)
     listed = SizedFilter.build(y_titles, "x", output or scratch_folder(spark, "title-filter"))
-    return _with_membership(listed.screen(x_titles, "x").select("x").distinct(), y_titles, "x", "listed")
+    return _with_membership(listed.screen(x_titles.select("x").distinct(), "x"), y_titles, "x", "listed")
 
 
 def _sourced_rows(

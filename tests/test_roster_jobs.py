@@ -7,6 +7,7 @@ import pytest
 from pairsift import Screening
 from pairsift.cli import main
 from pairsift.domain.roster import MalformedLineError
+from pairsift.jobs import honour_roll
 from pairsift.jobs.honour_roll import (
     MALFORMED,
     REPEATED_IDS,
@@ -17,8 +18,9 @@ from pairsift.jobs.honour_roll import (
 )
 from pairsift.jobs.loading import load_scores, load_students
 from pairsift.operators.keys import RepeatedKeyError
+from pairsift.plans.input_checks import repeated_key_check
 from pairsift.sources.store import Store
-from tests.support import bag, output_lines, typed, write_text_files
+from tests.support import bag, output_lines, typed, write_tables, write_text_files
 
 # Made-up people; the last line of each file is broken on purpose.
 STUDENTS = [
@@ -86,14 +88,40 @@ def test_lookup_beyond_the_broadcast_limit_keeps_repeated_students(spark, tmp_pa
     assert output_lines(f"{folder}/out") == [line for line in LOOKUP_ROLL for _ in range(2)]
 
 
+@pytest.mark.parametrize("screening", [None, Screening("one_way"), Screening("mutual"), Screening("qualified")], ids=str)
 @pytest.mark.parametrize("lines, error", [(STUDENTS, MalformedLineError), (STUDENTS[:-1], RepeatedKeyError)])
-def test_a_strict_job_fails_and_leaves_no_output(spark, tmp_path, lines, error):
-    folder = write_text_files(tmp_path / "in", {"student.csv": lines})
+def test_a_strict_job_fails_and_leaves_no_output(spark, tmp_path, lines, error, screening):
+    folder = write_text_files(tmp_path / "in", {"student.csv": lines, "score.csv": ["7,90,90,90"]})
     with pytest.raises(error):
-        run_paired_roll(spark, folder, str(tmp_path / "out"), strict=True)
+        run_paired_roll(spark, folder, str(tmp_path / "out"), screening, strict=True)
     assert [path.name for path in tmp_path.iterdir()] == ["in"]
 
 
+def test_the_lookup_job_the_score_loader_and_the_key_check_can_be_strict(spark, roster, tmp_path):
+    with pytest.raises(MalformedLineError):
+        run_lookup_roll(spark, f"{roster}/student.csv", f"{roster}/score.csv", str(tmp_path / "out"), strict=True)
+    lines = [(number, "score.csv", line) for number, line in enumerate(SCORES)]
+    with pytest.raises(MalformedLineError, match="8,90,90"):
+        load_scores(typed(spark, "roster_lines", lines), str(tmp_path / "store"), strict=True)
+    assert [path.name for path in tmp_path.iterdir()] == ["in"]
+    with pytest.raises(RepeatedKeyError):
+        repeated_key_check(spark, write_tables(tmp_path / "all", {"roster_lines": lines}), strict=True)
+    unique = write_tables(tmp_path / "unique", {"roster_lines": lines[:6]})
+    assert repeated_key_check(spark, unique, strict=True).count() == 0
+
+
+def test_a_screened_job_parses_each_line_once(spark, roster, tmp_path, monkeypatch):
+    parsed, read_roster = spark.sparkContext.accumulator(0), honour_roll.read_roster
+
+    def counting(*args):
+        lines = read_roster(*args)
+        return lines.mapInArrow(lambda batches: (parsed.add(len(rows)) or rows for rows in batches), lines.schema)
+
+    monkeypatch.setattr(honour_roll, "read_roster", counting)
+    run_paired_roll(spark, roster, str(tmp_path / "out"), Screening("mutual"))
+    assert parsed.value == len(STUDENTS) + len(SCORES)
+
+
 def test_command_line_takes_primes_and_conditions(spark, roster, tmp_path, capsys):
     command = ["honour-roll", roster, str(tmp_path / "out"), "--screen", "qualified", "--primes", "small"]
     assert main([*command, "--student-where", "byear < 1990", "--score-where", "s1 = 95"]) == 0
