@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pairsift.functions.grams import gram_counts
 from pairsift.functions.text import trimmed
 from pairsift.operators.distance import DEFAULT_NEARNESS, Nearness
-from pairsift.operators.signatures import CoveringScheme, Scheme
+from pairsift.operators.signatures import Scheme
 from pairsift.operators.similarity import near_pairs
 from pairsift.operators.text_index import TextIndex, index_sides
 from pairsift.session import on_all_cores, shuffle_partitions
@@ -57,21 +57,21 @@ def reviewed_pairs(reviews: DataFrame) -> DataFrame:
 
 
 def index_lists(
-    lines: DataFrame, nearness: Nearness = DEFAULT_NEARNESS, scheme: type[Scheme] = CoveringScheme
+    lines: DataFrame, nearness: Nearness = DEFAULT_NEARNESS, scheme: Scheme | None = None
 ) -> tuple[TextIndex, TextIndex]:
     """The X entries and the Y entries, ready to be joined."""
     return index_sides(sided_titles(lines, q=nearness.q), "entry", "side = 'X'", nearness, scheme=scheme)
 
 
 def near_titles(
-    lines: DataFrame, nearness: Nearness = DEFAULT_NEARNESS, scheme: type[Scheme] = CoveringScheme
+    lines: DataFrame, nearness: Nearness = DEFAULT_NEARNESS, scheme: Scheme | None = None
 ) -> DataFrame:
     """(x, y, common, union_size, distance) for each X entry and Y entry near it, distance 0 included."""
     return near_pairs(*index_lists(lines, nearness, scheme))
 
 
 def match_titles(
-    lines: DataFrame, nearness: Nearness = DEFAULT_NEARNESS, scheme: type[Scheme] = CoveringScheme
+    lines: DataFrame, nearness: Nearness = DEFAULT_NEARNESS, scheme: Scheme | None = None
 ) -> DataFrame:
     """The rows of `near_titles` that are matches."""
     return near_titles(lines, nearness, scheme).where(IS_MATCH)

@@ -31,11 +31,6 @@ def gram_counts(text: str, q: int) -> Column:
     return F.expr(f"transform({_runs(f'`{text}`', q)}, run -> {counted})")
 
 
-def gram_hashes(text: str, q: int) -> Column:
-    """The `xxhash64` of each gram, repeats included."""
-    return F.expr(f"transform({_grams(f'`{text}`', q)}, gram -> xxhash64(gram))")
-
-
 def common_grams(x: str, y: str, q: int) -> Column:
     """The size of the two bags' intersection: each gram's smaller count, summed; 0 if a text is null.
 

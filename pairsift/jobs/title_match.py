@@ -15,23 +15,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairsift.domain.titles import (
-    GRAM_LENGTH,
-    IS_MATCH,
-    entry_grams,
-    match_titles,
-    split_sides,
-    title_entries,
-)
-from pairsift.operators.distance import DEFAULT_NEARNESS, Nearness, distance_from_gram_rows
+from pairsift.domain.titles import GRAM_LENGTH, IS_MATCH, entry_grams, match_titles, title_entries
+from pairsift.operators.distance import DEFAULT_NEARNESS, Nearness, with_distance_of_bags
 from pairsift.operators.joins import lookup_join
 from pairsift.operators.ordering import with_chunks
 from pairsift.operators.signatures import CoveringScheme
 from pairsift.operators.similarity import candidate_pairs
 from pairsift.operators.skew import CHUNK_ROWS
-from pairsift.operators.text_index import Extent, TextIndex
+from pairsift.operators.text_index import TextIndex, suitable_scheme
 from pairsift.sources.publish import is_finished, publish_table, publishing, read_published
-from pairsift.sources.scratch import materialize_measured, scratch_scope, write_table
+from pairsift.sources.scratch import scratch_scope, write_table
 from pairsift.sources.text import read_text_folder, write_lines
 
 GRAMS = "intermediate1"
@@ -114,19 +107,16 @@ def run_posting_stage(spark: SparkSession, output_folder: str, chunk_rows: int =
 def run_pair_stage(spark: SparkSession, output_folder: str) -> DataFrame:
     """Find the matches from the stored lists.
 
-    Crossing each gram's two lists would be quadratic. Instead the stored grams of each entry are
-    signed, and the lists are joined only for the pairs whose signatures meet.
+    Crossing each gram's two lists would be quadratic. Instead the lists are read once and gathered
+    into a bag per entry, and two bags are compared only if their entries' signatures meet.
     """
     postings = read_stage(spark, output_folder, POSTINGS)
-    hashes = F.flatten(F.collect_list(F.array_repeat(F.xxhash64("gram"), F.col("n")))).alias("hashes")
+    bag = F.map_from_entries(F.collect_list(F.struct("gram", "n")))
     with scratch_scope(spark):
-        bags = postings.groupBy("side", F.col("entry").alias("text")).agg(hashes)
-        bags, measured = materialize_measured(bags, extent=Extent.aggregate())
-        scheme = CoveringScheme.fitted(DEFAULT_NEARNESS, measured["rows"])
-        index = TextIndex(scheme, bags, Extent(*measured["extent"]), ("side",))
-        index = index.with_signatures(index.sign(F.col("hashes")))
-        candidates = candidate_pairs(index.only("side", "X"), index.only("side", "Y")).select("x", "y")
-        pairs = distance_from_gram_rows(candidates, *split_sides(postings), GRAM_LENGTH)
+        index = TextIndex.of(postings, "entry", CoveringScheme(DEFAULT_NEARNESS), ["side"], bag=bag)
+        index = index.under(suitable_scheme(index.only("side", "X"), index.only("side", "Y")))
+        candidates = candidate_pairs(index.only("side", "X"), index.only("side", "Y"))
+        pairs = with_distance_of_bags(candidates, GRAM_LENGTH)
         matches = pairs.where(DEFAULT_NEARNESS.accepts()).where(IS_MATCH)
         return publish_table(matches, f"{output_folder}/{PAIRS}", redo=True)
 

@@ -5,11 +5,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairsift.functions.columns import computed_once
 from pairsift.functions.grams import bag_size, common_grams
+from pairsift.operators.gram_tokens import cached_slices, common_counts
 
 # Keeps products of a bag size and the threshold's denominator within 64 bits.
 _MAX_DENOMINATOR = 10**9
@@ -54,16 +57,24 @@ def with_distance(pairs: DataFrame, x: str, y: str, q: int = DEFAULT_NEARNESS.q)
     return _with_union_and_distance(pairs.withColumn("common", common), x, y, q)
 
 
-def distance_from_gram_rows(pairs: DataFrame, x_grams: DataFrame, y_grams: DataFrame, q: int) -> DataFrame:
-    """Like `with_distance` for distinct pairs (x, y), from stored rows (entry, gram, n) of each side.
+def with_distance_in_batches(pairs: DataFrame, q: int) -> DataFrame:
+    """Like `with_distance` for non-null x and y. It pays for a trip to Python if there are many or long texts."""
 
-    Pairs that share no gram are left out.
-    """
-    shared = pairs.join(x_grams.selectExpr("entry AS x", "gram", "n AS in_x"), "x").join(
-        y_grams.selectExpr("entry AS y", "gram", "n AS in_y"), ["y", "gram"]
-    )
-    common = F.sum(F.least("in_x", "in_y")).cast("int").alias("common")
-    return _with_union_and_distance(shared.groupBy("x", "y").agg(common), "x", "y", q)
+    @F.arrow_udf("int")
+    def common(x: pa.Array, y: pa.Array) -> pa.Array:
+        counts = [common_counts(x[some].to_pylist(), y[some].to_pylist(), q) for some in cached_slices(x)]
+        return pa.array(np.concatenate(counts))
+
+    # Marked as non-deterministic only so that Catalyst does not copy the call into later filters.
+    counted = pairs.withColumn("common", common.asNondeterministic()(*map(F.make_valid_utf8, "xy")))
+    return _with_union_and_distance(counted, "x", "y", q)
+
+
+def with_distance_of_bags(pairs: DataFrame, q: int) -> DataFrame:
+    """Like `with_distance` for rows (x, y, x_bag, y_bag), whose bags map each gram to its count."""
+    smaller_counts = "map_values(map_zip_with(x_bag, y_bag, (gram, a, b) -> least(zeroifnull(a), zeroifnull(b))))"
+    common = computed_once(F.expr(f"aggregate({smaller_counts}, 0, (total, n) -> total + n)"))
+    return _with_union_and_distance(pairs.select("x", "y", common.alias("common")), "x", "y", q)
 
 
 def first_percent() -> Column:

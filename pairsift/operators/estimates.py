@@ -1,64 +1,45 @@
-"""Estimates of how large a join will be, from samples that grow until they are precise enough.
-
-Keys are sampled by their hash, so the same input gives the same answer. The few keys that could
-dominate a result are looked for first and counted in full, because a sample would usually miss
-them (end-biased sampling: Estan and Naughton, ICDE 2006).
-"""
+"""How large a join will be, found at a fraction of its cost. The same rows give the same answer in any order."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
+from dataclasses import replace
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairsift.functions.columns import union_all
-from pairsift.operators.joins import lookup_join
-from pairsift.operators.signatures import CoveringScheme
 from pairsift.operators.similarity import near_pairs
 from pairsift.operators.sketches import distinct_sketches
 from pairsift.operators.text_index import TextIndex
-from pairsift.sources.scratch import materialize
-from pairsift.sources.tables import small_table
-
-STANDARD_ERROR = 0.02
-# With fewer sampled matches than this, the sample says too little about its own error.
-MIN_MATCHES = 1000
-RATE_GROWTH = 6
-# Beyond this rate a sample saves too little to be worth its extra passes, and all is counted.
-MAX_RATE = 0.2
-# A key seen this often in a sample is counted in full; one with 10 / rate rows hardly ever escapes.
-HEAVY_SIGHTINGS = 3
-# At the rate sqrt(this / size), a key that escapes in both tables holds at most 2.5% of a join's size.
-JOIN_SAMPLE_FACTOR = 4000
-FIRST_SAMPLE_TEXTS = 25_000
+
+SAMPLE_TEXTS = 4000
+# A left text with this many partners in the right sample is a hub, which the left sample would likely miss.
+HUB_SIGHTINGS = 20
 
 
 def estimate_join_sizes(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
-    """(left_table, right_table, join_rows) for the equi-join of every two of the named tables."""
+    """(left_table, right_table, join_rows) for the equi-join of every two of the named tables.
+
+    One scan of the key columns counts each key, and the products of the counts are summed. Tasks
+    reduce a heavy key to one row before the shuffle. A size beyond 64 bits is given as the largest.
+    """
     names = list(tables)
     keys = union_all(
         table.select(F.col(key).alias("key"), F.lit(n).alias("source")).dropna()
         for n, table in enumerate(tables.values())
     )
-    joins = list(combinations(range(len(names)), 2))
-    fewest_rows = keys.groupBy("source").count().agg(F.min("count")).first()[0] or 1
-    guessed_size = fewest_rows / 2
-    rate = _capped(math.sqrt(JOIN_SAMPLE_FACTOR / guessed_size))
-    sizes: dict[tuple[int, int], int] = {}
-    while pending := [join for join in joins if join not in sizes]:
-        per_key = _weighted_keys(keys, rate).groupBy("key", "weight").agg(
-            *[F.count_if(F.col("source") == n).cast("double").alias(f"rows_{n}") for n in range(len(names))]
+    counts = [F.count_if(F.col("source") == n).cast("decimal(18, 0)").alias(f"rows_{n}") for n in range(len(names))]
+    joins = [
+        F.struct(
+            F.lit(names[a]).alias("left_table"),
+            F.lit(names[b]).alias("right_table"),
+            F.expr(f"bigint(least(zeroifnull(sum(rows_{a} * rows_{b})), {2**63 - 1}))").alias("join_rows"),
         )
-        found = per_key.agg(*[_scaled_sum(F.expr(f"rows_{a} * rows_{b}")) for a, b in pending]).first()
-        for join, estimate in zip(pending, found, strict=True):
-            if rate == 1 or (_is_precise(*estimate) and estimate.total * rate**2 >= JOIN_SAMPLE_FACTOR):
-                sizes[join] = round(estimate.total)
-        rate = _capped(rate * RATE_GROWTH)
-    rows = [(names[a], names[b], sizes[a, b]) for a, b in joins]
-    return small_table(keys.sparkSession, rows, "left_table STRING, right_table STRING, join_rows BIGINT")
+        for a, b in combinations(range(len(names)), 2)
+    ]
+    return keys.groupBy("key").agg(*counts).agg(F.array(*joins).alias("joins")).select(F.inline("joins"))
 
 
 def estimate_key_overlaps(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
@@ -87,73 +68,38 @@ def estimate_key_overlaps(tables: Mapping[str, DataFrame], key: str) -> DataFram
     )
 
 
-def estimate_near_pairs(
-    x_index: TextIndex, y_index: TextIndex, *, sample_texts: int = FIRST_SAMPLE_TEXTS
-) -> DataFrame:
-    """One row (pairs, x_entries): the near pairs at a distance above 0, and the left texts in them.
+def estimate_near_pairs(x_index: TextIndex, y_index: TextIndex, *, sample_texts: int = SAMPLE_TEXTS) -> DataFrame:
+    """One row (pairs, x_entries, pairs_error): the near pairs at a distance above 0, and the left texts in them.
 
-    A sample of the left texts is matched against the whole right side, whose signatures then
-    stream past a broadcast instead of being shuffled. Lists hardly larger than a sample are
-    simply counted.
+    About `sample_texts` texts of each side are matched against the whole other side, so the
+    comparisons do not grow with the lists. The left sample gives the estimate, except for hubs, which
+    are counted from the right one (end-biased sampling: Estan and Naughton, ICDE 2006). `pairs_error`
+    is the standard error; if matches are so rare that it is large, take a larger sample.
     """
-    rate = _capped(sample_texts / max(1, x_index.extent.texts))
-    while rate < 1:
-        partners = _sampled_partner_counts(x_index, y_index, rate)
-        pairs, entries = partners.agg(_scaled_sum(F.col("count")), _scaled_sum(F.lit(1))).first()
-        if _is_precise(*pairs) and _is_precise(*entries):
-            row = round(pairs.total), round(entries.total)
-            return small_table(partners.sparkSession, [row], "pairs BIGINT, x_entries BIGINT")
-        rate = _capped(rate * RATE_GROWTH)
-    return _partner_counts(x_index, y_index).agg(
-        F.coalesce(F.sum("count"), F.lit(0)).alias("pairs"), F.count("*").alias("x_entries")
-    )
-
-
-def _capped(rate: float) -> float:
-    return rate if rate <= MAX_RATE else 1.0
-
-
-def _in_sample(key: str, rate: float, seed: int) -> Column:
-    return F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(2**40)) < rate * 2**40
+    x_rate, y_rate = (min(1.0, sample_texts / max(1, side.extent.texts)) for side in (x_index, y_index))
 
+    def facing(of_x: TextIndex, of_y: TextIndex) -> DataFrame:
+        return of_x.texts.selectExpr("true AS of_x", "text").union(of_y.texts.selectExpr("false", "text"))
 
-def _weighted_sample(table: DataFrame, key: str, heavy: DataFrame, rate: float) -> DataFrame:
-    """The rows of heavy keys with `weight` 1, and those of sampled other keys with 1 / rate."""
-    marked = lookup_join(table, heavy.select(key, F.lit(1.0).alias("weight")), key, "left")
-    weight = F.coalesce("weight", F.when(_in_sample(key, rate, seed=1), 1 / rate))
-    return marked.withColumn("weight", weight).where("weight IS NOT NULL")
-
-
-def _weighted_keys(keys: DataFrame, rate: float) -> DataFrame:
-    if rate == 1:
-        return keys.withColumn("weight", F.lit(1.0))
-    sightings = keys.sample(fraction=rate, seed=1).groupBy("key").count()
-    return _weighted_sample(keys, "key", sightings.where(F.col("count") >= HEAVY_SIGHTINGS), rate)
-
-
-def _partner_counts(x_index: TextIndex, y_index: TextIndex) -> DataFrame:
-    return near_pairs(x_index, y_index).where("distance > 0").groupBy(F.col("x").alias("text")).count()
-
-
-def _sampled_partner_counts(x_index: TextIndex, y_index: TextIndex, rate: float) -> DataFrame:
-    """(text, count, weight) for sampled left texts, and for those that a right sample meets often."""
-    scheme = CoveringScheme.fitted(x_index.scheme.nearness, int(rate * x_index.extent.texts))
-    x_index, y_index = x_index.under(scheme), y_index.under(scheme)
-    y_sample = TextIndex.of(y_index.texts.where(_in_sample("text", rate, seed=2)), "text", scheme)
-    popular = _partner_counts(x_index, y_sample).where(F.col("count") >= HEAVY_SIGHTINGS)
-    x_sample = materialize(_weighted_sample(x_index.texts, "text", popular, rate))
-    return _partner_counts(TextIndex.of(x_sample, "text", scheme), y_index).join(x_sample, "text")
-
-
-def _scaled_sum(value: Column) -> Column:
-    """The Horvitz-Thompson estimate of a sum over all keys, its variance, and the keys behind it."""
-    weight = F.col("weight")
-    return F.struct(
-        F.coalesce(F.sum(weight * value), F.lit(0.0)).alias("total"),
-        F.coalesce(F.sum(weight * (weight - 1) * value * value), F.lit(0.0)).alias("variance"),
-        F.count_if(value > 0).alias("matches"),
+    sampled = facing(x_index.sample(x_rate, seed=1), y_index.sample(y_rate, seed=2))
+    whole = replace(
+        x_index.under(x_index.scheme),
+        texts=facing(y_index, x_index),
+        extent=x_index.extent.plus(y_index.extent),
+        block=("of_x",),
+    )
+    matches = near_pairs(TextIndex.of(sampled, "text", whole.scheme, whole.block), whole).where("distance > 0")
+    per_x = matches.groupBy(F.expr("if(of_x, x, y)")).agg(
+        F.expr("count_if(of_x) AS partners"), F.expr("count_if(NOT of_x) AS sightings")
     )
 
+    def total(of_hub: Column, of_other: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.col("sightings") >= HUB_SIGHTINGS, of_hub).otherwise(of_other)))
 
-def _is_precise(total: float, variance: float, matches: int) -> bool:
-    return matches >= MIN_MATCHES and math.sqrt(variance) <= STANDARD_ERROR * total
+    partners, sightings = F.col("partners"), F.col("sightings")
+    variance = total(sightings * (1 - y_rate) / y_rate**2, partners**2 * (1 - x_rate) / x_rate**2)
+    return per_x.agg(
+        F.round(total(sightings / y_rate, partners / x_rate)).cast("bigint").alias("pairs"),
+        F.round(total(F.lit(1), F.sign(partners) / x_rate)).cast("bigint").alias("x_entries"),
+        F.round(F.sqrt(variance), 1).alias("pairs_error"),
+    )

@@ -5,8 +5,7 @@ many short grams, so every gram's list grows with the data. A signature hashes m
 which keeps the lists short at any size. It depends on its own text alone, needing no gram
 statistics, so stored signatures stay valid while texts come and go.
 
-A bag is treated as a set of tokens, one for each occurrence of each gram. A scheme maps rows
-(*keys, size, hashes), which hold `gram_hashes` and are partitioned by the keys, to rows of
+A bag is treated as a set of tokens (see `gram_tokens`). `sign` maps rows (*keys, text) to rows of
 
     *keys, size, signature
     sketch     64 parity bits; two bags differ in at least as many tokens as their sketches in bits
@@ -17,22 +16,44 @@ A bag is treated as a set of tokens, one for each occurrence of each gram. A sch
 from __future__ import annotations
 
 import math
+import sys
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from pairsift.operators.distance import Nearness
+from pairsift.operators.distance import DEFAULT_NEARNESS, Nearness
+from pairsift.operators.gram_tokens import GramTokens, cached_slices, hashed, unrolled
+
+# Signing functions travel with their code, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_BAG_SIZE = 2**31 - 1
 # Two unrelated texts of n grams each are taken to differ in about 1.5 n of them.
 UNRELATED_DIFFERENCE = 1.5
-# Making, shuffling and sorting one more signature costs about as much as this many chance meetings.
+# No scheme is even tried under which unrelated texts would make lists longer than this.
 TOLERATED_CHANCE_MEETINGS = 100
-# Sketches only tell texts apart that may differ in fewer tokens than this. Longer texts that meet by
-# chance have their shared signatures counted, which costs about as much as another signature.
-SKETCH_REACH = 20
+
+_SIGNED = "size INT, sketch BIGINT, home BOOLEAN, capacity BIGINT, signatures ARRAY<BIGINT>"
+
+
+class Signed(NamedTuple):
+    """Lists of signatures, `counts[i]` of them for the text with the number `text[i]`."""
+
+    text: np.ndarray
+    home: np.ndarray
+    capacity: np.ndarray
+    counts: np.ndarray
+    signatures: np.ndarray
+
+
+Signer = Callable[[GramTokens], Signed]
 
 
 class Level(NamedTuple):
@@ -63,7 +84,7 @@ class CoveringScheme:
     nearness: Nearness
     depth: int = 3
 
-    DEPTHS = range(2, 7)
+    DEPTHS = range(2, 10)
     LEVEL_GROWTH = 1.4
     # One in so many units of capacity is kept spare, so that long texts must share many signatures.
     SPARE_EVERY = 24
@@ -103,40 +124,28 @@ class CoveringScheme:
             capacity = max(capacity + 1, int(capacity * self.LEVEL_GROWTH))
         return levels
 
-    def signatures(self, bags: DataFrame, keys: list[str], largest_bag: int = MAX_BAG_SIZE) -> DataFrame:
-        """Sign each bag on its own level and on every higher one where it can have a partner."""
-        # Two bags also agree on a part that is empty in both, so a zero is put into every part.
-        placed = _tokens(self._on_levels(_as_runs(bags, keys), largest_bag), zeros="int(parts)").selectExpr(
-            "*",
-            "if(gram_hash IS NULL, occurrence - 1, shiftrightunsigned(token, 32) % parts) AS part",
-            "1 + (token & 65535) % (shiftleft(1, bits) - 1) AS vector",
-        )
-        selections = ", ".join(
-            f"bit_xor(token * (bit_count(vector & {mask}) & 1))" for mask in range(1, 2**self.depth)
-        )
-        used_masks = "shiftleft(1, int(least(bits, capacity - part * bits))) - 1"
-        per_part = (
-            placed.where("part * bits < capacity")
-            .groupBy(*keys, "size", "sketch", "home", "capacity", "parts", "bits", "part")
-            .agg(F.expr(f"slice(array({selections}), 1, {used_masks}) AS selections"))
-        )
-        signature = "xxhash64(parts, bits, part, mask, selection) AS signature"
-        per_mask = per_part.selectExpr("*", "posexplode(selections) AS (mask, selection)")
-        return per_mask.select(*keys, "size", F.expr(signature), "sketch", "home", "capacity")
-
-    def _on_levels(self, bags: DataFrame, largest_bag: int) -> DataFrame:
-        """Each bag once per level, using only as much of its capacity as the largest partner needs."""
-        level = "struct({}L AS smallest, {}L AS home_from, {}L AS largest, {}L AS parts, {} AS bits)"
-        levels = ", ".join(level.format(*numbers) for numbers in self.levels(largest_bag))
-        reachable = f"inline(filter(array({levels}), level -> size BETWEEN level.smallest AND level.largest))"
+    def signer(self) -> Signer:
+        """Signs each bag on its own level and on every higher one where it can have a partner.
+
+        A bag uses only as much of a level's capacity as its largest partner there needs.
+        """
+        levels, depth, spare_every = np.array(self.levels()), self.depth, self.SPARE_EVERY
         top, bottom = self.nearness.max_distance.as_integer_ratio()
-        largest_partner = f"least(largest, size * {bottom}L div {bottom - top})"
-        needed = f"(1 + {self.nearness.allowed_differences('size', largest_partner)})"
-        return bags.selectExpr("*", reachable).selectExpr(
-            "*",
-            "size >= home_from AS home",
-            f"least(parts * bits, {needed} * {self.SPARE_EVERY + 1} div {self.SPARE_EVERY}) AS capacity",
-        )
+
+        def sign_bags(bags: GramTokens) -> Signed:
+            text, level = np.nonzero((bags.sizes[:, None] >= levels[:, 0]) & (bags.sizes[:, None] <= levels[:, 2]))
+            size, (_, home_from, largest, parts, bits) = bags.sizes[text], levels[level].T
+            largest_partner = np.minimum(largest, size * bottom // (bottom - top))
+            needed = 1 + (size + largest_partner) * top // (2 * bottom - top)
+            capacity = np.minimum(parts * bits, needed * (spare_every + 1) // spare_every)
+
+            selections = _selections(bags, text, parts, bits, depth)
+            owner, part = unrolled(parts)
+            row, mask = unrolled((1 << np.clip(capacity[owner] - part * bits[owner], 0, bits[owner])) - 1)
+            signatures = hashed(hashed(parts[owner], bits[owner], part)[row], mask, selections[row, mask + 1])
+            return Signed(text, size >= home_from, capacity, np.bincount(owner[row]), signatures)
+
+        return sign_bags
 
 
 @dataclass(frozen=True)
@@ -144,72 +153,70 @@ class MinHashScheme:
     """The same few signatures for a text of any length, at the price of missing a few near pairs.
 
     Each signature, or band, hashes the least token under `width` orderings, which two bags of
-    similarity s share with probability `s ** width` (Broder, 1997). The exact scheme needs more
-    signatures the longer a text is, so this one saves much on long texts and little on short ones.
+    similarity s share with probability `s ** width` (Broder, 1997). Wider bands keep the lists of
+    more texts short, and need more bands. `miss_rate` is the chance of missing a pair exactly at the
+    threshold; closer pairs fare better. Whether a pair is found depends on its two texts alone.
     """
 
-    nearness: Nearness
-    width: int
-
-    WIDTHS = range(3, 11)
-    # The chance of missing a pair that is exactly at the threshold; closer pairs fare better.
-    MISS_RATE = 0.004
+    nearness: Nearness = DEFAULT_NEARNESS
+    width: int = 6
+    miss_rate: float = 0.04
 
-    @classmethod
-    def fitted(cls, nearness: Nearness, texts: int) -> MinHashScheme:
-        """The narrowest bands that keep the lists short when a side has this many texts."""
-        unrelated_similarity = (2 - UNRELATED_DIFFERENCE) / (2 + UNRELATED_DIFFERENCE)
-        for width in cls.WIDTHS:
-            if texts * unrelated_similarity**width <= TOLERATED_CHANCE_MEETINGS:
-                break
-        return cls(nearness, width)
+    def __post_init__(self) -> None:
+        if self.width < 1 or not 0 < self.miss_rate < 1:
+            raise ValueError(f"the width must be positive and the miss rate between 0 and 1: {self}")
 
     @property
     def bands(self) -> int:
-        """Enough bands to keep to `MISS_RATE`."""
+        """Enough bands to keep to the miss rate."""
         band_miss = 1 - float(1 - self.nearness.max_distance) ** self.width
-        return math.ceil(math.log(self.MISS_RATE, band_miss)) if band_miss else 1
-
-    def stricter(self) -> MinHashScheme | None:
-        """The next more selective scheme, if there is one."""
-        return replace(self, width=self.width + 1) if self.width + 1 in self.WIDTHS else None
-
-    def signatures(self, bags: DataFrame, keys: list[str], largest_bag: int = MAX_BAG_SIZE) -> DataFrame:
-        """Sign each bag once per band, whatever the bags' sizes."""
-        least = [f"min(xxhash64(token, {ordering}))" for ordering in range(self.width * self.bands)]
-        bands = ", ".join(f"xxhash64({', '.join(least[band :: self.bands])})" for band in range(self.bands))
-        tokens = _tokens(_as_runs(bags, keys))
-        banded = tokens.groupBy(*keys, "size", "sketch").agg(F.expr(f"array({bands})").alias("bands"))
-        return banded.select(
-            *keys,
-            "size",
-            F.explode("bands").alias("signature"),
-            "sketch",
-            F.lit(True).alias("home"),
-            F.lit(0).cast("bigint").alias("capacity"),
-        )
+        return math.ceil(math.log(self.miss_rate, band_miss)) if band_miss else 1
 
+    def signer(self) -> Signer:
+        """Signs each bag once per band."""
+        orderings = hashed(np.arange(self.bands * self.width)).reshape(self.bands, self.width) | 1
 
-Scheme = CoveringScheme | MinHashScheme
+        def sign_bags(bags: GramTokens) -> Signed:
+            least = ([np.minimum.reduceat(bags.tokens * factor, bags.starts) for factor in band] for band in orderings)
+            signatures, text = np.column_stack([hashed(*band) for band in least]), np.arange(len(bags.sizes))
+            home, counts = np.ones(len(text), bool), np.full_like(text, len(orderings))
+            return Signed(text, home, np.zeros_like(text), counts, signatures.ravel())
 
+        return sign_bags
 
-def _as_runs(bags: DataFrame, keys: list[str]) -> DataFrame:
-    """Sort each bag. Keep its sketch, its distinct `hashes`, and the position where each one's run `ends`."""
-    return bags.select(*keys, "size", F.sort_array("hashes").alias("sorted")).select(
-        *keys,
-        "size",
-        F.expr("aggregate(sorted, 0L, (parity, hash) -> parity ^ shiftleft(1L, int(hash & 63))) AS sketch"),
-        F.expr("array_distinct(sorted) AS hashes"),
-        F.expr("filter(sequence(1, size), i -> i = size OR get(sorted, i) <> sorted[i - 1]) AS ends"),
-    )
 
+Scheme = CoveringScheme | MinHashScheme
 
-def _tokens(runs: DataFrame, zeros: str = "NULL") -> DataFrame:
-    """One row per `occurrence` of each gram, with its `token`, and `zeros` more rows whose token is 0.
 
-    There is one more run start than there are runs; that last, gramless element makes the zeros.
-    """
-    each_run = "inline(arrays_zip(hashes, array_prepend(ends, 0), ends)) AS (gram_hash, run_start, run_end)"
-    each_occurrence = f"explode(sequence(1, coalesce(run_end - run_start, {zeros}))) AS occurrence"
-    token = "if(gram_hash IS NULL, 0L, xxhash64(gram_hash, occurrence)) AS token"
-    return runs.selectExpr("*", each_run).selectExpr("*", each_occurrence).selectExpr("*", token)
+def sign(texts: DataFrame, keys: list[str], scheme: Scheme) -> DataFrame:
+    """The signatures of texts that have at least one gram. Each is signed where it lies, without a shuffle."""
+    sign_bags, q = scheme.signer(), scheme.nearness.q
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[some] for batch in batches for some in cached_slices(batch["text"])):
+            bags = GramTokens.of([text.ljust(q) for text in rows["text"].to_pylist()], q)
+            text, home, capacity, counts, signatures = sign_bags(bags)
+            lists = pa.ListArray.from_arrays(np.append(0, counts.cumsum()).astype(np.int32), signatures.view(np.int64))
+            described = {"size": bags.sizes[text].astype(np.int32), "sketch": bags.sketches()[text], "home": home}
+            carried = {key: rows[key].take(text) for key in keys}
+            yield pa.record_batch({**carried, **described, "capacity": capacity, "signatures": lists})
+
+    schema = StructType([*texts.select(keys).schema, *StructType.fromDDL(_SIGNED)])
+    signed = texts.select(*keys, F.make_valid_utf8("text").alias("text")).mapInArrow(run, schema)
+    return signed.select(*keys, "size", F.explode("signatures").alias("signature"), "sketch", "home", "capacity")
+
+
+def _selections(bags: GramTokens, text: np.ndarray, parts: np.ndarray, bits: np.ndarray, depth: int) -> np.ndarray:
+    """One row per part of each listed text, whose column m is twice the sum of the tokens that mask m selects."""
+    sizes = bags.sizes[text]
+    owner, place = unrolled(sizes)
+    tokens = bags.tokens[bags.starts[text].repeat(sizes) + place]
+    row = (parts.cumsum() - parts).repeat(sizes) + ((tokens >> 33).view(np.int64) * parts[owner] >> 31)
+    vector = 1 + ((tokens & 0xFFFF).view(np.int64) * ((1 << bits) - 1)[owner] >> 16)
+    sums = np.zeros((parts.sum(), 1 << depth), np.uint64)
+    np.add.at(sums.reshape(-1), row << depth | vector, tokens)
+    # The Walsh-Hadamard transform counts each token negatively under the masks that select it.
+    for bit in range(depth):
+        halves = sums.reshape(-1, 2, 1 << bit)
+        halves[:, 0], halves[:, 1] = halves[:, 0] + halves[:, 1], halves[:, 0] - halves[:, 1]
+    return sums[:, :1] - sums

@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairsift.functions.columns import union_all
-from pairsift.operators.distance import DEFAULT_NEARNESS, Nearness, with_distance
+from pairsift.operators.distance import DEFAULT_NEARNESS, Nearness, with_distance_in_batches
 from pairsift.operators.joins import broadcast_if_small
 from pairsift.operators.keys import keep_first
-from pairsift.operators.signatures import CoveringScheme, Scheme
+from pairsift.operators.signatures import Scheme
 from pairsift.operators.skew import ChunkPlan, many_to_many_join
 from pairsift.operators.text_index import TextIndex, index_sides
 from pairsift.sources.scratch import materialize
@@ -28,6 +28,7 @@ from pairsift.sources.scratch import materialize
 # A side is measured for a broadcast if it has few characters, and several times fewer than the other.
 FEW_CHARACTERS = 4_000_000
 LOPSIDED = 5
+HANDLES = ("x_handle", "y_handle")
 
 
 def similarity_join(
@@ -38,12 +39,12 @@ def similarity_join(
     nearness: Nearness = DEFAULT_NEARNESS,
     *,
     block: Sequence[str] = (),
-    scheme: type[Scheme] = CoveringScheme,
+    scheme: Scheme | None = None,
 ) -> DataFrame:
     """Pair each distinct left text x with each distinct right text y near it, distance 0 included.
 
     Returns (*block, x, y, common, union_size, distance). Null texts and those shorter than a gram
-    match nothing. The result is complete unless `scheme` is `MinHashScheme`.
+    match nothing. The result is complete unless `scheme` is a `MinHashScheme`.
     """
     both = union_all(
         table.select(*block, F.col(text).alias("text"), F.lit(is_left).alias("is_left"))
@@ -71,12 +72,16 @@ def near_pairs(left: TextIndex, right: TextIndex | None = None) -> DataFrame:
     """The near pairs between two indexes, or those within one, as `similarity_join` gives them."""
     nearness = left.scheme.nearness
     # Candidates are few bytes but much work, and one text may be in very many of them.
-    candidates = candidate_pairs(left, right).repartition(max(left.tasks, (right or left).tasks), "x", "y")
-    return with_distance(candidates, "x", "y", nearness.q).where(nearness.accepts())
+    tasks = max(left.tasks, (right or left).tasks)
+    candidates = candidate_pairs(left, right).repartition(tasks, *HANDLES).drop(*HANDLES)
+    return with_distance_in_batches(candidates, nearness.q).where(nearness.accepts())
 
 
 def candidate_pairs(left: TextIndex, right: TextIndex | None = None) -> DataFrame:
-    """Distinct pairs (*block, x, y) that the signatures cannot rule out."""
+    """Distinct pairs (*HANDLES, *block, x, y) that the signatures cannot rule out.
+
+    A text with very many candidates is fetched for them in chunks.
+    """
     right = right or left
     block = list(left.block)
     if left.scheme != right.scheme or left.block_types != right.block_types:
@@ -86,10 +91,15 @@ def candidate_pairs(left: TextIndex, right: TextIndex | None = None) -> DataFram
     known_differences = "greatest(abs(x_size - y_size), bit_count(x_sketch ^ y_sketch))"
     plausible = signature_meetings(left, right).where(f"(x_home OR y_home) AND {known_differences} <= {allowed}")
     enough = F.expr(f"count(*) >= min(least(x_capacity, y_capacity) - {allowed}) AS enough")
-    handles = plausible.groupBy("x_handle", "y_handle").agg(enough).where("enough")
+    pairs = materialize(plausible.groupBy(*HANDLES).agg(enough).where("enough").drop("enough"))
 
-    pairs = handles.join(_texts(left, "x"), "x_handle").join(_texts(right, "y"), ["y_handle", *block])
-    return pairs.drop("x_handle", "y_handle", "enough")
+    hubs = ChunkPlan.of("handle", pairs.select(F.explode(F.array(*HANDLES)).alias("handle")))
+    for side, index in ("x", left), ("y", right):
+        fetched = hubs.join(pairs.withColumn("handle", F.col(f"{side}_handle")), _texts(index, side))
+        pairs = fetched.drop("handle")
+    for name in block:
+        pairs = pairs.where(F.col(f"x_{name}") == F.col(f"y_{name}")).drop(f"y_{name}")
+    return pairs.withColumnsRenamed({f"x_{name}": name for name in block})
 
 
 def attach_rows(pairs: DataFrame, x_rows: DataFrame, y_rows: DataFrame, block: Sequence[str] = ()) -> DataFrame:
@@ -98,8 +108,6 @@ def attach_rows(pairs: DataFrame, x_rows: DataFrame, y_rows: DataFrame, block: S
     A pair of texts with m and n rows gives m * n rows, which are spread over tasks if they are many.
     """
     x_key, y_key = [*block, "x"], [*block, "y"]
-    if not ChunkPlan.of(x_key, x_rows.select(x_key).union(y_rows.select(y_key))).chunks:
-        return pairs.join(x_rows, x_key).join(y_rows, y_key)
     with_x = materialize(many_to_many_join(materialize(pairs), x_rows, x_key))
     return many_to_many_join(with_x, y_rows, y_key)
 
@@ -147,7 +155,7 @@ def _texts(index: TextIndex, side: str) -> DataFrame:
     """Texts by handle. Those whose handles collide merely bring each other along as candidates."""
     handle = F.xxhash64(F.xxhash64("text"), *index.block) if index.block else F.xxhash64("text")
     texts = index.texts.withColumn("handle", handle).withColumnRenamed("text", side)
-    return _prefixed(texts, side, [side, *index.block])
+    return _prefixed(texts, side, [side, "handle"])
 
 
 def _prefixed(table: DataFrame, side: str, shared: list[str]) -> DataFrame:

@@ -10,17 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairsift.functions.columns import Condition, as_condition, union_all
-from pairsift.functions.grams import bag_size, gram_hashes
 from pairsift.operators.distance import Nearness
-from pairsift.operators.signatures import SKETCH_REACH, TOLERATED_CHANCE_MEETINGS, CoveringScheme, Scheme
-from pairsift.operators.skew import SAMPLE_FRACTION, sample_rows
+from pairsift.operators.signatures import CoveringScheme, Scheme, sign
+from pairsift.operators.skew import sample_rows
 from pairsift.session import task_count
 from pairsift.sources.scratch import materialize_measured
 
 LEAST_GRAMS_PER_TASK = 20_000
 MOST_GRAMS_PER_TASK = 4_000_000
-# From this many possible pairs on, it pays to try a scheme on a sample before signing everything.
-PAIRS_WORTH_A_TRIAL = 10**11
+# A scheme is tried on this share of each side's texts, plus about this many characters of them.
+TRIAL_SHARE, TRIAL_CHARACTERS = 0.005, 60_000
 
 SIGNATURE_SCHEMA = "handle BIGINT, size INT, signature BIGINT, sketch BIGINT, home BOOLEAN, capacity BIGINT"
 
@@ -90,7 +89,7 @@ class TextIndex:
         """The rows (*block, *SIGNATURE_SCHEMA); computed from the texts unless they are known."""
         if self.known_signatures is not None:
             return self.known_signatures
-        return self.sign(gram_hashes("text", self.scheme.nearness.q))
+        return sign(self.texts.withColumn("handle", F.xxhash64("text")), [*self.block, "handle"], self.scheme)
 
     def sampled_signatures(self, seed: int = 1) -> DataFrame:
         """The share of the signatures that `ChunkPlan.from_samples` expects, without computing all."""
@@ -98,13 +97,10 @@ class TextIndex:
             return sample_rows(self.known_signatures, seed)
         return replace(self, texts=sample_rows(self.texts, seed)).signatures()
 
-    def sign(self, hashes: Column) -> DataFrame:
-        """Compute the signatures from an expression for each text's `gram_hashes`, in any order."""
-        keys = [*self.block, "handle"]
-        spread = self.texts.withColumn("handle", F.xxhash64("text")).repartition(self.tasks, *keys)
-        size = bag_size("text", self.scheme.nearness.q)
-        bags = spread.select(*keys, size.alias("size"), hashes.alias("hashes"))
-        return self.scheme.signatures(bags, keys, self.extent.longest)
+    def sample(self, rate: float, seed: int) -> TextIndex:
+        """About this share of the texts, chosen by their hash and so whatever their order and partitioning."""
+        chosen = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(2**40)) < rate * 2**40
+        return replace(self, texts=self.texts.where(chosen), known_signatures=None)
 
     def with_signatures(self, signatures: DataFrame) -> TextIndex:
         """The same index, using signatures that were stored or computed elsewhere."""
@@ -132,49 +128,55 @@ def index_sides(
     nearness: Nearness,
     *,
     block: Sequence[str] = (),
-    scheme: type[Scheme] = CoveringScheme,
+    scheme: Scheme | None = None,
 ) -> tuple[TextIndex, TextIndex]:
-    """Index the left and the right rows of one table in one pass, under a scheme that suits them."""
+    """Index a table's left and right rows in one pass, by default under the exact scheme that suits them."""
+    if scheme and scheme.nearness != nearness:
+        raise ValueError(f"the scheme is made for {scheme.nearness}, not for {nearness}")
     sided = table.withColumn("_left", as_condition(is_left))
     sides = {"left": "_left", "right": "NOT _left"}
     texts, measured = materialize_measured(
         _distinct_texts(sided, text, nearness, [*block, "_left"], {}),
         **{side: Extent.aggregate(f"if({rows}, text, NULL)") for side, rows in sides.items()},
     )
-    provisional = scheme.fitted(nearness, 0)
+    provisional = CoveringScheme(nearness)
     left, right = (
         TextIndex(provisional, texts.where(rows).drop("_left"), Extent(*measured[side]), tuple(block))
         for side, rows in sides.items()
     )
-    chosen = suitable_scheme(left, right)
+    chosen = scheme or suitable_scheme(left, right)
     return left.under(chosen), right.under(chosen)
 
 
-def suitable_scheme(left: TextIndex, right: TextIndex) -> Scheme:
-    """The scheme of the sides' kind that balances their signatures against chance meetings.
+def suitable_scheme(left: TextIndex, right: TextIndex) -> CoveringScheme:
+    """The shallowest exact scheme whose join, judging by a sample, has no more rows than there are signatures.
 
-    The first choice assumes unrelated texts. Where very many share much of their text, such as
-    a long common beginning, a sample shows crowded lists and a stricter scheme is taken.
+    Lists get crowded when there are many texts, when the threshold is loose, and when many texts
+    have much in common, such as a long beginning. If true pairs crowd them under every scheme, the
+    one with the fewest signatures and rows is taken. The choice never changes a result.
     """
-    scheme = type(left.scheme).fitted(left.scheme.nearness, min(left.extent.texts, right.extent.texts))
-    if left.extent.texts * right.extent.texts >= PAIRS_WORTH_A_TRIAL:
-        while scheme.stricter() and _meetings_per_signature(left, right, scheme) > TOLERATED_CHANCE_MEETINGS:
-            scheme = scheme.stricter()
-    return scheme
-
-
-def _meetings_per_signature(left: TextIndex, right: TextIndex, scheme: Scheme) -> float:
+    scheme, rows = CoveringScheme.fitted(left.scheme.nearness, min(left.extent.texts, right.extent.texts)), {}
+    while scheme:
+        signatures, meetings = _trial(left, right, scheme)
+        if meetings <= signatures:
+            return scheme
+        rows[scheme], scheme = signatures + meetings, scheme.stricter()
+    return min(rows, key=rows.get)
+
+
+def _trial(left: TextIndex, right: TextIndex, scheme: Scheme) -> tuple[float, float]:
+    """Estimates of the signatures of both sides and of the rows of their join."""
+    rates = [min(1.0, TRIAL_SHARE + TRIAL_CHARACTERS / max(1, side.extent.characters)) for side in (left, right)]
     sampled = union_all(
-        index.under(scheme).sampled_signatures(seed).withColumn("_left", F.lit(is_left))
-        for index, is_left, seed in ((left, True, 1), (right, False, 2**40))
+        side.under(scheme).sample(rate, seed).signatures().withColumn("_left", F.lit(seed == 0))
+        for seed, (side, rate) in enumerate(zip((left, right), rates))
     )
-    beyond_sketch = f"{scheme.nearness.allowed_differences('size', 'size')} >= {SKETCH_REACH}"
     lists = sampled.groupBy(*left.block, "signature").agg(
-        F.expr("double(count_if(_left)) AS l"),
-        F.expr("double(count_if(NOT _left)) AS r"),
-        F.expr(f"max(if({beyond_sketch}, {TOLERATED_CHANCE_MEETINGS}, 1)) AS cost"),
+        (F.count_if("_left") / rates[0]).alias("l"), (F.count_if(~F.col("_left")) / rates[1]).alias("r")
     )
-    return lists.selectExpr("zeroifnull(sum(l * r * cost) / sum(l + r))").first()[0] / SAMPLE_FRACTION
+    signatures, meetings = lists.selectExpr("zeroifnull(sum(l + r))", "zeroifnull(sum(l * r))").first()
+    # Within one index, a text is not paired with itself.
+    return signatures, meetings - signatures / 2 * (right is left)
 
 
 def _distinct_texts(

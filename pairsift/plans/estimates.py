@@ -12,11 +12,11 @@ from pairsift.sources.tables import read_table
 
 def title_pair_count_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many pairs title matching will return, and how many X titles will find a partner."""
-    return estimate_near_pairs(*index_lists(read_table(spark, data_dir, "title_lines")))
+    return estimate_near_pairs(*index_lists(read_table(spark, data_dir, "title_lines"))).drop("pairs_error")
 
 
 def join_size_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many rows each join on the student id will have, heavy ids included."""
+    """How many rows each join on the student id will have, heavy ids included."""
     return estimate_join_sizes(_keyed_tables(spark, data_dir), "id")
 
 

@@ -41,12 +41,12 @@ def sheet_identity_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     compared = compare_names(read_table(spark, data_dir, "score_sheets"), students, "left")
     doubtful = materialize(compared.where(~DEFAULT_NEARNESS.accepts()).selectExpr("sheet_id", "byear", "written AS x"))
     named = _named(students)
-    near = similarity_join(doubtful, "x", named, "name", block=["byear"])
+    near = materialize(similarity_join(doubtful, "x", named, "name", block=["byear"]))
     bearers = named.groupBy("byear", F.col("name").alias("y")).agg(
         F.min("id").alias("student_id"), F.count("*").alias("bearers")
     )
     best = keep_first(
-        near.join(bearers, ["byear", "y"]).select("byear", "x", "student_id", "distance", "bearers"),
+        chunked_join(near, bearers, ["byear", "y"]).select("byear", "x", "student_id", "distance", "bearers"),
         ["byear", "x"],
         ["distance", "student_id"],
         candidates=F.sum("bearers"),

@@ -49,8 +49,10 @@ class SearchMatcher:
 class GrowingTitleMatcher:
     """Matches two growing title lists, publishing each pair when its second title arrives."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, scheme: CoveringScheme = GROWING_LIST_SCHEME) -> None:
         self.folder = folder
+        self.scheme = scheme
+        self.extents = BatchTable(spark, f"{folder}/extents", "texts BIGINT, characters BIGINT, longest INT")
         self.titles = BatchTable(spark, f"{folder}/titles", "side STRING, text STRING")
         self.signatures = BatchTable(spark, f"{folder}/signatures", f"side STRING, {SIGNATURE_SCHEMA}")
         self.pairs = BatchTable(spark, f"{folder}/pairs", "x STRING, y STRING, distance DOUBLE")
@@ -69,15 +71,16 @@ class GrowingTitleMatcher:
 
     def _match(self, added: DataFrame, batch_id: int) -> None:
         known = self.titles.read().join(added, added.columns, "left_semi")
-        fresh = self._index(self.titles.append(added.distinct().join(known, added.columns, "left_anti"), batch_id))
+        texts = self.titles.append(added.distinct().join(known, added.columns, "left_anti"), batch_id)
+        extent = self.extents.append(texts.agg(Extent.aggregate().alias("extent")).select("extent.*"), batch_id)
+        fresh = self._index(texts, extent)
         fresh = fresh.with_signatures(self.signatures.append(fresh.signatures(), batch_id))
-        listed = self._index(self.titles.read()).with_signatures(self.signatures.read())
+        listed = self._index(self.titles.read(), self.extents.read()).with_signatures(self.signatures.read())
         self.pairs.append(matches_involving(fresh, listed), batch_id)
 
-    @staticmethod
-    def _index(texts: DataFrame) -> TextIndex:
-        extent = Extent(*texts.agg(Extent.aggregate()).first()[0])
-        return TextIndex(GROWING_LIST_SCHEME, texts, extent, ("side",))
+    def _index(self, texts: DataFrame, extents: DataFrame) -> TextIndex:
+        extent = Extent(*extents.selectExpr("sum(texts)", "sum(characters)", "max(longest)").first())
+        return TextIndex(self.scheme, texts, extent, ("side",))
 
 
 def stream_search_match(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -7,10 +7,14 @@ from itertools import combinations
 import pytest
 
 from pairsift import Nearness
+from pairsift.domain.titles import index_lists, match_titles
+from pairsift.operators import estimates as operators
 from pairsift.operators.estimates import estimate_join_sizes, estimate_key_overlaps, estimate_near_pairs
+from pairsift.operators.similarity import near_pairs
 from pairsift.operators.sketches import frequent_keys
 from pairsift.operators.text_index import TextIndex
 from pairsift.plans import estimates
+from pairsift.sources.tables import read_table
 from tests.support import column, near_by_brute_force, random_text, sides_of
 
 
@@ -22,8 +26,10 @@ def test_join_sizes_with_a_dominant_key_and_with_hardly_any_match(spark):
     }
     sizes = {(left, right): rows for left, right, rows in estimate_join_sizes(tables, "id").collect()}
     true_size = 200_000 * 6 + 199_996
-    assert sizes["wide", "narrow"] == pytest.approx(true_size, rel=0.05) and sizes["wide", "narrow"] != true_size
+    assert sizes["wide", "narrow"] == true_size
     assert (sizes["wide", "apart"], sizes["narrow", "apart"]) == (20, 0)
+    dealt_anew = {name: table.repartition(7) for name, table in tables.items()}
+    assert {(left, right): rows for left, right, rows in estimate_join_sizes(dealt_anew, "id").collect()} == sizes
 
 
 def test_key_overlaps_beyond_the_size_of_a_sketch(spark):
@@ -46,9 +52,20 @@ def test_near_pairs_are_estimated_from_a_sample_despite_a_hub(spark):
     hub_partners = {hub + random_text(rng, 3) for _ in range(6000)}
     ys = [f"{x}s" for x in xs[:12_000]] + sorted(hub_partners)
     sides = (TextIndex.fitted(column(spark, side, "t STRING"), "t", Nearness()) for side in ([*xs, hub], ys))
-    pairs, x_entries = estimate_near_pairs(*sides, sample_texts=3000).first()
+    pairs, x_entries, error = estimate_near_pairs(*sides, sample_texts=3000).first()
     assert (pairs, x_entries) == pytest.approx((12_000 + len(hub_partners), 12_001), rel=0.06)
-    assert x_entries != 12_001
+    assert x_entries != 12_001 and abs(pairs - 12_000 - len(hub_partners)) < 4 * error < 0.1 * pairs
+
+
+def test_title_pairs_are_estimated_from_fewer_pairs_and_in_any_order_of_lines(spark, data_root, monkeypatch):
+    lines = read_table(spark, str(data_root / "sf0.1"), "title_lines")
+    true = match_titles(lines).selectExpr("count(*)", "count(DISTINCT x)").first()
+    compared = []
+    monkeypatch.setattr(operators, "near_pairs", lambda *sides: compared.append(near_pairs(*sides)) or compared[-1])
+    estimate = estimates.title_pair_count_estimate(spark, str(data_root / "sf0.1")).first()
+    assert estimate == pytest.approx(true, rel=0.1)
+    assert compared[0].where("distance > 0").count() < 0.6 * true[0]
+    assert estimate_near_pairs(*index_lists(lines.union(lines).repartition(7))).first()[:2] == estimate
 
 
 def test_small_tables_get_exact_answers(spark, tables, table_rows):

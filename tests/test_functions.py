@@ -5,7 +5,8 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from pairsift.functions.grams import bag_key, bag_size, common_grams, differing_grams, gram_counts, gram_hashes, grams
+from pairsift.functions.grams import bag_key, bag_size, common_grams, differing_grams, gram_counts, grams
+from pairsift.operators.gram_tokens import GramTokens, common_counts
 from pairsift.functions.text import folded, keyed_line, strict_integer, trimmed
 from pairsift.sources.tables import small_table
 from tests.support import column, gram_bag
@@ -15,16 +16,25 @@ TEXTS = ["", "a", "aaa", "abab", "a b\n\tc", "😀😀😁x😀", "e\u0301é", r
 
 @pytest.mark.parametrize("q", [1, 2, 5])
 def test_grams_are_overlapping_code_points(spark, q):
-    parts = (function("text", q) for function in (grams, gram_counts, gram_hashes, bag_size, bag_key))
-    for text, listed, counts, hashes, size, key in column(spark, TEXTS, "text STRING").select("*", *parts).collect():
+    parts = (function("text", q) for function in (grams, gram_counts, bag_size, bag_key))
+    for text, listed, counts, size, key in column(spark, TEXTS, "text STRING").select("*", *parts).collect():
         expected = [text[start : start + q] for start in range(len(text) - q + 1)]
         assert listed == expected
         assert sorted(counts) == sorted(gram_bag(text, q).items())
-        assert len(hashes) == size == len(expected)
-        assert len(set(hashes)) == len(set(zip(hashes, expected))) == len(set(expected))
+        assert size == len(expected)
         assert key == "".join(sorted(expected))
 
 
+@pytest.mark.parametrize("q", [1, 2, 5, 12])
+def test_batches_of_texts_share_as_many_tokens_as_grams(q):
+    texts = [text for text in [*TEXTS, "xy" * 7, "😀😁x😀" * 4, "x😀😀😁" * 5] if len(text) >= q]
+    tokens, starts, sizes = GramTokens.of(texts, q)
+    sets = [set(tokens[start : start + size]) for start, size in zip(starts, sizes)]
+    expected = [(x & y).total() for x, y in product([gram_bag(text, q) for text in texts], repeat=2)]
+    assert [len(x & y) for x, y in product(sets, sets)] == expected
+    assert common_counts(*zip(*product(texts, texts)), q).tolist() == expected
+
+
 @pytest.mark.parametrize("q", [1, 2, 3])
 def test_common_grams_of_all_short_texts(spark, q):
     texts = [None, *("".join(letters) for length in range(7) for letters in product("a😀", repeat=length))]

@@ -9,16 +9,28 @@ import pytest
 from pyspark.sql import functions as F
 
 from pairsift import Nearness, similarity_join, similarity_self_join
+from pairsift.domain.titles import index_lists
 from pairsift.operators import text_index
 from pairsift.operators.signatures import MAX_BAG_SIZE, CoveringScheme, MinHashScheme
-from pairsift.operators.similarity import attach_rows, candidate_pairs, near_pairs
+from pairsift.operators.similarity import attach_rows, candidate_pairs, near_pairs, signature_meetings
 from pairsift.operators.skew import ChunkPlan
 from pairsift.operators.text_index import TextIndex
 from pairsift.plans.title_reports import title_match_funnel
-from pairsift.plans.titles import title_match_approx
-from pairsift.sources.tables import small_table
+from pairsift.plans.titles import long_text_match, title_match_approx
+from pairsift.sources.tables import read_table, small_table
 from tests.awkward_rows import AT_THRESHOLD, X_TITLES, Y_TITLES
-from tests.support import bag, column, gram_bag, mistyped, near_by_brute_force, plan_of, random_text, sides_of
+from tests.support import (
+    bag,
+    column,
+    gram_bag,
+    mistyped,
+    near_by_brute_force,
+    plan_of,
+    random_text,
+    rows_per_task,
+    sides_of,
+    write_tables,
+)
 
 
 def families(seed, count=60, alphabets=("ab", "abc😀 ", "abcdefghijklmnopqrstuvwxyz")):
@@ -40,7 +52,7 @@ def texts(spark, values):
 
 @pytest.mark.parametrize(
     "q, max_distance, depth",
-    [(2, "0.15", 2), (2, "0.15", 4), (3, "0.3", 3), (1, "1/2", 2), (5, "0.15", 6), (2, "0", 2)],
+    [(2, "0.15", 2), (2, "0.15", 4), (3, "0.3", 3), (1, "1/2", 2), (5, "0.15", 6), (2, "0.3", 9), (2, "0", 2)],
 )
 def test_no_near_pair_is_missed(spark, q, max_distance, depth):
     xs, ys = families(seed=depth + q)
@@ -83,13 +95,17 @@ def test_self_join_keeps_to_blocks_and_shuffles_its_signatures_once(spark, monke
     ]
     ordered = pairs.selectExpr("b", "least(x, y)", "greatest(x, y)", "x_rows + y_rows")
     assert bag(ordered) == bag(expected)
-    assert any("ReusedExchange" in line and "signature" in line for line in plan_of(ordered).splitlines())
+
+    index = TextIndex.fitted(small_table(spark, rows, "b INT, t STRING"), "t", Nearness(), ["b"])
+    meetings = signature_meetings(index, index)
+    meetings.collect()
+    assert any("ReusedExchange" in line and "signature" in line for line in plan_of(meetings).splitlines())
 
 
 def test_splitting_crowded_signatures_changes_nothing(spark, monkeypatch):
     plans, from_samples = [], ChunkPlan.from_samples
 
-    def eager_plan(*args):
+    def eager_plan(*args, **_):
         plans.append(from_samples(*args, chunk_rows=100))
         return plans[-1]
 
@@ -113,9 +129,9 @@ def test_a_text_with_very_many_rows_gets_all_its_pairs(spark):
 def test_a_small_side_is_measured_and_broadcast(spark):
     xs, ys = families(seed=3, count=200)
     few = sorted(filter(None, xs), key=len)[200:230]
-    found = similarity_join(texts(spark, few), "title", texts(spark, ys), "title")
-    assert "SortMergeJoin" not in plan_of(found)
-    assert bag(found) == bag(near_by_brute_force(few, ys))
+    sides = [TextIndex.of(texts(spark, side), "title", CoveringScheme(Nearness())) for side in (few, ys)]
+    assert "SortMergeJoin" not in plan_of(signature_meetings(*sides))
+    assert bag(near_pairs(*sides)) == bag(near_by_brute_force(few, ys))
 
 
 def test_unrelated_texts_hardly_ever_become_candidates(spark):
@@ -129,13 +145,38 @@ def test_unrelated_texts_hardly_ever_become_candidates(spark):
 def test_schemes_get_more_selective_as_lists_grow():
     sizes = [0, 10**4, 10**8, 10**12]
     depths = [CoveringScheme.fitted(Nearness(), size).depth for size in sizes]
-    widths = [MinHashScheme.fitted(Nearness(), size).width for size in sizes]
     assert depths == sorted(depths) and depths[0] < depths[-1]
-    assert widths == sorted(widths) and widths[0] < widths[-1]
 
 
-def test_a_common_beginning_makes_the_scheme_stricter(spark, monkeypatch):
-    monkeypatch.setattr(text_index, "PAIRS_WORTH_A_TRIAL", 0)
+@pytest.mark.parametrize("nearness", [Nearness(2, "0.25"), Nearness(2, "0.3"), Nearness(3, "0.3")], ids=str)
+def test_the_signature_join_grows_about_like_the_lists_at_loose_thresholds(spark, data_root, nearness):
+    small, tenfold = (
+        signature_meetings(*index_lists(read_table(spark, str(data_root / size), "title_lines"), nearness)).count()
+        for size in ("sf0.01", "sf0.1")
+    )
+    assert tenfold <= 20 * small
+
+
+def test_the_candidates_of_a_hub_title_are_spread_over_tasks(spark, shuffled_joins):
+    hub = random_text(random.Random(5), 80)
+    partners = spark.range(10_000, 50_000).selectExpr(f"'{hub}' || id AS title")
+    sides = (TextIndex.of(side, "title", CoveringScheme(Nearness(), 2)) for side in (texts(spark, [hub]), partners))
+    candidates = candidate_pairs(*sides)
+    per_task = rows_per_task(candidates)
+    assert "_tile" in plan_of(candidates) and sum(per_task) == 40_000 and max(per_task) < 20_000
+
+
+def test_very_long_texts_count_whole(spark, tmp_path):
+    rng = random.Random(6)
+    text = random_text(rng, 150_000)
+    rows = [(1, text), (2, mistyped(rng, text, 900)), (3, text[:130_000] + random_text(rng, 20_000)), (4, f" {text}\n")]
+    ids = {text: doc_id for doc_id, text in rows[:3]}
+    expected = [(ids[x], ids[y], *rest) for x, y, *rest in near_by_brute_force(ids, ids, q=5) if ids[x] < ids[y]]
+    assert [pair[:2] for pair in expected] == [(1, 2)]
+    assert bag(long_text_match(spark, write_tables(tmp_path, {"documents": rows}))) == bag(expected)
+
+
+def test_a_common_beginning_makes_the_scheme_stricter(spark):
     own = "left(base64(unhex(md5(string(id)))), 10)"
     plain, templated = (
         TextIndex.fitted(spark.range(60_000).selectExpr(f"'{start}' || {own} AS t"), "t", Nearness()).scheme.depth
@@ -163,6 +204,20 @@ def test_approximate_matching_reports_only_true_pairs_and_misses_few(spark, tabl
     assert len(true) - len(found) <= 0.05 * len(true) + 2
 
 
+def test_approximate_matching_ignores_the_order_and_repetition_of_lines(spark, tables, table_rows, tmp_path):
+    lines = table_rows["title_lines"] * 3
+    random.Random(7).shuffle(lines)
+    shuffled = write_tables(tmp_path, {"title_lines": lines})
+    assert bag(title_match_approx(spark, shuffled)) == bag(title_match_approx(spark, tables))
+
+
+def test_approximate_matching_needs_fewer_signatures_and_meetings(spark, data_root):
+    lines = read_table(spark, str(data_root / "sf0.1"), "title_lines")
+    exact, approximate = index_lists(lines), index_lists(lines, scheme=MinHashScheme())
+    assert approximate[0].signatures().count() < exact[0].signatures().count()
+    assert signature_meetings(*approximate).count() < signature_meetings(*exact).count()
+
+
 @pytest.mark.parametrize("q, max_distance", [(0, 0.1), (2, 1), (2, -0.1)])
 def test_senseless_settings_are_refused(q, max_distance):
     with pytest.raises(ValueError):

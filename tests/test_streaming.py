@@ -28,8 +28,8 @@ def crash_once():
     crashed = set()
 
     def start_batches(stream, folder, handle, *args):
-        def handle_and_crash(rows, count, batch_id):
-            handle(rows, count, batch_id)
+        def handle_and_crash(rows, batch_id):
+            handle(rows, batch_id)
             if batch_id == 1 and folder not in crashed:
                 crashed.add(folder)
                 raise RuntimeError("crash made up for the test")
