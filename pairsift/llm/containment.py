@@ -77,8 +77,8 @@ class ContainmentIndex:
         shingles, counts = Words.folded(texts).shingles(self.shingle_words)
         found, offsets = [np.zeros((0, 3), np.int64)], offsets_of(counts)
         for text, items in self._candidates(shingles, counts):
-            sizes = self.sizes[items]
-            is_held = np.isin(self.shingles[ranges(self.offsets[items], sizes)], shingles[offsets[text] : offsets[text + 1]])
+            sizes, own = self.sizes[items], shingles[offsets[text] : offsets[text + 1]]
+            is_held = np.isin(self.shingles[ranges(self.offsets[items], sizes)], own)
             shared = np.bincount(owners(sizes)[is_held], minlength=len(items))
             is_contained = shared * self.threshold.denominator >= sizes * self.threshold.numerator
             found.append(np.column_stack([np.full(len(items), text), items, shared])[is_contained])

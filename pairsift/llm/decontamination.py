@@ -63,7 +63,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, containment: Containment =
     return union_all(found)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, containment: Containment = DEFAULT_CONTAINMENT) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, containment: Containment = DEFAULT_CONTAINMENT
+) -> DataFrame:
     """The rows in which `find_leaks` finds nothing, with all their columns. Each is judged by its own text."""
     docs = docs.withColumn("text", valid_text())
     for _, index, is_last in _indexed_blocks(benchmark, containment):
@@ -90,7 +92,8 @@ def _leaks_of_block(docs: DataFrame, item_ids: pa.Array, index: ContainmentIndex
             text, item, shared = index.search(rows["text"]).T
             ids = {"doc_id": rows["doc_id"].take(text), "item_id": item_ids.take(item)}
             sizes = index.sizes[item]
-            yield pa.record_batch({**ids, "shared_shingles": shared, "item_shingles": sizes, "containment": shared / sizes})
+            counts = {"shared_shingles": shared, "item_shingles": sizes}
+            yield pa.record_batch({**ids, **counts, "containment": shared / sizes})
 
     return docs.mapInArrow(search, _LEAKS)
 

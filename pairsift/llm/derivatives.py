@@ -113,7 +113,9 @@ def _page(payload: bytes, fields: dict[str, str]) -> Page | None:
     return read_page(content) if media_type in HTML_TYPES else Page(None, content, [])
 
 
-def _linked_record(kind: str, block: bytes, source: dict[str, str], source_digest: str, problem: str | None) -> _Derived:
+def _linked_record(
+    kind: str, block: bytes, source: dict[str, str], source_digest: str, problem: str | None
+) -> _Derived:
     refers_to, target_uri, block_digest = source["warc-record-id"], source.get("warc-target-uri"), digest(block)
     record_id = f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{refers_to}#{kind}').urn}>"
     fields = {

@@ -117,7 +117,8 @@ def _unigram_scores(shards: Shards, words: _Tokens) -> DataFrame:
         answers = answers.append_column("tokens", pa.array(is_first * totals.sum()))
         return answers.append_column("types", pa.array(is_first * (totals > 0).sum()))
 
-    counted = deliver(shards.map(words.report, _COUNTS.schema), answer, f"{_TOTALS.schema}, tokens BIGINT, types BIGINT")
+    reports = shards.map(words.report, _COUNTS.schema)
+    counted = deliver(reports, answer, f"{_TOTALS.schema}, tokens BIGINT, types BIGINT")
     answers, measured = materialize_measured(counted, tokens=F.sum("tokens"), types=F.sum("types"))
     tokens, types = measured["tokens"] or 0, measured["types"] or 0
 
@@ -181,7 +182,8 @@ def _coded_documents(shards: Shards, grams: _Tokens, lengths: DataFrame) -> Data
 
     def score(shard: Shard, parcels: pa.Table) -> pa.Table:
         enquiry, counts = grams.of(shard)
-        bits = np.add.reduceat(enquiry.per_value(_LENGTHS.unpack(parcels).bits), offsets_of(counts)[:-1], dtype=np.float64)
+        per_byte = enquiry.per_value(_LENGTHS.unpack(parcels).bits)
+        bits = np.add.reduceat(per_byte, offsets_of(counts)[:-1], dtype=np.float64)
         return pa.table({"row": shard.row_numbers(), "score": -bits * math.log10(2), "bits_per_byte": bits / counts})
 
     asked = shards.map(grams.report, _COUNTS.schema).groupBy("target")

@@ -44,7 +44,8 @@ class Logistic(NamedTuple):
 
         def loss(point: np.ndarray) -> float:
             margins = cls(point[:-1], point[-1]).margins(features)
-            return np.sum(importance * (np.logaddexp(0, margins) - labels * margins)) + penalties @ (point - centre) ** 2 / 2
+            log_loss = np.sum(importance * (np.logaddexp(0, margins) - labels * margins))
+            return log_loss + penalties @ (point - centre) ** 2 / 2
 
         point, least = centre, loss(centre)
         for _ in range(_NEWTON_STEPS):

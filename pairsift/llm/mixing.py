@@ -91,7 +91,8 @@ def _sized(docs: DataFrame, recipe: Recipe) -> DataFrame:
 def _plan(sized: DataFrame, recipe: Recipe) -> DataFrame:
     """(key, source_size, target, epochs, last_draw): whole epochs, and one more for draws up to the last."""
     sizes = materialize(sized.groupBy("key").agg(F.sum("size").alias("source_size")))
-    sources = materialize(_with_weights(sizes, recipe).withColumn("cap", F.col("source_size") * float(recipe.max_epochs)))
+    cap = F.col("source_size") * float(recipe.max_epochs)
+    sources = materialize(_with_weights(sizes, recipe).withColumn("cap", cap))
     level = _water_level(sources, recipe.budget_share)
     target = F.when(F.col("weight") > 0, F.least(F.col("cap"), F.col("weight") * level)).otherwise(0.0)
     targets = sources.select("key", "source_size", target.alias("target"))

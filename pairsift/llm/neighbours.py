@@ -65,7 +65,9 @@ class ForestSearch:
 DEFAULT_SEARCH = ForestSearch()
 
 
-def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int, search: ForestSearch = DEFAULT_SEARCH) -> DataFrame:
+def nearest_neighbours(
+    queries: DataFrame, vectors: DataFrame, k: int, search: ForestSearch = DEFAULT_SEARCH
+) -> DataFrame:
     """(query_id, rank, vec_id, score): the k vectors with the largest inner product that each query finds.
 
     Both tables have `vec_id` and `embedding`; other columns are ignored. A query never finds its own
@@ -91,7 +93,8 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int, search: F
     index = materialize(_with_leaves(candidates, forest, layout))
     leaf_sizes = _counts(index.select(F.explode("leaves")), forest.splits.size)
     budget = _budget(_sample(queries, search.trial_queries, layout, search), index, forest, leaf_sizes, layout, search)
-    return _search_cells(materialize(_probes(queries, forest, leaf_sizes, budget, layout)), index, forest, layout, search)
+    probes = materialize(_probes(queries, forest, leaf_sizes, budget, layout))
+    return _search_cells(probes, index, forest, layout, search)
 
 
 @dataclass(frozen=True)
@@ -155,7 +158,12 @@ def _counts(numbers: DataFrame, limit: int) -> np.ndarray:
 
 
 def _budget(
-    trial: Vectors, index: DataFrame, forest: ProjectionForest, leaf_sizes: np.ndarray, layout: _Layout, search: ForestSearch
+    trial: Vectors,
+    index: DataFrame,
+    forest: ProjectionForest,
+    leaf_sizes: np.ndarray,
+    layout: _Layout,
+    search: ForestSearch,
 ) -> int:
     """How many vectors, counted once per tree, the trial queries must visit to reach the recall."""
 
@@ -166,7 +174,8 @@ def _budget(
 
     truth = materialize(_merged(index.mapInArrow(scan, _MATCHES.schema), layout.k)).select("query_id", "vec_id")
     found = index.select("vec_id", "leaves").join(F.broadcast(truth), "vec_id").toArrow()
-    homes, asked_by = pc.list_flatten(found["leaves"]).to_numpy().reshape(-1, search.trees), found["query_id"].to_numpy()
+    homes = pc.list_flatten(found["leaves"]).to_numpy().reshape(-1, search.trees)
+    asked_by = found["query_id"].to_numpy()
 
     # The least budget is sure to reach k vectors besides the query's own.
     budget, walks = search.trees * (layout.k + 1), list(forest.walks(trial.values))
@@ -192,7 +201,9 @@ def _leaves_within(walk: Iterator[int], leaf_sizes: list[int], budget: int) -> l
     return leaves
 
 
-def _probes(queries: DataFrame, forest: ProjectionForest, leaf_sizes: np.ndarray, budget: int, layout: _Layout) -> DataFrame:
+def _probes(
+    queries: DataFrame, forest: ProjectionForest, leaf_sizes: np.ndarray, budget: int, layout: _Layout
+) -> DataFrame:
     """Each query with its `cells`; the bits of a cell's `mask` are the leaves that the query takes in it."""
     cell_bits = min(_CELL_BITS, forest.depth)
 
@@ -222,13 +233,14 @@ def _search_cells(
     members = members.withColumn("cell", F.shiftright("leaf", cell_bits))
     asking, held = (_counts(side.select("cell"), forest.splits.size >> cell_bits) for side in (askers, members))
     cuts = np.column_stack([np.arange(len(held)), -(-asking // search.tile_rows), -(-held // search.tile_rows)])
+    busy = cuts[cuts[:, 1:].all(axis=1)].tolist()
     # There are fewer cells than leaves, whose number the sample bounds.
-    grid = F.broadcast(small_table(index.sparkSession, cuts[cuts[:, 1:].all(axis=1)].tolist(), "cell BIGINT, blocks INT, parts INT"))
+    grid = F.broadcast(small_table(index.sparkSession, busy, "cell BIGINT, blocks INT, parts INT"))
     askers = askers.join(grid, "cell").selectExpr(
-        "cell", "pmod(hash(vec_id), blocks) AS block", "explode(sequence(0, parts - 1)) AS part", "vec_id", "vector", "mask"
+        *askers.columns, "pmod(hash(vec_id), blocks) AS block", "explode(sequence(0, parts - 1)) AS part"
     )
     members = members.join(grid, "cell").selectExpr(
-        "cell", "explode(sequence(0, blocks - 1)) AS block", "pmod(hash(vec_id), parts) AS part", "vec_id", "vector", "leaf"
+        *members.columns, "explode(sequence(0, blocks - 1)) AS block", "pmod(hash(vec_id), parts) AS part"
     )
     groups = group_count(index, int(asking @ cuts[:, 2]) * layout.k * _MATCH_BYTES, _MERGED_BYTES)
 
@@ -238,7 +250,8 @@ def _search_cells(
         return _parcels(rerank(layout.unpack(queries), layout.unpack(vectors), meetings, layout.k), groups)
 
     tile = ["cell", "block", "part"]
-    return _merged(askers.groupBy(tile).cogroup(members.groupBy(tile)).applyInArrow(search_tile, _MATCHES.schema), layout.k)
+    tiles = askers.groupBy(tile).cogroup(members.groupBy(tile))
+    return _merged(tiles.applyInArrow(search_tile, _MATCHES.schema), layout.k)
 
 
 def _parcels(matches: tuple[np.ndarray, np.ndarray, np.ndarray], groups: int) -> pa.Table:

@@ -61,8 +61,8 @@ def linkable_bags(labelled: DataFrame, threshold: Fraction) -> DataFrame:
     def ask(shard: Shard) -> pa.Table:
         sets = shard.texts()
         enquiry = Enquiry(sets.data.view(np.uint64), buckets)
-        labels = shard.rows["label"].to_numpy().repeat(sets.lengths // TOKEN_BYTES)
-        return _HOLDERS.pack(shard.number, enquiry.targets, token=enquiry.keys, label=_sole_label(enquiry.codes, labels))
+        labels = _sole_label(enquiry.codes, shard.rows["label"].to_numpy().repeat(sets.lengths // TOKEN_BYTES))
+        return _HOLDERS.pack(shard.number, enquiry.targets, token=enquiry.keys, label=labels)
 
     def answer(bucket: int, parcels: pa.Table) -> pa.Table:
         sent = _HOLDERS.unpack(parcels)
@@ -74,7 +74,8 @@ def linkable_bags(labelled: DataFrame, threshold: Fraction) -> DataFrame:
         is_shared = Enquiry(sets.data.view(np.uint64), buckets).per_value(_VERDICTS.unpack(parcels).is_shared)
         sizes = sets.lengths // TOKEN_BYTES
         shared = np.bincount(owners(sizes)[is_shared], minlength=len(sizes))
-        return pa.table({"bag": shard.rows["bag"].filter(shared * threshold.denominator >= sizes * threshold.numerator)})
+        is_linkable = shared * threshold.denominator >= sizes * threshold.numerator
+        return pa.table({"bag": shard.rows["bag"].filter(is_linkable)})
 
     return shards.map_with(deliver(shards.map(ask, _HOLDERS.schema), answer, _VERDICTS.schema), judge, "bag BIGINT")
 

@@ -147,7 +147,9 @@ def score_quality(
 
 
 def _surest(
-    unlabelled: DataFrame, views: list[ViewModel], received: dict[str, pa.Table], good_share: float, training: CoTraining
+    unlabelled: DataFrame, views: list[ViewModel], received: dict[
+        str, pa.Table
+    ], good_share: float, training: CoTraining
 ) -> pa.Table:
     """The rows that each view is surest about, with their `label` and the other view as their `pupil`."""
     layout = Results(unlabelled.schema, "label INT, pupil STRING, certainty DOUBLE")
@@ -157,7 +159,8 @@ def _surest(
         for rows in batches:
             for teacher, pupil in zip(views, reversed(VIEWS)):
                 margins = teacher.margins(rows)
-                chosen = (sigmoid(np.abs(margins)) >= training.confidence) & ~np.isin(rows["key"].to_numpy(), known[pupil])
+                is_sure = sigmoid(np.abs(margins)) >= training.confidence
+                chosen = is_sure & ~np.isin(rows["key"].to_numpy(), known[pupil])
                 margins = margins[chosen]
                 verdicts = {"label": (margins > 0).astype(np.int32), "certainty": np.abs(margins).round(6)}
                 yield layout.attach(rows.filter(chosen), {**verdicts, "pupil": pa.repeat(pupil, len(margins))})

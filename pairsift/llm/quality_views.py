@@ -31,7 +31,8 @@ def describe(docs: DataFrame) -> DataFrame:
 
     def measure(column: pa.Array) -> pa.Array:
         words = Words.of(Texts.of(column))
-        return pa.StructArray.from_arrays([matrix_column(_content(words)), matrix_column(_layout(words))], ["content", "layout"])
+        both = [matrix_column(_content(words)), matrix_column(_layout(words))]
+        return pa.StructArray.from_arrays(both, ["content", "layout"])
 
     hashed = (F.pmod(F.hash(name), F.lit(buckets)).alias(name) for name, buckets in _CATEGORIES.items())
     measured = docs.select("doc_id", of_text(measure, "struct<content: binary, layout: binary>").alias("both"), *hashed)

@@ -22,7 +22,8 @@ SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_remo
 FROM worded LEFT JOIN kept USING (doc_id)
 """
 
-_SHINGLES = "unnest(list_distinct([array_to_string(words[i : i + 4], ' ') FOR i IN range(1, greatest(2, len(words) - 3))]))"
+_SHINGLE_STARTS = "range(1, greatest(2, len(words) - 3))"
+_SHINGLES = f"unnest(list_distinct([array_to_string(words[i : i + 4], ' ') FOR i IN {_SHINGLE_STARTS}]))"
 
 CONTAINED_ITEMS = f"""
 WITH items AS (
@@ -39,6 +40,7 @@ FROM texts JOIN sized USING (shingle)
 GROUP BY doc_id, item_id, item_shingles HAVING 5 * count(*) >= 4 * item_shingles
 """
 
+# DuckDB has no CRC-32, so this needs a further table `folds` (doc_id, held_out).
 UNIGRAM_BASELINE = f"""
 WITH lowered AS (
     SELECT doc_id, translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text FROM documents

@@ -111,7 +111,9 @@ class Shards:
 
         return self.table.groupBy("shard").cogroup(answers.groupBy("target")).applyInArrow(run, schema)
 
-    def with_results(self, answers: DataFrame, compute: Callable[[Shard, pa.Table], Columns], results: str) -> DataFrame:
+    def with_results(
+        self, answers: DataFrame, compute: Callable[[Shard, pa.Table], Columns], results: str
+    ) -> DataFrame:
         """The bundled rows again, with the columns that `compute` derives from a shard and its answers."""
         layout = Results(self.columns, results)
 

@@ -63,7 +63,9 @@ _PASSAGES = "target BIGINT, lane BIGINT, is_final BOOLEAN, doc_id BIGINT, row BI
 _FINDINGS = "doc_id BIGINT, row BIGINT, start BIGINT, length BIGINT, text BINARY"
 
 
-def remove_repeated_bytes(docs: DataFrame, min_length: int = MIN_LENGTH, *, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def remove_repeated_bytes(
+    docs: DataFrame, min_length: int = MIN_LENGTH, *, shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
     """Cut out each UTF-8 byte covered by a string of `min_length` bytes that also starts earlier.
 
     Earlier means in a document with a smaller id, or further left in the same one. Strings never

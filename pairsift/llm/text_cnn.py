@@ -150,18 +150,23 @@ class TextCnn:
     def margins(self, texts: HashedTexts) -> np.ndarray:
         """The log odds of each text."""
         _, vectors, bounds = self._embed(self.vocabulary.rows(texts.hashes), texts.counts)
-        peaks = [np.maximum.reduceat(_convolve(kernel, vectors), bounds.ravel(), axis=1)[:, ::2] for kernel in self.kernels]
+        responses = (_convolve(kernel, vectors) for kernel in self.kernels)
+        peaks = [np.maximum.reduceat(response, bounds.ravel(), axis=1)[:, ::2] for response in responses]
         return (np.maximum(np.vstack(peaks).T + self.shifts, 0) @ self.head + self.bias).astype(np.float64)
 
     def dense_weights(self) -> list[np.ndarray]:
         """All weights but the embeddings."""
         return [*self.kernels, self.shifts, self.head, self.bias]
 
-    def gradients(self, rows: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    def gradients(
+        self, rows: np.ndarray, counts: np.ndarray, labels: np.ndarray
+    ) -> tuple[np.ndarray, list[np.ndarray]]:
         """The embedding rows that the summed loss depends on, and its gradients for those and the dense weights."""
         spaced, vectors, bounds = self._embed(rows, counts)
         responses = [_convolve(kernel, vectors) for kernel in self.kernels]
-        peaks_at = [np.array([start + response[:, start:end].argmax(axis=1) for start, end in bounds]) for response in responses]
+        peaks_at = [
+            np.array([start + response[:, start:end].argmax(axis=1) for start, end in bounds]) for response in responses
+        ]
         peaks = np.hstack([np.take_along_axis(response, at.T, axis=1).T for response, at in zip(responses, peaks_at)])
         active = np.maximum(peaks + self.shifts, 0)
         errors = (sigmoid(active @ self.head + self.bias) - labels).astype(np.float32)
@@ -175,7 +180,8 @@ class TextCnn:
             of_used.append((slope[:, :, None] * kernel[:, None]).reshape(-1, vectors.shape[1]))
         used = np.hstack(used)
         touched, codes = np.unique(used, return_inverse=True)
-        of_embeddings = np.column_stack([np.bincount(codes.ravel(), np.tile(slope, 2)) for slope in np.vstack(of_used).T])
+        of_words_and_stems = np.tile(np.vstack(of_used).T, 2)
+        of_embeddings = np.column_stack([np.bincount(codes.ravel(), slope) for slope in of_words_and_stems])
         dense = [*of_kernels, at_peaks.sum(axis=0), errors @ active, errors.sum(keepdims=True)]
         return touched[touched > 0], [of_embeddings[touched > 0], *dense]
 

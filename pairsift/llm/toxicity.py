@@ -138,7 +138,8 @@ def _train(sample: DataFrame, shape: CnnShape) -> TextCnn:
 
 def _scaling(histogram: DataFrame) -> Logistic:
     """Platt scaling over all languages, which stays near the identity if there are few labels."""
-    bins = histogram.groupBy("margin", "label").sum("count").toArrow().sort_by([("margin", "ascending"), ("label", "ascending")])
+    bins = histogram.groupBy("margin", "label").sum("count").toArrow()
+    bins = bins.sort_by([("margin", "ascending"), ("label", "ascending")])
     margins, labels, counts = (column.to_numpy() for column in bins.columns)
     return Logistic.fit(margins[:, None], labels, counts, penalty=25.0, prior=Logistic(np.ones(1)))
 

@@ -39,7 +39,9 @@ def quoting_corpus(seed, count=60):
         source = rng.choice(texts)
         start = rng.randrange(len(source))
         quote = source[start : start + rng.choice([60, 90, 99, 100, 101, 110, 400])]
-        texts.append(prose(rng, rng.randrange(30)) + rng.choice(["", " ", "\n"]) + quote + prose(rng, rng.randrange(30)))
+        texts.append(
+            prose(rng, rng.randrange(30)) + rng.choice(["", " ", "\n"]) + quote + prose(rng, rng.randrange(30))
+        )
     texts += [*ODD_TEXTS, *ODD_TEXTS, texts[3], texts[0].replace(" ", " \n"), f"{prose(rng, 40_000)} {texts[0]}"]
     return list(zip(rng.sample(range(-50, 1000), len(texts)), texts))
 

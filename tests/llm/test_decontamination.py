@@ -38,7 +38,8 @@ def planted():
         words = item.split()
         half, most = len(words) // 2, 4 + -(-(len(words) - 4) * 4 // 5)
         scattered = " ".join([*words[: half + 2], prose(rng, 500), *words[half - 2 :]])
-        for leak in item, "!! ".join(words).upper(), reworded(rng, item, 1), scattered, *(" ".join(words[:n]) for n in (most, most - 1)):
+        just_enough, too_little = " ".join(words[:most]), " ".join(words[: most - 1])
+        for leak in item, "!! ".join(words).upper(), reworded(rng, item, 1), scattered, just_enough, too_little:
             texts.append(f"{prose(rng, rng.randrange(200))} {leak} {prose(rng, rng.randrange(200))}")
     texts.append(f"{prose(rng, 60_000)} {items[3]}")
     rows, items = list(enumerate(texts)), list(enumerate([*items, *ODD_TEXTS]))

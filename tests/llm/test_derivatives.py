@@ -130,7 +130,8 @@ def test_files_give_back_the_same_bytes(spark, derived, tmp_path, compression):
 def test_a_crawl_with_one_gzip_member_per_record_is_read_and_a_cut_one_refused(spark, tmp_path):
     (tmp_path / "whole.warc.gz").write_bytes(b"".join(gzip.compress(record) for _, record in WELL_FORMED))
     (tmp_path / "cut.warc").write_bytes(WELL_FORMED[0][1][:-30])
-    assert [row.record for row in read_warc(spark, f"{tmp_path}/*.gz").collect()] == [record for _, record in WELL_FORMED]
+    read = read_warc(spark, f"{tmp_path}/*.gz").collect()
+    assert [row.record for row in read] == [record for _, record in WELL_FORMED]
     with pytest.raises(Exception, match="shorter than its stated length"):
         read_warc(spark, f"{tmp_path}/cut.warc").collect()
 

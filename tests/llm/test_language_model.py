@@ -45,7 +45,9 @@ def scorer(training, depth):
 
     def score(text):
         each = decisions(text, depth).items()
-        return sum(n * (weighted(prefix, b"", *rest) - weighted(prefix, b"")) for (prefix, *rest), n in each) / math.log(10)
+        return sum(
+            n * (weighted(prefix, b"", *rest) - weighted(prefix, b"")) for (prefix, *rest), n in each
+        ) / math.log(10)
 
     return score
 
@@ -70,7 +72,9 @@ def test_scores_of_seen_unseen_odd_and_very_long_texts(spark, depth, monkeypatch
         data = (text or "").encode().lower()
         counts = [seen[token] for token in [*data.split(), None]]
         assert row[1:5] == (lang != "en", len(counts), sum(map(bool, counts)), seen.total())
-        assert row.base_score == pytest.approx(sum(math.log10((n + 1) / (seen.total() + len(seen) + 1)) for n in counts))
+        assert row.base_score == pytest.approx(
+            sum(math.log10((n + 1) / (seen.total() + len(seen) + 1)) for n in counts)
+        )
         assert row.score == pytest.approx(score(text), rel=1e-5)
         assert row.bits_per_byte * (len(data) + 1) == pytest.approx(-row.score / math.log10(2))
 

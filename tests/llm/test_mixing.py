@@ -32,7 +32,9 @@ def targets_by_brute_force(sizes, weights, budget, epochs):
 
 
 @pytest.mark.parametrize(
-    "recipe", [Recipe((5, 2, 1)), Recipe({"apple": 1, None: 3, "é": 0}, 0.25), Recipe({"apple": 1, "": 9}, 10, 2.5)], ids=str
+    "recipe",
+    [Recipe((5, 2, 1)), Recipe({"apple": 1, None: 3, "é": 0}, 0.25), Recipe({"apple": 1, "": 9}, 10, 2.5)],
+    ids=str,
 )
 def test_targets_and_taken_words(spark, rows, recipe):
     sizes = Counter()

@@ -21,7 +21,13 @@ def bags_of(*weights):
 
 
 @pytest.mark.parametrize(
-    "x, y", [([1], [10]), ([3, 20, 0], [30, 7, 1]), ([1] * 900 + [0] * 100, [0] * 100 + [1] * 900), ([10**6, 5], [7 * 10**5, 6])]
+    "x, y",
+    [
+        ([1], [10]),
+        ([3, 20, 0], [30, 7, 1]),
+        ([1] * 900 + [0] * 100, [0] * 100 + [1] * 900),
+        ([10**6, 5], [7 * 10**5, 6]),
+    ],
 )
 def test_components_agree_as_often_as_the_weighted_similarity_says(x, y):
     first, second = signatures(bags_of(x, y), 8192)

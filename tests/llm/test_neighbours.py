@@ -16,7 +16,8 @@ VECTORS = "vec_id BIGINT, embedding ARRAY<FLOAT>"
 
 
 def by_brute_force(rows, query_ids, k):
-    ids, values = np.array([vec_id for vec_id, _ in rows]), np.array([value for _, value in rows], np.float32).astype(float)
+    ids = np.array([vec_id for vec_id, _ in rows])
+    values = np.array([value for _, value in rows], np.float32).astype(float)
     found = []
     for query_id in query_ids:
         scores = (values * values[ids == query_id]).cumsum(axis=1)[:, -1]

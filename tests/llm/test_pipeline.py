@@ -25,7 +25,9 @@ def results(spark, tmp_path_factory):
     clean = [" ".join(rng.choices(vocabulary, k=150)) for _ in range(400)]
     rows = [(doc_id, text + " zork" * (doc_id % 10 == 0), "en", f"s{doc_id % 4}") for doc_id, text in enumerate(clean)]
     rows += [(1001, clean[1]), (1002, reworded(rng, clean[2], 1)), rows[3], (1004, clean[4][:300])]
-    rows += [(1005, f"{prose(rng, 90)}<{passage}"), (1006, f"{passage}>own words"), (1007, f"{prose(rng, 30_000)} {item}")]
+    rows += [
+        (1005, f"{prose(rng, 90)}<{passage}"), (1006, f"{passage}>own words"), (1007, f"{prose(rng, 30_000)} {item}")
+    ]
     rows += [(1008, None, None, None), (1009, ""), (None, "nameless")]
     docs = with_clashing_columns(documents(spark, rows), "score", "kept", "n_removed", "others", "was_null", "copies")
     labels = [(doc_id, int(doc_id % 10 == 0)) for doc_id in range(300)]

@@ -18,7 +18,9 @@ def pages(count, first_id, topics):
     rng, rows = random.Random(first_id), []
     for doc_id in range(first_id, first_id + count):
         is_good = doc_id % 2 == 0
-        words = rng.choices(prose(random.Random(2 * rng.choice(topics) + is_good), 25).split(), k=rng.randrange(40, 120))
+        words = rng.choices(
+            prose(random.Random(2 * rng.choice(topics) + is_good), 25).split(), k=rng.randrange(40, 120)
+        )
         rows.append((doc_id, (" " if is_good else "\n").join(words), "en", "wiki" if is_good else "ads"))
     return rows
 

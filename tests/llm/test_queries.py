@@ -21,7 +21,10 @@ def rows_of(folder, table, *columns):
 
 @pytest.mark.parametrize(
     "query, sql",
-    [(queries.repeated_passages, queries_sql.WORDS_LEFT_AFTER_REPEATS), (queries.benchmark_leaks, queries_sql.CONTAINED_ITEMS)],
+    [
+        (queries.repeated_passages, queries_sql.WORDS_LEFT_AFTER_REPEATS),
+        (queries.benchmark_leaks, queries_sql.CONTAINED_ITEMS),
+    ],
     ids=["repeated_passages", "benchmark_leaks"],
 )
 def test_query_gives_the_rows_of_its_sql(spark, data_root, query, sql):

@@ -6,15 +6,29 @@ import pytest
 
 from pairsift.llm import substrings
 from pairsift.llm.substrings import remove_repeated_passages
-from tests.llm.corpus import CLASHING, documents, prose, quoting_corpus, repeated_word_flags, spans_of
-from tests.llm.corpus import with_clashing_columns, words_of
+from tests.llm.corpus import (
+    CLASHING,
+    documents,
+    prose,
+    quoting_corpus,
+    repeated_word_flags,
+    spans_of,
+    with_clashing_columns,
+    words_of,
+)
 from tests.support import bag
 
 
 def assert_right(spark, rows, window=13, **options):
     found = remove_repeated_passages(documents(spark, rows), window, **options).collect()
     expected = [
-        (doc_id, [word for word, gone in zip(words_of(text), flags) if not gone], len(flags), sum(flags), spans_of(flags))
+        (
+            doc_id,
+            [word for word, gone in zip(words_of(text), flags) if not gone],
+            len(flags),
+            sum(flags),
+            spans_of(flags),
+        )
         for (doc_id, text), flags in zip(rows, repeated_word_flags(rows, window))
     ]
     assert any(removed for *_, removed, _ in expected)
@@ -31,13 +45,18 @@ def test_a_window_is_found_at_every_alignment_and_a_shorter_passage_never(spark)
     rng = random.Random(1)
     source = prose(rng, 600).split()
     quotes = [source[20 * n + n % 7 : 20 * n + n % 7 + 12 + n % 2] for n in range(28)]
-    assert_right(spark, [(0, " ".join(source)), *((n + 1, " ".join([prose(rng, n % 5), *q])) for n, q in enumerate(quotes))])
+    assert_right(
+        spark, [(0, " ".join(source)), *((n + 1, " ".join([prose(rng, n % 5), *q])) for n, q in enumerate(quotes))]
+    )
 
 
 def test_a_block_that_many_documents_share_in_different_contexts(spark):
     rng = random.Random(2)
     shared = prose(rng, 10)
-    assert_right(spark, [(n, f"{' '.join(rng.choices('ab', k=8))} {shared} {' '.join(rng.choices('ab', k=8))}") for n in range(900)])
+    assert_right(
+        spark,
+        [(n, f"{' '.join(rng.choices('ab', k=8))} {shared} {' '.join(rng.choices('ab', k=8))}") for n in range(900)],
+    )
 
 
 def test_null_and_repeated_ids(spark):

@@ -11,8 +11,15 @@ from pairsift.llm import suffix_dedup
 from pairsift.llm.suffix_dedup import CROWD, remove_repeated_bytes
 from pairsift.llm.suffix_sort import suffix_arrays
 from pairsift.llm.words import Texts
-from tests.llm.corpus import CLASHING, documents, prose, quoting_corpus, repeated_byte_flags, spans_of
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import (
+    CLASHING,
+    documents,
+    prose,
+    quoting_corpus,
+    repeated_byte_flags,
+    spans_of,
+    with_clashing_columns,
+)
 from tests.support import bag
 
 
@@ -32,7 +39,13 @@ def test_suffix_arrays_sort_each_texts_suffixes(values):
 def assert_right(spark, rows, length=100, **options):
     found = remove_repeated_bytes(documents(spark, rows), length, **options)
     expected = [
-        (doc_id, bytes(b for b, gone in zip((text or "").encode(), flags) if not gone), len(flags), sum(flags), spans_of(flags))
+        (
+            doc_id,
+            bytes(b for b, gone in zip((text or "").encode(), flags) if not gone),
+            len(flags),
+            sum(flags),
+            spans_of(flags),
+        )
         for (doc_id, text), flags in zip(rows, repeated_byte_flags(rows, length))
     ]
     assert any(removed for *_, removed, _ in expected)
@@ -60,7 +73,9 @@ def test_a_passage_that_very_many_documents_share_never_crowds_one_lane(spark, m
     monkeypatch.setattr(suffix_dedup, "deliver", measuring)
     rng = random.Random(1)
     shared = prose(rng, 20)
-    assert_right(spark, [(rng.randrange(10**9), prose(rng, 3, "ab") + shared + prose(rng, 3, "ab")) for _ in range(2500)])
+    assert_right(
+        spark, [(rng.randrange(10**9), prose(rng, 3, "ab") + shared + prose(rng, 3, "ab")) for _ in range(2500)]
+    )
     assert len(lane_sizes) > 1 and max(lane_sizes) < 8 * CROWD
 
 

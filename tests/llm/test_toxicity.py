@@ -61,7 +61,8 @@ def test_gradients_equal_finite_differences():
     def loss():
         return np.sum(np.logaddexp(0, network.margins(texts)) - labels * network.margins(texts))
 
-    for weights, gradient in zip([network.embeddings[1:], *network.dense_weights()], [of_embeddings[1:], *gradients[1:]]):
+    all_weights = [network.embeddings[1:], *network.dense_weights()]
+    for weights, gradient in zip(all_weights, [of_embeddings[1:], *gradients[1:]]):
         for place in np.ndindex(weights.shape):
             before = loss()
             weights[place] += 1e-7
@@ -98,7 +99,9 @@ def test_whole_texts_and_nothing_else_decide_a_score(spark, labelled, model):
 
 
 def test_thresholds_follow_each_languages_labels(spark):
-    rows = [("shy", 0.105, 1, 50), ("shy", 0.02, 0, 500), ("loud", 0.595, 0, 90), ("loud", 0.9, 1, 20), ("rare", 0.9, 0, 1)]
+    rows = [
+        ("shy", 0.105, 1, 50), ("shy", 0.02, 0, 500), ("loud", 0.595, 0, 90), ("loud", 0.9, 1, 20), ("rare", 0.9, 0, 1)
+    ]
     histogram = small_table(spark, rows, "language STRING, score DOUBLE, label INT, count BIGINT")
     assert dict(toxicity._thresholds(histogram, 0.3).collect()) == {"shy": 0.1, "loud": 0.6, "rare": 0.3}
 

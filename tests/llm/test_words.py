@@ -54,5 +54,8 @@ def test_answers_find_their_keys_in_whatever_order_parcels_arrive():
 
 def test_identical_rows_are_spread_over_shards_of_bounded_size(spark):
     shards = Shards.of(spark.range(20_000, numPartitions=1).selectExpr("1L AS doc_id", "'same' AS text"), 68_000)
-    rows = shards.map(lambda shard: pa.table({"row": shard.row_numbers(), "n": [len(shard.rows)] * len(shard.rows)}), "row long, n long")
+    rows = shards.map(
+        lambda shard: pa.table({"row": shard.row_numbers(), "n": [len(shard.rows)] * len(shard.rows)}),
+        "row long, n long",
+    )
     assert rows.selectExpr("count(DISTINCT row)", "max(n)").first() == (20_000, 1000)
