@@ -160,23 +160,27 @@ def suitable_scheme(left: TextIndex, right: TextIndex) -> CoveringScheme:
         signatures, meetings = _trial(left, right, scheme)
         if meetings <= signatures:
             return scheme
-        rows[scheme], scheme = signatures + meetings, scheme.stricter()
+        rows[scheme] = signatures + meetings
+        scheme = scheme.stricter() if signatures < min(rows.values()) else None
     return min(rows, key=rows.get)
 
 
 def _trial(left: TextIndex, right: TextIndex, scheme: Scheme) -> tuple[float, float]:
     """Estimates of the signatures of both sides and of the rows of their join."""
-    rates = [min(1.0, TRIAL_SHARE + TRIAL_CHARACTERS / max(1, side.extent.characters)) for side in (left, right)]
+    sides = [left] if right is left else [left, right]
+    rates = [min(1.0, TRIAL_SHARE + TRIAL_CHARACTERS / max(1, side.extent.characters)) for side in sides]
     sampled = union_all(
-        side.under(scheme).sample(rate, seed).signatures().withColumn("_left", F.lit(seed == 0))
-        for seed, (side, rate) in enumerate(zip((left, right), rates))
+        side.under(scheme).sample(rate, seed).signatures().withColumn("_side", F.lit(seed))
+        for seed, (side, rate) in enumerate(zip(sides, rates))
     )
+    on_left, on_right = F.expr("double(count_if(_side = 0))"), F.expr(f"double(count_if(_side = {len(sides) - 1}))")
+    # Within one index, a text is not paired with itself.
+    partners = on_right - 1 if right is left else on_right
     lists = sampled.groupBy(*left.block, "signature").agg(
-        (F.count_if("_left") / rates[0]).alias("l"), (F.count_if(~F.col("_left")) / rates[1]).alias("r")
+        (on_left / rates[0] + on_right / rates[-1]).alias("signatures"),
+        (on_left * partners / (rates[0] * rates[-1])).alias("meetings"),
     )
-    signatures, meetings = lists.selectExpr("zeroifnull(sum(l + r))", "zeroifnull(sum(l * r))").first()
-    # Within one index, a text is not paired with itself.
-    return signatures, meetings - signatures / 2 * (right is left)
+    return lists.selectExpr("zeroifnull(sum(signatures))", "zeroifnull(sum(meetings))").first()
 
 
 def _distinct_texts(

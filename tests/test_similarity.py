@@ -157,6 +157,11 @@ def test_the_signature_join_grows_about_like_the_lists_at_loose_thresholds(spark
     assert tenfold <= 20 * small
 
 
+def test_long_texts_meeting_only_themselves_keep_the_shallowest_scheme(spark, data_root):
+    documents = read_table(spark, str(data_root / "sf0.1"), "documents")
+    assert TextIndex.fitted(documents, "text", Nearness(5)).scheme.depth == CoveringScheme.DEPTHS[0]
+
+
 def test_the_candidates_of_a_hub_title_are_spread_over_tasks(spark, shuffled_joins):
     hub = random_text(random.Random(5), 80)
     partners = spark.range(10_000, 50_000).selectExpr(f"'{hub}' || id AS title")
