@@ -160,7 +160,8 @@ def run_lookup_roll(
         student = F.when(as_condition(student_where), F.col("line"))
         score = F.when(as_condition(score_where), F.col("payload"))
         payload = F.when(F.col("file_name") == STUDENT_FILE, student).otherwise(score)
-        parsed, read = _parse_once(student_lines.union(score_lines), draft, strict, payload=payload, place=F.col("place"))
+        both = student_lines.union(score_lines)
+        parsed, read = _parse_once(both, draft, strict, payload=payload, place=F.col("place"))
 
         last_lines = keep_last(valid_lines(parsed, SCORE_FILE).select("id", "place", "payload"), "id", "place")
         lookup = last_lines.where(_QUALIFIES).selectExpr("id", "payload AS score")

@@ -81,7 +81,9 @@ def test_heavy_keys_are_split_at_any_size_and_a_small_side_is_still_broadcast(sp
 
 
 def test_identical_rows_of_a_heavy_key_are_spread_over_tasks(spark, shuffled_joins):
-    joined = chunked_join(spark.range(100_000, numPartitions=8).selectExpr("1L AS key"), spark.range(5).toDF("key"), "key")
+    joined = chunked_join(
+        spark.range(100_000, numPartitions=8).selectExpr("1L AS key"), spark.range(5).toDF("key"), "key"
+    )
     per_task = rows_per_task(joined)
     assert "Broadcast" not in plan_of(joined)
     assert sum(per_task) == 100_000 and len(per_task) > 3 and max(per_task) < 50_000

@@ -14,7 +14,9 @@ from tests.support import bag, plan_of, write_tables
 # 14, 16 and 18 different bigrams: each name is near the next, but the first is not near the last.
 SHORT, MIDDLE, LONG = "abcdefghijklmno", "abcdefghijklmnopq", "abcdefghijklmnopqrs"
 NOW = datetime(2025, 3, 1)
-STUDENTS = [(1, SHORT, 1995), (2, f" {MIDDLE}", 1995), (3, LONG, 1995), (4, SHORT, 1989), (5, "Zed", 2000), (6, None, None)]
+STUDENTS = [
+    (1, SHORT, 1995), (2, f" {MIDDLE}", 1995), (3, LONG, 1995), (4, SHORT, 1989), (5, "Zed", 2000), (6, None, None)
+]
 SCORES = [
     (10, 1, 10, 10, 10, None),
     (11, 3, 81, 90, 99, None),
@@ -34,7 +36,13 @@ SHEETS = [
         (104, 3, LONG, 1995),
     ]
 ]
-REVIEWS = [(1, SHORT, MIDDLE, True), (2, MIDDLE, LONG, True), (3, SHORT, LONG, False), (4, "a", "a", True), (5, "ab", "ab", None)]
+REVIEWS = [
+    (1, SHORT, MIDDLE, True),
+    (2, MIDDLE, LONG, True),
+    (3, SHORT, LONG, False),
+    (4, "a", "a", True),
+    (5, "ab", "ab", None),
+]
 DOCUMENTS = [(7, LONG), (3, f"{LONG}\n"), (5, MIDDLE), (6, SHORT), (8, "abcd"), (9, None)]
 
 
@@ -75,7 +83,9 @@ def test_merged_student_honour_roll(spark, folder):
 
 def test_learn_distance_threshold(spark, folder):
     rows = {row[0]: row[1:] for row in learn_distance_threshold(spark, folder).collect()}
-    expected = [(0, 0, 2, 0, False), (1, 0, 1, 2 / 3, False), (2, 0, 0, 1, True), (2, 0, 0, 1, False), (2, 1, 0, 0.8, False)]
+    expected = [
+        (0, 0, 2, 0, False), (1, 0, 1, 2 / 3, False), (2, 0, 0, 1, True), (2, 0, 0, 1, False), (2, 1, 0, 0.8, False)
+    ]
     assert len(rows) == 50 and [rows[percent] for percent in (11, 12, 13, 22, 23)] == expected
 
 
@@ -88,5 +98,7 @@ def test_filter_variant_comparison_scans_each_table_once(spark, folder):
     scans = [line for line in plan_of(compared).splitlines() if "FileScan" in line and "bits" not in line]
     assert len(scans) == 2
     by_all_ids = [("one_way", 1789), ("mutual", 1789), ("mutual", 7919), ("mutual", 104729)]
-    expected = [*((*setup, 4, 4, 5) for setup in by_all_ids), ("qualified", 7919, 3, 3, 4), ("qualified", 7561009, 3, 3, 4)]
+    expected = [
+        *((*setup, 4, 4, 5) for setup in by_all_ids), ("qualified", 7919, 3, 3, 4), ("qualified", 7561009, 3, 3, 4)
+    ]
     assert bag(compared) == bag(expected)

@@ -88,7 +88,9 @@ def test_lookup_beyond_the_broadcast_limit_keeps_repeated_students(spark, tmp_pa
     assert output_lines(f"{folder}/out") == [line for line in LOOKUP_ROLL for _ in range(2)]
 
 
-@pytest.mark.parametrize("screening", [None, Screening("one_way"), Screening("mutual"), Screening("qualified")], ids=str)
+@pytest.mark.parametrize(
+    "screening", [None, Screening("one_way"), Screening("mutual"), Screening("qualified")], ids=str
+)
 @pytest.mark.parametrize("lines, error", [(STUDENTS, MalformedLineError), (STUDENTS[:-1], RepeatedKeyError)])
 def test_a_strict_job_fails_and_leaves_no_output(spark, tmp_path, lines, error, screening):
     folder = write_text_files(tmp_path / "in", {"student.csv": lines, "score.csv": ["7,90,90,90"]})
