@@ -16,6 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairsift.sources import files
+from pairsift.sources.publish import publishing
+
 RECORD_END = b"\r\n\r\n"
 # A body that inflates beyond this is taken for a decompression bomb.
 MAX_INFLATED_BYTES = 2**28
@@ -24,6 +27,9 @@ _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _CHUNK_HEAD = re.compile(rb"\s*([0-9a-fA-F]+)[^\n]*\n")
 _RECORDS_PER_BATCH = 256
+_BYTES_PER_READ = 2**24
+# For each compression, the suffix of its files and the bytes that every stored record ends with.
+_FILE_FORMATS = {"none": (".warc", RECORD_END), "gzip": (".warc.gz", b"\0")}
 
 
 class Message(NamedTuple):
@@ -112,44 +118,86 @@ def inflated(payload: bytes, content_encoding: str) -> bytes:
     raise ValueError("the compressed payload is damaged or too large")
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """(file, record) for each record of plain or gzipped WARC files.
+def read_warc(spark: SparkSession, path: str, *, strict: bool = True) -> DataFrame:
+    """(file, record, damage) for each record of plain or gzipped WARC files.
 
-    A file is read by one task and may have up to 2 GB as stored. A damaged one fails the job.
+    A file is read by one task and may have up to 2 GB as stored. A damaged one fails a `strict` job.
+    Otherwise it gives its records up to the damage, and one row without a record that describes that.
     """
 
+    def rows_of(content: pa.Buffer) -> Iterator[tuple[bytes | None, str | None]]:
+        stream = io.BufferedReader(pa.BufferReader(content))
+        try:
+            for record in _records(gzip.open(stream) if stream.peek(2)[:2] == b"\x1f\x8b" else stream):
+                yield record, None
+        except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as error:
+            if strict:
+                raise
+            yield None, str(error)
+
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch["path"], batch["content"]):
-                stream = io.BufferedReader(pa.BufferReader(content.as_buffer()))
-                records = _records(gzip.open(stream) if stream.peek(2)[:2] == b"\x1f\x8b" else stream)
-                for some in batched(records, _RECORDS_PER_BATCH):
-                    yield pa.record_batch({"file": pa.repeat(name, len(some)), "record": pa.array(some, pa.binary())})
+                for some in batched(rows_of(content.as_buffer()), _RECORDS_PER_BATCH):
+                    records, damage = zip(*some)
+                    found = {"record": pa.array(records, pa.binary()), "damage": pa.array(damage, pa.string())}
+                    yield pa.record_batch({"file": pa.repeat(name, len(some)), **found})
 
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(split, "file STRING, record BINARY")
+    stored = spark.read.format("binaryFile").load(path).select("path", "content")
+    return stored.mapInArrow(split, "file STRING, record BINARY, damage STRING")
 
 
 def write_warc(records: DataFrame, folder: str, compression: str = "gzip") -> None:
-    """Write the non-null values of the column `record` into a new folder, one WARC file per partition.
+    """Publish the non-null values of the column `record` in a new folder, one WARC file per partition.
 
-    A file is compressed as a whole, so it can be read in sequence but not from a record's offset.
+    `compression` is `none` or `gzip`. The latter makes each record a gzip member of its own, as the
+    standard recommends, so archive tools can index the files and read a record from its offset.
     """
-    unterminated = F.expr(f"string(substring(record, 1, length(record) - {len(RECORD_END)}))")
-    lines = records.where("record IS NOT NULL").select(unterminated)
-    lines.write.text(folder, compression=compression, lineSep=RECORD_END.decode())
+    if compression not in _FILE_FORMATS:
+        raise ValueError(f"the compression must be one of {list(_FILE_FORMATS)}, not {compression!r}")
+    spark, (suffix, ending) = records.sparkSession, _FILE_FORMATS[compression]
+    stored = records.where("record IS NOT NULL").select("record")
+    if compression == "gzip":
+        stored = stored.mapInArrow(_gzip_members, stored.schema)
+    # The text sink writes any bytes unchanged, and puts each record's ending back as the line separator.
+    lines = stored.selectExpr(f"string(substring(record, 1, length(record) - {len(ending)}))")
+    with publishing(spark, folder) as draft:
+        lines.write.mode("append").text(draft, compression="none", lineSep=ending.decode())
+        for name in files.list_names(spark, draft):
+            if name.endswith(".txt"):
+                files.rename(spark, f"{draft}/{name}", f"{draft}/{name.removesuffix('.txt')}{suffix}")
+
+
+def _gzip_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each record compressed on its own, and ending with a zero byte.
+
+    A member ends with the highest byte of its content's length. From 16 MiB on, an empty member follows it.
+    """
+    empty = gzip.compress(b"", mtime=0)
+    for batch in batches:
+        members = (gzip.compress(record.as_py(), 6, mtime=0) for record in batch["record"])
+        ended = (member + empty if member[-1] else member for member in members)
+        yield pa.record_batch({"record": pa.array(ended, pa.binary())})
 
 
 def _records(stream: BinaryIO) -> Iterator[bytes]:
-    head = b""
+    head = bytearray()
     for line in stream:
         if line.strip():
             head += line
         elif head:
-            length = int(Message.parse(head + line).by_name().get("content-length", ""))
-            record = head + line + stream.read(length)
+            header = bytes(head + line)
+            length = Message.parse(header).by_name().get("content-length", "")
+            record = b"".join([header, *_pieces(stream, int(length) if length.isdecimal() else 0)])
             parse_record(record)
             yield record + RECORD_END
-            head = b""
+            head.clear()
     if head:
         raise ValueError("the file ends within a record's header")
+
+
+def _pieces(stream: BinaryIO, length: int) -> Iterator[bytes]:
+    """The next `length` bytes or all that is left, without setting aside memory for a length that is false."""
+    while piece := stream.read(min(length, _BYTES_PER_READ)):
+        length -= len(piece)
+        yield piece

@@ -8,6 +8,7 @@ import gzip
 import hashlib
 import json
 import time
+import zlib
 
 import pytest
 
@@ -136,5 +137,36 @@ def test_a_crawl_with_one_gzip_member_per_record_is_read_and_a_cut_one_refused(s
         read_warc(spark, f"{tmp_path}/cut.warc").collect()
 
 
+def test_each_written_record_can_be_inflated_from_its_own_offset(spark, tmp_path):
+    records = [WELL_FORMED[0][1], response("huge", b"x" * 2**24)[1], WELL_FORMED[1][1]]
+    table = small_table(spark, [(record,) for record in records], "record BINARY")
+    write_warc(table.coalesce(1), str(tmp_path / "out"))
+    (stored,) = (tmp_path / "out").glob("part-*.warc.gz")
+    rest, members = stored.read_bytes(), []
+    while rest:
+        inflater = zlib.decompressobj(16 + zlib.MAX_WBITS)
+        members.append(inflater.decompress(rest))
+        rest = inflater.unused_data
+    assert [sha1(member) for member in members if member] == [sha1(record) for record in records]
+    with pytest.raises(FileExistsError):
+        write_warc(table, str(tmp_path / "out"))
+
+
+def test_a_lenient_read_keeps_the_records_before_the_damage(spark, tmp_path):
+    first, second = WELL_FORMED[0][1], WELL_FORMED[1][1]
+    damaged = {
+        "cut.warc": first + second[:-30],
+        "cut.warc.gz": gzip.compress(first) + gzip.compress(second)[:40],
+        "junk.warc.gz": gzip.compress(first) + b"no gzip member",
+        "boast.warc": first + b"WARC/1.1\r\nContent-Length: 99999999999999999999\r\n\r\nshort",
+    }
+    for name, content in damaged.items():
+        (tmp_path / name).write_bytes(content)
+    read = read_warc(spark, str(tmp_path), strict=False)
+    found = read.selectExpr("substring_index(file, '/', -1)", "record", "damage IS NOT NULL")
+    assert bag(found) == bag([(name, *row) for name in damaged for row in ((first, False), (None, True))])
+    assert derive_records(read).where("problem IS NOT NULL").count() == len(damaged)
+
+
 def test_empty_table(spark):
     assert derive_records(small_table(spark, [], "record BINARY")).collect() == []
