@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from pairsift.llm.words import WORD_PATTERN
 from pairsift.operators.joins import lookup_join
 from pairsift.operators.ordering import with_positions
-from pairsift.sources.scratch import materialize
+from pairsift.sources.scratch import materialize, materialize_measured
 
-# A source's random order is searched in 2 ** 16 bins first, and only one bin is ever sorted.
-_BIN_SHIFT = 63 - 16
+# A source's random order is searched by one more byte of the draws at a time.
+_BIN_SHIFTS = range(56, -1, -8)
 _NAMED, _UNNAMED = "=", "~"
 
 
@@ -97,7 +97,7 @@ def _plan(sized: DataFrame, recipe: Recipe) -> DataFrame:
     target = F.when(F.col("weight") > 0, F.least(F.col("cap"), F.col("weight") * level)).otherwise(0.0)
     targets = sources.select("key", "source_size", target.alias("target"))
     targets = targets.withColumn("epochs", F.expr("zeroifnull(floor(try_divide(target, source_size)))"))
-    rests = targets.selectExpr("key", "target - epochs * source_size AS rest")
+    rests = targets.selectExpr("key", "target - epochs * source_size AS rest").where("rest > 0")
     return targets.join(_last_draws(sized, rests), "key", "left")
 
 
@@ -128,15 +128,24 @@ def _water_level(sources: DataFrame, budget_share: float) -> float:
 
 
 def _last_draws(sized: DataFrame, rests: DataFrame) -> DataFrame:
-    """(key, last_draw): where a source's random order has passed the number of words nearest to its `rest`."""
-
-    def words_before(order: str) -> Column:
-        return F.sum("size").over(Window.partitionBy("key").orderBy(order)) - F.col("size")
-
-    binned = sized.select("key", F.shiftright("draw", _BIN_SHIFT).alias("bin"), "draw", "size")
-    bins = binned.groupBy("key", "bin").agg(F.sum("size").alias("size")).withColumn("before", words_before("bin"))
-    crossing = bins.join(rests, "key").where("before <= rest AND rest < before + size")
-    inside = lookup_join(binned, crossing.selectExpr("key", "bin", "rest - before AS rest"), ["key", "bin"])
-    draws = inside.groupBy("key", "rest", "draw").agg(F.sum("size").alias("size"))
-    judged = draws.withColumn("fits", words_before("draw") + F.col("size") / 2 < F.col("rest"))
-    return judged.groupBy("key").agg(F.expr("coalesce(max(if(fits, draw, NULL)), min(draw) - 1) AS last_draw"))
+    """(key, last_draw): where a source's random order has passed the number of words nearest to its `rest`.
+
+    This is a radix selection. Each step adds up a source's words in 256 bins and keeps the bin in
+    which the rest runs out, until that holds one draw. Only bin totals are sorted, never documents.
+    """
+    before = F.sum("size").over(Window.partitionBy("key").orderBy("bin")) - F.col("size")
+    inside = sized.where("size > 0")
+    for shift in _BIN_SHIFTS:
+        binned = inside.select("key", F.shiftright("draw", shift).alias("bin"), "draw", "size")
+        bins = binned.groupBy("key", "bin").agg(
+            F.sum("size").alias("size"), F.min("draw").alias("least"), F.max("draw").alias("greatest")
+        )
+        left = bins.withColumn("before", before).join(rests, "key").withColumn("rest", F.expr("rest - before"))
+        crossing, measured = materialize_measured(
+            left.where("0 <= rest AND rest < size"), undecided=F.expr("count_if(least < greatest)")
+        )
+        if not measured["undecided"]:
+            break
+        rests = crossing.select("key", "rest")
+        inside = materialize(lookup_join(binned, crossing.select("key", "bin"), ["key", "bin"], "left_semi"))
+    return crossing.selectExpr("key", "if(size / 2 < rest, least, least - 1) AS last_draw")

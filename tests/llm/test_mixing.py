@@ -64,6 +64,16 @@ def test_the_mix_repeats_whole_rows_whatever_the_partitioning(spark, rows):
     assert bag(allot_copies(documents(spark, rows), Recipe((5, 2, 1), seed=1))) != bag(allotted)
 
 
+def test_a_huge_source_is_cut_at_the_nearest_document(spark):
+    docs = spark.range(200_000).selectExpr("id AS doc_id", "'one two three' AS text", "'web' AS source")
+    assert allot_copies(docs, Recipe((1,), 1.375)).groupBy().sum("taken").first()[0] == 825_000
+
+
+def test_empty_texts_of_a_clamped_source_keep_to_its_epochs(spark):
+    rows = [(doc_id, None if doc_id else "the only words", "en", "web") for doc_id in range(200)]
+    assert {row.copies for row in allot_copies(documents(spark, rows), Recipe((1,), 10)).collect()} == {3}
+
+
 def test_empty_table(spark):
     assert allot_copies(documents(spark, []), Recipe((1,))).collect() == []
 
