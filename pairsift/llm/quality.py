@@ -19,7 +19,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairsift.llm.batches import Results
 from pairsift.llm.labels import usable_labels
 from pairsift.llm.logistic import Logistic, sigmoid
 from pairsift.llm.quality_views import VIEWS, describe, features
@@ -28,6 +27,7 @@ from pairsift.sources.scratch import materialize
 
 _PENALTIES = {"content": 30.0, "metadata": 3.0}
 _SCORES = "doc_id BIGINT, content_score DOUBLE, metadata_score DOUBLE, score DOUBLE"
+_NOMINEES = "key BIGINT, pupil STRING, label INT, certainty DOUBLE"
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,7 @@ class CoTraining:
 
     In each of the `exchanges` a view passes on at most `pseudo_labels` documents, in the proportion of
     the two labels. It must give their label at least the probability `confidence`, and they weigh
-    `pseudo_weight` of a hand label.
+    `pseudo_weight` of a hand label. Copies of a document are passed on once, so they cannot fill the quota.
     """
 
     sample_rows: int = 16_000
@@ -121,8 +121,10 @@ def score_quality(
     rows all count and score alike. Without any labels every score is one half.
     """
     labels = usable_labels(labels, "quality", training.seed)
-    described = chunked_join(describe(docs), labels, "doc_id", "left", like=docs)
-    described = materialize(described.withColumn("key", F.xxhash64("doc_id", "content", "layout")))
+    described = describe(docs)
+    # Only labelled rows have a draw, so unlabelled copies share their key.
+    key = F.xxhash64("draw", *described.drop("doc_id").columns)
+    described = materialize(chunked_join(described, labels, "doc_id", "left", like=docs).withColumn("key", key))
     sample = described.where("label IS NOT NULL").orderBy("draw", "key").limit(training.sample_rows).select("key")
     sample = described.join(F.broadcast(sample), "key", "left_semi").dropDuplicates(["key"]).toArrow().sort_by("key")
     reserved, labelled = sample.filter(sample["calibrates"]), sample.filter(pc.invert(sample["calibrates"]))
@@ -147,27 +149,43 @@ def score_quality(
 
 
 def _surest(
-    unlabelled: DataFrame, views: list[ViewModel], received: dict[
-        str, pa.Table
-    ], good_share: float, training: CoTraining
+    unlabelled: DataFrame,
+    views: list[ViewModel],
+    received: dict[str, pa.Table],
+    good_share: float,
+    training: CoTraining,
 ) -> pa.Table:
     """The rows that each view is surest about, with their `label` and the other view as their `pupil`."""
-    layout = Results(unlabelled.schema, "label INT, pupil STRING, certainty DOUBLE")
     known = {name: rows["key"].to_numpy() for name, rows in received.items()}
 
     def nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
+            keys = rows["key"].to_numpy()
             for teacher, pupil in zip(views, reversed(VIEWS)):
                 margins = teacher.margins(rows)
-                is_sure = sigmoid(np.abs(margins)) >= training.confidence
-                chosen = is_sure & ~np.isin(rows["key"].to_numpy(), known[pupil])
+                chosen = (sigmoid(np.abs(margins)) >= training.confidence) & ~np.isin(keys, known[pupil])
                 margins = margins[chosen]
                 verdicts = {"label": (margins > 0).astype(np.int32), "certainty": np.abs(margins).round(6)}
-                yield layout.attach(rows.filter(chosen), {**verdicts, "pupil": pa.repeat(pupil, len(margins))})
-
-    place = F.row_number().over(Window.partitionBy("pupil", "label").orderBy(F.desc("certainty"), "key"))
-    # The constant limit lets every task cut its own nominees down before the shuffle.
-    ranked = unlabelled.mapInArrow(nominate, layout.schema).withColumn("place", place)
-    ranked = ranked.where(F.col("place") <= training.pseudo_labels)
-    quota = training.pseudo_labels * F.when(F.col("label") == 1, float(good_share)).otherwise(float(1 - good_share))
-    return ranked.where(F.col("place") <= quota).toArrow().sort_by("key")
+                yield pa.record_batch({"key": keys[chosen], "pupil": pa.repeat(pupil, len(margins)), **verdicts})
+
+    nominees = unlabelled.mapInArrow(nominate, _NOMINEES)
+    nominees = materialize(nominees.groupBy("key", "pupil", "label").agg(F.max("certainty").alias("certainty")))
+    chosen = F.broadcast(_within_quota(nominees, good_share, training.pseudo_labels))
+    return unlabelled.drop("label").join(chosen, "key").dropDuplicates(["key", "pupil"]).toArrow().sort_by("key")
+
+
+def _within_quota(nominees: DataFrame, good_share: float, per_pupil: int) -> DataFrame:
+    """(key, pupil, label) of at most `per_pupil` surest nominees for each pupil, `good_share` of them good.
+
+    Nominees are first counted by level of certainty, and only the levels that the quota reaches are ranked.
+    """
+    quota = per_pupil * F.when(F.col("label") == 1, float(good_share)).otherwise(float(1 - good_share))
+    contest = Window.partitionBy("pupil", "label")
+    levelled = nominees.withColumn("level", F.floor(F.log("certainty") * 100))
+    levels = levelled.groupBy("pupil", "label", "level").count()
+    levels = levels.withColumn("surer", F.sum("count").over(contest.orderBy(F.desc("level"))) - F.col("count"))
+    reached = F.broadcast(levels.where(F.col("surer") < quota))
+    shortlist = levelled.join(reached, ["pupil", "label", "level"], "left_semi")
+    ranked = shortlist.withColumn("place", F.row_number().over(contest.orderBy(F.desc("certainty"), "key")))
+    # If the last level is crowded, the constant limit lets every task cut its share down before the shuffle.
+    return ranked.where((F.col("place") <= per_pupil) & (F.col("place") <= quota)).select("key", "pupil", "label")

@@ -5,10 +5,12 @@ import random
 import numpy as np
 import pytest
 
+from pairsift.llm import quality
 from pairsift.llm.logistic import Logistic, sigmoid
 from pairsift.llm.quality import CoTraining, score_quality
 from pairsift.sources.tables import small_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.support import bag
 
 LABELS = "doc_id BIGINT, quality INT"
 
@@ -47,6 +49,24 @@ def test_the_content_view_learns_unlabelled_topics_from_the_metadata_view(spark)
     assert accuracy(after, "score") > 0.98
 
 
+def test_copies_of_a_document_are_one_pseudo_label(spark):
+    rows = pages(200, 0, [0])
+    copies = [(doc_id, *rows[0][1:]) for doc_id in range(1000, 1500)]
+    labels = small_table(spark, [(doc_id, 1 - doc_id % 2) for doc_id in range(200)], LABELS)
+    _, model = score_quality(documents(spark, rows + copies), labels, CoTraining(confidence=0.8))
+    assert model.received == {"content": 1, "metadata": 1}
+
+
+def test_the_quota_goes_to_the_surest_nominees_and_ties_to_the_least_key(spark):
+    rng = random.Random(3)
+    rows = [(key, rng.choice("ab"), key % 2, round(3 + rng.expovariate(1), 1)) for key in range(3000)]
+    nominees = small_table(spark, rows, "key BIGINT, pupil STRING, label INT, certainty DOUBLE")
+    surest_first = [row[:3] for row in sorted(rows, key=lambda row: -row[3])]
+    quotas = {("a", 0): 25, ("a", 1): 75, ("b", 0): 25, ("b", 1): 75}
+    expected = [[row for row in surest_first if row[1:] == contest][:quota] for contest, quota in quotas.items()]
+    assert bag(quality._within_quota(nominees, 0.75, 100)) == bag([row for some in expected for row in some])
+
+
 def test_odd_rows_and_labels(spark):
     rows = pages(120, 0, [0])
     rows += [rows[0], (None, rows[1][1], "en", "ads"), (500, " ".join([rows[0][1]] * 3000), "en", "wiki")]
