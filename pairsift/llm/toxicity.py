@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairsift.llm.batches import of_text, text_slices, valid_text
@@ -20,11 +20,14 @@ from pairsift.llm.labels import usable_labels
 from pairsift.llm.logistic import Logistic
 from pairsift.llm.text_cnn import CnnShape, HashedTexts, TextCnn
 from pairsift.operators.joins import lookup_join
+from pairsift.sources.publish import publishing, require_finished
 from pairsift.sources.scratch import materialize
+from pairsift.sources.tables import small_table
 
 # Moving a language's threshold by 0.1 must save this many tenths of an error, so few labels move it little.
 _THRESHOLD_INERTIA = 5
 _MARGIN_BIN = "round(least(greatest(margin, -40), 40), 1)"
+_WEIGHTS = "network BINARY, slope DOUBLE, shift DOUBLE, default_threshold DOUBLE"
 
 
 @dataclass(frozen=True)
@@ -76,6 +79,23 @@ class ToxicityModel:
         thresholds = _thresholds(histogram.withColumn("score", _scaled(F.col("margin"), scaling)), training.threshold)
         return cls(network, scaling, thresholds, training.threshold)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ToxicityModel:
+        """Open the model that an earlier job saved."""
+        require_finished(spark, folder)
+        stored = spark.read.parquet(f"{folder}/weights").first()
+        network, scaling = TextCnn.from_bytes(stored.network), Logistic(np.array([stored.slope]), stored.shift)
+        return cls(network, scaling, spark.read.parquet(f"{folder}/thresholds"), stored.default_threshold)
+
+    def save(self, folder: str) -> None:
+        """Publish the model in a new folder, so that later crawls are judged alike and without training."""
+        spark = self.thresholds.sparkSession
+        scaling = float(self.scaling.weights[0]), float(self.scaling.bias)
+        weights = small_table(spark, [(self.network.to_bytes(), *scaling, self.default_threshold)], _WEIGHTS)
+        with publishing(spark, folder) as draft:
+            weights.write.parquet(f"{draft}/weights")
+            self.thresholds.write.parquet(f"{draft}/thresholds")
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Every row of (text, lang, ...) with its `score` from 0 to 1, its `threshold`, and whether it is `rejected`.
 

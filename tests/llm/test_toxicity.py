@@ -98,6 +98,14 @@ def test_whole_texts_and_nothing_else_decide_a_score(spark, labelled, model):
     assert bag(model.drop_toxic(docs)) == bag([row for row in docs.collect() if row.text not in (texts[0], texts[2])])
 
 
+def test_a_saved_model_judges_alike(spark, labelled, model, tmp_path):
+    model.save(str(tmp_path / "model"))
+    docs = documents(spark, labelled[1100:1200])
+    assert bag(ToxicityModel.load(spark, str(tmp_path / "model")).score(docs)) == bag(model.score(docs))
+    with pytest.raises(FileExistsError):
+        model.save(str(tmp_path / "model"))
+
+
 def test_thresholds_follow_each_languages_labels(spark):
     rows = [
         ("shy", 0.105, 1, 50), ("shy", 0.02, 0, 500), ("loud", 0.595, 0, 90), ("loud", 0.9, 1, 20), ("rare", 0.9, 0, 1)
