@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -94,22 +96,28 @@ class PrimeFilter:
 
     def screen(self, table: DataFrame, key: str) -> DataFrame:
         """The rows whose key passes. A row is dropped at the first position that is not set."""
-        words = self._broadcast_words()
+        words = F.broadcast(self.words.selectExpr("word AS _word", "bits AS _bits"))
         for prime in self.primes:
-            table = table.join(words, _is_set(key, prime), "left_semi")
+            is_set = (F.col("_word") == _word(key, prime)) & _has_bit(F.col("_bits"), key, prime)
+            table = table.join(words, is_set, "left_semi")
         return table
 
     def flag(self, table: DataFrame, key: str, name: str) -> DataFrame:
-        """All rows, with a column `name` that says whether the key passes; a null key does not."""
-        words, still_passing = self._broadcast_words(), F.expr(f"`{name}` AND _word IS NOT NULL AS `{name}`")
-        columns = [*map(F.col, table.columns), still_passing]
-        flagged = table.withColumn(name, F.lit(True))
-        for prime in self.primes:
-            flagged = flagged.join(words, _is_set(key, prime), "left").select(columns)
-        return flagged
+        """All rows, with a column `name` that says whether the key passes; a null key does not.
+
+        No row drops out on the way here, so positions are looked up in an array instead of by a join each.
+        """
+        bitmap = self._bitmap()
+        are_set = (_has_bit(F.get(bitmap, _word(key, prime)), key, prime) for prime in self.primes)
+        return table.withColumn(name, F.coalesce(reduce(and_, are_set), F.lit(False)))
 
-    def _broadcast_words(self) -> DataFrame:
-        return F.broadcast(self.words.selectExpr("word AS _word", "bits AS _bits"))
+    def _bitmap(self) -> Column:
+        """A subquery for the bits of all words in order, as 32-bit integers. `MAX_POSITIONS` bounds its size."""
+        numbers = self.words.sparkSession.range(0, filter_size(self.primes) // WORD_BITS + 1, numPartitions=1)
+        padded = self.words.select("word", "bits").union(numbers.selectExpr("int(id)", "0L")).repartition(1)
+        packed = padded.groupBy("word").agg(F.expr(f"shiftleft(bigint(word), {WORD_BITS}) | bit_or(bits) AS packed"))
+        low_half = f"int(shiftright(shiftleft(one, {WORD_BITS}), {WORD_BITS}))"
+        return packed.selectExpr(f"transform(sort_array(collect_list(packed)), one -> {low_half})").scalar()
 
 
 @dataclass(frozen=True)
@@ -161,6 +169,9 @@ def _position(key: str, prime: int) -> str:
     return f"int(pmod(`{key}`, {prime}))"
 
 
-def _is_set(key: str, prime: int) -> Column:
-    position = _position(key, prime)
-    return F.expr(f"_word = int({position} div {WORD_BITS}) AND bit_get(_bits, {position} % {WORD_BITS}) = 1")
+def _word(key: str, prime: int) -> Column:
+    return F.expr(f"int({_position(key, prime)} div {WORD_BITS})")
+
+
+def _has_bit(bits: Column, key: str, prime: int) -> Column:
+    return F.bit_get(bits, F.expr(f"{_position(key, prime)} % {WORD_BITS}")) == 1

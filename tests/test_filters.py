@@ -33,6 +33,13 @@ def test_prime_filter_passes_exactly_the_keys_whose_positions_are_set(spark, pri
     assert bag(built.screen(probes, "id")) == bag([(key,) for key in keys if expected[key]])
 
 
+def test_flagging_joins_nothing_and_reaches_the_first_and_last_bit_of_a_word(spark):
+    members = [0, 31, 32, 63, 96]
+    flagged = PrimeFilter.of(column(spark, members, "id BIGINT"), "id", [97]).flag(spark.range(97), "id", "passes")
+    assert "Join" not in plan_of(flagged)
+    assert [row.id for row in flagged.collect() if row.passes] == members
+
+
 def test_stored_filters_load_with_their_primes_and_screen_without_a_shuffle(spark, tables, tmp_path):
     qualified_filter_build(spark, tables, str(tmp_path / "out"), student_where="name = 'Ann'")
     stored = FilterSet.load(spark, str(tmp_path / "out"))
