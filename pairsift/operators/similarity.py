@@ -18,15 +18,16 @@ from pyspark.sql import functions as F
 
 from pairsift.functions.columns import union_all
 from pairsift.operators.distance import DEFAULT_NEARNESS, Nearness, with_distance_in_batches
-from pairsift.operators.joins import broadcast_if_small
+from pairsift.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small
 from pairsift.operators.keys import keep_first
 from pairsift.operators.signatures import Scheme
+from pairsift.operators.sized_filter import SizedFilter
 from pairsift.operators.skew import ChunkPlan, many_to_many_join
 from pairsift.operators.text_index import TextIndex, index_sides
-from pairsift.sources.scratch import materialize
+from pairsift.sources.scratch import materialize, scratch_folder
 
-# A side is measured for a broadcast if it has few characters, and several times fewer than the other.
-FEW_CHARACTERS = 4_000_000
+# A side is measured for a broadcast or a filter if it has few characters, and several times fewer than the other.
+FEW_CHARACTERS = 64_000_000
 LOPSIDED = 5
 HANDLES = ("x_handle", "y_handle")
 
@@ -124,8 +125,12 @@ def signature_meetings(left: TextIndex, right: TextIndex) -> DataFrame:
     Signatures that very many texts have, such as those of a long common ending, are joined in chunks.
     Within one index both sides are the same plan, which Spark computes and shuffles only once.
     """
-    x_signed = _joinable(left, right)
-    y_signed = x_signed if right is left else _joinable(right, left)
+    if right is left:
+        x_signed = y_signed = _within_blocks(left.signatures(), left).hint("merge")
+    elif left.extent.characters <= right.extent.characters:
+        x_signed, y_signed = _joinable(left, right)
+    else:
+        y_signed, x_signed = _joinable(right, left)
     x_sample = _within_blocks(left.sampled_signatures(), left)
     y_sample = x_sample if right is left else _within_blocks(right.sampled_signatures(), right)
     plan = ChunkPlan.from_samples("signature", x_sample, y_sample)
@@ -133,14 +138,20 @@ def signature_meetings(left: TextIndex, right: TextIndex) -> DataFrame:
     return met.where("x_handle < y_handle") if right is left else met
 
 
-def _joinable(side: TextIndex, other: TextIndex) -> DataFrame:
-    """A side's signatures with a join hint: the planner cannot foresee how many rows signing makes."""
-    signatures = _within_blocks(side.signatures(), side)
-    if side.extent.characters < min(FEW_CHARACTERS, other.extent.characters / LOPSIDED):
-        signatures, is_small = broadcast_if_small(signatures)
+def _joinable(smaller: TextIndex, larger: TextIndex) -> tuple[DataFrame, DataFrame]:
+    """Both sides' signatures with join hints: the planner cannot foresee how many rows signing makes.
+
+    A far smaller side, such as a batch that meets a stored list, is broadcast if it fits. Failing that,
+    a filter of it keeps the other side's partnerless signatures out of the shuffle.
+    """
+    few, many = (_within_blocks(side.signatures(), side) for side in (smaller, larger))
+    if smaller.extent.characters < min(FEW_CHARACTERS, larger.extent.characters / LOPSIDED):
+        few, is_small = broadcast_if_small(few, MAX_BROADCAST_BYTES)
         if is_small:
-            return signatures
-    return signatures.hint("merge")
+            return few, many
+        wanted = SizedFilter.build(few, "signature", scratch_folder(few.sparkSession, "signature-filter"))
+        many = wanted.screen(many, "signature") if wanted.fits() else many
+    return few.hint("merge"), many.hint("merge")
 
 
 def _within_blocks(rows: DataFrame, index: TextIndex) -> DataFrame:

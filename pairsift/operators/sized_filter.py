@@ -75,10 +75,14 @@ class SizedFilter:
         """Open the filter that an earlier job stored."""
         return cls(**_load(spark, folder))
 
+    def fits(self, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+        """Whether the filter may be broadcast, so that `screen` shuffles nothing."""
+        return self.block_count * BLOCK_BYTES_IN_MEMORY <= max_bytes
+
     def screen(self, table: DataFrame, key: str, *, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
         """The rows whose key passes. A filter beyond `max_bytes` is joined by a shuffle instead."""
         probes = _located(table.withColumn("_blocks", F.lit(self.block_count)), key, self.key_type)
-        if self.block_count * BLOCK_BYTES_IN_MEMORY <= max_bytes:
+        if self.fits(max_bytes):
             met = probes.join(F.broadcast(self.blocks), "_block")
         else:
             met = chunked_join(probes, self.blocks, "_block")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pairsift import Nearness, similarity_join, similarity_self_join
 from pairsift.domain.titles import index_lists
-from pairsift.operators import text_index
+from pairsift.operators import similarity, text_index
 from pairsift.operators.signatures import MAX_BAG_SIZE, CoveringScheme, MinHashScheme
 from pairsift.operators.similarity import attach_rows, candidate_pairs, near_pairs, signature_meetings
 from pairsift.operators.skew import ChunkPlan
@@ -134,6 +134,16 @@ def test_a_small_side_is_measured_and_broadcast(spark):
     assert bag(near_pairs(*sides)) == bag(near_by_brute_force(few, ys))
 
 
+def test_a_small_side_beyond_the_broadcast_limit_screens_the_large_one(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "MAX_BROADCAST_BYTES", 0)
+    rng = random.Random(8)
+    many = [random_text(rng, 30) for _ in range(2000)]
+    few = [mistyped(rng, text, 1) for text in many[:20]]
+    large, small = (TextIndex.of(texts(spark, side), "title", CoveringScheme(Nearness())) for side in (many, few))
+    assert similarity._joinable(small, large)[1].count() < 0.03 * large.signatures().count()
+    assert bag(near_pairs(large, small)) == bag(near_by_brute_force(many, few))
+
+
 def test_unrelated_texts_hardly_ever_become_candidates(spark):
     rng = random.Random(4)
     short = [random_text(rng, rng.randrange(15, 30), "aeinorst_") for _ in range(4000)]
