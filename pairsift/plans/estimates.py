@@ -5,14 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pairsift.domain.titles import index_lists
-from pairsift.operators.estimates import estimate_join_sizes, estimate_key_overlaps, estimate_near_pairs
+from pairsift.operators.distance import DEFAULT_NEARNESS
+from pairsift.operators.estimates import SAMPLE_TEXTS, estimate_join_sizes, estimate_key_overlaps, estimate_near_pairs
+from pairsift.operators.signatures import CoveringScheme
 from pairsift.operators.sketches import frequent_keys
 from pairsift.sources.tables import read_table
 
 
 def title_pair_count_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many pairs title matching will return, and how many X titles will find a partner."""
-    return estimate_near_pairs(*index_lists(read_table(spark, data_dir, "title_lines"))).drop("pairs_error")
+    """About how many pairs title matching will return, and how many X titles will find a partner.
+
+    The lists only meet a sample, so they need no trial runs, and no more signatures per title as they grow.
+    """
+    scheme = CoveringScheme.fitted(DEFAULT_NEARNESS, SAMPLE_TEXTS)
+    sides = index_lists(read_table(spark, data_dir, "title_lines"), scheme=scheme)
+    return estimate_near_pairs(*sides).drop("pairs_error")
 
 
 def join_size_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
