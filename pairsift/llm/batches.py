@@ -53,6 +53,12 @@ def map_batches(
     return rows.toDF(*(f"_{place}" for place in range(len(names)))).mapInArrow(run, schema)
 
 
+def release_freed_memory() -> None:
+    """Hand back what Arrow and numpy have freed. Python workers are reused, and would sit idle at their peak size."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def valid_text() -> Column:
     """The column `text` as a string in which U+FFFD stands for malformed bytes."""
     return F.make_valid_utf8(F.col("text").cast("string")).alias("text")

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pairsift.llm.arrays import bucket_of, factorize, mix, offsets_of, runs
+from pairsift.llm.batches import release_freed_memory
 from pairsift.llm.words import Texts
 
 
@@ -67,7 +68,9 @@ def deliver(parcels: DataFrame, receive: Callable[[int, pa.Table], pa.Table], sc
     """Call `receive(target, its rows)` for each target, and return all that it gives."""
 
     def run(rows: pa.Table) -> pa.Table:
-        return receive(rows["target"][0].as_py(), rows)
+        result = receive(rows["target"][0].as_py(), rows)
+        release_freed_memory()
+        return result
 
     return parcels.groupBy("target").applyInArrow(run, schema)
 

@@ -19,7 +19,16 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pairsift.llm.batches import ROW_BYTES, Columns, Results, map_batches, row_sizes, text_slices, valid_text
+from pairsift.llm.batches import (
+    ROW_BYTES,
+    Columns,
+    Results,
+    map_batches,
+    release_freed_memory,
+    row_sizes,
+    text_slices,
+    valid_text,
+)
 from pairsift.llm.words import Texts
 from pairsift.session import on_all_cores
 from pairsift.sources.scratch import freeze_partitions
@@ -81,6 +90,7 @@ class Shards:
             for number, piece in enumerate(text_slices(batches, shard_bytes), first):
                 size = row_sizes(piece["text"]).sum()
                 yield pa.record_batch({"shard": [number], "bundle": [_packed(piece)], "size": [size]})
+            release_freed_memory()
 
         measured = Observation()
         bundles = map_batches(rows, bundle, "shard BIGINT, bundle BINARY, size BIGINT")
@@ -98,6 +108,7 @@ class Shards:
             for bundles in batches:
                 for place in range(len(bundles)):
                     yield from function(_unpacked(bundles[place:])).to_batches()
+            release_freed_memory()
 
         return on_all_cores(self.table).mapInArrow(run, schema)
 
@@ -107,7 +118,9 @@ class Shards:
         """Like `map`, also passing the rows of `answers` whose `target` is the shard's number."""
 
         def run(bundles: pa.Table, received: pa.Table) -> pa.Table:
-            return function(_unpacked(bundles), received)
+            result = function(_unpacked(bundles), received)
+            release_freed_memory()
+            return result
 
         return self.table.groupBy("shard").cogroup(answers.groupBy("target")).applyInArrow(run, schema)
 

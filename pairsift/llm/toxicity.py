@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pairsift.llm.batches import of_text, text_slices, valid_text
+from pairsift.llm.batches import of_text, release_freed_memory, text_slices, valid_text
 from pairsift.llm.labels import usable_labels
 from pairsift.llm.logistic import Logistic
 from pairsift.llm.text_cnn import CnnShape, HashedTexts, TextCnn
@@ -150,6 +150,7 @@ def _train(sample: DataFrame, shape: CnnShape) -> TextCnn:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"network": [fit(batches).to_bytes()]})
+        release_freed_memory()
 
     rows = sample.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
     fitted = rows.repartition(1).sortWithinPartitions(F.xxhash64("doc_id")).mapInArrow(run, "network BINARY").collect()
