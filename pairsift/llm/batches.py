@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pairsift.llm.arrays import bounded_slices, owners
+from pairsift.llm.arrays import bounded_slices, offsets_of, owners, runs
 from pairsift.llm.words import Texts
 
 # Arrays with an element per word of this much text still fit into a processor's cache.
@@ -65,10 +67,18 @@ def valid_text() -> Column:
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into pieces with about `size` bytes of text."""
-    for batch in batches:
-        for rows in bounded_slices(row_sizes(batch["text"]), size):
-            yield batch[rows]
+    """Regroup rows into slices with about `size` bytes of text, which are the same however the rows were batched."""
+
+    def numbered_pieces() -> Iterator[tuple[int, pa.RecordBatch]]:
+        passed = 0
+        for batch in batches:
+            offsets = passed + offsets_of(row_sizes(batch["text"]))
+            numbers, passed = offsets[:-1] // size, offsets[-1]
+            for start, length in zip(*runs(numbers)):
+                yield numbers[start], batch.slice(start, length)
+
+    for _, pieces in groupby(numbered_pieces(), itemgetter(0)):
+        yield pa.concat_batches([piece for _, piece in pieces])
 
 
 def row_sizes(texts: pa.Array) -> np.ndarray:
