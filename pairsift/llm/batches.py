@@ -9,7 +9,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,8 +21,12 @@ from pairsift.llm.words import Texts
 SLICE_BYTES = 2**19
 # What a row counts for besides its text, so that slices of empty texts are bounded too.
 ROW_BYTES = 64
+# A batch on its way to Python is held several times over outside the JVM's heap, where nothing can spill.
+BATCH_BYTES = 8_000_000
 SPANS = "ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Columns = Mapping[str, np.ndarray | pa.Array]
 
 
@@ -47,6 +51,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
 ) -> DataFrame:
     """`mapInArrow` for a caller's table, whose column names may need quoting; that does not allow for it."""
+    limit_batches(rows.sparkSession)
     names = rows.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,6 +60,15 @@ def map_batches(
     return rows.toDF(*(f"_{place}" for place in range(len(names)))).mapInArrow(run, schema)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send Python about `BATCH_BYTES` at a time, unless its owner has chosen a limit.
+
+    The setting stays, because Spark reads it only when a result is computed. A longer row still comes whole.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, str(BATCH_BYTES))
+
+
 def release_freed_memory() -> None:
     """Hand back what Arrow and numpy have freed. Python workers are reused, and would sit idle at their peak size."""
     pa.default_memory_pool().release_unused()

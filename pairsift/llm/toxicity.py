@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pairsift.llm.batches import of_text, release_freed_memory, text_slices, valid_text
+from pairsift.llm.batches import limit_batches, of_text, release_freed_memory, text_slices, valid_text
 from pairsift.llm.labels import usable_labels
 from pairsift.llm.logistic import Logistic
 from pairsift.llm.text_cnn import CnnShape, HashedTexts, TextCnn
@@ -67,6 +67,7 @@ class ToxicityModel:
         Null and contradictory labels are ignored. Of the texts that share an id, the greatest is
         trained on. Without any labels, every text gets nearly the same low score.
         """
+        limit_batches(docs.sparkSession)
         labels = materialize(usable_labels(labels, "toxic", training.shape.seed))
         sampled = F.broadcast(materialize(_sample(docs, labels, training)))
         network = _train(docs.select("doc_id", valid_text()).join(sampled, "doc_id"), training.shape)
@@ -111,6 +112,7 @@ class ToxicityModel:
         return self._judged(docs).where("score < threshold").select("document.*")
 
     def _judged(self, docs: DataFrame) -> DataFrame:
+        limit_batches(docs.sparkSession)
         wrapped = docs.select(F.struct("*").alias("document"), _language())
         return lookup_join(wrapped, self.thresholds, "language", "left").select("*", "document.text").select(
             "document",

@@ -3,10 +3,14 @@
 from itertools import pairwise
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pairsift.llm.batches import row_sizes, text_slices
+from pairsift.llm.batches import BATCH_BYTES, map_batches, row_sizes, text_slices
+
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+TEXT_BYTES = 100_000
 
 
 @settings(deadline=None, database=None)
@@ -18,3 +22,15 @@ def test_slices_are_bounded_and_the_same_wherever_batches_end(texts, cuts):
     assert [some.to_pylist() for some in slices] == [some.to_pylist() for some in text_slices([rows], 250)]
     assert [text for some in slices for text in some["text"].to_pylist()] == texts
     assert all(len(some) and row_sizes(some["text"])[:-1].sum() < 250 for some in slices)
+
+
+@pytest.mark.parametrize("chosen", [None, 12_000_000])
+def test_long_texts_come_in_small_batches_unless_the_session_has_its_own_limit(spark, chosen):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set(BATCH_LIMIT, str(chosen))
+    docs = session.range(300, numPartitions=1).selectExpr(f"repeat(string(id % 10), {TEXT_BYTES}) AS text")
+    counted = map_batches(docs, lambda batches: (pa.record_batch({"n": [len(rows)]}) for rows in batches), "n BIGINT")
+    counts = [row.n for row in counted.collect()]
+    assert sum(counts) == 300
+    assert max(counts) == pytest.approx((chosen or BATCH_BYTES) / TEXT_BYTES, abs=1)
