@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairsift.llm.decontamination import find_leaks
+from pairsift.llm.divergence import audit_sources
+from pairsift.llm.exact_duplicates import collapse_whitespace, mark_exact_duplicates
 from pairsift.llm.language_model import score_documents
 from pairsift.llm.mixing import Recipe, allot_copies
 from pairsift.llm.near_duplicates import near_duplicate_classes
@@ -94,3 +96,16 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = ToxicityModel.fit(docs, corpus_table(spark, data_dir, "labels").where(~is_held_out(4)))
     predicted = (F.col("score") >= DEFAULT_TRAINING.threshold).cast("int").alias("predicted")
     return model.score(docs).select("doc_id", is_held_out(4), "score", predicted, "threshold", "rejected")
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that are equal but for their whitespace, and a digest of their common form."""
+    text = collapse_whitespace(F.coalesce("text", F.lit(""))).alias("text")
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", text)
+    marked = mark_exact_duplicates(docs.withColumn("text_sha256", F.sha2("text", 256)), normalise=None)
+    return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source is from the others of its language, and the two hundred terms that it overuses most."""
+    return audit_sources(on_all_cores(corpus_table(spark, data_dir, "documents")))

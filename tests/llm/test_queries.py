@@ -10,15 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from pairsift.llm import queries, queries_sql
-from tests.llm.corpus import class_ids, repeated_byte_flags, spans_of
+from tests.llm.corpus import class_ids, repeated_byte_flags, rows_of, spans_of
 from tests.llm.test_neighbours import by_brute_force
 from tests.support import bag, run_sql
 
 
-def rows_of(folder, table, *columns):
-    return list(zip(*pq.read_table(folder / f"{table}.parquet", columns=list(columns)).to_pydict().values()))
-
-
 @pytest.mark.parametrize(
     "query, sql",
     [
