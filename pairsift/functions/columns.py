@@ -29,6 +29,12 @@ def holds(condition: Condition) -> Column:
     return F.coalesce(as_condition(condition), F.lit(False))
 
 
+def is_among(value: str, numbers: Iterable[int]) -> Column:
+    """Whether a SQL expression is one of many integers. Unlike `isin`, this takes one call into the JVM."""
+    listed = ", ".join(f"{number}L" for number in sorted(numbers))
+    return F.expr(f"{value} IN ({listed})") if listed else F.lit(False)
+
+
 def computed_once(value: Column) -> Column:
     """Select a costly value so that it is evaluated once per row.
 

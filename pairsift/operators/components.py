@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairsift.operators.skew import chunked_join
-from pairsift.sources.scratch import materialize, materialize_measured
+from pairsift.operators.skew import KeyedTable
 
 # A graph is a set of stars around their least nodes once no node is of either kind.
 _RELAY = "smaller > 0 AND larger > 0"
@@ -16,36 +15,38 @@ _FORK = "smaller > 1"
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     """(node, component, members) for each node with an edge to another; `component` is its least node."""
     nodes = _settle(edges, a, b)
-    centres = nodes.where("smaller = 0").selectExpr("least", "larger + 1 AS members")
-    return chunked_join(nodes, centres, "least").selectExpr("node", "least AS component", "members")
+    centres = nodes.rows.where("smaller = 0").selectExpr("least", "larger + 1 AS members")
+    return nodes.join(centres, "least").selectExpr("node", "least AS component", "members")
 
 
 def component_labels(edges: DataFrame, a: str, b: str) -> DataFrame:
     """Like `connected_components` without `members`, which saves a join."""
-    return _settle(edges, a, b).selectExpr("node", "least AS component")
+    return _settle(edges, a, b).rows.selectExpr("node", "least AS component")
 
 
-def _settle(edges: DataFrame, a: str, b: str) -> DataFrame:
+def simple_graph(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """Each edge between two different nodes once, as (a, b) with the smaller node first."""
+    proper = edges.where(F.col(a) != F.col(b))
+    return proper.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+
+
+def _settle(edges: DataFrame, a: str, b: str) -> KeyedTable:
     """Rewire the edges until every component is a star, and describe its nodes.
 
     One step hands each node's larger neighbours to its least neighbour, the next its smaller ones.
     No step adds edges or needs a neighbourhood in one task, and two steps halve a chain.
     """
-    graph, moved_larger = materialize(_simple_graph(edges, a, b)), False
+    graph, moved_larger = KeyedTable.of(simple_graph(edges, a, b), "a", "b"), False
     while True:
-        nodes, unsettled = materialize_measured(
-            _neighbourhoods(graph), relays=F.count_if(F.expr(_RELAY)), forks=F.count_if(F.expr(_FORK))
+        nodes = KeyedTable.of(
+            _neighbourhoods(graph.rows), "least", relays=F.count_if(F.expr(_RELAY)), forks=F.count_if(F.expr(_FORK))
         )
-        if not unsettled["relays"] and not unsettled["forks"]:
+        relays, forks = nodes.measured["relays"], nodes.measured["forks"]
+        if not relays and not forks:
             return nodes
-        moved_larger = bool(unsettled["relays"]) and not (moved_larger and unsettled["forks"])
+        moved_larger = bool(relays) and not (moved_larger and forks)
         step = _move_larger_neighbours if moved_larger else _move_smaller_neighbours
-        graph = materialize(step(graph, nodes).distinct())
-
-
-def _simple_graph(edges: DataFrame, a: str, b: str) -> DataFrame:
-    proper = edges.where(F.col(a) != F.col(b))
-    return proper.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+        graph = KeyedTable.of(step(graph, nodes.rows).distinct(), "a", "b")
 
 
 def _neighbourhoods(graph: DataFrame) -> DataFrame:
@@ -56,11 +57,11 @@ def _neighbourhoods(graph: DataFrame) -> DataFrame:
     )
 
 
-def _move_larger_neighbours(graph: DataFrame, nodes: DataFrame) -> DataFrame:
+def _move_larger_neighbours(graph: KeyedTable, nodes: DataFrame) -> DataFrame:
     relays = nodes.where(_RELAY).selectExpr("node AS a", "least")
-    return chunked_join(graph, relays, "a", "left").selectExpr("coalesce(least, a) AS a", "b")
+    return graph.join(relays, "a", "left").selectExpr("coalesce(least, a) AS a", "b")
 
 
-def _move_smaller_neighbours(graph: DataFrame, nodes: DataFrame) -> DataFrame:
+def _move_smaller_neighbours(graph: KeyedTable, nodes: DataFrame) -> DataFrame:
     forks = nodes.where(_FORK).selectExpr("node AS b", "least")
-    return chunked_join(graph, forks, "b", "left").selectExpr("coalesce(least, a) AS a", "if(least < a, a, b) AS b")
+    return graph.join(forks, "b", "left").selectExpr("coalesce(least, a) AS a", "if(least < a, a, b) AS b")

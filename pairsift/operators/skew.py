@@ -4,30 +4,36 @@ A heavy key's left rows are dealt into `l` chunks and its right rows into `r`. E
 `l * r` combinations is a tile with a join key of its own, and a row is copied to the tiles of
 its chunk, so every pair of rows still meets exactly once. Other keys have a single tile.
 
-Heavy keys are spotted in a sample. The sample only steers where rows go, never which rows come
-out. A row's chunk is a hash of its values plus the number of the partition that it comes from:
-identical rows are spread as widely as they were before, and a retried task sends every row to the
-same place again, in whatever order it reads them.
+Heavy keys are observed while a table is being stored, or else spotted in a sample. That only steers
+where rows go, never which rows come out. A row's chunk is a hash of its values plus the number of the
+partition that it comes from: identical rows are spread as widely as they were before, and a retried
+task sends every row to the same place again, in whatever order it reads them.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from pairsift.functions.columns import Names, as_names
-from pairsift.session import shuffle_partitions
+from pairsift.functions.columns import Names, as_names, is_among
+from pairsift.session import is_broadcast_unasked, shuffle_partitions
+from pairsift.sources.scratch import materialize_measured
 
 CHUNK_ROWS = 5000
 # A tile of a many-to-many join puts out the product of its two chunks, so these are smaller.
 MANY_TO_MANY_CHUNK_ROWS = 1000
 SAMPLE_FRACTION = 0.01
 TILES_PER_PARTITION = 16
+LEAST_OBSERVED_CHUNK_ROWS = 100
+# Every task reports its sketch of heavy keys, so that stays small and resolves only so many tasks' loads.
+MOST_OBSERVED_PARTITIONS = 512
 
 _LEFT_JOINS = ("left", "left_semi", "left_anti")
 _TILE = "_tile"
@@ -72,12 +78,20 @@ class ChunkPlan:
             F.expr(f"greatest(1D, ceil(count_if(_left) / {sampled_per_chunk}))").alias("l"),
             F.expr(f"greatest(1D, ceil(count_if(NOT _left) / {sampled_per_chunk}))").alias("r"),
         )
-        # With that many heavier keys before it, a key holds less than one tile's share of the work.
-        affordable = TILES_PER_PARTITION * shuffle_partitions(left.sparkSession)
-        heavy = wanted.where("l * r > 1").orderBy(F.expr("l * r").desc()).limit(affordable).collect()
-        excess = max(1.0, sum(row.l * row.r for row in heavy) / affordable)
-        chunks = {row.key_hash: _fewer_tiles(row.l, row.r, excess) for row in heavy}
-        return cls(keys.select(names).schema, chunks, many_to_many=right is not None)
+        heavy = wanted.where("l * r > 1").orderBy(F.expr("l * r").desc()).take(_affordable_tiles(left))
+        return cls.from_loads(keys.select(names), {key: loads for key, *loads in heavy}, many_to_many=right is not None)
+
+    @classmethod
+    def from_loads(cls, keys: DataFrame, loads: Mapping[int, Sequence[float]], *, many_to_many: bool) -> ChunkPlan:
+        """The plan for a table of key columns, given how many chunks the rows of some key hashes fill on each side."""
+        wanted = {key: [max(1, math.ceil(load)) for load in sides] for key, sides in loads.items() if max(sides) > 1}
+        heavy = sorted(wanted, key=lambda key: -math.prod(wanted[key]))[: _affordable_tiles(keys)]
+        excess = max(1.0, sum(math.prod(wanted[key]) for key in heavy) / _affordable_tiles(keys))
+        return cls(keys.schema, {key: _fewer_tiles(*wanted[key], excess) for key in heavy}, many_to_many)
+
+    def is_heavy(self) -> Column:
+        """Whether a row, whose key columns have the plan's types, has one of the heavy keys."""
+        return is_among(f"xxhash64({', '.join(f'`{name}`' for name in self.key.names)})", self.chunks)
 
     def join(self, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
         """Join on the plan's key. The rows are those of `left.join(right, key, how)`."""
@@ -122,14 +136,53 @@ class ChunkPlan:
         return F.expr(f"CASE {' '.join(cases)} ELSE 1L END")
 
 
+@dataclass(frozen=True)
+class KeyedTable:
+    """A stored table, what was `measured` while it was written, and the row counts of its heaviest keys."""
+
+    rows: DataFrame
+    measured: dict[str, Any]
+    loads: dict[tuple[str, ...], dict[int, int]]
+
+    @classmethod
+    def of(cls, table: DataFrame, *keys: Names, **measures: Column) -> KeyedTable:
+        """Like `materialize_measured`; the same pass fills a frequent-items sketch for each of the join keys."""
+        partitions = shuffle_partitions(table.sparkSession)
+        observed = [tuple(as_names(key)) for key in keys if partitions <= MOST_OBSERVED_PARTITIONS]
+        # A sketch of m counters errs by under 3.5 / m of the rows: here, a quarter of the mean task's load.
+        sizes, hashes = (F.lit(4 * partitions), F.lit(14 * partitions)), (F.xxhash64(*key) for key in observed)
+        sketches = {f"_{n}": F.call_function("approx_top_k", hashed, *sizes) for n, hashed in enumerate(hashes)}
+        rows, measured = materialize_measured(table, **sketches, **measures)
+        return cls(rows, measured, {key: dict(measured.pop(name) or ()) for key, name in zip(observed, sketches)})
+
+    def plan(self, on: Names) -> ChunkPlan:
+        """Chunks of at most half the mean task's load. Only a key that was not observed needs a sample."""
+        names = as_names(on)
+        if tuple(names) not in self.loads:
+            return ChunkPlan.of(names, self.rows)
+        mean_load = self.measured["rows"] / shuffle_partitions(self.rows.sparkSession)
+        chunk_rows = max(LEAST_OBSERVED_CHUNK_ROWS, mean_load / 2)
+        heavy = {key: rows for key, rows in self.loads[tuple(names)].items() if rows > chunk_rows}
+        key_type = StructType([self.rows.schema[name] for name in names])
+        return ChunkPlan(key_type, {key: (math.ceil(rows / chunk_rows), 1) for key, rows in heavy.items()})
+
+    def join(self, right: DataFrame, on: Names, how: str = "inner") -> DataFrame:
+        """`chunked_join` with this table on the left."""
+        return chunked_join(self.rows, right, on, how, like=self)
+
+
 def chunked_join(
-    left: DataFrame, right: DataFrame, on: Names, how: str = "inner", *, like: DataFrame | None = None
+    left: DataFrame, right: DataFrame, on: Names, how: str = "inner", *, like: DataFrame | KeyedTable | None = None
 ) -> DataFrame:
     """Join a table whose keys may be heavy to one with few rows per key.
 
-    Heavy keys are looked for in `like`, if that is a cheaper table with about the same keys.
+    Heavy keys are looked for in `like`, if that is a cheaper table with about the same keys. If Spark
+    will broadcast the right side, no row of the left one moves, so none are looked for.
     """
-    return ChunkPlan.of(on, left if like is None else like).join(left, right, how)
+    if is_broadcast_unasked(right):
+        return left.join(right, as_names(on), how)
+    plan = like.plan(on) if isinstance(like, KeyedTable) else ChunkPlan.of(on, left if like is None else like)
+    return plan.join(left, right, how)
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, on: Names, *, like: DataFrame | None = None) -> DataFrame:
@@ -138,6 +191,11 @@ def many_to_many_join(left: DataFrame, right: DataFrame, on: Names, *, like: Dat
     return plan.join(left, right)
 
 
+def _affordable_tiles(table: DataFrame) -> int:
+    """With that many heavier keys before it, a key holds less than one tile's share of the work."""
+    return TILES_PER_PARTITION * shuffle_partitions(table.sparkSession)
+
+
 def _fewer_tiles(left: float, right: float, excess: float) -> tuple[int, int]:
     """Shrink a grid of tiles by the factor `excess`, keeping the tiles as square as possible."""
     tiles = math.ceil(left * right / excess)

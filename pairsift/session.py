@@ -36,6 +36,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def is_broadcast_unasked(table: DataFrame) -> bool:
+    """Whether the planner's size for a table without join hints is within the session's broadcast threshold."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def task_count(spark: SparkSession, work: int, least_per_task: int, most_per_task: int) -> int:
     """Tasks for `work` units: all cores if each gets enough to do, more if they would get too much."""
     busy_cores = min(spark.sparkContext.defaultParallelism, work // least_per_task)

@@ -82,6 +82,25 @@ def plan_of(table):
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def scanned(table):
+    """How many files and rows it takes to compute a plain scan."""
+    table.collect()
+    metrics = table._jdf.queryExecution().executedPlan().collectLeaves().head().metrics()
+    return metrics.apply("numFiles").value(), metrics.apply("numOutputRows").value()
+
+
+def recording(monkeypatch, owner, name):
+    """A list to which each result of a function is added from now on."""
+    results, function = [], getattr(owner, name)
+
+    def record(*args, **options):
+        results.append(function(*args, **options))
+        return results[-1]
+
+    monkeypatch.setattr(owner, name, record)
+    return results
+
+
 def rows_per_task(table):
     return [row["count"] for row in table.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
 
