@@ -31,6 +31,7 @@ from pairsift.operators.joins import MAX_BROADCAST_BYTES, lookup_join
 from pairsift.operators.keys import keep_last, reject_repeats
 from pairsift.operators.ordering import in_total_order
 from pairsift.operators.screening import Screening
+from pairsift.operators.skew import chunked_join
 from pairsift.sources import files
 from pairsift.sources.publish import publishing, read_published
 from pairsift.sources.scratch import materialize_counted, materialize_measured, scratch_scope
@@ -43,7 +44,7 @@ REPORT = "_report.json"
 _REPEATED_IDS_SCHEMA = "id BIGINT, student_lines BIGINT, score_lines BIGINT"
 _QUALIFIES = "payload IS NOT NULL"
 _IS_REPEATED = "greatest(student_lines, score_lines) > 1"
-_IS_ON_ROLL = f"NOT {_IS_REPEATED} AND student IS NOT NULL AND score IS NOT NULL"
+_IS_ON_ROLL = f"NOT {_IS_REPEATED} AND qualifying_lines = 2"
 
 
 @dataclass(frozen=True)
@@ -100,8 +101,8 @@ def run_paired_roll(
         if strict:
             reject_repeats(repeated)
         repeated.write.parquet(f"{draft}/{REPEATED_IDS}")
-        roll = in_total_order(notable.where(_IS_ON_ROLL), "id")
-        write_lines(roll, keyed_line("id", "score", "student"), draft)
+        roll = _with_payloads(notable.where(_IS_ON_ROLL).select("id"), parsed)
+        write_lines(in_total_order(roll, "id"), keyed_line("id", "score", "student"), draft)
 
         counts = {side: FileCounts(*read[side], kept=grouped.get[side] or 0) for side in read}
         report = RollReport(
@@ -114,24 +115,19 @@ def run_paired_roll(
 def pair_lines(
     students: DataFrame, scores: DataFrame, student_where: Condition, score_where: Condition
 ) -> DataFrame:
-    """(id, student_lines, score_lines, student, score): line counts, and a qualifying payload of each.
+    """(id, student_lines, score_lines, qualifying_lines): one aggregate pairs the files and finds repeated ids.
 
-    One aggregate both pairs the files and finds repeated ids. Each task first reduces an id's lines
-    to one row, so a hot id does no harm, and only qualifying lines take their text into the shuffle.
+    It holds nothing but counters, so it is a hash aggregate and no text enters its shuffle. Each task
+    first reduces an id's lines to one row, so a hot id does no harm.
     """
 
-    def tagged(lines: DataFrame, side: str, condition: Condition) -> DataFrame:
-        payload = F.when(as_condition(condition), F.col("payload"))
-        return lines.select("id", F.lit(True).alias(f"is_{side}"), payload.alias(side))
+    def tagged(lines: DataFrame, is_student: bool, condition: Condition) -> DataFrame:
+        return lines.select("id", F.lit(is_student).alias("is_student"), as_condition(condition).alias("qualifies"))
 
-    both = tagged(students, "student", student_where).unionByName(
-        tagged(scores, "score", score_where), allowMissingColumns=True
-    )
-    return both.groupBy("id").agg(
-        F.count("is_student").alias("student_lines"),
-        F.count("is_score").alias("score_lines"),
-        F.max("student").alias("student"),
-        F.max("score").alias("score"),
+    return tagged(students, True, student_where).union(tagged(scores, False, score_where)).groupBy("id").agg(
+        F.count_if("is_student").alias("student_lines"),
+        F.count_if(~F.col("is_student")).alias("score_lines"),
+        F.count_if("qualifies").alias("qualifying_lines"),
     )
 
 
@@ -202,6 +198,16 @@ def reconcile_rolls(spark: SparkSession, paired_folder: str, lookup_folder: str)
     return rows.join(repeated, "id", "left")
 
 
+def _with_payloads(ids: DataFrame, parsed: DataFrame) -> DataFrame:
+    """(id, student, score) for ids that have exactly one line in each file. Only these lines' text moves."""
+    lines = chunked_join(parsed.where(_QUALIFIES), ids, "id", "left_semi")
+    students, scores = (
+        lines.where(F.col("file_name") == name).select("id", F.col("payload").alias(side))
+        for side, name in (("student", STUDENT_FILE), ("score", SCORE_FILE))
+    )
+    return students.join(scores, "id")
+
+
 def _parse_once(
     parsed: DataFrame, draft: str, strict: bool, **wanted: Column
 ) -> tuple[DataFrame, dict[str, tuple[int, int]]]:

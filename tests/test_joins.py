@@ -4,11 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from pairsift import Screening, filtered_join, keep_first, keep_last, lookup_join, require_unique, screened_join
+from pairsift.jobs.honour_roll import pair_lines
+from pairsift.operators import skew
 from pairsift.operators.keys import RepeatedKeyError
-from pairsift.operators.skew import TILES_PER_PARTITION, ChunkPlan, chunked_join
+from pairsift.operators.skew import TILES_PER_PARTITION, ChunkPlan, KeyedTable, chunked_join
 from pairsift.plans.joins import filtered_key_join
 from pairsift.sources.tables import small_table
-from tests.support import bag, plan_of, rows_per_task
+from tests.support import bag, plan_of, recording, rows_per_task
 
 LEFT = [(key, value) for value, key in enumerate([1, 1, 2, 3, None, -4, 5, 5, 7920])]
 RIGHT = [(key, value) for value, key in enumerate([9, 1, 1, 2, None, -4, 5, 3])]
@@ -74,10 +76,31 @@ def test_chunked_join_equals_the_plain_join_even_across_key_types(spark, skewed,
     assert digest(plan.join(skewed, right, how)) == digest(skewed.join(right, "key", how))
 
 
-def test_heavy_keys_are_split_at_any_size_and_a_small_side_is_still_broadcast(spark, skewed):
-    small, large = (chunked_join(skewed, spark.range(rows).toDF("key"), "key", "left") for rows in (10, 10**9))
-    assert "BroadcastHashJoin" in plan_of(small) and "_tile" in plan_of(small)
-    assert "BroadcastHashJoin" not in plan_of(large) and "_tile" in plan_of(large)
+def test_heavy_keys_are_looked_for_and_split_exactly_if_the_join_shuffles(spark, skewed, monkeypatch):
+    samples = recording(monkeypatch, skew, "sample_rows")
+    small = chunked_join(skewed, spark.range(10).toDF("key"), "key", "left")
+    assert "BroadcastHashJoin" in plan_of(small) and "Exchange hash" not in plan_of(small) and not samples
+    large = chunked_join(skewed, spark.range(10**9).toDF("key"), "key", "left")
+    assert "BroadcastHashJoin" not in plan_of(large) and "_tile" in plan_of(large) and samples
+
+
+def test_a_stored_table_knows_the_keys_beyond_a_tasks_load_without_a_sample(spark, shuffled_joins, monkeypatch):
+    samples = recording(monkeypatch, skew, "sample_rows")
+    rows, right = spark.range(6000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id"), spark.range(9000).toDF("key")
+    stored = KeyedTable.of(rows, "key", "id", top=F.max("id"))
+    assert stored.measured == {"rows": 6000, "top": 5999} and not stored.plan("id").chunks
+    assert list(stored.plan("key").chunks.values()) == [(6, 1)]
+    joined = stored.join(right, "key")
+    assert digest(joined) == digest(rows) and max(rows_per_task(joined)) < 2000 and not samples
+
+    monkeypatch.setattr(skew, "MOST_OBSERVED_PARTITIONS", 4)
+    assert digest(KeyedTable.of(rows, "key").join(right, "key")) == digest(rows) and samples
+
+
+def test_lines_are_paired_by_counters_alone(spark):
+    lines = spark.range(4).selectExpr("id div 3 AS id", "string(id) AS payload")
+    paired = pair_lines(lines, lines, "payload > '0'", None)
+    assert "SortAggregate" not in plan_of(paired) and bag(paired) == bag([(0, 3, 3, 5), (1, 1, 1, 2)])
 
 
 def test_identical_rows_of_a_heavy_key_are_spread_over_tasks(spark, shuffled_joins):
