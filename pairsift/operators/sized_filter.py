@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pairsift.operators.joins import MAX_BROADCAST_BYTES, lookup_join
+from pairsift.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small, lookup_join
 from pairsift.operators.sketches import distinct_sketches
 from pairsift.operators.skew import chunked_join
 from pairsift.sources import files
@@ -123,10 +123,10 @@ class GroupFilters:
         return cls(**_load(spark, folder))
 
     def candidate_groups(self, table: DataFrame, key: str) -> DataFrame:
-        """Each row of `table` with every group that may hold its key."""
+        """Each row of `table` with every group that may hold its key. For few rows, no filter is shuffled."""
         sizes = F.explode(F.lit(self.block_counts).cast("array<bigint>"))
-        probes = _located(table.withColumn("_blocks", sizes), key, self.key_type)
-        met = probes.hint("merge").join(self.blocks, ["_blocks", "_block"])
+        probes, is_small = broadcast_if_small(_located(table.withColumn("_blocks", sizes), key, self.key_type))
+        met = (probes if is_small else probes.hint("merge")).join(self.blocks, ["_blocks", "_block"])
         return met.where(_all_bits_set()).select(*table.columns, self.group)
 
 
