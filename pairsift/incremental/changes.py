@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairsift.operators.keys import keep_last
-from pairsift.sources.scratch import materialize
+from pairsift.sources.scratch import materialize_counted
 from pairsift.sources.store import Store
 
 
@@ -20,8 +20,8 @@ def merge_newer(
     Returns the merged rows, with the row that each replaced in the struct `old`; that is null for
     a new key. The stored table is only scanned for the incoming keys, and is not rewritten.
     """
-    latest = materialize(keep_last(incoming, key, version))
+    latest, count = materialize_counted(keep_last(incoming, key, version))
     stored = store.lookup(table, latest)
     compared = latest.join(stored.select(*key, F.struct(*stored.columns).alias("old")), list(key), "left")
     is_newer = F.struct(*version) > F.struct(*[f"old.{name}" for name in version])
-    return store.merge(table, compared.where(F.col("old").isNull() | is_newer), key)
+    return store.merge(table, compared.where(F.col("old").isNull() | is_newer), key, expected_rows=count)

@@ -8,7 +8,7 @@ the old version, and readers never see a mixture. One writer at a time is expect
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from copy import deepcopy
 from typing import Any
@@ -20,7 +20,8 @@ from pyspark.sql.types import StructType
 from pairsift.functions.columns import Condition, Names, as_names, holds, union_all
 from pairsift.operators.keys import keep_last
 from pairsift.sources import files
-from pairsift.sources.scratch import write_measured
+from pairsift.sources.clustering import lookup_hashes, read_clustered, write_clustered
+from pairsift.sources.scratch import materialize_counted, write_measured
 
 MAX_CHANGE_FOLDERS = 8
 REWRITE_SHARE = 0.25
@@ -60,20 +61,27 @@ class Store:
         table = self._table(name)
         return sum(part["rows"] for part in [table["base"], *table["changes"]])
 
-    def read(self, name: str) -> DataFrame:
-        """The rows of a table. Later commits do not alter the returned DataFrame."""
-        table = self._table(name)
-        base = self._read_part(table["base"], StructType.fromJson(table["schema"]))
+    def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
+        """The rows of a table. Later commits do not alter the returned DataFrame.
+
+        With `near`, a clustered table may leave out rows whose clustering columns match no row of that.
+        """
+        table, hashes = self._table(name), None
+        schema = StructType.fromJson(table["schema"])
+        if near is not None and table.get("cluster_by"):
+            wanted = near.select([F.col(column).try_cast(schema[column].dataType) for column in table["cluster_by"]])
+            hashes = lookup_hashes(wanted, self.row_bound(name))
+        base = self._read_part(table["base"], schema, hashes)
         if not table["changes"]:
             return base
-        changes = self._net_changes(table)
+        changes = self._net_changes(table, hashes)
         untouched = base.join(changes, table["key"], "left_anti").select(base.columns)
         return untouched.unionByName(changes.where(~F.col(_DELETED)).drop(_DELETED))
 
     def lookup(self, name: str, wanted: DataFrame) -> DataFrame:
         """The rows of a table whose key is in `wanted`. For few keys the table is not shuffled."""
         key = self._table(name)["key"]
-        return self.read(name).join(wanted.select(key), key, "left_semi")
+        return self.read(name, near=wanted).join(wanted.select(key), key, "left_semi")
 
     @contextmanager
     def commit(self, **notes: Any) -> Iterator[None]:
@@ -102,32 +110,46 @@ class Store:
         self._require_commit()
         self._state["notes"].update(notes)
 
-    def replace(self, name: str, rows: DataFrame, key: Names) -> DataFrame:
-        """Store `rows`, which have one row per non-null key, as the whole table; return it."""
-        self._state["tables"][name] = {
-            "key": as_names(key),
-            "schema": rows.schema.jsonValue(),
-            "base": self._write_part(name, rows),
-            "changes": [],
-        }
+    def replace(
+        self, name: str, rows: DataFrame, key: Names, *, cluster_by: Names = (), expected_rows: int | None = None
+    ) -> DataFrame:
+        """Store `rows`, which have one row per non-null key, as the whole table; return it.
+
+        `cluster_by` names key columns that the table is looked up by (see `clustering`). That layout
+        needs about the number of rows, which takes a pass of its own unless it is given.
+        """
+        if not set(as_names(cluster_by)) <= set(as_names(key)):
+            raise ValueError(f"table {name} can only be clustered by columns of its key")
+        table = {"key": as_names(key), "cluster_by": as_names(cluster_by), "schema": rows.schema.jsonValue()}
+        base = self._write_part(name, table, rows, expected_rows)
+        self._state["tables"][name] = {**table, "base": base, "changes": []}
         return self.read(name)
 
-    def merge(self, name: str, rows: DataFrame, key: Names, *, delete_where: Condition = "false") -> DataFrame:
+    def merge(
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Names,
+        *,
+        delete_where: Condition = "false",
+        cluster_by: Names = (),
+        expected_rows: int | None = None,
+    ) -> DataFrame:
         """Insert or replace `rows` by key, except that those meeting `delete_where` delete theirs.
 
         There must be one row per key. Returns the rows as written, including any columns that the
-        table lacks. A table that does not exist yet is created from the rows that are no deletes.
+        table lacks. A table that does not exist yet is created, as by `replace`, from the rows that are no deletes.
         """
         deleted = holds(delete_where)
         if not self.has(name):
-            return self.replace(name, rows.where(~deleted), key)
+            return self.replace(name, rows.where(~deleted), key, cluster_by=cluster_by, expected_rows=expected_rows)
         table = self._table(name)
         if as_names(key) != table["key"]:
             raise ValueError(f"table {name} has the key {table['key']}, not {key}")
-        schema = StructType.fromJson(table["schema"])
+        schema = StructType.fromJson(table["schema"]).toNullable()
         typed = {column.name: F.col(column.name).cast(column.dataType) for column in schema}
         changes = rows.withColumns({**typed, _DELETED: deleted})
-        part = self._write_part(name, changes)
+        part = self._write_part(name, table, changes, expected_rows)
         if part["rows"]:
             table["changes"].append(part)
         if len(table["changes"]) > MAX_CHANGE_FOLDERS:
@@ -150,9 +172,9 @@ class Store:
             raise FileNotFoundError(f"{self.folder} holds no table {name}")
         return self._state["tables"][name]
 
-    def _net_changes(self, table: dict[str, Any]) -> DataFrame:
+    def _net_changes(self, table: dict[str, Any], hashes: Sequence[int] | None = None) -> DataFrame:
         schema = StructType.fromJson(table["schema"]).add(_DELETED, "boolean")
-        parts = [self._read_part(part, schema) for part in table["changes"]]
+        parts = [self._read_part(part, schema, hashes) for part in table["changes"]]
         if len(parts) == 1:
             return parts[0]
         numbered = union_all(part.withColumn("_merge", F.lit(n)) for n, part in enumerate(parts))
@@ -161,19 +183,27 @@ class Store:
     def _compact(self, name: str) -> None:
         """Fold the change folders into one, or into the base once they are a fair share of it."""
         table = self._table(name)
-        if sum(part["rows"] for part in table["changes"]) > REWRITE_SHARE * table["base"]["rows"]:
-            self.replace(name, self.read(name), table["key"])
+        changed = sum(part["rows"] for part in table["changes"])
+        if changed > REWRITE_SHARE * table["base"]["rows"]:
+            table.update(base=self._write_part(name, table, self.read(name), self.row_bound(name)), changes=[])
         else:
-            table["changes"] = [self._write_part(name, self._net_changes(table))]
+            table["changes"] = [self._write_part(name, table, self._net_changes(table), changed)]
 
-    def _read_part(self, part: dict[str, Any], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{part['folder']}")
+    def _read_part(self, part: dict[str, Any], schema: StructType, hashes: Sequence[int] | None = None) -> DataFrame:
+        folder = f"{self.folder}/{part['folder']}"
+        if "shift" in part:
+            return read_clustered(self.spark, folder, schema, part["shift"], hashes)
+        return self.spark.read.schema(schema).parquet(folder)
 
-    def _write_part(self, name: str, rows: DataFrame) -> dict[str, Any]:
+    def _write_part(self, name: str, table: dict[str, Any], rows: DataFrame, expected: int | None) -> dict[str, Any]:
         self._require_commit()
         folder = files.unused_path("data", name)
-        _, measured = write_measured(rows, f"{self.folder}/{folder}")
-        return {"folder": folder, "rows": measured["rows"]}
+        if not table.get("cluster_by"):
+            return {"folder": folder, "rows": write_measured(rows, f"{self.folder}/{folder}")[1]["rows"]}
+        if expected is None:
+            rows, expected = materialize_counted(rows)
+        count, shift = write_clustered(rows, f"{self.folder}/{folder}", table["cluster_by"], expected)
+        return {"folder": folder, "rows": count, "shift": shift}
 
     def _write_version(self) -> None:
         self._state["version"] += 1
