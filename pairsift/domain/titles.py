@@ -77,11 +77,12 @@ def match_titles(
     return near_titles(lines, nearness, scheme).where(IS_MATCH)
 
 
-def matches_involving(fresh: TextIndex, listed: TextIndex) -> DataFrame:
-    """(x, y, distance) for each match of a fresh title with a listed one; both are blocked by side.
+def facing(titles: TextIndex) -> TextIndex:
+    """Titles blocked by side, relabelled so that each meets those of the other side."""
+    return titles.map_tables(lambda rows: rows.withColumn("side", F.expr("if(side = 'X', 'Y', 'X')")))
 
-    If `listed` includes the fresh titles, matches among those are found too, and reported once.
-    """
-    facing = fresh.map_tables(lambda rows: rows.withColumn("side", F.expr("if(side = 'X', 'Y', 'X')")))
-    pairs = near_pairs(facing, listed).where(IS_MATCH)
-    return pairs.selectExpr("if(side = 'Y', x, y) AS x", "if(side = 'Y', y, x) AS y", "distance").distinct()
+
+def as_matches(pairs: DataFrame, *keep: str) -> DataFrame:
+    """(x, y, distance, *keep) for the matches among the near pairs of `facing` titles with listed ones."""
+    ends = "if(side = 'Y', x, y) AS x", "if(side = 'Y', y, x) AS y"
+    return pairs.where(IS_MATCH).selectExpr(*ends, "distance", *keep)

@@ -5,28 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairsift.domain.titles import (
-    IS_MATCH,
-    entry_grams,
-    matches_involving,
-    sided_titles,
-    split_sides,
-    title_entries,
-)
+from pairsift.domain.titles import IS_MATCH, as_matches, entry_grams, facing, sided_titles, title_entries
 from pairsift.functions.columns import holds
 from pairsift.incremental.changes import merge_newer
+from pairsift.incremental.index import StoredIndex
 from pairsift.operators.distance import DEFAULT_NEARNESS
-from pairsift.operators.signatures import CoveringScheme
 from pairsift.operators.similarity import near_pairs
-from pairsift.operators.skew import chunked_join
-from pairsift.operators.text_index import Extent, TextIndex
+from pairsift.operators.text_index import TextIndex
 from pairsift.sources.scratch import scratch_folder
 from pairsift.sources.store import Store
 from pairsift.sources.tables import read_table
 
 _ENTRY_KEY = ["side", "entry"]
 _GRAM_KEY = [*_ENTRY_KEY, "gram"]
-_SIGNATURE_KEY = ["side", "handle", "signature"]
 _PAIR_KEY = ["x", "y"]
 
 
@@ -57,56 +48,39 @@ class TitleMatches:
     """The matches (x, y, distance) of the present titles.
 
     The titles' signatures are stored too. An update signs only the changed titles and compares only
-    pairs with an added one; a removed title's matches are simply looked up.
+    pairs with one of them. It reads no table whole, so its cost follows the changes and not the lists.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.store = Store(spark, folder)
+        self._index = StoredIndex(self.store, ["side"])
 
     def create(self, lines: DataFrame) -> None:
         """Match the lists as they are now. Their size settles the signature scheme for good."""
         with self.store.first_commit():
-            index = TextIndex.fitted(_store_entries(self.store, lines), "entry", DEFAULT_NEARNESS, ["side"])
-            self.store.note(depth=index.scheme.depth, extent=list(index.extent))
-            index = index.with_signatures(self.store.replace("signatures", index.signatures(), _SIGNATURE_KEY))
+            entries = _store_entries(self.store, lines)
+            index = self._index.create(TextIndex.fitted(entries, "entry", DEFAULT_NEARNESS, ["side"]))
             matches = near_pairs(index.only("side", "X"), index.only("side", "Y")).where(IS_MATCH)
             self.store.replace("matches", matches.select(*_PAIR_KEY, "distance"), _PAIR_KEY)
 
     def apply(self, changes: DataFrame) -> DataFrame:
-        """Merge list changes; return the matches concerned, with `status` `added` or `removed`."""
+        """Merge list changes; return the matches concerned, with `status` `added` or `removed`.
+
+        An added and a removed title were never listed together, so a pair of such two is neither.
+        """
         with self.store.commit():
-            flipped = _merge_changes(self.store, changes)
-            signed = TextIndex.of(flipped, "entry", self._scheme(), ["side", "present"])
-            signed = signed.with_signatures(
-                self.store.merge("signatures", signed.signatures(), _SIGNATURE_KEY, delete_where="NOT present")
-            )
-            self.store.note(extent=list(signed.extent.plus(Extent(*self.store.notes["extent"]))))
-
-            added = matches_involving(signed.only("present", True), self._listed())
-            removed = self._matches_of(flipped.where("NOT present"))
-            altered = added.selectExpr("*", "'added' AS status").union(removed.selectExpr("*", "'removed'"))
+            changed = self._index.update(_merge_changes(self.store, changes).withColumnRenamed("entry", "text"))
+            removed = changed.map_tables(lambda rows: rows.where("NOT present"))
+            found = as_matches(self._index.near(facing(changed), besides=removed), "x_present")
+            pairs = found.groupBy(*_PAIR_KEY, "distance").agg(F.avg(F.col("x_present").cast("int")).alias("added"))
+            status = F.expr("CASE added WHEN 1 THEN 'added' WHEN 0 THEN 'removed' END")
+            altered = pairs.withColumn("status", status).drop("added").where("status IS NOT NULL")
             return self.store.merge("matches", altered, _PAIR_KEY, delete_where="status = 'removed'")
 
     def read(self) -> DataFrame:
         """The matches."""
         return self.store.read("matches")
 
-    def _scheme(self) -> CoveringScheme:
-        return CoveringScheme(DEFAULT_NEARNESS, self.store.notes["depth"])
-
-    def _listed(self) -> TextIndex:
-        texts = self.store.read("entries").where("present").selectExpr("side", "entry AS text")
-        extent = Extent(*self.store.notes["extent"])
-        return TextIndex(self._scheme(), texts, extent, ("side",), self.store.read("signatures"))
-
-    def _matches_of(self, entries: DataFrame) -> DataFrame:
-        matches = self.read()
-        of_x, of_y = (
-            chunked_join(matches, side.select(F.col("entry").alias(end)), end, "left_semi")
-            for end, side in zip(_PAIR_KEY, split_sides(entries), strict=True)
-        )
-        return of_x.unionByName(of_y).distinct()
-
 
 def gram_index_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The rows that the list changes insert into the stored gram index and delete from it."""
@@ -129,7 +103,7 @@ def title_match_refresh(spark: SparkSession, data_dir: str, output: str | None =
 def _store_entries(store: Store, lines: DataFrame) -> DataFrame:
     unchanged = "cast(NULL AS TIMESTAMP_NTZ) AS changed_at", "cast(NULL AS BIGINT) AS change_id"
     entries = title_entries(lines).selectExpr(*_ENTRY_KEY, "true AS present", *unchanged)
-    return store.replace("entries", entries, _ENTRY_KEY).select(_ENTRY_KEY)
+    return store.replace("entries", entries, _ENTRY_KEY, cluster_by=_ENTRY_KEY).select(_ENTRY_KEY)
 
 
 def _merge_changes(store: Store, changes: DataFrame) -> DataFrame:

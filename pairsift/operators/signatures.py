@@ -2,8 +2,8 @@
 
 Joining on the grams themselves, even on each text's rarest ones, is quadratic: there are only so
 many short grams, so every gram's list grows with the data. A signature hashes many grams at once,
-which keeps the lists short at any size. It depends on its own text alone, needing no gram
-statistics, so stored signatures stay valid while texts come and go.
+which keeps the lists short at any size. It depends only on its own text and the scheme, so stored
+signatures stay valid while texts come and go.
 
 A bag is treated as a set of tokens (see `gram_tokens`). `sign` maps rows (*keys, text) to rows of
 
@@ -17,8 +17,8 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -37,8 +37,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAX_BAG_SIZE = 2**31 - 1
 # Two unrelated texts of n grams each are taken to differ in about 1.5 n of them.
 UNRELATED_DIFFERENCE = 1.5
-# No scheme is even tried under which unrelated texts would make lists longer than this.
-TOLERATED_CHANCE_MEETINGS = 100
+# One in so many units of capacity is kept spare, so that long texts must share many signatures.
+SPARE_EVERY = 24
+# That leaves room to lose one signature in so many without losing a pair.
+FORGIVEN_EVERY = 64
 
 _SIGNED = "size INT, sketch BIGINT, home BOOLEAN, capacity BIGINT, signatures ARRAY<BIGINT>"
 
@@ -86,14 +88,12 @@ class CoveringScheme:
 
     DEPTHS = range(2, 10)
     LEVEL_GROWTH = 1.4
-    # One in so many units of capacity is kept spare, so that long texts must share many signatures.
-    SPARE_EVERY = 24
 
     @classmethod
     def fitted(cls, nearness: Nearness, texts: int) -> CoveringScheme:
-        """The shallowest scheme whose lists stay short when a side has this many texts."""
+        """The shallowest scheme under which a signature meets less than one of so many unrelated texts."""
         differing_share = float(2 * nearness.max_distance / (2 - nearness.max_distance))
-        needed = math.log(max(1, texts / TOLERATED_CHANCE_MEETINGS)) / UNRELATED_DIFFERENCE
+        needed = math.log(max(1, texts)) / UNRELATED_DIFFERENCE
         for depth in cls.DEPTHS:
             selected_per_difference = depth * 2 ** (depth - 1) / (2**depth - 1)
             if selected_per_difference >= needed * differing_share:
@@ -115,7 +115,7 @@ class CoveringScheme:
             parts = math.ceil(capacity / self.depth)
             bits = math.ceil(capacity / parts)
             capacity = parts * bits
-            usable = capacity - capacity // self.SPARE_EVERY
+            usable = capacity - capacity // SPARE_EVERY
             largest = math.ceil(usable * (2 - threshold) / (2 * threshold)) - 1
             if largest >= home_from:
                 smallest = math.ceil(home_from * (1 - threshold))
@@ -129,21 +129,74 @@ class CoveringScheme:
 
         A bag uses only as much of a level's capacity as its largest partner there needs.
         """
-        levels, depth, spare_every = np.array(self.levels()), self.depth, self.SPARE_EVERY
-        top, bottom = self.nearness.max_distance.as_integer_ratio()
+        levels, depth, ratio = np.array(self.levels()), self.depth, self.nearness.max_distance.as_integer_ratio()
 
         def sign_bags(bags: GramTokens) -> Signed:
-            text, level = np.nonzero((bags.sizes[:, None] >= levels[:, 0]) & (bags.sizes[:, None] <= levels[:, 2]))
-            size, (_, home_from, largest, parts, bits) = bags.sizes[text], levels[level].T
-            largest_partner = np.minimum(largest, size * bottom // (bottom - top))
-            needed = 1 + (size + largest_partner) * top // (2 * bottom - top)
-            capacity = np.minimum(parts * bits, needed * (spare_every + 1) // spare_every)
-
+            text, home, capacity, parts, bits = _placed(bags, levels, *ratio)
             selections = _selections(bags, text, parts, bits, depth)
             owner, part = unrolled(parts)
             row, mask = unrolled((1 << np.clip(capacity[owner] - part * bits[owner], 0, bits[owner])) - 1)
             signatures = hashed(hashed(parts[owner], bits[owner], part)[row], mask, selections[row, mask + 1])
-            return Signed(text, size >= home_from, capacity, np.bincount(owner[row]), signatures)
+            return Signed(text, home, capacity, np.bincount(owner[row]), signatures)
+
+        return sign_bags
+
+
+@dataclass(frozen=True)
+class PrefixScheme:
+    """Exact signatures for long texts: little more than one per allowed difference, which is the fewest possible.
+
+    Tokens are hashed into somewhat more parts than near bags can have differences, and each part is
+    a signature. A difference spoils only one, so if all texts put their parts in the same order, near
+    ones share a signature among the first few beyond that number (the prefix filter of Chaudhuri,
+    Ganti and Kaushik, ICDE 2006). Parts go by the summed `rarities` of their tokens, which leaves out
+    the empty ones and those of common grams, on which unrelated texts would meet.
+    """
+
+    nearness: Nearness
+    rarities: bytes = field(default=b"\1", repr=False)
+
+    LEVEL_GROWTH = 1.5
+    PARTS_PER_DIFFERENCE = 1.1
+    RARITY_SLOTS = 2**19
+
+    @classmethod
+    def fitted(cls, nearness: Nearness, sample: Sequence[str]) -> PrefixScheme:
+        """Rate the tokens by the share of the sample's texts that have them. Any sample gives the same pairs."""
+        if not sample:
+            return cls(nearness)
+        slots = GramTokens.of(sample, nearness.q).tokens % cls.RARITY_SLOTS
+        holders = np.bincount(slots.view(np.int64), minlength=cls.RARITY_SLOTS)
+        return cls(nearness, (16 * np.log((len(sample) + 1) / (holders + 0.5))).clip(1, 255).astype(np.uint8).tobytes())
+
+    def stricter(self) -> CoveringScheme:
+        """The first covering scheme that is clearly more selective."""
+        return CoveringScheme(self.nearness, depth=3)
+
+    def levels(self) -> list[Level]:
+        """As for a `CoveringScheme`. Wider ranges would mean fewer signatures, but emptier parts."""
+        threshold, levels, home_from = self.nearness.max_distance, [], 1
+        while home_from <= MAX_BAG_SIZE:
+            largest = min(MAX_BAG_SIZE, int(home_from * self.LEVEL_GROWTH))
+            parts = int((1 + 2 * largest * threshold // (2 - threshold)) * self.PARTS_PER_DIFFERENCE)
+            levels.append(Level(math.ceil(home_from * (1 - threshold)), home_from, largest, parts, 1))
+            home_from = largest + 1
+        return levels
+
+    def signer(self) -> Signer:
+        """Signs each bag with its rarest parts, on every level where it can have a partner."""
+        levels, ratio = np.array(self.levels()), self.nearness.max_distance.as_integer_ratio()
+        rarities = np.frombuffer(self.rarities, np.uint8)
+
+        def sign_bags(bags: GramTokens) -> Signed:
+            text, home, capacity, parts, _ = _placed(bags, levels, *ratio)
+            tokens, _, row = _dealt(bags, text, parts)
+            sums = np.zeros(parts.sum(), np.uint64)
+            np.add.at(sums, row, tokens)
+            rarity = np.bincount(row, rarities[tokens.view(np.int64) & len(rarities) - 1], len(sums)).astype(np.int64)
+            owner, part = unrolled(parts)
+            first = np.argsort((owner << 40) - rarity, kind="stable")[part < capacity[owner]]
+            return Signed(text, home, capacity, capacity, hashed(parts[owner[first]], part[first], sums[first]))
 
         return sign_bags
 
@@ -172,6 +225,9 @@ class MinHashScheme:
         band_miss = 1 - float(1 - self.nearness.max_distance) ** self.width
         return math.ceil(math.log(self.miss_rate, band_miss)) if band_miss else 1
 
+    def stricter(self) -> None:
+        """There is none: it would find other pairs, and the result would depend on the other texts."""
+
     def signer(self) -> Signer:
         """Signs each bag once per band."""
         orderings = hashed(np.arange(self.bands * self.width)).reshape(self.bands, self.width) | 1
@@ -185,7 +241,7 @@ class MinHashScheme:
         return sign_bags
 
 
-Scheme = CoveringScheme | MinHashScheme
+Scheme = CoveringScheme | PrefixScheme | MinHashScheme
 
 
 def sign(texts: DataFrame, keys: list[str], scheme: Scheme) -> DataFrame:
@@ -206,12 +262,26 @@ def sign(texts: DataFrame, keys: list[str], scheme: Scheme) -> DataFrame:
     return signed.select(*keys, "size", F.explode("signatures").alias("signature"), "sketch", "home", "capacity")
 
 
-def _selections(bags: GramTokens, text: np.ndarray, parts: np.ndarray, bits: np.ndarray, depth: int) -> np.ndarray:
-    """One row per part of each listed text, whose column m is twice the sum of the tokens that mask m selects."""
+def _placed(bags: GramTokens, levels: np.ndarray, top: int, bottom: int) -> tuple[np.ndarray, ...]:
+    """(text, home, capacity, parts, bits) for each bag on each of its levels, at the distance `top / bottom`."""
+    text, level = np.nonzero((bags.sizes[:, None] >= levels[:, 0]) & (bags.sizes[:, None] <= levels[:, 2]))
+    size, (_, home_from, largest, parts, bits) = bags.sizes[text], levels[level].T
+    largest_partner = np.minimum(largest, size * bottom // (bottom - top))
+    needed = 1 + (size + largest_partner) * top // (2 * bottom - top)
+    return text, size >= home_from, np.minimum(parts * bits, needed * (SPARE_EVERY + 1) // SPARE_EVERY), parts, bits
+
+
+def _dealt(bags: GramTokens, text: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The tokens of the listed texts, each with its text's place in the list and its part's among all parts."""
     sizes = bags.sizes[text]
     owner, place = unrolled(sizes)
     tokens = bags.tokens[bags.starts[text].repeat(sizes) + place]
-    row = (parts.cumsum() - parts).repeat(sizes) + ((tokens >> 33).view(np.int64) * parts[owner] >> 31)
+    return tokens, owner, (parts.cumsum() - parts).repeat(sizes) + ((tokens >> 33).view(np.int64) * parts[owner] >> 31)
+
+
+def _selections(bags: GramTokens, text: np.ndarray, parts: np.ndarray, bits: np.ndarray, depth: int) -> np.ndarray:
+    """One row per part of each listed text, whose column m is twice the sum of the tokens that mask m selects."""
+    tokens, owner, row = _dealt(bags, text, parts)
     vector = 1 + ((tokens & 0xFFFF).view(np.int64) * ((1 << bits) - 1)[owner] >> 16)
     sums = np.zeros((parts.sum(), 1 << depth), np.uint64)
     np.add.at(sums.reshape(-1), row << depth | vector, tokens)

@@ -2,7 +2,7 @@
 
 1. Equal texts are collapsed, so a text costs the same however often it is repeated.
 2. Each text gets signatures (see `signatures`), and the two sides are equi-joined on them.
-   Only a 64-bit handle stands for the text here.
+   Only a 64-bit handle stands for the text here. Crowded lists take further `rounds`.
 3. Sizes, sketches and the number of shared signatures rule out chance meetings.
 4. The remaining candidates fetch their texts, and their exact distance decides.
 
@@ -20,12 +20,16 @@ from pairsift.functions.columns import union_all
 from pairsift.operators.distance import DEFAULT_NEARNESS, Nearness, with_distance_in_batches
 from pairsift.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small
 from pairsift.operators.keys import keep_first
+from pairsift.operators.rounds import Round, join_rounds
 from pairsift.operators.signatures import Scheme
 from pairsift.operators.sized_filter import SizedFilter
-from pairsift.operators.skew import ChunkPlan, many_to_many_join
-from pairsift.operators.text_index import TextIndex, index_sides
+from pairsift.operators.skew import KeyedTable, chunked_join, many_to_many_join
+from pairsift.operators.text_index import TextIndex, handle_of, index_sides
+from pairsift.session import is_broadcast_unasked, task_count
 from pairsift.sources.scratch import materialize, scratch_folder
 
+LEAST_GRAMS_PER_TASK = 200_000
+MOST_GRAMS_PER_TASK = 16_000_000
 # A side is measured for a broadcast or a filter if it has few characters, and several times fewer than the other.
 FEW_CHARACTERS = 64_000_000
 LOPSIDED = 5
@@ -71,36 +75,48 @@ def similarity_self_join(
 
 def near_pairs(left: TextIndex, right: TextIndex | None = None) -> DataFrame:
     """The near pairs between two indexes, or those within one, as `similarity_join` gives them."""
-    nearness = left.scheme.nearness
-    # Candidates are few bytes but much work, and one text may be in very many of them.
-    tasks = max(left.tasks, (right or left).tasks)
-    candidates = candidate_pairs(left, right).repartition(tasks, *HANDLES).drop(*HANDLES)
-    return with_distance_in_batches(candidates, nearness.q).where(nearness.accepts())
+    right = right or left
+    pairs = candidate_handles(left, right)
+    return verified(with_texts(pairs, left, right), pairs, left.scheme.nearness)
 
 
 def candidate_pairs(left: TextIndex, right: TextIndex | None = None) -> DataFrame:
-    """Distinct pairs (*HANDLES, *block, x, y) that the signatures cannot rule out.
+    """Distinct pairs (*HANDLES, *block, x, y) that the signatures cannot rule out."""
+    return with_texts(candidate_handles(left, right or left), left, right or left)
 
-    A text with very many candidates is fetched for them in chunks.
-    """
-    right = right or left
-    block = list(left.block)
+
+def candidate_handles(left: TextIndex, right: TextIndex) -> KeyedTable:
+    """The `HANDLES` of those pairs, with the `grams` that it takes to verify them all."""
     if left.scheme != right.scheme or left.block_types != right.block_types:
         raise ValueError("both sides of a similarity join need the same scheme and block columns")
-
     allowed = left.scheme.nearness.allowed_differences("x_size", "y_size")
     known_differences = "greatest(abs(x_size - y_size), bit_count(x_sketch ^ y_sketch))"
     plausible = signature_meetings(left, right).where(f"(x_home OR y_home) AND {known_differences} <= {allowed}")
-    enough = F.expr(f"count(*) >= min(least(x_capacity, y_capacity) - {allowed}) AS enough")
-    pairs = materialize(plausible.groupBy(*HANDLES).agg(enough).where("enough").drop("enough"))
+    counted = plausible.groupBy(*HANDLES).agg(
+        F.expr(f"count(*) >= min(least(x_capacity, y_capacity) - forgiven - {allowed}) AS enough"),
+        F.expr("max(bigint(x_size) + y_size) AS grams"),
+    )
+    return KeyedTable.of(counted.where("enough").drop("enough"), *HANDLES, grams=F.zeroifnull(F.sum("grams")))
+
 
-    hubs = ChunkPlan.of("handle", pairs.select(F.explode(F.array(*HANDLES)).alias("handle")))
+def with_texts(pairs: KeyedTable, left: TextIndex, right: TextIndex) -> DataFrame:
+    """Fetch the texts of `candidate_handles`. One with very many candidates is fetched for them in chunks."""
+    handles = fetched = pairs.rows.select(*HANDLES)
     for side, index in ("x", left), ("y", right):
-        fetched = hubs.join(pairs.withColumn("handle", F.col(f"{side}_handle")), _texts(index, side))
-        pairs = fetched.drop("handle")
-    for name in block:
-        pairs = pairs.where(F.col(f"x_{name}") == F.col(f"y_{name}")).drop(f"y_{name}")
-    return pairs.withColumnsRenamed({f"x_{name}": name for name in block})
+        texts, handle = _texts(index, side), f"{side}_handle"
+        if is_broadcast_unasked(handles) and not is_broadcast_unasked(texts):
+            texts = texts.join(handles.select(handle), handle, "left_semi")
+        fetched = chunked_join(fetched, texts, handle, like=pairs)
+    for name in left.block:
+        fetched = fetched.where(F.col(f"x_{name}") == F.col(f"y_{name}")).drop(f"y_{name}")
+    return fetched.withColumnsRenamed({f"x_{name}": name for name in left.block})
+
+
+def verified(candidates: DataFrame, pairs: KeyedTable, nearness: Nearness) -> DataFrame:
+    """The near ones of the candidates `with_texts`. They are few bytes but much work, so they are dealt out anew."""
+    tasks = task_count(candidates.sparkSession, pairs.measured["grams"], LEAST_GRAMS_PER_TASK, MOST_GRAMS_PER_TASK)
+    dealt = candidates.repartition(tasks, *HANDLES).drop(*HANDLES)
+    return with_distance_in_batches(dealt, nearness.q).where(nearness.accepts())
 
 
 def attach_rows(pairs: DataFrame, x_rows: DataFrame, y_rows: DataFrame, block: Sequence[str] = ()) -> DataFrame:
@@ -120,31 +136,33 @@ def nearest_partner(pairs: DataFrame) -> DataFrame:
 
 
 def signature_meetings(left: TextIndex, right: TextIndex) -> DataFrame:
-    """One row for each signature that a left and a right text share.
+    """One row for each signature that a left and a right text share in one of the join's rounds."""
+    return union_all(map(_meetings, join_rounds(left, right)))
+
+
+def _meetings(join: Round) -> DataFrame:
+    """Signatures that very many texts have, such as those of a hub's partners, are joined in chunks.
 
-    Signatures that very many texts have, such as those of a long common ending, are joined in chunks.
     Within one index both sides are the same plan, which Spark computes and shuffles only once.
     """
+    left, right = join.left, join.right
     if right is left:
-        x_signed = y_signed = _within_blocks(left.signatures(), left).hint("merge")
+        x_signed = y_signed = join.joined_signatures(left).hint("merge")
     elif left.extent.characters <= right.extent.characters:
-        x_signed, y_signed = _joinable(left, right)
+        x_signed, y_signed = _joinable(join, left, right)
     else:
-        y_signed, x_signed = _joinable(right, left)
-    x_sample = _within_blocks(left.sampled_signatures(), left)
-    y_sample = x_sample if right is left else _within_blocks(right.sampled_signatures(), right)
-    plan = ChunkPlan.from_samples("signature", x_sample, y_sample)
-    met = plan.join(_prefixed(x_signed, "x", ["signature"]), _prefixed(y_signed, "y", ["signature"]))
-    return met.where("x_handle < y_handle") if right is left else met
+        y_signed, x_signed = _joinable(join, right, left)
+    met = join.plan.join(_prefixed(x_signed, "x", ["signature"]), _prefixed(y_signed, "y", ["signature"]))
+    return (met.where("x_handle < y_handle") if right is left else met).withColumn("forgiven", join.forgiven())
 
 
-def _joinable(smaller: TextIndex, larger: TextIndex) -> tuple[DataFrame, DataFrame]:
+def _joinable(join: Round, smaller: TextIndex, larger: TextIndex) -> tuple[DataFrame, DataFrame]:
     """Both sides' signatures with join hints: the planner cannot foresee how many rows signing makes.
 
     A far smaller side, such as a batch that meets a stored list, is broadcast if it fits. Failing that,
     a filter of it keeps the other side's partnerless signatures out of the shuffle.
     """
-    few, many = (_within_blocks(side.signatures(), side) for side in (smaller, larger))
+    few, many = map(join.joined_signatures, (smaller, larger))
     if smaller.extent.characters < min(FEW_CHARACTERS, larger.extent.characters / LOPSIDED):
         few, is_small = broadcast_if_small(few, MAX_BROADCAST_BYTES)
         if is_small:
@@ -154,19 +172,9 @@ def _joinable(smaller: TextIndex, larger: TextIndex) -> tuple[DataFrame, DataFra
     return few.hint("merge"), many.hint("merge")
 
 
-def _within_blocks(rows: DataFrame, index: TextIndex) -> DataFrame:
-    """Hash the block into signatures and handles, so that the large join is on one narrow key."""
-    if not index.block:
-        return rows
-    hashed = {name: F.xxhash64(name, *index.block) for name in ("signature", "handle")}
-    return rows.withColumns(hashed).drop(*index.block)
-
-
 def _texts(index: TextIndex, side: str) -> DataFrame:
     """Texts by handle. Those whose handles collide merely bring each other along as candidates."""
-    handle = F.xxhash64(F.xxhash64("text"), *index.block) if index.block else F.xxhash64("text")
-    texts = index.texts.withColumn("handle", handle).withColumnRenamed("text", side)
-    return _prefixed(texts, side, [side, "handle"])
+    return _prefixed(index.texts.select("*", handle_of(index.block)).withColumnRenamed("text", side), side, [side])
 
 
 def _prefixed(table: DataFrame, side: str, shared: list[str]) -> DataFrame:

@@ -9,19 +9,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairsift.functions.columns import Condition, as_condition, union_all
+from pairsift.functions.columns import Condition, as_condition
 from pairsift.operators.distance import Nearness
-from pairsift.operators.signatures import CoveringScheme, Scheme, sign
-from pairsift.operators.skew import sample_rows
-from pairsift.session import task_count
+from pairsift.operators.signatures import CoveringScheme, PrefixScheme, Scheme, sign
 from pairsift.sources.scratch import materialize_measured
 
-LEAST_GRAMS_PER_TASK = 20_000
-MOST_GRAMS_PER_TASK = 4_000_000
-# A scheme is tried on this share of each side's texts, plus about this many characters of them.
-TRIAL_SHARE, TRIAL_CHARACTERS = 0.005, 60_000
-
-SIGNATURE_SCHEMA = "handle BIGINT, size INT, signature BIGINT, sketch BIGINT, home BOOLEAN, capacity BIGINT"
+# Grams are rated on about so many texts, and on at most so many characters of each.
+RATED_TEXTS, RATED_CHARACTERS = 400, 20_000
 
 
 class Extent(NamedTuple):
@@ -69,16 +63,10 @@ class TextIndex:
     def fitted(
         cls, table: DataFrame, text: str, nearness: Nearness, block: Sequence[str] = (), **summaries: Column
     ) -> TextIndex:
-        """Like `of`, under the exact scheme that suits the texts."""
+        """Like `of`, under the covering scheme that suits the number of texts."""
         index = cls.of(table, text, CoveringScheme(nearness), block, **summaries)
         return index.under(suitable_scheme(index, index))
 
-    @property
-    def tasks(self) -> int:
-        """How many tasks should share the work on this side's grams."""
-        spark = self.texts.sparkSession
-        return task_count(spark, self.extent.characters, LEAST_GRAMS_PER_TASK, MOST_GRAMS_PER_TASK)
-
     @property
     def block_types(self) -> list[tuple[str, str]]:
         """The names and types of the block columns."""
@@ -86,21 +74,32 @@ class TextIndex:
         return [(name, types[name]) for name in self.block]
 
     def signatures(self) -> DataFrame:
-        """The rows (*block, *SIGNATURE_SCHEMA); computed from the texts unless they are known."""
+        """The rows that `sign` gives for the keys (*block, handle); computed from the texts unless they are known."""
         if self.known_signatures is not None:
             return self.known_signatures
         return sign(self.texts.withColumn("handle", F.xxhash64("text")), [*self.block, "handle"], self.scheme)
 
-    def sampled_signatures(self, seed: int = 1) -> DataFrame:
-        """The share of the signatures that `ChunkPlan.from_samples` expects, without computing all."""
-        if self.known_signatures is not None:
-            return sample_rows(self.known_signatures, seed)
-        return replace(self, texts=sample_rows(self.texts, seed)).signatures()
+    def keyed_signatures(self) -> DataFrame:
+        """The signatures with the block hashed into `signature` and `handle`, so that joins have one narrow key."""
+        hashed = {name: F.xxhash64(name, *self.block) for name in ("signature", "handle")}
+        return self.signatures().withColumns(hashed).drop(*self.block) if self.block else self.signatures()
+
+    def sample(self, rate: float, seed: int, beyond: float = 0.0) -> TextIndex:
+        """About this share of the texts, less those of the smaller share `beyond`, in any order and partitioning."""
+
+        def is_chosen(handle: Column) -> Column:
+            draw = F.pmod(F.xxhash64(handle, F.lit(seed)), F.lit(2**40))
+            return (draw >= beyond * 2**40) & (draw < rate * 2**40)
+
+        signatures = None if self.known_signatures is None else self.known_signatures.where(is_chosen(F.col("handle")))
+        return replace(self, texts=self.texts.where(is_chosen(F.xxhash64("text"))), known_signatures=signatures)
 
-    def sample(self, rate: float, seed: int) -> TextIndex:
-        """About this share of the texts, chosen by their hash and so whatever their order and partitioning."""
-        chosen = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(2**40)) < rate * 2**40
-        return replace(self, texts=self.texts.where(chosen), known_signatures=None)
+    def by_rarest_parts(self) -> TextIndex:
+        """The same texts under a `PrefixScheme` that follows their gram frequencies; meant for long texts."""
+        chosen = self.sample(RATED_TEXTS / max(1, self.extent.texts), seed=0).texts
+        sample = chosen.select(F.make_valid_utf8(F.substring("text", 1, RATED_CHARACTERS)).alias("text"))
+        texts = [text.ljust(self.scheme.nearness.q) for (text,) in sample.orderBy("text").take(2 * RATED_TEXTS)]
+        return self.under(PrefixScheme.fitted(self.scheme.nearness, texts))
 
     def with_signatures(self, signatures: DataFrame) -> TextIndex:
         """The same index, using signatures that were stored or computed elsewhere."""
@@ -121,6 +120,11 @@ class TextIndex:
         return replace(self, texts=change(self.texts), known_signatures=signatures)
 
 
+def handle_of(block: Sequence[str]) -> Column:
+    """The `handle` that stands for a row (*block, text) in `keyed_signatures`."""
+    return (F.xxhash64(F.xxhash64("text"), *block) if block else F.xxhash64("text")).alias("handle")
+
+
 def index_sides(
     table: DataFrame,
     text: str,
@@ -149,38 +153,8 @@ def index_sides(
 
 
 def suitable_scheme(left: TextIndex, right: TextIndex) -> CoveringScheme:
-    """The shallowest exact scheme whose join, judging by a sample, has no more rows than there are signatures.
-
-    Lists get crowded when there are many texts, when the threshold is loose, and when many texts
-    have much in common, such as a long beginning. If true pairs crowd them under every scheme, the
-    one with the fewest signatures and rows is taken. The choice never changes a result.
-    """
-    scheme, rows = CoveringScheme.fitted(left.scheme.nearness, min(left.extent.texts, right.extent.texts)), {}
-    while scheme:
-        signatures, meetings = _trial(left, right, scheme)
-        if meetings <= signatures:
-            return scheme
-        rows[scheme] = signatures + meetings
-        scheme = scheme.stricter() if signatures < min(rows.values()) else None
-    return min(rows, key=rows.get)
-
-
-def _trial(left: TextIndex, right: TextIndex, scheme: Scheme) -> tuple[float, float]:
-    """Estimates of the signatures of both sides and of the rows of their join."""
-    sides = [left] if right is left else [left, right]
-    rates = [min(1.0, TRIAL_SHARE + TRIAL_CHARACTERS / max(1, side.extent.characters)) for side in sides]
-    sampled = union_all(
-        side.under(scheme).sample(rate, seed).signatures().withColumn("_side", F.lit(seed))
-        for seed, (side, rate) in enumerate(zip(sides, rates))
-    )
-    on_left, on_right = F.expr("double(count_if(_side = 0))"), F.expr(f"double(count_if(_side = {len(sides) - 1}))")
-    # Within one index, a text is not paired with itself.
-    partners = on_right - 1 if right is left else on_right
-    lists = sampled.groupBy(*left.block, "signature").agg(
-        (on_left / rates[0] + on_right / rates[-1]).alias("signatures"),
-        (on_left * partners / (rates[0] * rates[-1])).alias("meetings"),
-    )
-    return lists.selectExpr("zeroifnull(sum(signatures))", "zeroifnull(sum(meetings))").first()
+    """The exact scheme to start a join of these sides with. It follows from their sizes, without reading them."""
+    return CoveringScheme.fitted(left.scheme.nearness, min(left.extent.texts, right.extent.texts))
 
 
 def _distinct_texts(

@@ -51,6 +51,11 @@ SELECT search_id, (row_number() OVER (PARTITION BY search_id ORDER BY distance,
 FROM searches JOIN {text_pairs("SELECT x FROM searches", "SELECT entry FROM entries")} USING (x)
 WHERE {within(30)} QUALIFY rank <= 3"""
 
+TITLES_CONTAINING_PHRASES = f"""
+WITH {ENTRIES}, phrases AS (SELECT {trim("phrase")} AS phrase FROM title_searches)
+SELECT DISTINCT phrase, entry AS title, strpos(entry, phrase)::INT AS position
+FROM phrases, entries WHERE length(phrase) > 1 AND contains(entry, phrase)"""
+
 TITLE_FAMILIES = f"""
 WITH RECURSIVE {ENTRIES}, {TITLE_PAIRS}, {MATCHES},
 links AS MATERIALIZED (SELECT x, y FROM matches UNION SELECT y, x FROM matches),

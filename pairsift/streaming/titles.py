@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pairsift.domain.titles import matches_involving, sided_titles, split_sides
+from pairsift.domain.titles import as_matches, facing, sided_titles, split_sides
 from pairsift.functions.text import trimmed
+from pairsift.incremental.index import StoredIndex
+from pairsift.incremental.titles import TitleMatches
 from pairsift.operators.distance import DEFAULT_NEARNESS
 from pairsift.operators.signatures import CoveringScheme
 from pairsift.operators.similarity import near_pairs, nearest_partner
 from pairsift.operators.skew import chunked_join
-from pairsift.operators.text_index import SIGNATURE_SCHEMA, Extent, TextIndex
-from pairsift.sources.scratch import materialize, scratch_folder
+from pairsift.operators.text_index import TextIndex
+from pairsift.sources.scratch import materialize, scratch_folder, scratch_scope
+from pairsift.sources.store import Store
 from pairsift.sources.tables import read_table, stream_table
 from pairsift.streaming.batches import BatchTable, start_batches
 
 # The final size of a growing list is unknown; this depth suits hundreds of millions of titles.
-# Signatures of different depths never meet, so it must not change under a stream that has begun.
+# A stream that has begun keeps the scheme that it began with.
 GROWING_LIST_SCHEME = CoveringScheme(DEFAULT_NEARNESS, depth=3)
 
 
@@ -52,9 +56,7 @@ class GrowingTitleMatcher:
     def __init__(self, spark: SparkSession, folder: str, scheme: CoveringScheme = GROWING_LIST_SCHEME) -> None:
         self.folder = folder
         self.scheme = scheme
-        self.extents = BatchTable(spark, f"{folder}/extents", "texts BIGINT, characters BIGINT, longest INT")
-        self.titles = BatchTable(spark, f"{folder}/titles", "side STRING, text STRING")
-        self.signatures = BatchTable(spark, f"{folder}/signatures", f"side STRING, {SIGNATURE_SCHEMA}")
+        self.titles = StoredIndex(Store(spark, f"{folder}/index"), ["side"])
         self.pairs = BatchTable(spark, f"{folder}/pairs", "x STRING, y STRING, distance DOUBLE")
 
     def start(self, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -70,17 +72,40 @@ class GrowingTitleMatcher:
         return self.pairs.read()
 
     def _match(self, added: DataFrame, batch_id: int) -> None:
-        known = self.titles.read().join(added, added.columns, "left_semi")
-        texts = self.titles.append(added.distinct().join(known, added.columns, "left_anti"), batch_id)
-        extent = self.extents.append(texts.agg(Extent.aggregate().alias("extent")).select("extent.*"), batch_id)
-        fresh = self._index(texts, extent)
-        fresh = fresh.with_signatures(self.signatures.append(fresh.signatures(), batch_id))
-        listed = self._index(self.titles.read(), self.extents.read()).with_signatures(self.signatures.read())
-        self.pairs.append(matches_involving(fresh, listed), batch_id)
+        """The pairs are published before the titles are committed, so a batch that comes again loses neither."""
+        with self.titles.store.commit():
+            if self.titles.store.is_empty:
+                fresh = self.titles.create(TextIndex.of(added, "text", self.scheme, ["side"]))
+            else:
+                fresh = self.titles.update(self.titles.missing(added).withColumn("present", F.lit(True)))
+            self.pairs.append(as_matches(self.titles.near(facing(fresh))).distinct(), batch_id)
 
-    def _index(self, texts: DataFrame, extents: DataFrame) -> TextIndex:
-        extent = Extent(*extents.selectExpr("sum(texts)", "sum(characters)", "max(longest)").first())
-        return TextIndex(self.scheme, texts, extent, ("side",))
+
+class LiveTitleMatches:
+    """Keeps the matches of two title lists current while titles are added and removed."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self.folder = folder
+
+    def start(self, changes: DataFrame, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start on a stream of list changes; the starting `lines` are only read the very first time.
+
+        Each title is stored with its deciding change, removed ones too. So a late older change undoes
+        nothing, a batch that comes again changes nothing, and the stream itself keeps no state.
+        """
+        matches = self._matches()
+        if matches.store.is_empty:
+            with scratch_scope(self.spark):
+                matches.create(lines)
+        return start_batches(changes, self.folder, lambda batch, _: matches.apply(batch), interval)
+
+    def read(self) -> DataFrame:
+        """(x, y, distance) as of the last batch, also if another process runs the stream."""
+        return self._matches().read()
+
+    def _matches(self) -> TitleMatches:
+        return TitleMatches(self.spark, f"{self.folder}/matches")
 
 
 def stream_search_match(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -96,3 +121,11 @@ def stream_title_match(spark: SparkSession, data_dir: str, output: str | None =
     job = GrowingTitleMatcher(spark, output or scratch_folder(spark, "growing-lists"))
     job.start(stream_table(spark, data_dir, "title_changes")).awaitTermination()
     return job.read()
+
+
+def stream_title_match_retractions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The matches of the two lists after all changes that have arrived; those of removed titles are withdrawn."""
+    job = LiveTitleMatches(spark, output or scratch_folder(spark, "live-matches"))
+    changes, lines = stream_table(spark, data_dir, "title_changes"), read_table(spark, data_dir, "title_lines")
+    job.start(changes, lines).awaitTermination()
+    return job.read()

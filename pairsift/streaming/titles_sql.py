@@ -1,6 +1,7 @@
 """The final results of `titles`, stated in DuckDB SQL."""
 
 from pairsift.domain.shared_sql import ENTRIES, MATCHES, SIDE, TITLE_PAIRS, Y_ENTRIES, text_pairs, trim, within
+from pairsift.incremental.titles_sql import MATCHES_BEFORE_AND_AFTER
 
 SEARCH_ANSWERS = f"""
 WITH {ENTRIES}, searches AS (SELECT search_id, {trim("phrase")} AS x FROM title_searches)
@@ -14,3 +15,5 @@ WITH entries AS (
     SELECT DISTINCT {SIDE} AS side, {trim("line")} AS entry FROM title_changes WHERE op <> 'remove'
 ), {TITLE_PAIRS}, {MATCHES}
 SELECT x, y, distance FROM matches"""
+
+MATCHES_AFTER_CHANGES = f"SELECT x, y, distance FROM ({MATCHES_BEFORE_AND_AFTER}) WHERE status <> 'removed'"

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from pairsift import Nearness, similarity_join, similarity_self_join
 from pairsift.domain.titles import index_lists
-from pairsift.operators import similarity, text_index
-from pairsift.operators.signatures import MAX_BAG_SIZE, CoveringScheme, MinHashScheme
+from pairsift.operators import rounds, similarity
+from pairsift.operators.gram_tokens import GramTokens
+from pairsift.operators.rounds import Round, join_rounds
+from pairsift.operators.signatures import FORGIVEN_EVERY, MAX_BAG_SIZE, CoveringScheme, MinHashScheme, PrefixScheme
 from pairsift.operators.similarity import attach_rows, candidate_pairs, near_pairs, signature_meetings
-from pairsift.operators.skew import ChunkPlan
 from pairsift.operators.text_index import TextIndex
 from pairsift.plans.title_reports import title_match_funnel
 from pairsift.plans.titles import long_text_match, title_match_approx
@@ -27,6 +28,7 @@ from tests.support import (
     near_by_brute_force,
     plan_of,
     random_text,
+    recording,
     rows_per_task,
     sides_of,
     write_tables,
@@ -50,6 +52,11 @@ def texts(spark, values):
     return column(spark, values, "title STRING")
 
 
+def pinned(index):
+    """The index with its signatures given, so that a join cannot move to another scheme."""
+    return index.with_signatures(index.signatures())
+
+
 @pytest.mark.parametrize(
     "q, max_distance, depth",
     [(2, "0.15", 2), (2, "0.15", 4), (3, "0.3", 3), (1, "1/2", 2), (5, "0.15", 6), (2, "0.3", 9), (2, "0", 2)],
@@ -57,12 +64,31 @@ def texts(spark, values):
 def test_no_near_pair_is_missed(spark, q, max_distance, depth):
     xs, ys = families(seed=depth + q)
     scheme = CoveringScheme(Nearness(q, max_distance), depth)
-    found = near_pairs(*(TextIndex.of(texts(spark, side), "title", scheme) for side in (xs, ys)))
+    found = near_pairs(*(pinned(TextIndex.of(texts(spark, side), "title", scheme)) for side in (xs, ys)))
     expected = near_by_brute_force(xs, ys, q, Fraction(max_distance))
     assert len(expected) > 30
     assert bag(found) == bag(expected)
 
 
+@pytest.mark.parametrize("q, max_distance, rated", [(5, "0.15", 100), (2, "0.4", 100), (3, "0", 0)])
+def test_the_rarest_parts_miss_no_near_pair(spark, q, max_distance, rated):
+    xs, ys = families(seed=q)
+    scheme = PrefixScheme.fitted(Nearness(q, max_distance), [x for x in xs if x and len(x) >= q][:rated])
+    found = near_pairs(*(pinned(TextIndex.of(texts(spark, side), "title", scheme)) for side in (xs, ys)))
+    assert bag(found) == bag(near_by_brute_force(xs, ys, q, Fraction(max_distance))) != bag([])
+
+
+@pytest.mark.parametrize("scheme", [PrefixScheme(Nearness(1)), CoveringScheme(Nearness(1), 2)], ids=repr)
+def test_every_pair_of_sizes_has_room_for_its_differences_and_for_forgiven_signatures(scheme):
+    signed = scheme.signer()(GramTokens.of(["a" * size for size in range(1, 1500)], 1))
+    own = {text + 1: capacity for text, home, capacity in zip(*signed[:3]) if home}
+    most = {text + 1: capacity for text, _, capacity in zip(*signed[:3])}
+    for large in own:
+        for small in range(-(-17 * large // 20), large + 1):
+            least, greatest = sorted([own[large], most[small]])
+            assert least - greatest // FORGIVEN_EVERY > 3 * (small + large) // 37
+
+
 @pytest.mark.parametrize("max_distance", ["0.01", "0.15", "0.3", "0.7"])
 @pytest.mark.parametrize("depth", CoveringScheme.DEPTHS)
 def test_levels_cover_all_sizes_with_room_for_every_difference(max_distance, depth):
@@ -83,7 +109,7 @@ def test_the_threshold_is_exact_and_the_sides_are_interchangeable(spark):
 
 
 def test_self_join_keeps_to_blocks_and_shuffles_its_signatures_once(spark, monkeypatch):
-    monkeypatch.setattr(text_index, "LEAST_GRAMS_PER_TASK", 1000)
+    monkeypatch.setattr(similarity, "LEAST_GRAMS_PER_TASK", 1000)
     xs, ys = families(seed=1, count=30)
     rows = [(block, text) for block, side in ((1, xs), (2, ys), (None, xs)) for text in side * 2]
     pairs = similarity_self_join(small_table(spark, rows, "b INT, t STRING"), "t", block=["b"], rows=F.count("*"))
@@ -103,17 +129,12 @@ def test_self_join_keeps_to_blocks_and_shuffles_its_signatures_once(spark, monke
 
 
 def test_splitting_crowded_signatures_changes_nothing(spark, monkeypatch):
-    plans, from_samples = [], ChunkPlan.from_samples
-
-    def eager_plan(*args, **_):
-        plans.append(from_samples(*args, chunk_rows=100))
-        return plans[-1]
-
-    monkeypatch.setattr(ChunkPlan, "from_samples", eager_plan)
+    monkeypatch.setattr(rounds, "CHUNK_ROWS", 100)
+    joined = recording(monkeypatch, similarity, "join_rounds")
     rng = random.Random(2)
     xs, ys = ([f"List_of_lighthouses_in_{random_text(rng, 4, 'abcdefgh')}" for _ in range(400)] for _ in range(2))
-    found = similarity_join(texts(spark, xs), "title", texts(spark, ys), "title")
-    assert plans[0].chunks
+    found = near_pairs(*(pinned(TextIndex.fitted(texts(spark, side), "title", Nearness())) for side in (xs, ys)))
+    assert joined[0][-1].plan.chunks
     assert bag(found) == bag(near_by_brute_force(xs, ys))
 
 
@@ -140,7 +161,8 @@ def test_a_small_side_beyond_the_broadcast_limit_screens_the_large_one(spark, mo
     many = [random_text(rng, 30) for _ in range(2000)]
     few = [mistyped(rng, text, 1) for text in many[:20]]
     large, small = (TextIndex.of(texts(spark, side), "title", CoveringScheme(Nearness())) for side in (many, few))
-    assert similarity._joinable(small, large)[1].count() < 0.03 * large.signatures().count()
+    _, screened = similarity._joinable(Round.surveyed(small, large), small, large)
+    assert screened.count() < 0.03 * large.signatures().count()
     assert bag(near_pairs(large, small)) == bag(near_by_brute_force(many, few))
 
 
@@ -167,9 +189,19 @@ def test_the_signature_join_grows_about_like_the_lists_at_loose_thresholds(spark
     assert tenfold <= 20 * small
 
 
-def test_long_texts_meeting_only_themselves_keep_the_shallowest_scheme(spark, data_root):
-    documents = read_table(spark, str(data_root / "sf0.1"), "documents")
-    assert TextIndex.fitted(documents, "text", Nearness(5)).scheme.depth == CoveringScheme.DEPTHS[0]
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_long_texts_take_one_round_with_few_signatures_and_far_fewer_meetings(spark, data_root, size):
+    index = TextIndex.fitted(read_table(spark, str(data_root / size), "documents"), "text", Nearness(5))
+    (only,) = join_rounds(*[index.by_rarest_parts()] * 2)
+    assert isinstance(only.left.scheme, PrefixScheme)
+    signatures = only.left.signatures().count()
+    assert 6 * signature_meetings(only.left, only.left).count() < signatures < 0.27 * index.extent.characters
+
+
+def test_an_uncrowded_join_looks_at_a_sample_only_once(spark, data_root, monkeypatch):
+    surveys = recording(monkeypatch, Round, "surveyed")
+    signature_meetings(*index_lists(read_table(spark, str(data_root / "sf0.1"), "title_lines"), Nearness(3, "0.3")))
+    assert len(surveys) == 1
 
 
 def test_the_candidates_of_a_hub_title_are_spread_over_tasks(spark, shuffled_joins):
@@ -192,12 +224,25 @@ def test_very_long_texts_count_whole(spark, tmp_path):
 
 
 def test_a_common_beginning_makes_the_scheme_stricter(spark):
-    own = "left(base64(unhex(md5(string(id)))), 10)"
-    plain, templated = (
-        TextIndex.fitted(spark.range(60_000).selectExpr(f"'{start}' || {own} AS t"), "t", Nearness()).scheme.depth
-        for start in ("", "List_of_minor_planets_named_")
-    )
-    assert plain == CoveringScheme.DEPTHS[0] < templated
+    def last_depth(start):
+        own = "left(base64(unhex(md5(string(id)))), 10)"
+        index = TextIndex.fitted(spark.range(60_000).selectExpr(f"'{start}' || {own} AS t"), "t", Nearness())
+        return join_rounds(index, index)[-1].left.scheme.depth
+
+    assert last_depth("") == CoveringScheme.DEPTHS[0] < last_depth("List_of_minor_planets_named_")
+
+
+def test_only_the_texts_of_crowded_lists_are_signed_again_and_no_pair_is_lost(spark, monkeypatch):
+    rng, joined = random.Random(9), recording(monkeypatch, similarity, "join_rounds")
+    templated = [f"List_of_minor_planets_named_{random_text(rng, 10)}" for _ in range(4000)]
+    xs = templated + [random_text(rng, 36) for _ in range(9000)]
+    sides = [texts(spark, side).selectExpr("title", "1 AS b") for side in (xs, [mistyped(rng, x, 2) for x in xs])]
+    left, right = (TextIndex.fitted(side, "title", Nearness(), ["b"]) for side in sides)
+    found = bag(near_pairs(left, right))
+    first, *_, last = joined[0]
+    assert first.skips_crowds and first.left.scheme == left.scheme and last.left.scheme.depth > left.scheme.depth
+    assert last.left.extent.texts <= len(templated) + 300
+    assert found == bag(near_pairs(pinned(left), pinned(right))) and len(found) > len(xs) / 3
 
 
 def test_the_funnel_counts_each_step(spark, tables, table_rows):

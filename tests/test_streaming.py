@@ -19,6 +19,7 @@ STREAMS = {
     sheets.stream_key_filter: (["score_sheets"], sheets_sql.QUALIFYING_ID_FILTER_WORDS),
     titles.stream_search_match: (["title_searches"], titles_sql.SEARCH_ANSWERS),
     titles.stream_title_match: (["title_changes"], titles_sql.MATCHES_OF_ADDED_TITLES),
+    titles.stream_title_match_retractions: (["title_changes"], titles_sql.MATCHES_AFTER_CHANGES),
 }
 
 
