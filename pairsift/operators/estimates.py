@@ -2,23 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import replace
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pairsift.functions.columns import union_all
 from pairsift.operators.similarity import near_pairs
 from pairsift.operators.sketches import distinct_sketches
 from pairsift.operators.text_index import TextIndex
+from pairsift.sources.scratch import materialize
+from pairsift.sources.tables import small_table
 
-SAMPLE_TEXTS = 4000
 # A left text with this many partners in the right sample is a hub, which the left sample would likely miss.
 HUB_SIGHTINGS = 20
 
 
+@dataclass(frozen=True)
+class Accuracy:
+    """An estimate may be off by `share` of the true value plus `slack`, which must cover so many standard errors.
+
+    `first_texts` of each side are looked at first; more follow until the bound holds.
+    """
+
+    share: float = 0.1
+    slack: float = 5
+    standard_errors: float = 3.5
+    first_texts: int = 4000
+    seed: int = 1
+
+    def __post_init__(self) -> None:
+        if min(self.share, self.slack, self.standard_errors, self.first_texts) <= 0:
+            raise ValueError(f"all bounds must be positive: {self}")
+
+
+DEFAULT_ACCURACY = Accuracy()
+
+
 def estimate_join_sizes(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
     """(left_table, right_table, join_rows) for the equi-join of every two of the named tables.
 
@@ -68,38 +91,87 @@ def estimate_key_overlaps(tables: Mapping[str, DataFrame], key: str) -> DataFram
     )
 
 
-def estimate_near_pairs(x_index: TextIndex, y_index: TextIndex, *, sample_texts: int = SAMPLE_TEXTS) -> DataFrame:
-    """One row (pairs, x_entries, pairs_error): the near pairs at a distance above 0, and the left texts in them.
+def estimate_near_pairs(x_index: TextIndex, y_index: TextIndex, accuracy: Accuracy = DEFAULT_ACCURACY) -> DataFrame:
+    """One row (pairs, x_entries, pairs_error, x_share): the near pairs at a distance above 0, and their left texts.
 
-    About `sample_texts` texts of each side are matched against the whole other side, so the
-    comparisons do not grow with the lists. The left sample gives the estimate, except for hubs, which
-    are counted from the right one (end-biased sampling: Estan and Naughton, ICDE 2006). `pairs_error`
-    is the standard error; if matches are so rare that it is large, take a larger sample.
+    Hash slices of each side are matched against the whole other side. The left ones give the estimate,
+    except for hubs, which are counted from the right ones (end-biased sampling: Estan and Naughton,
+    ICDE 2006). Slices are added until the standard error, `pairs_error`, is small enough; `x_share` of
+    the left texts have been matched by then. So the more matches there are, the less is compared, and
+    where they are too few to estimate, all left texts are matched and the answer is exact.
     """
-    x_rate, y_rate = (min(1.0, sample_texts / max(1, side.extent.texts)) for side in (x_index, y_index))
+    sides, done, tallies = (x_index, y_index), [0.0, 0.0], []
+    rates = [accuracy.first_texts / max(1, side.extent.texts) for side in sides]
+    while True:
+        rates = rates if sum(rates) < 1 else [1.0, done[1]]
+        tallies.append(materialize(_tally_slices(*sides, done, rates, accuracy.seed)))
+        found = _extrapolate(union_all(tallies), *rates)
+        growth = 1 if rates[0] == 1 else _growth_needed(found, rates, accuracy)
+        if growth <= 1:
+            row = round(found.pairs), round(found.x_entries), round(math.sqrt(found.variance), 1), rates[0]
+            schema = "pairs BIGINT, x_entries BIGINT, pairs_error DOUBLE, x_share DOUBLE"
+            return small_table(x_index.texts.sparkSession, [row], schema)
+        done, rates = rates, [rate * 1.25 * growth for rate in rates]
+
+
+def _tally_slices(
+    x_index: TextIndex, y_index: TextIndex, done: Sequence[float], rates: Sequence[float], seed: int
+) -> DataFrame:
+    """For each left text, its `partners` if it is in the new left slice, and its `sightings` by the new right one."""
 
     def facing(of_x: TextIndex, of_y: TextIndex) -> DataFrame:
-        return of_x.texts.selectExpr("true AS of_x", "text").union(of_y.texts.selectExpr("false", "text"))
+        both = of_x.texts.selectExpr("true AS of_x", "text").union(of_y.texts.selectExpr("false", "text"))
+        return both if rates[1] > done[1] else both.where("of_x")
 
-    sampled = facing(x_index.sample(x_rate, seed=1), y_index.sample(y_rate, seed=2))
+    sliced = facing(x_index.sample(rates[0], 2 * seed - 1, done[0]), y_index.sample(rates[1], 2 * seed, done[1]))
     whole = replace(
         x_index.under(x_index.scheme),
         texts=facing(y_index, x_index),
         extent=x_index.extent.plus(y_index.extent),
         block=("of_x",),
     )
-    matches = near_pairs(TextIndex.of(sampled, "text", whole.scheme, whole.block), whole).where("distance > 0")
-    per_x = matches.groupBy(F.expr("if(of_x, x, y)")).agg(
+    matches = near_pairs(TextIndex.of(sliced, "text", whole.scheme, whole.block), whole).where("distance > 0")
+    return matches.groupBy(F.expr("if(of_x, x, y) AS text")).agg(
         F.expr("count_if(of_x) AS partners"), F.expr("count_if(NOT of_x) AS sightings")
     )
 
-    def total(of_hub: Column, of_other: Column) -> Column:
-        return F.zeroifnull(F.sum(F.when(F.col("sightings") >= HUB_SIGHTINGS, of_hub).otherwise(of_other)))
 
+def _extrapolate(tallies: DataFrame, x_rate: float, y_rate: float) -> Row:
+    """The estimates and the `variance` of the pairs. Either sample shows that, and the worse one is believed."""
+    per_x = tallies.groupBy("text").agg(*(F.sum(name).cast("double").alias(name) for name in ("partners", "sightings")))
     partners, sightings = F.col("partners"), F.col("sightings")
-    variance = total(sightings * (1 - y_rate) / y_rate**2, partners**2 * (1 - x_rate) / x_rate**2)
+    is_hub = (sightings >= HUB_SIGHTINGS) & F.lit(x_rate < 1)
+    per_x_text, per_y_text = 1 / x_rate, 1 / (y_rate or 1)
+
+    def total(condition: Column, value: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, value)))
+
+    seen_squares = total(~is_hub, sightings * (sightings - 1)) * per_y_text**2 + total(~is_hub, sightings) * per_y_text
+    squares = F.greatest(total(~is_hub, partners * partners) * per_x_text, seen_squares)
+    of_hubs = total(is_hub, sightings) * per_y_text
     return per_x.agg(
-        F.round(total(sightings / y_rate, partners / x_rate)).cast("bigint").alias("pairs"),
-        F.round(total(F.lit(1), F.sign(partners) / x_rate)).cast("bigint").alias("x_entries"),
-        F.round(F.sqrt(variance), 1).alias("pairs_error"),
+        (of_hubs + total(~is_hub, partners) * per_x_text).alias("pairs"),
+        (total(is_hub, F.lit(1)) + total(~is_hub, F.sign(partners)) * per_x_text).alias("x_entries"),
+        (of_hubs * (per_y_text - 1) + squares * (per_x_text - 1)).alias("variance"),
+    ).first()
+
+
+def _growth_needed(found: Row, rates: Sequence[float], accuracy: Accuracy) -> float:
+    """By what factor the samples must grow, for what they have seen and for what they may have missed altogether."""
+    x_rate, errors = rates[0], accuracy.standard_errors
+
+    def allowed(estimate: float) -> float:
+        return (accuracy.share * estimate + accuracy.slack) / (1 + accuracy.share)
+
+    def for_variance(variance: float, estimate: float) -> float:
+        excess = variance * (errors / allowed(estimate)) ** 2
+        return excess / (1 - x_rate + x_rate * excess)
+
+    # The largest family of texts, all matching each other, that escapes the samples as often as the bound may fail.
+    unseen_pairs = (errors**2 / 2) ** 2 / (4 * math.prod(rates))
+    return max(
+        for_variance(found.variance, found.pairs),
+        for_variance(found.x_entries * (1 / x_rate - 1), found.x_entries),
+        math.sqrt(unseen_pairs / allowed(found.pairs)),
+        errors**2 / 2 / x_rate / allowed(found.x_entries),
     )

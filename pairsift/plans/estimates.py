@@ -6,20 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pairsift.domain.titles import index_lists
 from pairsift.operators.distance import DEFAULT_NEARNESS
-from pairsift.operators.estimates import SAMPLE_TEXTS, estimate_join_sizes, estimate_key_overlaps, estimate_near_pairs
+from pairsift.operators.estimates import (
+    DEFAULT_ACCURACY,
+    Accuracy,
+    estimate_join_sizes,
+    estimate_key_overlaps,
+    estimate_near_pairs,
+)
 from pairsift.operators.signatures import CoveringScheme
 from pairsift.operators.sketches import frequent_keys
 from pairsift.sources.tables import read_table
 
 
-def title_pair_count_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many pairs title matching will return, and how many X titles will find a partner.
+def title_pair_count_estimate(spark: SparkSession, data_dir: str, accuracy: Accuracy = DEFAULT_ACCURACY) -> DataFrame:
+    """How many pairs title matching will return, and how many X titles will find a partner, within 10% plus 5.
 
-    The lists only meet a sample, so they need no trial runs, and no more signatures per title as they grow.
+    The lists only meet slices of each other, so they start from the signatures that suit a slice.
     """
-    scheme = CoveringScheme.fitted(DEFAULT_NEARNESS, SAMPLE_TEXTS)
+    scheme = CoveringScheme.fitted(DEFAULT_NEARNESS, accuracy.first_texts)
     sides = index_lists(read_table(spark, data_dir, "title_lines"), scheme=scheme)
-    return estimate_near_pairs(*sides).drop("pairs_error")
+    return estimate_near_pairs(*sides, accuracy).select("pairs", "x_entries")
 
 
 def join_size_estimate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from itertools import combinations
 
 import pytest
@@ -9,7 +10,7 @@ import pytest
 from pairsift import Nearness
 from pairsift.domain.titles import index_lists, match_titles
 from pairsift.operators import estimates as operators
-from pairsift.operators.estimates import estimate_join_sizes, estimate_key_overlaps, estimate_near_pairs
+from pairsift.operators.estimates import Accuracy, estimate_join_sizes, estimate_key_overlaps, estimate_near_pairs
 from pairsift.operators.similarity import near_pairs
 from pairsift.operators.sketches import frequent_keys
 from pairsift.operators.text_index import TextIndex
@@ -52,11 +53,22 @@ def test_near_pairs_are_estimated_from_a_sample_despite_a_hub(spark):
     hub_partners = {hub + random_text(rng, 3) for _ in range(6000)}
     ys = [f"{x}s" for x in xs[:12_000]] + sorted(hub_partners)
     sides = (TextIndex.fitted(column(spark, side, "t STRING"), "t", Nearness()) for side in ([*xs, hub], ys))
-    pairs, x_entries, error = estimate_near_pairs(*sides, sample_texts=3000).first()
+    pairs, x_entries, error, x_share = estimate_near_pairs(*sides, Accuracy(first_texts=3000)).first()
+    assert x_share < 0.2
     assert (pairs, x_entries) == pytest.approx((12_000 + len(hub_partners), 12_001), rel=0.06)
     assert x_entries != 12_001 and abs(pairs - 12_000 - len(hub_partners)) < 4 * error < 0.1 * pairs
 
 
+def test_rare_matches_keep_to_the_bound_under_every_seed(spark):
+    title = "base64(unhex(left(md5(string(id)), 24)))"
+    xs = spark.range(60_000).selectExpr(f"{title} AS t")
+    ys = spark.range(59_800, 119_800).selectExpr(f"{title} || 's' AS t")
+    sides = [TextIndex.fitted(side, "t", Nearness()) for side in (xs, ys)]
+    with ThreadPoolExecutor(4) as pool:
+        found = list(pool.map(lambda seed: estimate_near_pairs(*sides, Accuracy(seed=seed)).first(), range(10)))
+    assert all(175 <= row.pairs <= 225 and 175 <= row.x_entries <= 225 for row in found)
+
+
 def test_title_pairs_are_estimated_from_fewer_pairs_and_in_any_order_of_lines(spark, data_root, monkeypatch):
     lines = read_table(spark, str(data_root / "sf0.1"), "title_lines")
     true = match_titles(lines).selectExpr("count(*)", "count(DISTINCT x)").first()
