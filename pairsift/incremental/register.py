@@ -22,12 +22,12 @@ class Register:
     def create(self, students: DataFrame) -> None:
         """Store the starting register."""
         with self.store.first_commit():
-            _store_register(self.store, students)
+            store_register(self.store, students)
 
     def apply(self, changes: DataFrame) -> None:
         """Merge register changes; an id's latest `changed_at`, then highest `change_id`, decides."""
         with self.store.commit():
-            _merge_changes(self.store, changes)
+            merge_register_changes(self.store, changes)
 
     def read(self) -> DataFrame:
         """(id, name, byear, change_id) of the present students."""
@@ -43,7 +43,7 @@ class HonourRoll:
     def create(self, students: DataFrame, scores: DataFrame) -> None:
         """Store the register, the ids whose last score line qualifies, and the roll they give."""
         with self.store.first_commit():
-            _store_register(self.store, students)
+            store_register(self.store, students)
             high = self.store.replace("high_marks", last_scores(scores).where(SCORE_RULE).select("id"), "id")
             roll = students.where(STUDENT_RULE).join(high, "id", "left_semi")
             self.store.replace("roll", roll.select("id", "name", "byear"), "id")
@@ -54,7 +54,7 @@ class HonourRoll:
         `action` is `added`, `updated` or `removed`; a removed entry shows its old values.
         """
         with self.store.commit():
-            entries = _qualifying_entries(_merge_changes(self.store, changes))
+            entries = _qualifying_entries(merge_register_changes(self.store, changes))
             with_high_marks = entries.join(self.store.lookup("high_marks", entries), "id", "left_semi")
             altered = with_high_marks.where("new IS DISTINCT FROM old").selectExpr(
                 "id",
@@ -78,14 +78,14 @@ class CountingFilter:
     def create(self, students: DataFrame, primes: Primes = MEDIUM) -> None:
         """Store the register and its hit counts."""
         with self.store.first_commit(primes=list(primes)):
-            _store_register(self.store, students)
+            store_register(self.store, students)
             members = students.where(STUDENT_RULE).withColumn("hits", F.lit(1))
             self.store.replace("hits", _hits_by_position(members, primes), "position")
 
     def apply(self, changes: DataFrame) -> DataFrame:
         """Merge register changes; return (position, hits_before, hits_after) where the two differ."""
         with self.store.commit():
-            entries = _qualifying_entries(_merge_changes(self.store, changes))
+            entries = _qualifying_entries(merge_register_changes(self.store, changes))
             moves = entries.selectExpr("id", "int(new IS NOT NULL) - int(old IS NOT NULL) AS hits")
             gains = _hits_by_position(moves.where("hits <> 0"), self.store.notes["primes"])
             stored = self.store.read("hits").withColumnRenamed("hits", "stored")
@@ -125,12 +125,14 @@ def key_filter_refresh(spark: SparkSession, data_dir: str, output: str | None =
     return counting.apply(read_table(spark, data_dir, "student_changes"))
 
 
-def _store_register(store: Store, students: DataFrame) -> None:
+def store_register(store: Store, students: DataFrame) -> None:
+    """Start the table `register`, which also remembers deleted ids and each id's deciding change."""
     unchanged = "cast(NULL AS TIMESTAMP_NTZ) AS changed_at", "cast(NULL AS BIGINT) AS change_id"
     store.replace("register", students.selectExpr("id", "name", "byear", "true AS present", *unchanged), "id")
 
 
-def _merge_changes(store: Store, changes: DataFrame) -> DataFrame:
+def merge_register_changes(store: Store, changes: DataFrame) -> DataFrame:
+    """Merge changes into that table; return the rows that they decide, as `merge_newer` does."""
     rows = changes.selectExpr("id", "name", "byear", "op <> 'delete' AS present", "changed_at", "change_id")
     return merge_newer(store, "register", rows, ["id"], ["changed_at", "change_id"])
 

@@ -7,17 +7,20 @@ import pytest
 from pairsift.domain.exams import HONOUR_RULE, STUDENT_RULE
 from pairsift.domain.shared_sql import CHANGED_STUDENTS, LAST_SCORES
 from pairsift.functions.text import PADDING
+from pairsift.incremental.persons import PersonMapping
 from pairsift.incremental.register import CountingFilter, HonourRoll, Register
 from pairsift.incremental.register_sql import CHANGED_REGISTER
 from pairsift.incremental.scores import CurrentScores
 from pairsift.incremental.scores_sql import CURRENT_SCORES
 from pairsift.incremental.titles import GramIndex, TitleMatches
 from pairsift.operators.prime_filter import MEDIUM
+from pairsift.plans.identity import resolve_persons
 from pairsift.sources.store import Store
 from pairsift.sources.tables import read_table
 from tests.support import bag, gram_bag, near_by_brute_force, run_sql, sides_of, snapshot, typed
 
 INPUTS = {
+    PersonMapping: (["students"], "student_changes"),
     TitleMatches: (["title_lines"], "title_changes"),
     GramIndex: (["title_lines"], "title_changes"),
     HonourRoll: (["students", "scores"], "student_changes"),
@@ -75,6 +78,11 @@ def test_honour_roll(updated, tables):
     assert bag(updated(HonourRoll).read()) == run_sql(tables, fresh)[1]
 
 
+def test_person_mapping(updated):
+    fresh = resolve_persons(updated(Register).read()).select("id", "person_id")
+    assert bag(updated(PersonMapping).read()) == bag(fresh)
+
+
 def test_counting_filter(updated, tables):
     words = updated(CountingFilter).read().words.collect()
     _, members = run_sql(tables, f"SELECT id FROM ({CHANGED_REGISTER}) WHERE {STUDENT_RULE}")
