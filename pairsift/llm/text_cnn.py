@@ -5,14 +5,16 @@ unseen forms of a known word are recognised. Filters of several widths slide ove
 keeps its greatest response anywhere in the text, and a linear layer turns these into log odds.
 
 Max pooling passes gradients to one position per filter, so from a random start the network rarely
-finds the few telling words of a long text. The first embedding channel therefore starts from how
-strongly each hash alone explains the positive labels; after that all weights are trained together.
+finds the few telling words of a long text. Training therefore shares each filter's gradient among
+the positions by a softmax of their responses. That reaches all words while the weights are small,
+and turns into the true gradient as they grow. Every weight starts as noise.
 """
 
 from __future__ import annotations
 
 import io
 from collections.abc import Iterable, Iterator, Sequence
+from copy import deepcopy
 from dataclasses import dataclass
 from itertools import chain, repeat
 from typing import NamedTuple
@@ -20,7 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from pairsift.llm.arrays import bounded_slices, offsets_of, owners, ranges, runs
+from pairsift.llm.arrays import bounded_slices, factorize, offsets_of, owners, ranges, runs
 from pairsift.llm.logistic import sigmoid
 from pairsift.llm.words import Words, span_hashes
 
@@ -28,22 +30,38 @@ STEM_BYTES = 4
 # A hash needs to be in this many training texts to get an embedding. All others share the zero vector.
 LEAST_TEXTS = 2
 
+# A text's embedding rows and its label.
+Example = tuple[np.ndarray, int]
+
 _FREE = 0
 _SLOTS_PER_HASH = 8
 _BATCH_WORDS = 16_384
-_EVIDENCE_PASSES = 12
-_EVIDENCE_GAIN = 12.0
+# What a text counts for besides its words, so that batches of short texts are small too.
+_TEXT_WORDS = 256
+_FIRST_SQUARE = 1e-4
+_VALIDATION_EVERY = 10
+# From a random start the loss can stay level for this many steps before it falls.
+_WARM_UP_STEPS = 400
+# Mean losses that agree in this many decimal places count as equal.
+_LOSS_PLACES = 3
 
 
 @dataclass(frozen=True)
 class CnnShape:
-    """The size of the network, with `filters` of each width, and how it is trained."""
+    """The size of the network, with `filters` of each width, and how it is trained.
+
+    Training ends after `epochs`, or once `patience` of them have not lowered the loss on texts set aside.
+    `dropout` is the share of word embeddings hidden in each step, and `sharpness` that of the softmax.
+    """
 
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters: int = 8
-    epochs: int = 2
-    learning_rate: float = 0.02
+    epochs: int = 30
+    patience: int = 3
+    learning_rate: float = 0.05
+    dropout: float = 0.2
+    sharpness: float = 4.0
     seed: int = 0
 
 
@@ -103,19 +121,18 @@ class TextCnn:
     bias: np.ndarray
 
     @classmethod
-    def initial(cls, vocabulary: Vocabulary, evidence: np.ndarray, shape: CnnShape) -> TextCnn:
-        """Small random weights, except that the first filter passes each row's `evidence` on to the output."""
+    def initial(cls, vocabulary: Vocabulary, shape: CnnShape, log_odds: float = 0.0) -> TextCnn:
+        """Random weights that give every text about the same log odds."""
         rng = np.random.default_rng(shape.seed)
 
         def noise(scale: float, *size: int) -> np.ndarray:
             return scale * rng.standard_normal(size, np.float32)
 
-        embeddings = noise(0.01, vocabulary.size, shape.dimensions)
-        kernels = [noise(0.1, width, shape.filters, shape.dimensions) for width in shape.widths]
-        head, bias = noise(0.1, len(kernels) * shape.filters), np.array([-_EVIDENCE_GAIN / 3], np.float32)
-        embeddings[:, 0], embeddings[0] = evidence, 0
-        kernels[0][0, 0, 0], head[0] = 1, _EVIDENCE_GAIN
-        return cls(vocabulary, embeddings, kernels, np.zeros_like(head), head, bias)
+        embeddings = noise(0.003, vocabulary.size, shape.dimensions)
+        embeddings[0] = 0
+        kernels = [noise(0.3 / width**2, width, shape.filters, shape.dimensions) for width in shape.widths]
+        head = np.abs(noise(0.3, len(kernels) * shape.filters))
+        return cls(vocabulary, embeddings, kernels, np.zeros_like(head), head, np.array([log_odds], np.float32))
 
     @classmethod
     def from_bytes(cls, data: bytes) -> TextCnn:
@@ -132,58 +149,78 @@ class TextCnn:
     @classmethod
     def fit(cls, sample: Iterable[tuple[HashedTexts, np.ndarray]], shape: CnnShape) -> TextCnn:
         """Train with AdaGrad on the log loss. The sample comes in parts of random texts, each with their 0/1 labels."""
-        parts = list(sample)
-        vocabulary = Vocabulary(_recurring_hashes(texts for texts, _ in parts))
-        for place, (texts, labels) in enumerate(parts):
-            parts[place] = HashedTexts(vocabulary.rows(texts.hashes), texts.counts), labels
-        network = cls.initial(vocabulary, _evidence(parts, vocabulary.size), shape)
-        weights = [network.embeddings, *network.dense_weights()]
-        squares, rng = [np.full_like(some, 0.01) for some in weights], np.random.default_rng(shape.seed)
-        for _ in range(shape.epochs):
-            for rows, counts, labels in _minibatches(parts, rng):
-                touched, gradients = network.gradients(rows, counts, labels)
-                for some, square, place, gradient in zip(weights, squares, chain([touched], repeat(...)), gradients):
-                    square[place] += gradient**2
-                    some[place] -= shape.learning_rate * gradient / np.sqrt(square[place])
-        return network
+        vocabulary, learned, aside = _examples(list(sample))
+        positives = sum(label for _, label in learned)
+        network = cls.initial(vocabulary, shape, np.log((positives + 1) / (len(learned) - positives + 10)))
+        best, least_loss, idle_epochs = network, np.inf, 0
+        for steps in network._epochs(learned, shape):
+            batches = _minibatches(aside, np.arange(len(aside)))
+            loss = round(sum(network.loss(*batch) / len(aside) for batch in batches), _LOSS_PLACES)
+            idle_epochs = 0 if loss < least_loss else idle_epochs + 1
+            if loss <= least_loss:
+                best, least_loss = deepcopy(network), loss
+            if idle_epochs >= shape.patience and steps >= _WARM_UP_STEPS:
+                break
+        return best
 
     def margins(self, texts: HashedTexts) -> np.ndarray:
         """The log odds of each text."""
-        _, vectors, bounds = self._embed(self.vocabulary.rows(texts.hashes), texts.counts)
-        responses = (_convolve(kernel, vectors) for kernel in self.kernels)
-        peaks = [np.maximum.reduceat(response, bounds.ravel(), axis=1)[:, ::2] for response in responses]
-        return (np.maximum(np.vstack(peaks).T + self.shifts, 0) @ self.head + self.bias).astype(np.float64)
+        return self._margins(self.vocabulary.rows(texts.hashes), texts.counts)
+
+    def loss(self, rows: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> float:
+        """The summed log loss of texts given by their embedding rows."""
+        margins = self._margins(rows, counts)
+        return float(np.sum(np.logaddexp(0, margins) - labels * margins))
 
     def dense_weights(self) -> list[np.ndarray]:
         """All weights but the embeddings."""
         return [*self.kernels, self.shifts, self.head, self.bias]
 
     def gradients(
-        self, rows: np.ndarray, counts: np.ndarray, labels: np.ndarray
+        self, rows: np.ndarray, counts: np.ndarray, labels: np.ndarray, sharpness: float
     ) -> tuple[np.ndarray, list[np.ndarray]]:
-        """The embedding rows that the summed loss depends on, and its gradients for those and the dense weights."""
+        """The embedding rows that the `loss` depends on, and its smoothed gradients for those and the dense weights."""
         spaced, vectors, bounds = self._embed(rows, counts)
-        responses = [_convolve(kernel, vectors) for kernel in self.kernels]
-        peaks_at = [
-            np.array([start + response[:, start:end].argmax(axis=1) for start, end in bounds]) for response in responses
-        ]
-        peaks = np.hstack([np.take_along_axis(response, at.T, axis=1).T for response, at in zip(responses, peaks_at)])
-        active = np.maximum(peaks + self.shifts, 0)
-        errors = (sigmoid(active @ self.head + self.bias) - labels).astype(np.float32)
+        lengths = bounds[:, 1] - bounds[:, 0]
+        places, starts = ranges(bounds[:, 0], lengths), offsets_of(lengths)[:-1]
+        windows = [vectors.take(places + offset, axis=0) for offset in range(max(map(len, self.kernels)))]
+        responses = np.vstack([sum(tap @ under.T for tap, under in zip(kernel, windows)) for kernel in self.kernels])
+        peaks = np.maximum.reduceat(responses, starts, axis=1)
+        active = np.maximum(peaks.T + self.shifts, 0)
+        errors = (sigmoid(active @ self.head + self.bias) - labels).astype(responses.dtype)
         at_peaks = errors[:, None] * self.head * (active > 0)
 
-        of_kernels, used, of_used = [], [], []
-        for kernel, at, slope in zip(self.kernels, peaks_at, np.hsplit(at_peaks, len(self.kernels))):
-            under = at + np.arange(len(kernel))[:, None, None]
-            of_kernels.append(np.einsum("tf,wtfd->wfd", slope, vectors[under]))
-            used.append(spaced[:, under.ravel()])
-            of_used.append((slope[:, :, None] * kernel[:, None]).reshape(-1, vectors.shape[1]))
-        used = np.hstack(used)
-        touched, codes = np.unique(used, return_inverse=True)
-        of_words_and_stems = np.tile(np.vstack(of_used).T, 2)
-        of_embeddings = np.column_stack([np.bincount(codes.ravel(), slope) for slope in of_words_and_stems])
+        slopes = np.exp(np.maximum(sharpness * (responses - peaks.repeat(lengths, axis=1)), -20))
+        slopes *= (at_peaks.T / np.add.reduceat(slopes, starts, axis=1)).repeat(lengths, axis=1)
+        slopes, of_vectors = np.vsplit(slopes, len(self.kernels)), np.zeros_like(vectors)
+        for offset in range(len(windows)):
+            reaching = (slope.T @ kernel[offset] for kernel, slope in zip(self.kernels, slopes) if offset < len(kernel))
+            of_vectors[places + offset] += sum(reaching)
+        of_kernels = [slope @ np.stack(windows[: len(kernel)]) for kernel, slope in zip(self.kernels, slopes)]
+        touched, codes = factorize(spaced.ravel())
+        of_embeddings = np.column_stack([np.bincount(codes, np.tile(slope, 2)) for slope in of_vectors.T])
         dense = [*of_kernels, at_peaks.sum(axis=0), errors @ active, errors.sum(keepdims=True)]
-        return touched[touched > 0], [of_embeddings[touched > 0], *dense]
+        return touched[touched > 0], [of_embeddings[touched > 0].astype(vectors.dtype), *dense]
+
+    def _epochs(self, examples: Sequence[Example], shape: CnnShape) -> Iterator[int]:
+        """Train in place, and give the number of steps so far after each epoch."""
+        weights, steps = [self.embeddings, *self.dense_weights()], 0
+        squares, rng = [np.full_like(some, _FIRST_SQUARE) for some in weights], np.random.default_rng(shape.seed)
+        for _ in range(shape.epochs):
+            for rows, counts, labels in _minibatches(examples, rng.permutation(len(examples))):
+                rows[0] *= rng.random(rows.shape[1], np.float32) >= shape.dropout
+                touched, gradients = self.gradients(rows, counts, labels, shape.sharpness)
+                for some, square, place, gradient in zip(weights, squares, chain([touched], repeat(...)), gradients):
+                    square[place] = total = square[place] + gradient**2
+                    some[place] -= shape.learning_rate * gradient / np.sqrt(total)
+                steps += 1
+            yield steps
+
+    def _margins(self, rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        _, vectors, bounds = self._embed(rows, counts)
+        responses = (_convolve(kernel, vectors) for kernel in self.kernels)
+        peaks = [np.maximum.reduceat(response, bounds.ravel(), axis=1)[:, ::2] for response in responses]
+        return (np.maximum(np.vstack(peaks).T + self.shifts, 0) @ self.head + self.bias).astype(np.float64)
 
     def _embed(self, rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The rows with padding after each text, their vectors, and each text's range of at least one position."""
@@ -219,33 +256,19 @@ def _recurring_hashes(parts: Iterable[HashedTexts]) -> np.ndarray:
     return hashes[: 1 - LEAST_TEXTS][is_recurring]
 
 
-def _minibatches(
-    parts: Sequence[tuple[HashedTexts, np.ndarray]], rng: np.random.Generator
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    for place in rng.permutation(len(parts)):
-        (rows, counts), labels = parts[place]
-        order, offsets = rng.permutation(len(labels)), offsets_of(counts)
-        for batch in (order[some] for some in bounded_slices(counts[order] + 1, _BATCH_WORDS)):
-            yield rows[:, ranges(offsets[batch], counts[batch])], counts[batch], labels[batch]
+def _examples(parts: list[tuple[HashedTexts, np.ndarray]]) -> tuple[Vocabulary, list[Example], list[Example]]:
+    """The vocabulary, the texts to learn from and those set aside. The parts are used up, to hold each only once."""
+    vocabulary, learned, aside = Vocabulary(_recurring_hashes(texts for texts, _ in parts)), [], []
+    while parts:
+        texts, labels = parts.pop()
+        for example in zip(np.split(vocabulary.rows(texts.hashes), texts.counts.cumsum()[:-1], axis=1), labels):
+            (learned if (len(learned) + len(aside) + 1) % _VALIDATION_EVERY else aside).append(example)
+    return vocabulary, learned, aside
 
 
-def _evidence(parts: Sequence[tuple[HashedTexts, np.ndarray]], rows: int) -> np.ndarray:
-    """Each row's chance of making a text positive on its own, by expectation-maximisation of a noisy OR.
-
-    Unlike a plain frequency ratio, this gives no credit to words that merely accompany a telling one.
-    """
-    in_texts, positives, first = np.zeros(rows), [np.zeros((2, 0), np.int32)], 0
-    for part, labels in parts:
-        text, row = _once_per_text(part)
-        in_texts += np.bincount(row, minlength=rows)
-        counts = (labels[text] == 1) & (row > 0)
-        positives.append((first + text[counts], row[counts]))
-        first += len(part.counts)
-    text, row = map(np.concatenate, zip(*positives))
-    strength = (np.bincount(row, minlength=rows) / (in_texts + LEAST_TEXTS)) ** 8
-    for _ in range(_EVIDENCE_PASSES):
-        own = strength[row]
-        credit = own / -np.expm1(np.bincount(text, np.log1p(-own)) - 1e-3)[text]
-        strength = np.bincount(row, credit, rows) / (in_texts + 1)
-        text, row = text[credit > 1e-3], row[credit > 1e-3]
-    return strength
+def _minibatches(examples: Sequence[Example], order: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """(embedding rows, words per text, labels) for a few of the examples at a time."""
+    counts = np.array([examples[place][0].shape[1] for place in order], np.int64)
+    for some in bounded_slices(counts + _TEXT_WORDS, _BATCH_WORDS):
+        rows, labels = zip(*(examples[place] for place in order[some]))
+        yield np.hstack(rows), counts[some], np.array(labels)

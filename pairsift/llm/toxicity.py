@@ -20,8 +20,9 @@ from pairsift.llm.labels import usable_labels
 from pairsift.llm.logistic import Logistic
 from pairsift.llm.text_cnn import CnnShape, HashedTexts, TextCnn
 from pairsift.operators.joins import lookup_join
+from pairsift.operators.sized_filter import SizedFilter
 from pairsift.sources.publish import publishing, require_finished
-from pairsift.sources.scratch import materialize
+from pairsift.sources.scratch import materialize, scratch_folder
 from pairsift.sources.tables import small_table
 
 # Moving a language's threshold by 0.1 must save this many tenths of an error, so few labels move it little.
@@ -69,6 +70,7 @@ class ToxicityModel:
         """
         limit_batches(docs.sparkSession)
         labels = materialize(usable_labels(labels, "toxic", training.shape.seed))
+        docs = _likely_labelled(docs.select("doc_id", "text", "lang"), labels)
         sampled = F.broadcast(materialize(_sample(docs, labels, training)))
         network = _train(docs.select("doc_id", valid_text()).join(sampled, "doc_id"), training.shape)
 
@@ -102,7 +104,7 @@ class ToxicityModel:
 
         These replace input columns of the same names; others pass through. A row is scored by its
         whole text alone, so repeated rows agree. A null text counts as empty, a null language is a
-        language of its own, and a score equal to the threshold rejects.
+        language of its own, and a score equal to the threshold rejects. An empty table stays empty.
         """
         judged = self._judged(docs.drop("score", "threshold", "rejected"))
         return judged.selectExpr("document.*", "score", "threshold", "score >= threshold AS rejected")
@@ -134,6 +136,12 @@ def _scaled(margin: Column, scaling: Logistic) -> Column:
     return 1 / (1 + F.exp(-(margin * float(scaling.weights[0]) + scaling.bias)))
 
 
+def _likely_labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Keep nearly all unlabelled documents out of the joins, long after the labels are too many to broadcast."""
+    ids = SizedFilter.build(labels, "doc_id", scratch_folder(docs.sparkSession, "labelled-ids"))
+    return ids.screen(docs, "doc_id") if ids.fits() else docs
+
+
 def _sample(docs: DataFrame, labels: DataFrame, training: ToxicityTraining) -> DataFrame:
     """(doc_id, label) of the first labelled documents in random order, up to either bound."""
     sizes = docs.groupBy("doc_id").agg(F.max(F.zeroifnull(F.octet_length("text"))).alias("bytes"))

@@ -46,15 +46,31 @@ def test_colliding_hashes_keep_their_own_rows():
     assert Vocabulary(known).rows(np.append(known, [7, 999 << 20]).astype(np.uint32)).tolist() == [*range(1, 200), 0, 0]
 
 
-def test_gradients_equal_finite_differences():
+def random_network(texts):
+    vocabulary, rng = Vocabulary(np.unique(texts.hashes)), np.random.default_rng(0)
+    embeddings = np.vstack([np.zeros(3), rng.standard_normal((vocabulary.size - 1, 3))])
+    kernels = [rng.standard_normal((width, 2, 3)) for width in (1, 2, 3)]
+    return TextCnn(vocabulary, embeddings, kernels, rng.standard_normal(6), rng.standard_normal(6) / 4, np.zeros(1))
+
+
+def test_margins_equal_a_forward_pass_word_by_word():
+    texts = ["alpha beta gamma delta alpha", "", "beta", "gammas unknown beta"]
+    network = random_network(hashed(texts[:1]))
+    known = dict(zip(network.vocabulary.hashes, network.embeddings[1:]))
+    for text, margin in zip(texts, network.margins(hashed(texts))):
+        words = [sum(known.get(value, np.zeros(3)) for value in word) for word in hashed([text]).hashes.T]
+        peaks = [
+            max(sum(tap @ word for tap, word in zip(taps, words[start:])) for start in range(len(words) or 1))
+            for kernel in network.kernels
+            for taps in kernel.transpose(1, 0, 2)
+        ]
+        assert margin == pytest.approx(np.maximum(peaks + network.shifts, 0) @ network.head)
+
+
+def test_sharp_gradients_equal_finite_differences():
     texts, labels = hashed(["alpha beta gamma delta", "beta alpha", "gamma"]), np.array([1, 0, 1])
-    vocabulary = Vocabulary(np.unique(texts.hashes))
-    network = TextCnn.initial(vocabulary, np.zeros(vocabulary.size), CnnShape(dimensions=3, filters=2))
-    rng = np.random.default_rng(0)
-    network.embeddings = np.vstack([np.zeros(3), rng.standard_normal((vocabulary.size - 1, 3))])
-    network.kernels = [rng.standard_normal(kernel.shape) for kernel in network.kernels]
-    network.shifts, network.head, network.bias = rng.standard_normal(6), rng.standard_normal(6) / 4, np.zeros(1)
-    touched, gradients = network.gradients(vocabulary.rows(texts.hashes), texts.counts, labels)
+    network = random_network(texts)
+    touched, gradients = network.gradients(network.vocabulary.rows(texts.hashes), texts.counts, labels, 1e6)
     of_embeddings = np.zeros_like(network.embeddings)
     of_embeddings[touched] = gradients[0]
 
@@ -69,17 +85,27 @@ def test_gradients_equal_finite_differences():
             assert (loss() - before) / 1e-7 == pytest.approx(gradient[place], abs=1e-3)
 
 
-def test_wider_filters_learn_a_phrase_of_harmless_words():
+def test_the_default_settings_learn_a_phrase_of_harmless_words():
     rng = random.Random(2)
     filler = prose(rng, 30).split()
-    phrases = ["soggy turnip" if n % 2 else "turnip soggy" for n in range(3000)]
+    labels = np.array(rng.choices([0, 1], k=3000))
+    phrases = ["soggy turnip" if label else "turnip soggy" for label in labels]
     texts = [" ".join([*rng.choices(filler, k=6), phrase, *rng.choices(filler, k=6)]) for phrase in phrases]
-    labels = np.arange(3000) % 2
-    network = TextCnn.fit([(hashed(texts[:2500]), labels[:2500])], CnnShape(epochs=40, learning_rate=0.1))
+    network = TextCnn.fit([(hashed(texts[:2500]), labels[:2500])], toxicity.DEFAULT_TRAINING.shape)
     assert ((network.margins(hashed(texts[2500:])) > 0) == labels[2500:]).mean() > 0.95
     assert (TextCnn.from_bytes(network.to_bytes()).margins(hashed(texts)) == network.margins(hashed(texts))).all()
 
 
+def test_all_that_the_network_knows_comes_from_training(labelled):
+    texts, labels = [text for _, text, _ in labelled], np.array([doc_id % 7 == 0 for doc_id, *_ in labelled])
+
+    def caught(shape):
+        network = TextCnn.fit([(hashed(texts[:1100]), labels[:1100].astype(int))], shape)
+        return (network.margins(hashed(texts[1100:])) > 0)[labels[1100:]].mean()
+
+    assert caught(CnnShape(epochs=0)) == 0 and caught(CnnShape()) > 0.95
+
+
 def test_held_out_documents_are_told_apart(spark, labelled, model):
     scored = model.score(documents(spark, labelled[1100:])).collect()
     assert np.mean([row.rejected == (row.doc_id % 7 == 0) for row in scored]) > 0.98
