@@ -19,7 +19,16 @@ from pyspark.sql import DataFrame
 from pairsift.llm.arrays import bounded_slices
 from pairsift.llm.batches import SLICE_BYTES, Results, map_batches, row_sizes
 from pairsift.llm.html_text import Page, decode_page, read_page
-from pairsift.llm.warc import Message, dechunked, digest, format_record, inflated, matches_digest, parse_record
+from pairsift.llm.warc import (
+    MAX_INFLATED_BYTES,
+    Message,
+    dechunked,
+    digest,
+    format_record,
+    inflated,
+    matches_digest,
+    parse_record,
+)
 
 HTML_TYPES = ("", "text/html", "application/xhtml+xml")
 
@@ -41,7 +50,7 @@ class _Derived(NamedTuple):
     record: bytes | None = None
 
 
-def derive_records(records: DataFrame) -> DataFrame:
+def derive_records(records: DataFrame, max_inflated_bytes: int | None = MAX_INFLATED_BYTES) -> DataFrame:
     """For each response in the binary column `record`, a `metadata` row and, if it is text, a `conversion` row.
 
     A row has the new `record`, ready for `write_warc`, with its `warc_type`, `record_id`, `refers_to`,
@@ -50,8 +59,9 @@ def derive_records(records: DataFrame) -> DataFrame:
     others pass through.
 
     Records of other types give no row. A null or malformed one gives a single row with only a
-    `problem`. An empty page gives an empty text, pages of any length are converted whole, and a
-    repeated response gives the same rows again.
+    `problem`. An empty page gives an empty text, a repeated response gives the same rows again, and
+    an empty table stays empty. Pages are converted whole. As a guard against decompression bombs, one
+    that inflates beyond `max_inflated_bytes` gets only its metadata and a `problem`; None lifts that.
     """
     layout = Results(records.schema, _RESULTS)
 
@@ -59,7 +69,8 @@ def derive_records(records: DataFrame) -> DataFrame:
         for batch in batches:
             for some in bounded_slices(row_sizes(batch["record"]), SLICE_BYTES):
                 sources = batch[some]
-                made = [(at, row) for at, data in enumerate(sources["record"].to_pylist()) for row in _derive(data)]
+                numbered = enumerate(sources["record"].to_pylist())
+                made = [(at, row) for at, data in numbered for row in _derive(data, max_inflated_bytes)]
                 if made:
                     places, rows = zip(*made)
                     yield layout.attach(sources.take(list(places)), dict(zip(_Derived._fields, map(list, zip(*rows)))))
@@ -67,7 +78,7 @@ def derive_records(records: DataFrame) -> DataFrame:
     return map_batches(records, derive, layout.schema)
 
 
-def _derive(data: bytes | None) -> list[_Derived]:
+def _derive(data: bytes | None, max_inflated_bytes: int | None) -> list[_Derived]:
     try:
         source = parse_record(data or b"")
     except ValueError as error:
@@ -87,7 +98,7 @@ def _derive(data: bytes | None) -> list[_Derived]:
     }
     problem = "a digest does not match" if False in holds.values() else None
     try:
-        page = _page(payload, response.by_name() if response.first_line else header)
+        page = _page(payload, response.by_name() if response.first_line else header, max_inflated_bytes)
     except ValueError as error:
         page, problem = None, str(error)
 
@@ -104,12 +115,12 @@ def _derive(data: bytes | None) -> list[_Derived]:
     return [_linked_record(kind, text.encode(), header, digests["payload"], problem) for kind, text in blocks.items()]
 
 
-def _page(payload: bytes, fields: dict[str, str]) -> Page | None:
+def _page(payload: bytes, fields: dict[str, str], max_inflated_bytes: int | None) -> Page | None:
     content_type = fields.get("content-type", "")
     media_type = content_type.partition(";")[0].strip().lower()
     if media_type not in (*HTML_TYPES, "text/plain"):
         return None
-    content = decode_page(inflated(payload, fields.get("content-encoding", "")), content_type)
+    content = decode_page(inflated(payload, fields.get("content-encoding", ""), max_inflated_bytes), content_type)
     return read_page(content) if media_type in HTML_TYPES else Page(None, content, [])
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from html import unescape
+from itertools import chain
 from typing import NamedTuple
 
 # The elements that browsers set on lines of their own.
@@ -13,16 +15,21 @@ _BLOCKS = (
 )
 _NAME_ENDS = r"(?![^\s/>])"
 _REST_OF_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>?"""
+# A tag that closes itself, as in SVG and XHTML, has no content, unless the next tag of its name is an end tag.
+_SELF_CLOSED = rf"(?<=/>)(?!(?:(?!</?\1{_NAME_ENDS}).)*+</)"
 _HIDDEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title){_NAME_ENDS}{_REST_OF_TAG}(.*?)(?:</\1\s*>|\Z)",
+    rf"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title){_NAME_ENDS}(?>{_REST_OF_TAG})"
+    rf"(?:{_SELF_CLOSED}|(.*?)(?:</\1\s*>|\Z))",
     re.IGNORECASE | re.DOTALL,
 )
-_BLOCK_TAG = re.compile(rf"</?(?:{_BLOCKS}){_NAME_ENDS}", re.IGNORECASE)
+_BLOCK_TAG = re.compile(rf"<(/?)({_BLOCKS}){_NAME_ENDS}", re.IGNORECASE)
 _TAG = re.compile(rf"(<[a-zA-Z/!?]{_REST_OF_TAG})")
 _ATTRIBUTE = re.compile(r"""([^\s=/>]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]*+)))?""")
-_CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
-# Browsers look this far for a declaration of the encoding.
-_PRESCAN_BYTES = 1024
+_CHARSET = re.compile(r"""(?:charset|encoding)\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
+_IN_HEAD = re.compile(rb"<!--.*?(?:-->|\Z)|(<(?:meta|\?xml)\s[^>]*+)|(</head\s*>|<body\b)", re.IGNORECASE | re.DOTALL)
+_LEADING_BLANK_LINES = re.compile(r"\A\s*\n")
+# What a block of text starts with, which no page can hold otherwise.
+_NEW_BLOCK, _FLOWING, _PREFORMATTED = "\0", "\1", "\2"
 
 
 class Page(NamedTuple):
@@ -34,24 +41,24 @@ class Page(NamedTuple):
 
 
 def read_page(html: str) -> Page:
-    """Drop comments, scripts, styles and tags, resolve character references and collapse whitespace."""
+    """Drop comments, scripts, styles and tags, resolve character references and collapse whitespace outside `pre`."""
     titles = []
 
     def hide(element: re.Match) -> str:
-        if (element[1] or "").lower() == "title":
+        if element[2] is not None and element[1].lower() == "title":
             titles.append(" ".join(unescape(element[2]).split()))
         return ""
 
-    pieces = _TAG.split(_HIDDEN.sub(hide, html.replace("\0", "")))
+    pieces = _TAG.split(_HIDDEN.sub(hide, html.replace(_NEW_BLOCK, "")))
     links = [link for tag in pieces[1::2] if "=" in tag for link in _links(tag)]
-    pieces[1::2] = ["\0" if _BLOCK_TAG.match(tag) else "" for tag in pieces[1::2]]
-    lines = (" ".join(block.split()) for block in unescape("".join(pieces)).split("\0") if block)
-    return Page(titles[0] if titles else None, "\n".join(filter(None, lines)), links)
+    pieces[1::2] = _block_marks(pieces[1::2])
+    blocks = unescape("".join([_FLOWING, *pieces])).split(_NEW_BLOCK)
+    return Page(titles[0] if titles else None, "\n".join(filter(None, map(_laid_out, blocks))), links)
 
 
 def decode_page(content: bytes, content_type: str) -> str:
-    """Decode by the charset of the content type, else by the one that the page declares, else as UTF-8."""
-    for declaration in (content_type, content[:_PRESCAN_BYTES].decode("latin-1")):
+    """Decode by the charset of the content type, else by one that the page's head declares, else as UTF-8."""
+    for declaration in chain([content_type], _declarations(content)):
         if charset := _CHARSET.search(declaration):
             try:
                 return content.decode(charset[1], "replace").encode(errors="replace").decode("utf-8-sig")
@@ -60,6 +67,28 @@ def decode_page(content: bytes, content_type: str) -> str:
     return content.decode("utf-8-sig", "replace")
 
 
+def _declarations(content: bytes) -> Iterator[str]:
+    for found in _IN_HEAD.finditer(content):
+        if found[2]:
+            return
+        if found[1]:
+            yield found[1].decode("latin-1")
+
+
+def _block_marks(tags: list[str]) -> Iterator[str]:
+    open_pres = 0
+    for block in map(_BLOCK_TAG.match, tags):
+        if block and block[2].lower() == "pre":
+            open_pres = max(0, open_pres - 1) if block[1] else open_pres + 1
+        yield _NEW_BLOCK + (_PREFORMATTED if open_pres else _FLOWING) if block else ""
+
+
+def _laid_out(block: str) -> str:
+    if block[0] == _FLOWING:
+        return " ".join(block[1:].split())
+    return _LEADING_BLANK_LINES.sub("", block[1:].replace("\r\n", "\n").rstrip())
+
+
 def _links(tag: str) -> list[dict[str, str]]:
     (element, *_), *attributes = _ATTRIBUTE.findall(tag)
     urls = ("".join(value) for name, *value in attributes if name.lower() in ("href", "src"))

@@ -14,13 +14,12 @@ from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pairsift.sources import files
 from pairsift.sources.publish import publishing
 
 RECORD_END = b"\r\n\r\n"
-# A body that inflates beyond this is taken for a decompression bomb.
+# By default, a body that inflates beyond this is taken for a decompression bomb.
 MAX_INFLATED_BYTES = 2**28
 
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
@@ -100,8 +99,8 @@ def dechunked(response: Message) -> bytes:
     return body
 
 
-def inflated(payload: bytes, content_encoding: str) -> bytes:
-    """The payload without its content coding; raises `ValueError` if that cannot be undone."""
+def inflated(payload: bytes, content_encoding: str, max_bytes: int | None) -> bytes:
+    """The payload without its content coding; raises `ValueError` if that cannot be undone within `max_bytes`."""
     if content_encoding.lower() in ("", "identity"):
         return payload
     if content_encoding.lower() not in ("gzip", "x-gzip", "deflate"):
@@ -110,12 +109,14 @@ def inflated(payload: bytes, content_encoding: str) -> bytes:
     for window_bits in (32 + zlib.MAX_WBITS, -zlib.MAX_WBITS):
         inflater = zlib.decompressobj(window_bits)
         try:
-            content = inflater.decompress(payload, MAX_INFLATED_BYTES)
+            content = inflater.decompress(payload, 0 if max_bytes is None else max_bytes + 1)
         except zlib.error:
             continue
+        if max_bytes is not None and len(content) > max_bytes:
+            raise ValueError(f"the compressed payload inflates beyond {max_bytes} bytes")
         if inflater.eof:
             return content
-    raise ValueError("the compressed payload is damaged or too large")
+    raise ValueError("the compressed payload is damaged")
 
 
 def read_warc(spark: SparkSession, path: str, *, strict: bool = True) -> DataFrame:

@@ -9,13 +9,15 @@ import hashlib
 import json
 import time
 import zlib
+from html.parser import HTMLParser
 
 import pytest
 
 from pairsift.llm.derivatives import derive_records
-from pairsift.llm.html_text import read_page
+from pairsift.llm.html_text import decode_page, read_page
 from pairsift.llm.warc import parse_record, read_warc, write_warc
 from pairsift.sources.tables import small_table
+from tests.llm.corpus import rows_of
 from tests.support import bag, plan_of
 
 PAGE = """<!DOCTYPE html><html><head><title>Tea &amp;\n cake</title><style>p{}</style><script>x="</p>"</script></head>
@@ -76,7 +78,58 @@ def test_text_title_and_links():
     assert read_page(PAGE) == ("Tea & cake", TEXT, links)
 
 
-@pytest.mark.parametrize("piece", ["<", "<a ", "<!--", "<script>", '<a b="', "<a b='\">", "<title", "</script "])
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        ("<p>before</p><svg><title/></svg><p>the whole article</p>", "before\nthe whole article"),
+        ('<head><script src="a.js"/></head><p>kept</p><script>lost()</script>too', "kept\ntoo"),
+        ('<script src="a.js"/>lost()</script><style>a{}</style>kept', "kept"),
+        ("a  b<PRE>\r\n  if x &lt; 1:\r\n\n\t<b>go</b>()\n</pre>c\n d", "a b\n  if x < 1:\n\n\tgo()\nc d"),
+    ],
+)
+def test_self_closed_elements_hide_nothing_and_code_keeps_its_layout(html, text):
+    assert read_page(html).text == text
+
+
+def test_a_charset_counts_anywhere_in_the_head_and_nowhere_else():
+    late = b'<!-- <meta charset="utf-16"> %b --><meta charset="windows-1252"><body>caf\xe9' % (b"x" * 5000)
+    assert decode_page(late, "text/html").endswith("café")
+    assert decode_page('<body><meta charset="windows-1252">café'.encode(), "").endswith("café")
+
+
+def test_the_sample_pages_read_as_with_the_standard_parser(data_root):
+    class Reader(HTMLParser):
+        text, is_hidden = "", False
+
+        def handle_starttag(self, tag, attributes):
+            self.handle_endtag(tag)
+            self.is_hidden = tag in ("script", "style", "title")
+
+        def handle_endtag(self, tag):
+            self.is_hidden = False
+            self.text += "\0" * (tag not in ("a", "b", "em", "i", "img", "script", "span", "strong"))
+
+        def handle_data(self, data):
+            self.text += "" if self.is_hidden else data
+
+    for (html,) in [*rows_of(data_root / "sf0.01", "pages", "html"), (PAGE,)]:
+        reader = Reader()
+        reader.feed(html)
+        reader.close()
+        lines = (" ".join(block.split()) for block in reader.text.split("\0"))
+        assert read_page(html).text == "\n".join(filter(None, lines))
+
+
+def test_the_limit_on_inflated_pages_can_be_set_and_lifted(spark):
+    records = small_table(spark, [WELL_FORMED[1]], "name STRING, record BINARY")
+    (refused,) = derive_records(records, max_inflated_bytes=11).collect()
+    assert refused.warc_type == "metadata" and "beyond 11 bytes" in refused.problem
+    assert [derive_records(records, limit).where("problem IS NULL").count() for limit in (12, None)] == [2, 2]
+
+
+@pytest.mark.parametrize(
+    "piece", ["<", "<a ", "<!--", "<script>", '<a b="', "<a b='\">", "<title", "</script ", "<style/>", "<pre> "]
+)
 def test_broken_markup_takes_linear_time(piece):
     started = time.process_time()
     assert read_page("start" + piece * 100_000).text.startswith("start")
