@@ -99,6 +99,27 @@ class ContainmentIndex:
             yield from partition.agreements(minima, owners(counts))
 
 
+class ItemSearch:
+    """One index per shingle width. An item with fewer words than a shingle is one shingle of its own length."""
+
+    def __init__(self, items: pa.ChunkedArray, threshold: Fraction, shingle_words: int, miss_rate: float) -> None:
+        widths = np.minimum(Words.folded(items).counts, shingle_words)
+        self.sizes, self._indexes = np.zeros(len(widths), np.int64), []
+        for width in np.unique(widths[widths > 0]).tolist():
+            members = np.flatnonzero(widths == width)
+            index = ContainmentIndex(items.take(members), threshold, width, miss_rate)
+            self.sizes[members] = index.sizes
+            self._indexes.append((members, index))
+
+    def search(self, texts: pa.Array) -> np.ndarray:
+        """Like `ContainmentIndex.search`."""
+        found = [np.zeros((0, 3), np.int64)]
+        for members, index in self._indexes:
+            text, item, shared = index.search(texts).T
+            found.append(np.column_stack([text, members[item], shared]))
+        return np.concatenate(found)
+
+
 def _segments(counts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Cut consecutive lists into segments: a column of places for each, and the number per list.
 

@@ -13,13 +13,14 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairsift.functions.columns import union_all
 from pairsift.llm.batches import ROW_BYTES, map_batches, text_slices, valid_text
-from pairsift.llm.containment import ContainmentIndex
-from pairsift.sources.scratch import freeze_partitions
+from pairsift.llm.containment import ItemSearch
+from pairsift.operators.joins import lookup_join
+from pairsift.sources.scratch import freeze_partitions, materialize
 
 _LEAKS = "doc_id BIGINT, item_id BIGINT, shared_shingles BIGINT, item_shingles BIGINT, containment DOUBLE"
 
@@ -52,8 +53,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, containment: Containment =
 
     `benchmark` has rows (item_id, text); a repeated one counts once, while a repeated document is
     reported again. Texts are read whole. Null texts and those without words match nothing, and an
-    item shorter than a shingle only matches a document of just its words. Null ids are reported as
-    they are. Other columns are ignored.
+    item shorter than a shingle matches wherever all its words stand in a row. Null ids are reported as
+    they are. Other columns are ignored, and either table being empty gives no row.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), valid_text())
     found = []
@@ -67,26 +68,36 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, containment: Containment = DEFAULT_CONTAINMENT
 ) -> DataFrame:
     """The rows in which `find_leaks` finds nothing, with all their columns. Each is judged by its own text."""
-    docs = docs.withColumn("text", valid_text())
+    docs, hits = docs.withColumn("text", valid_text()), []
     for _, index, is_last in _indexed_blocks(benchmark, containment):
-        docs = _clean_of_block(docs, index) if is_last else freeze_partitions(_clean_of_block(docs, index))
-    return docs
+        if not is_last:
+            hits.append(materialize(_filtered(docs.select("text"), index, leaking=True).select(_digest())))
+    clean = _filtered(docs, index, leaking=False)
+    if not hits:
+        return clean
+    wrapped = clean.select(F.struct("*").alias("document"), _digest())
+    return lookup_join(wrapped, union_all(hits).distinct(), "digest", "left_anti").select("document.*")
+
+
+def _digest() -> Column:
+    """What is remembered of a text in which an earlier block of the benchmark was found."""
+    return F.unhex(F.sha2("text", 256)).alias("digest")
 
 
 def _indexed_blocks(
     benchmark: DataFrame, containment: Containment
-) -> Iterator[tuple[pa.Array, ContainmentIndex, bool]]:
+) -> Iterator[tuple[pa.Array, ItemSearch, bool]]:
     """Each block's item ids and index, and whether it is the last. Finish with one before taking the next."""
     items = benchmark.select(F.col("item_id").cast("bigint"), valid_text()).dropna(subset="text").distinct()
     size = items.agg(F.sum(F.octet_length("text").cast("bigint") + ROW_BYTES)).first()[0] or 0
     blocks = max(1, math.ceil(size / containment.block_bytes))
     for number in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).toArrow()
-        index = ContainmentIndex(block["text"], containment.threshold, containment.shingle_words, containment.miss_rate)
+        index = ItemSearch(block["text"], containment.threshold, containment.shingle_words, containment.miss_rate)
         yield block["item_id"].combine_chunks(), index, number == blocks - 1
 
 
-def _leaks_of_block(docs: DataFrame, item_ids: pa.Array, index: ContainmentIndex) -> DataFrame:
+def _leaks_of_block(docs: DataFrame, item_ids: pa.Array, index: ItemSearch) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
             text, item, shared = index.search(rows["text"]).T
@@ -98,9 +109,9 @@ def _leaks_of_block(docs: DataFrame, item_ids: pa.Array, index: ContainmentIndex
     return docs.mapInArrow(search, _LEAKS)
 
 
-def _clean_of_block(docs: DataFrame, index: ContainmentIndex) -> DataFrame:
-    def keep_clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _filtered(docs: DataFrame, index: ItemSearch, *, leaking: bool) -> DataFrame:
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
-            yield rows.filter(~np.isin(np.arange(len(rows)), index.search(rows["text"])[:, 0]))
+            yield rows.filter(np.isin(np.arange(len(rows)), index.search(rows["text"])[:, 0], invert=not leaking))
 
-    return map_batches(docs, keep_clean, docs.schema)
+    return map_batches(docs, keep, docs.schema)

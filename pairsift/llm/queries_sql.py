@@ -22,17 +22,17 @@ SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_remo
 FROM worded LEFT JOIN kept USING (doc_id)
 """
 
-_SHINGLE_STARTS = "range(1, greatest(2, len(words) - 3))"
-_SHINGLES = f"unnest(list_distinct([array_to_string(words[i : i + 4], ' ') FOR i IN {_SHINGLE_STARTS}]))"
+_SHINGLE_STARTS = "range(1, len(words) - width + 2)"
+_SHINGLES = f"unnest(list_distinct([array_to_string(words[i : i + width - 1], ' ') FOR i IN {_SHINGLE_STARTS}]))"
 
 CONTAINED_ITEMS = f"""
-WITH items AS (
-    SELECT item_id, {_SHINGLES} AS shingle
-    FROM (SELECT DISTINCT item_id, {_FOLDED_WORDS} AS words FROM benchmark) WHERE len(words) > 0
+WITH worded AS (
+    SELECT DISTINCT item_id, {_FOLDED_WORDS} AS words, least(len(words), 5) AS width FROM benchmark WHERE len(words) > 0
 ),
+items AS (SELECT item_id, {_SHINGLES} AS shingle FROM worded),
 texts AS (
     SELECT doc_id, {_SHINGLES} AS shingle
-    FROM (SELECT doc_id, {_FOLDED_WORDS} AS words FROM documents) WHERE len(words) > 0
+    FROM (SELECT doc_id, {_FOLDED_WORDS} AS words FROM documents), (SELECT DISTINCT width FROM worded)
 ),
 sized AS (SELECT *, count(*) OVER (PARTITION BY item_id) AS item_shingles FROM items)
 SELECT doc_id, item_id, count(*) AS shared_shingles, item_shingles, count(*) / item_shingles AS containment

@@ -4,6 +4,7 @@ import random
 import re
 import string
 from fractions import Fraction
+from functools import cache
 
 import pyarrow as pa
 import pytest
@@ -18,14 +19,18 @@ from tests.support import bag, plan_of
 BENCHMARK = "item_id BIGINT, text STRING"
 
 
-def shingles(text):
-    return set(shingle_bag(re.sub(f"[{re.escape(string.punctuation)}]", " ", (text or "").lower())))
+@cache
+def shingles(text, width=5):
+    return set(shingle_bag(re.sub(f"[{re.escape(string.punctuation)}]", " ", (text or "").lower()), width))
 
 
 def leaks_by_brute_force(rows, items, threshold):
     wanted = [(item_id, shingles(text)) for item_id, text in set(items) if shingles(text)]
-    held = [(doc_id, shingles(text)) for doc_id, text in rows]
-    met = [(doc_id, item_id, len(own & item), len(item)) for doc_id, own in held for item_id, item in wanted]
+    met = [
+        (doc_id, item_id, len(shingles(text, len(min(item))) & item), len(item))
+        for doc_id, text in rows
+        for item_id, item in wanted
+    ]
     return [(*pair, shared, size, shared / size) for *pair, shared, size in met if shared >= threshold * size]
 
 
@@ -41,7 +46,8 @@ def planted():
         just_enough, too_little = " ".join(words[:most]), " ".join(words[: most - 1])
         for leak in item, "!! ".join(words).upper(), reworded(rng, item, 1), scattered, just_enough, too_little:
             texts.append(f"{prose(rng, rng.randrange(200))} {leak} {prose(rng, rng.randrange(200))}")
-    texts.append(f"{prose(rng, 60_000)} {items[3]}")
+    items += [prose(rng, 4), prose(rng, 2)]
+    texts += [f"{prose(rng, 60_000)} {items[3]}", f"He said: {items[-2].title()}, {items[-1]}.", items[-2][:-1]]
     rows, items = list(enumerate(texts)), list(enumerate([*items, *ODD_TEXTS]))
     return [*rows, rows[8], (None, texts[8])], [*items, items[0], (None, items[1][1])]
 
@@ -51,7 +57,7 @@ def test_whole_partial_reformatted_and_scattered_items(spark, planted, threshold
     rows, items = planted
     docs = with_clashing_columns(documents(spark, rows), "item_id")
     found = find_leaks(docs, small_table(spark, items, BENCHMARK), Containment(threshold, block_bytes=block_bytes))
-    assert "Exchange" not in plan_of(found)
+    assert "Exchange" not in plan_of(found) and found.where("item_id IN (11, 12)").count() == 2
     assert bag(found) == bag(leaks_by_brute_force(rows, items, Fraction(threshold)))
 
 
