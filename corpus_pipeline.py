@@ -26,13 +26,19 @@ from pairsift.sources.scratch import scratch_folder, scratch_scope, write_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labelled documents, and drop those that reach their language's threshold."""
+    """Learn toxicity from the labelled documents, and drop those that reach their language's threshold.
+
+    A null text is judged as an empty one, and repeated rows share their fate. Without labels, all stay.
+    """
     docs = on_all_cores(docs)
     return ToxicityModel.fit(docs, corpus_table(spark, sf_dir, "labels")).drop_toxic(docs)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each class of exact and near copies."""
+    """Keep the document with the least id of each class of exact and near copies.
+
+    Repeated rows are copies, and so are all texts without a word, null ones included.
+    """
     return drop_near_duplicates(docs)
 
 
@@ -52,12 +58,15 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the benchmark."""
+    """Drop the documents that contain an item of the benchmark. Null and empty texts contain none."""
     return drop_contaminated(on_all_cores(docs), corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and sample the documents to the sources' target weights; `epoch` numbers a document's copies."""
+    """Repeat and sample the documents to the sources' target weights; `epoch` numbers a document's copies.
+
+    That replaces an input column of its name. A null source is a source of its own, and a null text has no words.
+    """
     return mix_sources(on_all_cores(docs), PRODUCTION_MIX)
 
 

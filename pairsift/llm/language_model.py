@@ -56,6 +56,7 @@ def score_documents(
     A null text counts as empty, and an empty one is just its end. Texts of any length are read whole.
     Repeated rows count again, a row whose condition is null is held out, and null ids are returned
     as they are. Without training rows every byte costs 8 bits. Other columns are ignored.
+    An empty table gives no row.
     """
     if context_bytes not in DEPTHS:
         raise ValueError(f"a context has {DEPTHS[0]} to {DEPTHS[-1]} bytes, not {context_bytes}")

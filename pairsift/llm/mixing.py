@@ -53,6 +53,7 @@ def allot_copies(docs: DataFrame, recipe: Recipe) -> DataFrame:
     A null source is one source, and a null text has size 0. A source without words gets no copies.
     The order depends on the seed, id and text alone, so reruns agree; repeated rows all count, get
     the same number of copies and act as one document in the bound above. Other columns are ignored.
+    An empty table gives no row.
     """
     sized = _sized(docs, recipe)
     allotted = lookup_join(sized, _plan(sized, recipe), "key").withColumn("copies", _copies())

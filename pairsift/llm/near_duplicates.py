@@ -66,7 +66,7 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = DEFAULT_LIKENES
     shorter than a shingle only matches the same words, and all texts without words, null ones too,
     form one class. Rows count separately even if they are equal, and exactly one per class is kept:
     the one read first among equal ids, and one with a null id only if there is no other. Columns
-    other than `doc_id` and `text` are ignored.
+    other than `doc_id` and `text` are ignored, and an empty table gives no row.
     """
     return _classify(Shards.of(docs.select("doc_id", "text")), likeness).drop("row")
 

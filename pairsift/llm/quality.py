@@ -118,7 +118,8 @@ def score_quality(
     `docs` has (doc_id, text, source, lang) and `labels` has (doc_id, quality); other columns are
     ignored, and so are null and contradictory labels. Texts are read whole, a null one as empty. A
     null source or language is a value of its own, and a row with a null id is unlabelled. Repeated
-    rows all count and score alike. Without any labels every score is one half.
+    rows all count and score alike. Without any labels every score is one half, and without any
+    documents there is no row.
     """
     labels = usable_labels(labels, "quality", training.seed)
     described = describe(docs)

@@ -44,6 +44,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, *, shard_byt
 
     A null text counts as empty and comes back empty. Texts of any length are read whole. Rows that
     share an id, repeated rows included, remove nothing from each other. A null id is the greatest.
+    An empty table stays empty.
     """
     if window < 1:
         raise ValueError(f"a window has at least one word, not {window}")

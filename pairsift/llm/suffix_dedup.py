@@ -75,6 +75,7 @@ def remove_repeated_bytes(
 
     A null text counts as empty and comes back empty. Texts of any length are read whole. Of rows that
     share an id the one read first is the earlier, so a repeated row is a copy. A null id is the greatest.
+    An empty table stays empty.
     """
     if min_length < 1:
         raise ValueError(f"a repeat has at least one byte, not {min_length}")

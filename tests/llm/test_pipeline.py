@@ -30,6 +30,7 @@ def results(spark, tmp_path_factory):
     ]
     rows += [(1008, None, None, None), (1009, ""), (None, "nameless")]
     docs = with_clashing_columns(documents(spark, rows), "score", "kept", "n_removed", "others", "was_null", "copies")
+    docs = docs.selectExpr("*", "'mine' AS epoch")
     labels = [(doc_id, int(doc_id % 10 == 0)) for doc_id in range(300)]
     folder = write_corpus(spark, tmp_path_factory.mktemp("corpus"), docs, labels, [(1, item), (2, None)])
 
@@ -59,7 +60,7 @@ def test_repeats_are_cut_and_counted_again(results):
 
 
 def test_the_mix_repeats_and_samples_what_is_left(results):
-    assert {row[:-1] for row in results[5]} < set(results[4])
+    assert {row[:-1] for row in results[5]} < {row[:-1] for row in results[4]}
     assert {row.epoch for row in results[5]} >= {1, 2}
 
 
