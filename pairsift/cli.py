@@ -7,6 +7,7 @@ import json
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from datetime import datetime
 from inspect import signature
 from pkgutil import resolve_name
 
@@ -14,15 +15,17 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from pairsift.domain.exams import SCORE_RULE, STUDENT_RULE
-from pairsift.jobs import honour_roll, title_match
+from pairsift.jobs import catalogue, honour_roll, sheet_archive, title_match
 from pairsift.jobs.loading import numbered_lines
 from pairsift.jobs.manifest import folder_manifest
 from pairsift.operators.distance import DEFAULT_NEARNESS, Nearness
 from pairsift.operators.prime_filter import PRIME_LISTS, Primes
 from pairsift.operators.screening import DEFAULT_PRIMES, Screening
+from pairsift.plans.history import roll_at
 from pairsift.session import build_session
 from pairsift.sources.publish import publish_table
 from pairsift.sources.scratch import scratch_scope
+from pairsift.sources.tables import SCHEMAS, small_table
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -75,6 +78,28 @@ def _title_postings(spark: SparkSession, args: argparse.Namespace) -> None:
     title_match.run_posting_stage(spark, args.output)
 
 
+def _title_catalogue(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a folder's lists into one without near duplicates; a Parquet table of reviews overrules the distance."""
+    reviews = spark.read.schema(SCHEMAS["title_reviews"]).parquet(args.reviews)
+    catalogue.run_title_catalogue(spark, args.input, reviews, args.output)
+
+
+def _archive_add(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add a Parquet table of exam sheets to an archive by day; sheets that it holds already are skipped."""
+    sheet_archive.archive_sheets(spark.read.schema(SCHEMAS["score_sheets"]).parquet(args.sheets), args.archive)
+
+
+def _archive_fetch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fetch the archived sheets of some student ids, reading only the days that may hold them."""
+    wanted = small_table(spark, [(student,) for student in args.ids], "id BIGINT")
+    _deliver(sheet_archive.open_sheet_archive(spark, args.archive).fetch(wanted), args)
+
+
+def _roll_at(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Look up who was on the honour roll at a time like 2025-03-01T12:00, in a stored history."""
+    _deliver(roll_at(spark, args.history, datetime.fromisoformat(args.moment)), args)
+
+
 def _import_lines(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store a text folder as a table of numbered lines, such as tables/title_lines.parquet."""
     publish_table(numbered_lines(spark, args.input), args.table)
@@ -142,12 +167,16 @@ def _parser() -> argparse.ArgumentParser:
     add("title-stages", _title_stages, "input", "output")
     add("title-grams", _title_grams, "input", "output")
     add("title-postings", _title_postings, "output")
+    add("title-catalogue", _title_catalogue, "input", "reviews", "output")
+    add("archive-add", _archive_add, "sheets", "archive")
     add("import-lines", _import_lines, "input", "table")
 
     query = add("query", _query, "name", "tables")
     query.add_argument("--state", help="folder for the tables, filters or models that the query stores")
     reports = add("manifest", _manifest, "roster", "titles"), add("reconcile", _reconcile, "paired", "lookup")
-    for report in query, *reports:
+    fetch = add("archive-fetch", _archive_fetch, "archive")
+    fetch.add_argument("ids", type=int, nargs="+")
+    for report in query, fetch, add("roll-at", _roll_at, "history", "moment"), *reports:
         report.add_argument("--result", help="new folder for the whole result, as Parquet")
         report.add_argument("--show", type=int, default=20, help="without --result, the rows to print")
     return parser

@@ -4,14 +4,16 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from pairsift.incremental import register, register_sql, scores, scores_sql
+from pairsift.incremental import persons, persons_sql, register, register_sql, scores, scores_sql
 from pairsift.incremental import titles as stored_titles
 from pairsift.incremental import titles_sql as stored_titles_sql
-from pairsift.jobs import export, export_sql, loading, loading_sql
+from pairsift.jobs import export, export_sql, loading, loading_sql, sheet_archive, sheet_archive_sql
 from pairsift.learning import reviews, reviews_sql
 from pairsift.plans import (
     filters,
     filters_sql,
+    history,
+    history_sql,
     identity,
     identity_sql,
     input_checks,
@@ -49,6 +51,10 @@ STATED_IN_SQL = {
     joins.hot_key_sheet_join: joins_sql.SHEETS_WITH_STUDENTS,
     joins.many_to_many_sheet_join: joins_sql.SHEET_GAINS,
     joins.heaviest_join_keys: joins_sql.HEAVIEST_IDS,
+    history.honour_roll_history: history_sql.PERIODS_ON_THE_ROLL,
+    history.honour_roll_turnover: history_sql.ROLL_SIZE_BY_DAY,
+    history.sheet_register_as_of: history_sql.SHEETS_WITH_PAST_RECORDS,
+    sheet_archive.archive_sheet_lookup: sheet_archive_sql.SHEETS_OF_DELETED_IDS,
     filters.key_filter_build: filters_sql.ID_FILTER_WORDS,
     filters.qualified_filter_build: filters_sql.QUALIFIED_FILTER_WORDS,
     filters.key_filter_probe: filters_sql.STUDENTS_AGAINST_SCORE_FILTERS,
@@ -62,6 +68,7 @@ STATED_IN_SQL = {
     titles.equal_bag_pairs: titles_sql.EQUAL_BAGS,
     titles.title_best_match: titles_sql.BEST_PARTNERS,
     titles.title_search_top_k: titles_sql.CLOSEST_TITLES_PER_SEARCH,
+    titles.title_substring_search: titles_sql.TITLES_CONTAINING_PHRASES,
     titles.title_clusters: titles_sql.TITLE_FAMILIES,
     titles.long_text_match: titles_sql.NEAR_DOCUMENTS,
     title_reports.gram_workload: title_reports_sql.GRAM_LOADS,
@@ -75,6 +82,7 @@ STATED_IN_SQL = {
     register.student_upsert: register_sql.CHANGED_REGISTER,
     register.honour_roll_refresh: register_sql.ROLL_DIFFERENCES,
     register.key_filter_refresh: register_sql.ALTERED_HIT_COUNTS,
+    persons.person_mapping_refresh: persons_sql.ALTERED_PERSONS,
     scores.score_upsert: scores_sql.CURRENT_SCORES,
     stored_titles.gram_index_refresh: stored_titles_sql.GRAM_INDEX_DIFFERENCES,
     stored_titles.title_match_refresh: stored_titles_sql.MATCHES_BEFORE_AND_AFTER,
@@ -86,6 +94,7 @@ STATED_IN_SQL = {
     sheets.stream_key_filter: sheets_sql.QUALIFYING_ID_FILTER_WORDS,
     title_streams.stream_search_match: title_streams_sql.SEARCH_ANSWERS,
     title_streams.stream_title_match: title_streams_sql.MATCHES_OF_ADDED_TITLES,
+    title_streams.stream_title_match_retractions: title_streams_sql.MATCHES_AFTER_CHANGES,
     reviews.learn_distance_threshold: reviews_sql.THRESHOLD_SCORES,
     reviews.learn_gram_weights: reviews_sql.GRAM_WEIGHTS,
     reviews.title_match_evidence: reviews_sql.EVIDENCE_PER_MATCH,
