@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pairsift.functions.columns import union_all
 from pairsift.operators.components import component_labels
 from pairsift.operators.keys import keep_first
-from pairsift.operators.skew import chunked_join
-from pairsift.sources.scratch import materialize, materialize_counted
+from pairsift.operators.skew import KeyedTable, chunked_join
+from pairsift.sources.scratch import materialize
 
 # A pass that leaves more than this share of the open pairs is making little headway.
 STALLED_SHARE = 0.8
@@ -27,18 +27,18 @@ def greedy_matching(pairs: DataFrame, x: str, y: str, order: Sequence[str]) -> D
     parallel, so each connected group of the open pairs is then walked in order, all groups at once.
     """
     order = [*order, x, y]
-    remaining, count = materialize_counted(pairs.dropna(subset=[x, y]))
-    accepted = [remaining.limit(0)]
-    while count:
-        first_for_y = keep_first(remaining, y, order).select(x, y)
-        certain = materialize(keep_first(remaining, x, order).join(first_for_y, [x, y], "left_semi"))
+    remaining = KeyedTable.of(pairs.dropna(subset=[x, y]), x, y)
+    accepted = [remaining.rows.limit(0)]
+    while count := remaining.measured["rows"]:
+        first_for_y = keep_first(remaining.rows, y, order).select(x, y)
+        certain = materialize(keep_first(remaining.rows, x, order).join(first_for_y, [x, y], "left_semi"))
         accepted.append(certain)
-        unblocked, before = remaining, count
+        unblocked = remaining.rows
         for end in (x, y):
             unblocked = chunked_join(unblocked, certain.select(end), end, "left_anti", like=remaining)
-        remaining, count = materialize_counted(unblocked)
-        if count > STALLED_SHARE * before:
-            return union_all([*accepted, _walk_groups(_with_groups(remaining, x, y), x, y, order)])
+        remaining = KeyedTable.of(unblocked, x, y)
+        if remaining.measured["rows"] > STALLED_SHARE * count:
+            return union_all([*accepted, _walk_groups(_with_groups(remaining.rows, x, y), x, y, order)])
     return union_all(accepted)
 
 
