@@ -5,15 +5,20 @@ takes leaves from the forest's priority queue until they hold its budget of vect
 vectors then meet by cell, a subtree of up to 64 leaves, where the candidates are reranked exactly.
 Crowded cells are cut into tiles on both sides.
 
-The budget is measured rather than guessed: it is the least with which trial queries find the
-wanted share of their true neighbours. It is small for clustered data and large for unstructured.
+The sample bounds the depth of that forest. Where its leaves come out too large, each tile grows them
+further from its own rows, and a query goes on best first below such a leaf, up to a second budget.
+
+Budgets are measured rather than guessed: they are the least with which trial queries find the
+wanted share of their true neighbours. They are small for clustered data and large for unstructured.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pairsift.functions.columns import is_among
 from pairsift.llm.arrays import bucket_of, hash_of, owners, runs
 from pairsift.llm.batches import column_matrix, matrix_column
 from pairsift.llm.parcels import Parcels, deliver
@@ -34,6 +40,8 @@ from pairsift.sources.tables import small_table
 RESULT = "query_id BIGINT, rank INT, vec_id BIGINT, score DOUBLE"
 
 _CELL_BITS = 6
+# Leaves are grown further if they hold more than this many times their intended size.
+_OVERSIZE = 4
 _QUERIES_AT_ONCE = 512
 _MERGED_BYTES = 8 * 2**20
 _MATCH_BYTES = 24
@@ -92,9 +100,20 @@ def nearest_neighbours(
     forest = _grow(candidates, measured["rows"], measured["radius"], layout, search)
     index = materialize(_with_leaves(candidates, forest, layout))
     leaf_sizes = _counts(index.select(F.explode("leaves")), forest.splits.size)
-    budget = _budget(_sample(queries, search.trial_queries, layout, search), index, forest, leaf_sizes, layout, search)
-    probes = materialize(_probes(queries, forest, leaf_sizes, budget, layout))
-    return _search_cells(probes, index, forest, layout, search)
+    trial = _sample(queries, search.trial_queries, layout, search)
+    truth = _true_neighbours(trial, index, layout)
+    cell_bits = min(_CELL_BITS, forest.depth, max(1, int(search.tile_rows / leaf_sizes.mean())).bit_length() - 1)
+    tiles = _Tiles(index, forest, cell_bits, layout, search)
+
+    # With oversized leaves, the two budgets share the misses that the recall allows, and every tree is entered.
+    is_deep = leaf_sizes.mean() > _OVERSIZE * search.leaf_size
+    upper = replace(search, recall=math.sqrt(search.recall)) if is_deep else search
+    least = search.trees * max(k + 1, int(leaf_sizes.mean()) * is_deep)
+    budget = _budget(trial, truth, index, forest, leaf_sizes, least, upper)
+    probes = materialize(_probes(queries, forest, leaf_sizes, budget, cell_bits, layout))
+    if not is_deep:
+        return tiles.search_with(probes, None)
+    return tiles.search_with(probes, _leaf_budget(tiles, probes.where(is_among("vec_id", trial.ids.tolist())), truth))
 
 
 @dataclass(frozen=True)
@@ -157,28 +176,32 @@ def _counts(numbers: DataFrame, limit: int) -> np.ndarray:
     return counts
 
 
+def _true_neighbours(trial: Vectors, index: DataFrame, layout: _Layout) -> DataFrame:
+    """(query_id, vec_id) for the trial queries, from one scan of all vectors."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for vectors in map(layout.unpack, batches):
+            everything = np.arange(len(trial.ids)), np.arange(len(vectors.ids))
+            yield from _parcels(rerank(trial, vectors, [everything], layout.k), len(trial.ids)).to_batches()
+
+    return materialize(_merged(index.mapInArrow(scan, _MATCHES.schema), layout.k)).select("query_id", "vec_id")
+
+
 def _budget(
     trial: Vectors,
+    truth: DataFrame,
     index: DataFrame,
     forest: ProjectionForest,
     leaf_sizes: np.ndarray,
-    layout: _Layout,
+    least: int,
     search: ForestSearch,
 ) -> int:
     """How many vectors, counted once per tree, the trial queries must visit to reach the recall."""
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for vectors in map(layout.unpack, batches):
-            everything = np.arange(len(trial.ids)), np.arange(len(vectors.ids))
-            yield from _parcels(rerank(trial, vectors, [everything], layout.k), search.trial_queries).to_batches()
-
-    truth = materialize(_merged(index.mapInArrow(scan, _MATCHES.schema), layout.k)).select("query_id", "vec_id")
     found = index.select("vec_id", "leaves").join(F.broadcast(truth), "vec_id").toArrow()
     homes = pc.list_flatten(found["leaves"]).to_numpy().reshape(-1, search.trees)
     asked_by = found["query_id"].to_numpy()
 
-    # The least budget is sure to reach k vectors besides the query's own.
-    budget, walks = search.trees * (layout.k + 1), list(forest.walks(trial.values))
+    budget, walks = least, list(forest.walks(trial.values))
     visited, spent, sizes = [[] for _ in walks], [0] * len(walks), leaf_sizes.tolist()
     while True:
         reached = 0
@@ -192,6 +215,16 @@ def _budget(
         budget = math.ceil(budget * 1.2)
 
 
+def _leaf_budget(tiles: _Tiles, trial_probes: DataFrame, truth: DataFrame) -> int | None:
+    """How many vectors of each oversized leaf the trial queries must visit to reach the recall; None if all."""
+    budget, wanted = max(tiles.search.leaf_size, tiles.layout.k + 1), tiles.search.recall * truth.count()
+    while budget < tiles.search.tile_rows:
+        if tiles.search_with(trial_probes, budget).join(truth, truth.columns, "left_semi").count() >= wanted:
+            return budget
+        budget *= 2
+    return None
+
+
 def _leaves_within(walk: Iterator[int], leaf_sizes: list[int], budget: int) -> list[int]:
     """The next leaves of a walk, up to the one that exhausts the budget."""
     leaves = []
@@ -202,10 +235,9 @@ def _leaves_within(walk: Iterator[int], leaf_sizes: list[int], budget: int) -> l
 
 
 def _probes(
-    queries: DataFrame, forest: ProjectionForest, leaf_sizes: np.ndarray, budget: int, layout: _Layout
+    queries: DataFrame, forest: ProjectionForest, leaf_sizes: np.ndarray, budget: int, cell_bits: int, layout: _Layout
 ) -> DataFrame:
     """Each query with its `cells`; the bits of a cell's `mask` are the leaves that the query takes in it."""
-    cell_bits = min(_CELL_BITS, forest.depth)
 
     def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = leaf_sizes.tolist()
@@ -224,34 +256,73 @@ def _probes(
     return on_all_cores(queries).mapInArrow(plan, schema)
 
 
-def _search_cells(
-    probes: DataFrame, index: DataFrame, forest: ProjectionForest, layout: _Layout, search: ForestSearch
-) -> DataFrame:
-    cell_bits = min(_CELL_BITS, forest.depth)
-    askers = probes.selectExpr("vec_id", "vector", "inline(cells)")
-    members = index.selectExpr("vec_id", "vector", "explode(leaves) AS leaf")
-    members = members.withColumn("cell", F.shiftright("leaf", cell_bits))
-    asking, held = (_counts(side.select("cell"), forest.splits.size >> cell_bits) for side in (askers, members))
-    cuts = np.column_stack([np.arange(len(held)), -(-asking // search.tile_rows), -(-held // search.tile_rows)])
-    busy = cuts[cuts[:, 1:].all(axis=1)].tolist()
-    # There are fewer cells than leaves, whose number the sample bounds.
-    grid = F.broadcast(small_table(index.sparkSession, busy, "cell BIGINT, blocks INT, parts INT"))
-    askers = askers.join(grid, "cell").selectExpr(
-        *askers.columns, "pmod(hash(vec_id), blocks) AS block", "explode(sequence(0, parts - 1)) AS part"
-    )
-    members = members.join(grid, "cell").selectExpr(
-        *members.columns, "explode(sequence(0, blocks - 1)) AS block", "pmod(hash(vec_id), parts) AS part"
-    )
-    groups = group_count(index, int(asking @ cuts[:, 2]) * layout.k * _MATCH_BYTES, _MERGED_BYTES)
-
-    def search_tile(queries: pa.Table, vectors: pa.Table) -> pa.Table:
-        masks, bits = queries["mask"].to_numpy(), vectors["leaf"].to_numpy() % (1 << cell_bits)
-        meetings = ((np.flatnonzero(masks >> bit & 1), np.flatnonzero(bits == bit)) for bit in np.unique(bits))
-        return _parcels(rerank(layout.unpack(queries), layout.unpack(vectors), meetings, layout.k), groups)
-
-    tile = ["cell", "block", "part"]
-    tiles = askers.groupBy(tile).cogroup(members.groupBy(tile))
-    return _merged(tiles.applyInArrow(search_tile, _MATCHES.schema), layout.k)
+@dataclass(frozen=True)
+class _Tiles:
+    """The indexed vectors, which meet queries in cells of `2 ** cell_bits` leaves."""
+
+    index: DataFrame
+    forest: ProjectionForest
+    cell_bits: int
+    layout: _Layout
+    search: ForestSearch
+
+    def search_with(self, probes: DataFrame, leaf_budget: int | None) -> DataFrame:
+        """The `RESULT` for the probes. A query visits about `leaf_budget` vectors of a leaf in a tile, or all."""
+        cell_bits, layout, search, radius = self.cell_bits, self.layout, self.search, self.forest.radius
+        askers, members, visits = self._tiled(probes)
+        groups = group_count(self.index, visits * layout.k * _MATCH_BYTES, _MERGED_BYTES)
+
+        def search_tile(asked: pa.Table, held: pa.Table) -> pa.Table:
+            queries, vectors = layout.unpack(asked), layout.unpack(held)
+            masks, leaves = asked["mask"].to_numpy(), held["leaf"].to_numpy()
+
+            def meetings(leaf: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+                asking, own = np.flatnonzero(masks >> leaf % (1 << cell_bits) & 1), np.flatnonzero(leaves == leaf)
+                if leaf_budget is None or len(own) <= leaf_budget or not len(asking):
+                    return iter([(asking, own)])
+                depth = (len(own) // search.leaf_size).bit_length() - 1
+                subtree = ProjectionForest.fit(vectors.values[own], radius, 1, depth, search.seed + 1 + leaf)
+                below = _meetings_below(subtree, queries.values[asking], vectors.values[own], leaf_budget)
+                return ((asking[some], own[theirs]) for some, theirs in below)
+
+            every = chain.from_iterable(map(meetings, np.unique(leaves).tolist()))
+            return _parcels(rerank(queries, vectors, every, layout.k), groups)
+
+        tile = ["cell", "block", "part"]
+        tiles = askers.groupBy(tile).cogroup(members.groupBy(tile))
+        return _merged(tiles.applyInArrow(search_tile, _MATCHES.schema), layout.k)
+
+    def _tiled(self, probes: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+        """Queries and vectors with the (cell, block, part) of each of their tiles, and the number of the former."""
+        askers = probes.selectExpr("vec_id", "vector", "inline(cells)")
+        members = self.index.selectExpr("vec_id", "vector", "explode(leaves) AS leaf")
+        members = members.withColumn("cell", F.shiftright("leaf", self.cell_bits))
+        cells, rows = self.forest.splits.size >> self.cell_bits, self.search.tile_rows
+        asking, held = (_counts(side.select("cell"), cells) for side in (askers, members))
+        cuts = np.column_stack([np.arange(cells), -(-asking // rows), -(-held // rows)])
+        busy = cuts[cuts[:, 1:].all(axis=1)].tolist()
+        # There are no more cells than leaves, whose number the sample bounds.
+        grid = F.broadcast(small_table(probes.sparkSession, busy, "cell BIGINT, blocks INT, parts INT"))
+        askers = askers.join(grid, "cell").selectExpr(
+            *askers.columns, "pmod(hash(vec_id), blocks) AS block", "explode(sequence(0, parts - 1)) AS part"
+        )
+        members = members.join(grid, "cell").selectExpr(
+            *members.columns, "explode(sequence(0, blocks - 1)) AS block", "pmod(hash(vec_id), parts) AS part"
+        )
+        return askers, members, int(asking @ cuts[:, 2])
+
+
+def _meetings_below(
+    subtree: ProjectionForest, queries: np.ndarray, vectors: np.ndarray, budget: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each leaf of a single tree, the places of the queries that reach it within the budget, and of its vectors."""
+    homes = subtree.leaves(vectors).ravel()
+    sizes, visitors = np.bincount(homes, minlength=subtree.splits.size).tolist(), defaultdict(list)
+    for query, walk in enumerate(subtree.walks(queries)):
+        for leaf in _leaves_within(walk, sizes, budget):
+            visitors[leaf].append(query)
+    members = np.split(np.argsort(homes, kind="stable"), np.cumsum(sizes))
+    return ((np.array(asking), members[leaf]) for leaf, asking in visitors.items())
 
 
 def _parcels(matches: tuple[np.ndarray, np.ndarray, np.ndarray], groups: int) -> pa.Table:

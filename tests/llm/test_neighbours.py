@@ -10,7 +10,7 @@ from pairsift.llm.neighbours import ForestSearch, nearest_neighbours
 from pairsift.llm.projection_forest import ProjectionForest
 from pairsift.sources.tables import small_table
 from tests.llm.corpus import with_clashing_columns
-from tests.support import bag
+from tests.support import bag, recording
 
 VECTORS = "vec_id BIGINT, embedding ARRAY<FLOAT>"
 
@@ -54,6 +54,22 @@ def test_recall_with_unequal_lengths_and_crowded_cells(spark, spread, visited_sh
     assert budgets[0] < visited_share * len(rows)
 
 
+def test_trees_grow_on_beyond_a_small_sample_so_that_candidates_hardly_grow(spark, monkeypatch):
+    leaves, candidates = recording(monkeypatch, neighbours, "_probes"), []
+    leaf_budgets = recording(monkeypatch, neighbours, "_leaf_budget")
+    for count in 4000, 40_000:
+        rng = np.random.default_rng(3)
+        values = rng.standard_normal((count // 20, 16)).repeat(20, axis=0) + 0.05 * rng.standard_normal((count, 16))
+        rows = list(enumerate((values / np.linalg.norm(values, axis=1, keepdims=True)).tolist()))
+        vectors, search = small_table(spark, rows, VECTORS), ForestSearch(trees=4, leaf_size=24, sample_rows=32)
+        found = nearest_neighbours(vectors.where("vec_id % 20 = 0 AND vec_id < 4000"), vectors, 10, search).collect()
+        true = {(row[0], row[2]) for row in by_brute_force(rows, range(0, 4000, 20), 10)}
+        assert len(found) == len(true) and sum((row.query_id, row.vec_id) in true for row in found) >= 0.9 * len(true)
+        visited = leaves[-1].selectExpr("inline(cells)").selectExpr("sum(bit_count(mask)) / 200").first()[0]
+        candidates.append(visited * leaf_budgets[-1])
+    assert candidates[1] < min(3 * candidates[0], 600)
+
+
 def test_ties_among_very_many_equal_vectors_go_to_the_smaller_id(spark):
     rng = np.random.default_rng(2)
     hot = (5 * rng.standard_normal(33)).tolist()
