@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairsift.llm.block_names import BLOCK_BYTES, PIECE_BYTES, identities
-from pairsift.operators.skew import ChunkPlan
+from pairsift.operators.skew import KeyedTable
 from pairsift.sources.scratch import materialize_measured
 
 Normaliser = Callable[[Column], Column] | None
@@ -56,9 +56,10 @@ def _judge(docs: DataFrame, normalise: Normaliser, block_bytes: int) -> tuple[Da
         size=F.sum(F.octet_length(text).cast("bigint") + PIECE_BYTES),
     )
     content = (normalise(text) if normalise else text).cast("binary").alias("content")
-    named = identities(numbered.select("row", "document.doc_id", content), measured["size"] or 0, block_bytes)
-    groups = named.groupBy(_IDENTITY).agg(
+    strings = numbered.select("row", "document.doc_id", content)
+    named = KeyedTable.of(identities(strings, measured["size"] or 0, block_bytes), _IDENTITY)
+    groups = named.rows.groupBy(_IDENTITY).agg(
         F.expr("min(struct(doc_id IS NULL AS nameless, doc_id, row)) AS keeper"), F.count("*").alias("group_size")
     )
-    grouped = ChunkPlan.of(_IDENTITY, named).join(named, groups.hint("merge"))
+    grouped = named.plan(_IDENTITY).join(named.rows, groups.hint("merge"))
     return numbered, grouped.selectExpr("row", "keeper.doc_id AS keep_id", "group_size", "row = keeper.row AS kept")
