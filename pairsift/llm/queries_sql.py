@@ -52,3 +52,41 @@ SELECT doc_id, held_out, count(*) AS n_tokens, count(seen) AS n_known,
        sum(log10((coalesce(seen, 0) + 1) / (SELECT coalesce(sum(seen), 0) + count(*) + 1 FROM counts))) AS base_score
 FROM tokens LEFT JOIN counts USING (token) GROUP BY doc_id, held_out
 """
+
+GROUPS_OF_EQUAL_TEXTS = r"""
+WITH plain AS (SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS text FROM documents)
+SELECT doc_id, min(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_size,
+       doc_id = min(doc_id) OVER equal AS kept, sha256(text) AS text_sha256
+FROM plain WINDOW equal AS (PARTITION BY text)
+"""
+
+DIVERGENCES_AND_TELLING_TERMS = r"""
+WITH docs AS (
+    SELECT doc_id, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+),
+terms AS (
+    SELECT doc_id, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM docs
+),
+sources AS (SELECT DISTINCT lang, source FROM docs),
+kept AS (
+    SELECT lang, term, 1 + 1000000000 * (count(*) + 1) // sum(count(*) + 1) OVER (PARTITION BY lang) AS q
+    FROM terms GROUP BY lang, term HAVING count(DISTINCT doc_id) >= 3
+),
+shares AS MATERIALIZED (
+    SELECT lang, source, term, q, count(doc_id) AS n,
+           1 + 1000000000 * (n + 1) // sum(count(doc_id) + 1) OVER (PARTITION BY lang, source) AS p
+    FROM sources JOIN kept USING (lang) LEFT JOIN terms USING (lang, source, term) GROUP BY lang, source, term, q
+),
+summands AS (
+    SELECT lang, a.source, 'pair' AS part, b.source AS item, 0 AS value
+    FROM sources a JOIN sources b USING (lang) WHERE a.source <> b.source
+    UNION ALL SELECT lang, a.source, 'pair', b.source, (a.p - b.p) * (a.p - b.p) // b.p
+    FROM shares a JOIN shares b USING (lang, term) WHERE a.source <> b.source
+    UNION ALL SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE n > 0 AND p > q
+),
+summed AS (SELECT lang, source, part, item, sum(value)::BIGINT AS value FROM summands GROUP BY ALL)
+SELECT *, (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM summed QUALIFY part = 'pair' OR rank <= 200
+"""

@@ -4,9 +4,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from pairsift.llm import divergence, queries
+from pairsift.llm import divergence
 from pairsift.llm.divergence import audit_sources
-from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import bag, plan_of
 
 
@@ -69,10 +69,3 @@ def test_shares_are_exact_beyond_64_bit_products(spark):
 
 def test_no_documents(spark):
     assert audit_sources(documents(spark, [])).collect() == []
-
-
-def test_the_sample_documents(spark, data_root):
-    rows = rows_of(data_root / "sf0.01", "documents", "doc_id", "text", "lang", "source")
-    found = queries.source_divergences(spark, str(data_root / "sf0.01"))
-    assert found.dtypes[-2:] == [("value", "bigint"), ("rank", "int")]
-    assert bag(found) == bag(by_brute_force(rows))

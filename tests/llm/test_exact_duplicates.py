@@ -1,15 +1,14 @@
 """Block naming groups exactly the texts that comparing them whole would."""
 
-import hashlib
 import random
 import re
 from collections import defaultdict
 
 import pytest
 
-from pairsift.llm import block_names, queries
+from pairsift.llm import block_names
 from pairsift.llm.exact_duplicates import drop_exact_duplicates, mark_exact_duplicates
-from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, id_order, rows_of, with_clashing_columns
+from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, id_order, with_clashing_columns
 from tests.support import bag, plan_of, random_text, rows_per_task
 
 
@@ -70,9 +69,3 @@ def test_no_documents_and_no_block(spark):
     assert mark_exact_duplicates(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="at least one byte"):
         block_names.identities(spark.range(1), 1, 0)
-
-
-def test_the_sample_documents(spark, data_root):
-    rows = by_brute_force(rows_of(data_root / "sf0.01", "documents", "doc_id", "text"))
-    expected = [(doc_id, *rest, hashlib.sha256(collapsed(text).encode()).hexdigest()) for doc_id, text, *rest in rows]
-    assert bag(queries.exact_copies(spark, str(data_root / "sf0.01"))) == bag(expected)

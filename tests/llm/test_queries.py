@@ -20,8 +20,10 @@ from tests.support import bag, run_sql
     [
         (queries.repeated_passages, queries_sql.WORDS_LEFT_AFTER_REPEATS),
         (queries.benchmark_leaks, queries_sql.CONTAINED_ITEMS),
+        (queries.exact_copies, queries_sql.GROUPS_OF_EQUAL_TEXTS),
+        (queries.source_divergences, queries_sql.DIVERGENCES_AND_TELLING_TERMS),
     ],
-    ids=["repeated_passages", "benchmark_leaks"],
+    ids=["repeated_passages", "benchmark_leaks", "exact_copies", "source_divergences"],
 )
 def test_query_gives_the_rows_of_its_sql(spark, data_root, query, sql):
     found = query(spark, str(data_root / "sf0.01"))
