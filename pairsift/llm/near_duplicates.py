@@ -28,7 +28,7 @@ from pairsift.llm.overlap import TOKEN_BYTES, linkable_bags, verified_links
 from pairsift.llm.shards import Shard, Shards, addressed_by_row
 from pairsift.llm.words import Texts, Words
 from pairsift.operators.components import component_labels
-from pairsift.operators.skew import chunked_join
+from pairsift.operators.skew import KeyedTable, chunked_join
 from pairsift.sources.scratch import materialize, materialize_counted, materialize_measured, releasing_shuffles
 
 _DIGEST = ["digest_a", "digest_b"]
@@ -88,11 +88,11 @@ def _classify(shards: Shards, likeness: Likeness) -> DataFrame:
         firsts = signed.groupBy(_DIGEST).agg(F.min("row").alias("bag"))
         rows = materialize(chunked_join(signed, firsts, _DIGEST).drop(*_DIGEST))
         labels = _label_bags(shards, _neighbourhoods(rows.where("row = bag AND size > 0")), likeness)
-        labelled = materialize(_with_labels(rows.select("row", "doc_id", "bag"), labels))
-    classes = labelled.groupBy("label").agg(
+        labelled = KeyedTable.of(_with_labels(rows.select("row", "doc_id", "bag"), labels), "label")
+    classes = labelled.rows.groupBy("label").agg(
         F.min("doc_id").alias("class_id"), F.expr("min_by(row, struct(doc_id IS NULL, doc_id, row)) AS keeper")
     )
-    return chunked_join(labelled, classes, "label").selectExpr("row", "doc_id", "class_id", "row = keeper AS kept")
+    return labelled.join(classes, "label").selectExpr("row", "doc_id", "class_id", "row = keeper AS kept")
 
 
 def _sign(shard: Shard, likeness: Likeness) -> pa.Table:
