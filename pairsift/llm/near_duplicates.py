@@ -84,9 +84,9 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = DEFAULT_LIKENESS)
 
 def _classify(shards: Shards, likeness: Likeness) -> DataFrame:
     with releasing_shuffles(shards.table.sparkSession):
-        signed = materialize(shards.map(lambda shard: _sign(shard, likeness), _SIGNED))
-        firsts = signed.groupBy(_DIGEST).agg(F.min("row").alias("bag"))
-        rows = materialize(chunked_join(signed, firsts, _DIGEST).drop(*_DIGEST))
+        signed = KeyedTable.of(shards.map(lambda shard: _sign(shard, likeness), _SIGNED), _DIGEST)
+        firsts = signed.rows.groupBy(_DIGEST).agg(F.min("row").alias("bag"))
+        rows = materialize(signed.join(firsts, _DIGEST).drop(*_DIGEST))
         labels = _label_bags(shards, _neighbourhoods(rows.where("row = bag AND size > 0")), likeness)
         labelled = KeyedTable.of(_with_labels(rows.select("row", "doc_id", "bag"), labels), "label")
     classes = labelled.rows.groupBy("label").agg(
