@@ -69,6 +69,17 @@ class Timeline:
         joined = chunked_join(rows.withColumn("_moment", F.array(time)), states, [*self.key, "_moment"], "left")
         return joined.select(*rows.columns, *self.values)
 
+    def from_cuts(self, cuts: DataFrame) -> Timeline:
+        """Only the keys of `cuts` (*key, cut), each with its events before the cut folded into one from the outset.
+
+        From the cut on, a key's values are the same as before. Its past is aggregated inside the tasks that read it.
+        """
+        cut = chunked_join(self.events, cuts.select(*self.key, F.col("cut").alias("_cut")), self.key)
+        is_past, order = precedes("since", "_cut"), F.struct("since", "_rank")
+        latest = (_last_set(name, order).alias(name) for name in self.values)
+        folded = cut.where(is_past).groupBy(*self.key).agg(F.max("_rank").alias("_rank"), *latest)
+        return replace(self, events=cut.where(~is_past).drop("_cut").unionByName(folded, allowMissingColumns=True))
+
     def periods(self, condition: Condition) -> DataFrame:
         """(*key, period, valid_from, valid_to) for each longest stretch in which the values meet the condition.
 
@@ -153,6 +164,11 @@ def valid_at(periods: DataFrame, moment: Column) -> DataFrame:
     return periods.where(has_begun & (F.isnull("valid_to") | (F.col("valid_to") > moment)))
 
 
+def precedes(time: str, other: str) -> Column:
+    """Whether one time is before another, where null is the outset."""
+    return F.array(time) < F.array(other)
+
+
 def _last_set(name: str, order: Column) -> Column:
     return F.max_by(name, F.when(F.isnotnull(name), order))
 

@@ -15,6 +15,7 @@ from pairsift.sources.scratch import scratch_folder
 from pairsift.sources.tables import read_table
 
 PERIODS = "id BIGINT, period INT, valid_from TIMESTAMP_NTZ, valid_to TIMESTAMP_NTZ"
+ON_ROLL = "eligible AND excelled"
 
 
 def register_timeline(students: DataFrame, changes: DataFrame, **values: Column) -> Timeline:
@@ -36,9 +37,15 @@ def honour_periods(
 
     Only the two verdicts are shuffled, not the records. A sheet without a time counts from the outset.
     """
+    return honour_timeline(students, changes, sheets, student_where, score_where).periods(ON_ROLL)
+
+
+def honour_timeline(
+    students: DataFrame, changes: DataFrame, sheets: DataFrame, student_where: Condition, score_where: Condition
+) -> Timeline:
+    """Whether each id's record is `eligible`, and whether its most recently sat sheet `excelled`."""
     register = register_timeline(students, changes, eligible=F.col("present") & holds(student_where))
-    marks = Timeline.of(sheets, "id", "sat_at", "sheet_id", excelled=holds(score_where))
-    return register.join(marks).periods("eligible AND excelled")
+    return register.join(Timeline.of(sheets, "id", "sat_at", "sheet_id", excelled=holds(score_where)))
 
 
 def roll_at(spark: SparkSession, history_folder: str, moment: datetime) -> DataFrame:

@@ -4,6 +4,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from pairsift.incremental import history as stored_history
+from pairsift.incremental import history_sql as stored_history_sql
 from pairsift.incremental import persons, persons_sql, register, register_sql, scores, scores_sql
 from pairsift.incremental import titles as stored_titles
 from pairsift.incremental import titles_sql as stored_titles_sql
@@ -25,6 +27,7 @@ from pairsift.plans import (
     titles,
     titles_sql,
 )
+from pairsift.streaming import history as history_stream
 from pairsift.streaming import ingest, ingest_sql, sheets, sheets_sql
 from pairsift.streaming import titles as title_streams
 from pairsift.streaming import titles_sql as title_streams_sql
@@ -83,6 +86,7 @@ STATED_IN_SQL = {
     register.honour_roll_refresh: register_sql.ROLL_DIFFERENCES,
     register.key_filter_refresh: register_sql.ALTERED_HIT_COUNTS,
     persons.person_mapping_refresh: persons_sql.ALTERED_PERSONS,
+    stored_history.honour_roll_history_refresh: stored_history_sql.REVISED_PERIODS,
     scores.score_upsert: scores_sql.CURRENT_SCORES,
     stored_titles.gram_index_refresh: stored_titles_sql.GRAM_INDEX_DIFFERENCES,
     stored_titles.title_match_refresh: stored_titles_sql.MATCHES_BEFORE_AND_AFTER,
@@ -92,6 +96,7 @@ STATED_IN_SQL = {
     sheets.stream_two_feed_honour_roll: sheets_sql.ROLL_AFTER_BOTH_FEEDS,
     sheets.stream_daily_join_counts: sheets_sql.OUTCOMES_BY_EXAM_DAY,
     sheets.stream_key_filter: sheets_sql.QUALIFYING_ID_FILTER_WORDS,
+    history_stream.stream_honour_roll_history: history_sql.PERIODS_ON_THE_ROLL,
     title_streams.stream_search_match: title_streams_sql.SEARCH_ANSWERS,
     title_streams.stream_title_match: title_streams_sql.MATCHES_OF_ADDED_TITLES,
     title_streams.stream_title_match_retractions: title_streams_sql.MATCHES_AFTER_CHANGES,
