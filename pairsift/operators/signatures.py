@@ -133,7 +133,7 @@ class CoveringScheme:
 
         def sign_bags(bags: GramTokens) -> Signed:
             text, home, capacity, parts, bits = _placed(bags, levels, *ratio)
-            selections = _selections(bags, text, parts, bits, depth)
+            selections = _selections(*_dealt(bags, text, parts, bits, depth), parts.sum(), depth)
             owner, part = unrolled(parts)
             row, mask = unrolled((1 << np.clip(capacity[owner] - part * bits[owner], 0, bits[owner])) - 1)
             signatures = hashed(hashed(parts[owner], bits[owner], part)[row], mask, selections[row, mask + 1])
@@ -151,10 +151,15 @@ class PrefixScheme:
     ones share a signature among the first few beyond that number (the prefix filter of Chaudhuri,
     Ganti and Kaushik, ICDE 2006). Parts go by the summed `rarities` of their tokens, which leaves out
     the empty ones and those of common grams, on which unrelated texts would meet.
+
+    For more texts, a greater `depth` puts the masked selections of a `CoveringScheme` in that order
+    instead. Near bags share `parts * bits` of those less their differences, so a bag can again leave out
+    its commonest ones, as many as that exceeds the capacity which it needs.
     """
 
     nearness: Nearness
     rarities: bytes = field(default=b"\1", repr=False)
+    depth: int = 1
 
     LEVEL_GROWTH = 1.5
     PARTS_PER_DIFFERENCE = 1.1
@@ -169,34 +174,40 @@ class PrefixScheme:
         holders = np.bincount(slots.view(np.int64), minlength=cls.RARITY_SLOTS)
         return cls(nearness, (16 * np.log((len(sample) + 1) / (holders + 0.5))).clip(1, 255).astype(np.uint8).tobytes())
 
-    def stricter(self) -> CoveringScheme:
-        """The first covering scheme that is clearly more selective."""
-        return CoveringScheme(self.nearness, depth=3)
+    def stricter(self) -> PrefixScheme | None:
+        """The next more selective scheme with the same rarities, if there is one."""
+        return replace(self, depth=self.depth + 1) if self.depth + 1 in CoveringScheme.DEPTHS else None
 
     def levels(self) -> list[Level]:
         """As for a `CoveringScheme`. Wider ranges would mean fewer signatures, but emptier parts."""
         threshold, levels, home_from = self.nearness.max_distance, [], 1
         while home_from <= MAX_BAG_SIZE:
             largest = min(MAX_BAG_SIZE, int(home_from * self.LEVEL_GROWTH))
-            parts = int((1 + 2 * largest * threshold // (2 - threshold)) * self.PARTS_PER_DIFFERENCE)
-            levels.append(Level(math.ceil(home_from * (1 - threshold)), home_from, largest, parts, 1))
+            capacity = int((1 + 2 * largest * threshold // (2 - threshold)) * self.PARTS_PER_DIFFERENCE)
+            smallest, parts = math.ceil(home_from * (1 - threshold)), math.ceil(capacity / self.depth)
+            levels.append(Level(smallest, home_from, largest, parts, math.ceil(capacity / parts)))
             home_from = largest + 1
         return levels
 
     def signer(self) -> Signer:
-        """Signs each bag with its rarest parts, on every level where it can have a partner."""
-        levels, ratio = np.array(self.levels()), self.nearness.max_distance.as_integer_ratio()
+        """Signs each bag with its rarest selections, on every level where it can have a partner."""
+        levels, depth, ratio = np.array(self.levels()), self.depth, self.nearness.max_distance.as_integer_ratio()
         rarities = np.frombuffer(self.rarities, np.uint8)
 
         def sign_bags(bags: GramTokens) -> Signed:
-            text, home, capacity, parts, _ = _placed(bags, levels, *ratio)
-            tokens, _, row = _dealt(bags, text, parts)
-            sums = np.zeros(parts.sum(), np.uint64)
-            np.add.at(sums, row, tokens)
-            rarity = np.bincount(row, rarities[tokens.view(np.int64) & len(rarities) - 1], len(sums)).astype(np.int64)
+            text, home, capacity, parts, bits = _placed(bags, levels, *ratio)
+            tokens, cells = _dealt(bags, text, parts, bits, depth)
+            ratings = rarities[tokens.view(np.int64) & len(rarities) - 1].astype(np.uint64)
+            sums, rarity = (_selections(values, cells, parts.sum(), depth) for values in (tokens, ratings))
             owner, part = unrolled(parts)
-            first = np.argsort((owner << 40) - rarity, kind="stable")[part < capacity[owner]]
-            return Signed(text, home, capacity, capacity, hashed(parts[owner[first]], part[first], sums[first]))
+            row, mask = unrolled((1 << bits[owner]) - 1)
+            made = parts * ((1 << bits) - 1)
+            kept, (holder, place) = made - (parts * bits - capacity), unrolled(made)
+            order = np.argsort((holder << 40) - rarity[row, mask + 1].view(np.int64), kind="stable")
+            first = order[place < kept[holder]]
+            row, mask = row[first], mask[first]
+            signatures = hashed(hashed(parts[owner], bits[owner], part)[row], mask, sums[row, mask + 1])
+            return Signed(text, home, capacity, kept, signatures)
 
         return sign_bags
 
@@ -271,20 +282,22 @@ def _placed(bags: GramTokens, levels: np.ndarray, top: int, bottom: int) -> tupl
     return text, size >= home_from, np.minimum(parts * bits, needed * (SPARE_EVERY + 1) // SPARE_EVERY), parts, bits
 
 
-def _dealt(bags: GramTokens, text: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The tokens of the listed texts, each with its text's place in the list and its part's among all parts."""
+def _dealt(
+    bags: GramTokens, text: np.ndarray, parts: np.ndarray, bits: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of the listed texts, each with its cell: its part's place among all parts, then its vector."""
     sizes = bags.sizes[text]
     owner, place = unrolled(sizes)
     tokens = bags.tokens[bags.starts[text].repeat(sizes) + place]
-    return tokens, owner, (parts.cumsum() - parts).repeat(sizes) + ((tokens >> 33).view(np.int64) * parts[owner] >> 31)
+    row = (parts.cumsum() - parts).repeat(sizes) + ((tokens >> 33).view(np.int64) * parts[owner] >> 31)
+    vector = 1 + ((tokens & 0xFFFF).view(np.int64) * ((1 << bits) - 1)[owner] >> 16)
+    return tokens, row << depth | vector
 
 
-def _selections(bags: GramTokens, text: np.ndarray, parts: np.ndarray, bits: np.ndarray, depth: int) -> np.ndarray:
-    """One row per part of each listed text, whose column m is twice the sum of the tokens that mask m selects."""
-    tokens, owner, row = _dealt(bags, text, parts)
-    vector = 1 + ((tokens & 0xFFFF).view(np.int64) * ((1 << bits) - 1)[owner] >> 16)
-    sums = np.zeros((parts.sum(), 1 << depth), np.uint64)
-    np.add.at(sums.reshape(-1), row << depth | vector, tokens)
+def _selections(values: np.ndarray, cells: np.ndarray, parts: int, depth: int) -> np.ndarray:
+    """One row per part, whose column m is twice the summed values of the tokens that mask m selects."""
+    sums = np.zeros((parts, 1 << depth), np.uint64)
+    np.add.at(sums.reshape(-1), cells, values)
     # The Walsh-Hadamard transform counts each token negatively under the masks that select it.
     for bit in range(depth):
         halves = sums.reshape(-1, 2, 1 << bit)

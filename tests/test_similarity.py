@@ -78,7 +78,20 @@ def test_the_rarest_parts_miss_no_near_pair(spark, q, max_distance, rated):
     assert bag(found) == bag(near_by_brute_force(xs, ys, q, Fraction(max_distance))) != bag([])
 
 
-@pytest.mark.parametrize("scheme", [PrefixScheme(Nearness(1)), CoveringScheme(Nearness(1), 2)], ids=repr)
+@pytest.mark.parametrize("q, max_distance, steps", [(5, "0.15", 1), (2, "0.4", 2), (1, "0.1", 5), (3, "0", 1)])
+def test_stricter_schemes_keep_the_rarities_and_miss_no_near_pair(spark, q, max_distance, steps):
+    xs, ys = families(seed=q)
+    scheme = first = PrefixScheme.fitted(Nearness(q, max_distance), [x for x in xs if x and len(x) >= q])
+    for _ in range(steps):
+        scheme = scheme.stricter()
+    assert (scheme.depth, scheme.rarities) == (1 + steps, first.rarities)
+    found = near_pairs(*(pinned(TextIndex.of(texts(spark, side), "title", scheme)) for side in (xs, ys)))
+    assert bag(found) == bag(near_by_brute_force(xs, ys, q, Fraction(max_distance))) != bag([])
+
+
+@pytest.mark.parametrize(
+    "scheme", [PrefixScheme(Nearness(1)), PrefixScheme(Nearness(1), depth=3), CoveringScheme(Nearness(1), 2)], ids=repr
+)
 def test_every_pair_of_sizes_has_room_for_its_differences_and_for_forgiven_signatures(scheme):
     signed = scheme.signer()(GramTokens.of(["a" * size for size in range(1, 1500)], 1))
     own = {text + 1: capacity for text, home, capacity in zip(*signed[:3]) if home}
