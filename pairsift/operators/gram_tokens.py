@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -49,20 +50,40 @@ class GramTokens(NamedTuple):
 
 def common_counts(xs: Sequence[str], ys: Sequence[str], q: int) -> np.ndarray:
     """The exact size of each pair's bag intersection. Grams are numbered, not hashed."""
-    texts = [*xs, *ys]
+    text, codes = _gram_codes([*xs, *ys], q, scopes=len(xs))
+    is_y, pair = np.divmod(text, len(xs))
+    in_y = np.bincount(codes, is_y)
+    owner = np.empty(len(in_y), np.int64)
+    owner[codes] = pair
+    return np.bincount(owner, np.minimum(np.bincount(codes) - in_y, in_y), len(xs)).astype(np.int32)
+
+
+def common_counts_among(texts: Sequence[str], xs: np.ndarray, ys: np.ndarray, q: int) -> np.ndarray:
+    """Like `common_counts` for pairs of places in `texts`. Each text is counted once, however many pairs it is in."""
+    text, codes = _gram_codes(texts, q, scopes=1)
+    bounds = np.searchsorted(text, np.arange(1, len(texts)))
+    bags = [np.unique(own, return_counts=True) for own in np.split(codes, bounds)]
+    in_x, common = np.zeros(len(codes), np.int64), np.empty(len(xs), np.int32)
+    for x, pairs in groupby(np.argsort(xs).tolist(), xs.item):
+        in_x[bags[x][0]] = bags[x][1]
+        for pair in pairs:
+            grams, counts = bags[ys[pair]]
+            common[pair] = np.minimum(in_x[grams], counts).sum()
+        in_x[bags[x][0]] = 0
+    return common
+
+
+def _gram_codes(texts: Sequence[str], q: int, scopes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each gram's text, and a dense number that equal grams share if their texts' places are equal modulo `scopes`."""
     lengths = np.fromiter(map(len, texts), np.int64)
     points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
     text, place = unrolled(np.maximum(lengths - (q - 1), 0))
-    is_y, pair = np.divmod(text, len(xs))
-    starts, codes, base = (lengths.cumsum() - lengths)[text] + place, pair, int(points.max(initial=0)) + 1
+    starts, codes, base = (lengths.cumsum() - lengths)[text] + place, text % scopes, int(points.max(initial=0)) + 1
     for offset in range(q):
         if codes.max(initial=0) >= 2**62 // base:
             codes = np.unique(codes, return_inverse=True)[1]
         codes = codes * base + points[starts + offset]
-    distinct, codes = np.unique(codes, return_inverse=True)
-    in_y, owner = np.bincount(codes, is_y), np.empty(len(distinct), np.int64)
-    owner[codes] = pair
-    return np.bincount(owner, np.minimum(np.bincount(codes) - in_y, in_y), len(xs)).astype(np.int32)
+    return text, np.unique(codes, return_inverse=True)[1]
 
 
 def cached_slices(texts: pa.Array) -> Iterator[slice]:

@@ -4,7 +4,8 @@
 2. Each text gets signatures (see `signatures`), and the two sides are equi-joined on them.
    Only a 64-bit handle stands for the text here. Crowded lists take further `rounds`.
 3. Sizes, sketches and the number of shared signatures rule out chance meetings.
-4. The remaining candidates fetch their texts, and their exact distance decides.
+4. The remaining candidates fetch their texts, and their exact distance decides. Long texts with
+   many candidates each are fetched once for a whole tile of them instead (see `pair_tiles`).
 
 Optional `block` columns must be equal, and not null, in the two rows of a pair.
 """
@@ -12,6 +13,7 @@ Optional `block` columns must be equal, and not null, in the two rows of a pair.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from pairsift.functions.columns import union_all
 from pairsift.operators.distance import DEFAULT_NEARNESS, Nearness, with_distance_in_batches
 from pairsift.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small
 from pairsift.operators.keys import keep_first
+from pairsift.operators.pair_tiles import distances_in_tiles, is_worth_tiling
 from pairsift.operators.rounds import Round, join_rounds
 from pairsift.operators.signatures import Scheme
 from pairsift.operators.sized_filter import SizedFilter
@@ -77,6 +80,8 @@ def near_pairs(left: TextIndex, right: TextIndex | None = None) -> DataFrame:
     """The near pairs between two indexes, or those within one, as `similarity_join` gives them."""
     right = right or left
     pairs = candidate_handles(left, right)
+    if is_worth_tiling(pairs):
+        return _verified_in_tiles(pairs, left, right)
     return verified(with_texts(pairs, left, right), pairs, left.scheme.nearness)
 
 
@@ -99,9 +104,9 @@ def candidate_handles(left: TextIndex, right: TextIndex) -> KeyedTable:
     return KeyedTable.of(counted.where("enough").drop("enough"), *HANDLES, grams=F.zeroifnull(F.sum("grams")))
 
 
-def with_texts(pairs: KeyedTable, left: TextIndex, right: TextIndex) -> DataFrame:
+def with_texts(pairs: KeyedTable, left: TextIndex, right: TextIndex, *carried: Column) -> DataFrame:
     """Fetch the texts of `candidate_handles`. One with very many candidates is fetched for them in chunks."""
-    handles = fetched = pairs.rows.select(*HANDLES)
+    handles = fetched = pairs.rows.select(*HANDLES, *carried)
     for side, index in ("x", left), ("y", right):
         texts, handle = _texts(index, side), f"{side}_handle"
         if is_broadcast_unasked(handles) and not is_broadcast_unasked(texts):
@@ -140,6 +145,19 @@ def signature_meetings(left: TextIndex, right: TextIndex) -> DataFrame:
     return union_all(map(_meetings, join_rounds(left, right)))
 
 
+def _verified_in_tiles(pairs: KeyedTable, left: TextIndex, right: TextIndex) -> DataFrame:
+    """The rows of `verified`. The texts are shuffled along with them only if the caller goes on to use them."""
+    nearness, digest = left.scheme.nearness, F.unhex(F.sha2("text", 256))
+    sides = [replace(side, texts=side.texts.withColumn("_digest", digest)) for side in (left, right)]
+    texts = (side.texts.select(handle_of(side.block), F.col("_digest").alias("digest"), "text") for side in sides)
+    near = KeyedTable.of(distances_in_tiles(pairs, *texts, nearness.q).where(nearness.accepts()), *HANDLES)
+    digests, measures = ["x_digest", "y_digest"], ["common", "union_size", "distance"]
+    found = with_texts(near, *sides, F.struct(*digests, *measures).alias("_found"))
+    found = found.where("_found.x_digest = x__digest AND _found.y_digest = y__digest")
+    flat = found.select("*", *(f"_found.{name}" for name in measures))
+    return flat.drop(*HANDLES, "_found", "x__digest", "y__digest")
+
+
 def _meetings(join: Round) -> DataFrame:
     """Signatures that very many texts have, such as those of a hub's partners, are joined in chunks.
 
