@@ -26,6 +26,10 @@ class Parcels:
         self._fields = {name: np.dtype(kind) for name, kind in fields.items()}
         self.schema = ", ".join(["target BIGINT", "sender BIGINT", *(f"{name} BINARY" for name in fields)])
 
+    def with_fields(self, **more: type) -> Parcels:
+        """The same format with further fields."""
+        return Parcels(**self._fields, **more)
+
     def pack(self, sender: int, targets: np.ndarray, **fields: np.ndarray) -> pa.Table:
         """One parcel per target, in which the records keep their order."""
         order = _in_target_order(targets)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +30,7 @@ from pairsift.llm.batches import (
     valid_text,
 )
 from pairsift.llm.words import Texts
-from pairsift.session import on_all_cores
+from pairsift.session import on_all_cores, task_count
 from pairsift.sources.scratch import freeze_partitions
 
 SHARD_BYTES = 2 * 2**20
@@ -73,6 +73,7 @@ class Shards:
     table: DataFrame
     columns: StructType
     size: int
+    tasks: int | None = None
 
     @classmethod
     def of(cls, docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> Shards:
@@ -101,6 +102,10 @@ class Shards:
         """How many groups should share work that grows with the texts."""
         return group_count(self.table, self.size, bytes_per_group)
 
+    def in_tasks_of(self, bytes_per_task: int) -> Shards:
+        """The same shards, to meet their answers in tasks of about this much text instead of the session's number."""
+        return replace(self, tasks=task_count(self.table.sparkSession, self.size, _LEAST_GROUP_BYTES, bytes_per_task))
+
     def map(self, function: Callable[[Shard], pa.Table], schema: str) -> DataFrame:
         """All that `function` gives for the shards."""
 
@@ -122,7 +127,10 @@ class Shards:
             release_freed_memory()
             return result
 
-        return self.table.groupBy("shard").cogroup(answers.groupBy("target")).applyInArrow(run, schema)
+        table = self.table
+        if self.tasks:
+            table, answers = table.repartition(self.tasks, "shard"), answers.repartition(self.tasks, "target")
+        return table.groupBy("shard").cogroup(answers.groupBy("target")).applyInArrow(run, schema)
 
     def with_results(
         self, answers: DataFrame, compute: Callable[[Shard, pa.Table], Columns], results: str

@@ -8,7 +8,7 @@
    millions of documents share takes linear work and is spread over many tasks.
 4. The extensions that an earlier document shares overlap, and merge into the maximal repeats.
 
-Each shard reports a key once or twice, however often it has it.
+Each shard reports a key once or twice, however often it has it, and so does each relay (see `exchange`).
 """
 
 from __future__ import annotations
@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame
 
 from pairsift.llm.arrays import bucket_of, merged_spans, owners, places_in, ranges, rolling_hashes, runs
 from pairsift.llm.batches import SPANS, Columns, span_lists
+from pairsift.llm.exchange import Chosen, Records, Route, to_buckets, to_shards
 from pairsift.llm.parcels import Parcels, deliver
-from pairsift.llm.shards import SHARD_BYTES, Shard, Shards
+from pairsift.llm.shards import LAST_ID, SHARD_BYTES, Shard, Shards
 from pairsift.llm.words import Words
 from pairsift.sources.scratch import materialize, releasing_shuffles
 
@@ -48,11 +49,19 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, *, shard_byt
     """
     if window < 1:
         raise ValueError(f"a window has at least one word, not {window}")
-    shards = Shards.of(docs, shard_bytes)
-    search = _AnchorSearch(window, shards.groups(TEXT_BYTES_PER_BUCKET))
+    shards = Shards.of(docs, shard_bytes).in_tasks_of(TEXT_BYTES_PER_BUCKET)
+    buckets = shards.groups(TEXT_BYTES_PER_BUCKET)
+    anchors = Route(buckets, _ANCHORS, _ANCHORS, _merge_anchors)
+    extensions = Route(buckets, _EXTENSIONS, _EXTENSIONS, _merge_extensions)
+    search = _AnchorSearch(window, anchors, extensions)
+
     with releasing_shuffles(docs.sparkSession):
-        hits = materialize(deliver(shards.map(search.probe, _ANCHORS.schema), _find_hits, _ANCHORS.schema))
-    repeats = deliver(shards.map_with(hits, search.extend, _EXTENSIONS.schema), _find_repeats, _REPEATS.schema)
+        probes = shards.map(search.probe, anchors.schema)
+        hits = deliver(to_buckets(anchors, probes), _find_hits, _ANCHORS.schema)
+        hits = materialize(to_shards(anchors, probes, hits, _ANCHORS, _spread_hits))
+    extended = shards.map_with(hits, search.extend, extensions.schema)
+    repeats = deliver(to_buckets(extensions, extended), _find_repeats, _REPEATS.schema)
+    repeats = to_shards(extensions, extended, repeats, _REPEATS, _spread_repeats)
     results = f"text STRING, n_words BIGINT, n_removed BIGINT, removed_spans {SPANS}"
     return shards.with_results(repeats, search.cut, results)
 
@@ -62,7 +71,8 @@ class _AnchorSearch:
     """The three visits to a shard."""
 
     window: int
-    buckets: int
+    anchors: Route
+    extensions: Route
 
     @property
     def block(self) -> int:
@@ -72,16 +82,13 @@ class _AnchorSearch:
         """Send the key of every run of a block's length, blocks first, at most twice."""
         words = Words.of(shard.texts())
         is_probe = ranges(0, words.counts) % self.block > 0
-        keys = np.sort((self._anchor_keys(words) | is_probe)[words.remaining() >= self.block])
-        is_needed = np.ones(len(keys), bool)
-        is_needed[2:] = keys[2:] >> 1 != keys[:-2] >> 1
-        keys = keys[is_needed]
-        return _ANCHORS.pack(shard.number, keys >> 32, key=keys)
+        keys = _at_most_twice((self._anchor_keys(words) | is_probe)[words.remaining() >= self.block])
+        return self.anchors.ask(shard.number, keys >> 32, key=keys)
 
     def extend(self, shard: Shard, parcels: pa.Table) -> pa.Table:
         """Send each distinct window around a hit, with the least id that has it in this shard."""
-        words, hits = Words.of(shard.texts()), _ANCHORS.unpack(parcels)
-        is_hit = places_in(self._anchor_keys(words), hits.sender.astype(np.uint64) << 32 | hits.key) >= 0
+        words, hits = Words.of(shard.texts()), self.anchors.received(_ANCHORS, parcels)
+        is_hit = places_in(self._anchor_keys(words), _whole_keys(hits.sender, hits.key)) >= 0
         holds_hit = is_hit.copy()
         for to_the_left in range(1, self.window - self.block + 1):
             holds_hit[:-to_the_left] |= is_hit[to_the_left:]
@@ -96,11 +103,12 @@ class _AnchorSearch:
         order = np.argsort(starts[distinct])
         starts, least, greatest = starts[distinct][order], least[order], greatest[order]
         fields = {"high": high[starts], "low": low[starts], "doc_id": least, "start": starts}
-        return _EXTENSIONS.pack(shard.number, bucket_of(low[starts], self.buckets), recurs=least < greatest, **fields)
+        buckets = bucket_of(low[starts], self.extensions.buckets)
+        return self.extensions.ask(shard.number, buckets, recurs=least < greatest, **fields)
 
     def cut(self, shard: Shard, parcels: pa.Table) -> Columns:
         """Merge the windows that an earlier document has, and cut them out with the blanks after them."""
-        words, repeats = Words.of(shard.texts()), _REPEATS.unpack(parcels)
+        words, repeats = Words.of(shard.texts()), self.extensions.received(_REPEATS, parcels)
         high, low = self._fingerprints(words)
         repeat = places_in(high, high[repeats.start])
         starts = np.flatnonzero((repeat >= 0) & (words.remaining() >= self.window))
@@ -117,7 +125,7 @@ class _AnchorSearch:
     def _anchor_keys(self, words: Words) -> np.ndarray:
         """The bucket in the upper half, and 31 further bits of the hash above a 0 in the lower."""
         hashes = rolling_hashes(words.hashes, self.block)
-        return bucket_of(hashes, self.buckets).view(np.uint64) << 32 | hashes & 0xFFFFFFFE
+        return bucket_of(hashes, self.anchors.buckets).view(np.uint64) << 32 | hashes & 0xFFFFFFFE
 
     def _fingerprints(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         return rolling_hashes(words.hashes, self.window, seed=1), rolling_hashes(words.hashes, self.window, seed=2)
@@ -142,3 +150,50 @@ def _find_repeats(bucket: int, parcels: pa.Table) -> pa.Table:
     first_doc_id[order] = np.minimum.reduceat(sent.doc_id[order], first).repeat(count)
     later = sent.recurs | (sent.doc_id > first_doc_id)
     return _REPEATS.pack(bucket, sent.sender[later], start=sent.start[later], first_doc_id=first_doc_id[later])
+
+
+def _whole_keys(buckets: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    return buckets.astype(np.uint64) << 32 | keys
+
+
+def _at_most_twice(keys: np.ndarray) -> np.ndarray:
+    """The first two of each key in order, blocks first: enough to tell whether it is a block and occurs again."""
+    keys, is_needed = np.sort(keys), np.ones(len(keys), bool)
+    is_needed[2:] = keys[2:] >> 1 != keys[:-2] >> 1
+    return keys[is_needed]
+
+
+def _merge_anchors(sent: Records) -> Chosen:
+    keys = _at_most_twice(_whole_keys(sent.bucket, sent.key))
+    return keys >> 32, {"key": keys}
+
+
+def _spread_hits(sent: Records, hits: Records) -> Chosen:
+    keys = sent.key & 0xFFFFFFFE
+    is_hit = places_in(_whole_keys(sent.bucket, keys), _whole_keys(hits.sender, hits.key)) >= 0
+    return is_hit, {"key": keys[is_hit]}
+
+
+def _distinct_windows(sent: Records) -> tuple[np.ndarray, np.ndarray]:
+    """The record with the least id of each window, and for each record the number of its window."""
+    order = np.lexsort([sent.doc_id, sent.low, sent.high, sent.bucket])
+    first, count = runs(sent.bucket[order], sent.high[order], sent.low[order])
+    numbers = np.empty_like(order)
+    numbers[order] = owners(count)
+    return order[first], numbers
+
+
+def _merge_extensions(sent: Records) -> Chosen:
+    """A relay reports a window as a shard would, with its number in place of a start."""
+    earliest, numbers = _distinct_windows(sent)
+    fields = {"high": sent.high[earliest], "low": sent.low[earliest], "doc_id": sent.doc_id[earliest]}
+    recurs = np.bincount(numbers, sent.recurs | (sent.doc_id > fields["doc_id"][numbers])) > 0
+    return sent.bucket[earliest], {**fields, "start": np.arange(len(earliest)), "recurs": recurs}
+
+
+def _spread_repeats(sent: Records, repeats: Records) -> Chosen:
+    earliest, numbers = _distinct_windows(sent)
+    first_doc_ids = np.full(len(earliest), LAST_ID)
+    first_doc_ids[repeats.start] = repeats.first_doc_id
+    later = sent.recurs | (sent.doc_id > first_doc_ids[numbers])
+    return later, {"start": sent.start[later], "first_doc_id": first_doc_ids[numbers[later]]}

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from pairsift.llm import substrings
+from pairsift.llm import exchange, substrings
 from pairsift.llm.substrings import remove_repeated_passages
 from tests.llm.corpus import (
     CLASHING,
@@ -41,6 +41,15 @@ def test_quotes_odd_texts_and_a_very_long_one(spark, window, monkeypatch):
     assert_right(spark, quoting_corpus(seed=window), window, shard_bytes=3000)
 
 
+def test_relays_change_no_result(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "TEXT_BYTES_PER_BUCKET", 200_000)
+    monkeypatch.setattr(substrings.Shards, "groups", lambda *_: 7)
+    monkeypatch.setattr(exchange, "DIRECT_BUCKETS", 1)
+    monkeypatch.setattr(exchange, "TASKS_PER_BUCKET", 1)
+    rows = quoting_corpus(seed=7)
+    assert_right(spark, [*rows, *rows[:3], *((None, text) for _, text in rows[3:6])], shard_bytes=3000)
+
+
 def test_a_window_is_found_at_every_alignment_and_a_shorter_passage_never(spark):
     rng = random.Random(1)
     source = prose(rng, 600).split()
