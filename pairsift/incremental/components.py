@@ -6,6 +6,9 @@ member. A component is named by its least id.
 
 Losing a member can split a component in a way that no label shows. So an update works out anew every
 component that it touches, from the stored links, and leaves all others as they are.
+
+To find those without a scan, the members are stored three times, clustered by id, by node and by
+component, and the links by their first end. All four tables change in the same commit.
 """
 
 from __future__ import annotations
@@ -15,15 +18,16 @@ from pyspark.sql import functions as F
 
 from pairsift.operators.components import component_labels
 from pairsift.operators.skew import KeyedTable, chunked_join
-from pairsift.sources.scratch import materialize
+from pairsift.sources.scratch import materialize, materialize_counted
 from pairsift.sources.store import Store
 
 _ENDS = ["a", "b"]
+_MEMBERS_BY = {"id": "members", "node": "members_by_node", "component": "members_by_component"}
 _IS_LIVE = "(first_a IS NOT NULL AND first_b IS NOT NULL)"
 
 
 class StoredComponents:
-    """The tables `members` (id, node, component) and `links` (a, b) of a store. Change them within a commit."""
+    """Members (id, node, component) and `links` (a, b) as tables of a store. Change them within a commit."""
 
     def __init__(self, store: Store) -> None:
         self.store = store
@@ -31,8 +35,10 @@ class StoredComponents:
     def create(self, members: DataFrame, links: DataFrame) -> None:
         """Label all members (id, node), given all links (a, b)."""
         labelled, links = label_members(members, links.selectExpr(*_ENDS, "true AS is_new"))
-        self.store.replace("links", links.where(_IS_LIVE).select(_ENDS), _ENDS)
-        self.store.replace("members", labelled, "id")
+        self.store.replace("links", links.where(_IS_LIVE).select(_ENDS), _ENDS, cluster_by="a")
+        labelled, count = materialize_counted(labelled)
+        for by, table in _MEMBERS_BY.items():
+            self.store.replace(table, labelled.dropna(subset=by), _key(by), cluster_by=by, expected_rows=count)
 
     def update(self, moves: DataFrame, new_links: DataFrame) -> DataFrame:
         """Apply one move (id, node, present) per id; return (id, before, after) where the component differs.
@@ -42,27 +48,35 @@ class StoredComponents:
         before = materialize(self._touched(moves, new_links))
         after = before.join(moves, "id", "left_anti").unionByName(moves.where("present"), allowMissingColumns=True)
         nodes = materialize(before.selectExpr("node AS a").distinct())
-        old_links = chunked_join(self.store.read("links"), nodes, "a", "left_semi")
+        old_links = chunked_join(self.store.read("links", near=nodes), nodes, "a", "left_semi")
         both = old_links.selectExpr(*_ENDS, "false AS is_new").union(new_links.selectExpr(*_ENDS, "true"))
         labelled, links = label_members(after, both)
 
         self.store.merge("links", links.where(f"is_new = {_IS_LIVE}"), _ENDS, delete_where="NOT is_new")
-        compared = labelled.join(before.selectExpr("id", "node AS old_node", "component AS before"), "id", "full")
-        altered = compared.where("component IS DISTINCT FROM before OR node IS DISTINCT FROM old_node")
-        merged = self.store.merge("members", altered.drop("old_node"), "id", delete_where="component IS NULL")
-        return merged.where("component IS DISTINCT FROM before").selectExpr("id", "before", "component AS after")
+        old = before.withColumnsRenamed({name: f"old_{name}" for name in _MEMBERS_BY})
+        compared = labelled.join(old, F.expr("id = old_id"), "full")
+        altered, count = materialize_counted(compared.where("NOT (component <=> old_component AND node <=> old_node)"))
+        for by, table in _MEMBERS_BY.items():
+            self.store.merge(table, _refiled(altered, by), _key(by), delete_where="has_left", expected_rows=count)
+        relabelled = altered.where("NOT component <=> old_component")
+        return relabelled.selectExpr("coalesce(id, old_id) AS id", "old_component AS before", "component AS after")
 
     def members(self) -> DataFrame:
         """(id, node, component) of all members."""
         return self.store.read("members")
 
+    def members_with(self, wanted: DataFrame) -> DataFrame:
+        """The members that have one of the values in a table's only column: `id`, `node` or `component`."""
+        (by,) = wanted.columns
+        values = materialize(wanted.dropna().distinct())
+        nearby = self.store.read(_MEMBERS_BY[by], near=values)
+        return chunked_join(nearby, values, by, "left_semi").select(*_MEMBERS_BY)
+
     def _touched(self, moves: DataFrame, new_links: DataFrame) -> DataFrame:
         """The stored members of every component that a member leaves or joins, or that a new link reaches."""
-        stored = self.members()
         nodes = moves.select("node").union(new_links.select(F.explode(F.array(*_ENDS))))
-        reached = chunked_join(stored, materialize(nodes.distinct()), "node", "left_semi").select("component")
-        components = reached.union(stored.join(moves, "id", "left_semi").select("component"))
-        return chunked_join(stored, materialize(components.distinct()), "component", "left_semi")
+        reached = self.members_with(nodes).union(self.members_with(moves.select("id")))
+        return self.members_with(reached.select("component"))
 
 
 def label_members(members: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -79,3 +93,13 @@ def label_members(members: DataFrame, links: DataFrame) -> tuple[DataFrame, Data
     components = component_labels(links, "first_a", "first_b").toDF("first", "least")
     labelled = members.join(materialize(nodes.join(components, "first", "left")), "node", "left")
     return labelled.selectExpr("id", "node", "coalesce(least, first, id) AS component"), links
+
+
+def _key(by: str) -> list[str]:
+    return sorted({"id", by})
+
+
+def _refiled(altered: DataFrame, by: str) -> DataFrame:
+    """The altered members under their new value of a column, and under the old one if they have left that."""
+    leaving = altered.where(f"NOT {by} <=> old_{by}").selectExpr(*(f"old_{name}" for name in _MEMBERS_BY), "true")
+    return altered.selectExpr(*_MEMBERS_BY, "false AS has_left").union(leaving).dropna(subset=by)

@@ -12,7 +12,6 @@ from pairsift.incremental.index import StoredIndex
 from pairsift.incremental.register import merge_register_changes, store_register
 from pairsift.operators.distance import DEFAULT_NEARNESS
 from pairsift.operators.similarity import near_pairs
-from pairsift.operators.skew import chunked_join
 from pairsift.operators.text_index import TextIndex
 from pairsift.sources.scratch import materialize, materialize_counted, scratch_folder
 from pairsift.sources.store import Store
@@ -66,11 +65,16 @@ class PersonMapping:
         """(id, person) of the present students."""
         return self._persons.members().selectExpr("id", "component AS person")
 
+    def registrations_of(self, students: DataFrame) -> DataFrame:
+        """(id, person) of all registrations of the persons behind some ids. For few ids, little else is read."""
+        persons = self._persons.members_with(students.select("id")).select("component")
+        return self._persons.members_with(persons).selectExpr("id", "component AS person")
+
     def _born_and_dead(self, moves: DataFrame) -> DataFrame:
         """(byear, text, present) for the names that get their first bearer, and those that lose their last."""
         born = self._names.missing(moves.where("node IS NOT NULL").select("node.*"))
-        given_up = materialize(moves.selectExpr("old_node AS node").where("node IS NOT NULL").distinct())
-        staying = chunked_join(self._persons.members(), given_up, "node", "left_semi").join(moves, "id", "left_anti")
+        given_up = moves.selectExpr("old_node AS node").where("node IS NOT NULL").distinct()
+        staying = self._persons.members_with(given_up).join(moves, "id", "left_anti")
         dead = given_up.join(staying.select("node").union(moves.select("node")).distinct(), "node", "left_anti")
         return born.withColumn("present", F.lit(True)).union(dead.select("node.*", F.lit(False)))
 

@@ -10,7 +10,7 @@ from pairsift.incremental.components import StoredComponents
 from pairsift.incremental.persons import PersonMapping
 from pairsift.sources.store import Store
 from pairsift.sources.tables import small_table
-from tests.support import bag, recording, snapshot, typed
+from tests.support import bag, recording, scanned, snapshot, typed
 
 # Made-up names, each near only to its neighbours in the list.
 CHAIN = [f"Wilhelmina Oberlindacher{ending}" for ending in ("", "abc", "abcdef", "abcdefghi")]
@@ -57,10 +57,27 @@ def test_random_moves_give_fresh_components_from_only_the_touched_ones(spark, tm
         after = labels_of(nodes, links)
         assert bag(altered) == differences(before, after)
         assert bag(stored.members()) == bag((member, node, after[member]) for member, node in nodes.items())
+        assert bag(stored.store.read("members_by_component")) == bag(stored.members())
+        assert bag(stored.store.read("members_by_node")) == bag(stored.members().dropna())
         assert relabelled[-1][0].count() < 0.7 * len(nodes)
     assert bag(stored.store.read("links")) == bag(link for link in links if {*link} <= {*nodes.values()})
 
 
+def test_a_few_moves_read_a_small_share_of_the_stored_members_and_links(spark, tmp_path, monkeypatch):
+    def node(number):
+        return f"named_struct('byear', 1990, 'text', string({number}))"
+
+    stored, numbers = StoredComponents(Store(spark, str(tmp_path))), spark.range(120_000)
+    with stored.store.commit():
+        chains = numbers.where("id % 3 > 0").selectExpr(f"{node('id - 1')} AS a", f"{node('id')} AS b")
+        stored.create(numbers.selectExpr("id", f"{node('id')} AS node"), chains)
+    lookups = recording(monkeypatch, Store, "read")
+    with stored.store.commit():
+        middle = spark.range(301, 302).selectExpr("id", f"{node('id')} AS node", "false AS present")
+        assert bag(stored.update(middle, chains.limit(0))) == bag([(301, 300, None), (302, 300, 302)])
+    assert len(lookups) == 4 and all(0 < scanned(read)[1] < 12_000 for read in lookups)
+
+
 def test_persons_split_and_merge_again_and_a_merge_can_stop_or_repeat(spark, tmp_path, monkeypatch):
     def changes(hour, *rows):
         at = datetime(2025, 3, 1, hour)
@@ -92,3 +109,5 @@ def test_persons_split_and_merge_again_and_a_merge_can_stop_or_repeat(spark, tmp
     third = second | dict.fromkeys([-9, 1, 3, 5, 6], -9)
     assert bag(reopened().apply(changes(3, (-9, "upsert", CHAIN[1], 1990)))) == differences(second, third)
     assert dict(reopened().read().collect()) == third
+    found = reopened().registrations_of(small_table(spark, [(21,), (21,), (31,), (2,), (None,)], "id BIGINT"))
+    assert bag(found) == bag([(20, 20), (21, 20), (31, 31)])
