@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pairsift.functions.columns import Condition, holds
 from pairsift.llm.arrays import covered, factorize, offsets_of, places_in
 from pairsift.llm.context_tree import DEPTHS, SUBTREE_DEPTH, Level, code_lengths, subtree_roots
+from pairsift.llm.exchange import Chosen, Records, Route, dealt, to_buckets, to_shards
 from pairsift.llm.parcels import Enquiry, Parcels, deliver
 from pairsift.llm.shards import Shard, Shards, group_count
 from pairsift.llm.words import Texts, Words, eight_bytes, low_bytes
@@ -36,6 +37,7 @@ GRAMS_PER_GROUP = 200_000
 
 _LOWER_CASE = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
 _COUNTS = Parcels(key=np.uint64, count=np.uint32)
+_MERGED_COUNTS = Parcels(key=np.uint64, count=np.int64)
 _TOTALS = Parcels(count=np.int64)
 _LENGTHS = Parcels(bits=np.float32)
 
@@ -61,7 +63,7 @@ def score_documents(
     if context_bytes not in DEPTHS:
         raise ValueError(f"a context has {DEPTHS[0]} to {DEPTHS[-1]} bytes, not {context_bytes}")
     rows = docs.select(F.col("doc_id").cast("bigint"), "text", (~holds(training)).alias("held_out"))
-    shards = Shards.of(rows, shard_bytes)
+    shards = Shards.of(rows, shard_bytes).in_tasks_of(TEXT_BYTES_PER_BUCKET)
     buckets = shards.groups(TEXT_BYTES_PER_BUCKET)
     with releasing_shuffles(docs.sparkSession):
         baseline = materialize(_unigram_scores(shards, _Tokens(_words, buckets)))
@@ -77,6 +79,10 @@ class _Tokens:
     cut: Callable[[Texts], tuple[np.ndarray, np.ndarray]]
     buckets: int
 
+    @property
+    def route(self) -> Route:
+        return Route(self.buckets, _COUNTS, _MERGED_COUNTS, self.merge)
+
     def of(self, shard: Shard) -> tuple[Enquiry, np.ndarray]:
         """The shard's tokens, and how many each text has."""
         tokens, counts = self.cut(shard.texts().translated(_LOWER_CASE))
@@ -87,7 +93,18 @@ class _Tokens:
         enquiry, counts = self.of(shard)
         is_training = ~shard.rows["held_out"].to_numpy(zero_copy_only=False).repeat(counts)
         seen = np.bincount(enquiry.codes[is_training], minlength=len(enquiry.keys))
-        return _COUNTS.pack(shard.number, enquiry.targets, key=enquiry.keys, count=seen)
+        return self.route.ask(shard.number, enquiry.targets, key=enquiry.keys, count=seen)
+
+    def merge(self, sent: Records) -> Chosen:
+        """A relay asks about each distinct token once, with the sum of its counts."""
+        enquiry = Enquiry(sent.key, self.buckets)
+        return enquiry.targets, {"key": enquiry.keys, "count": np.bincount(enquiry.codes, sent.count)}
+
+    def spread(self, sent: Records, answers: Records) -> Chosen:
+        """Every record that a relay has merged gets its token's answer."""
+        enquiry = Enquiry(sent.key, self.buckets)
+        fields = {name: enquiry.per_value(values) for name, values in vars(answers).items() if name != "sender"}
+        return np.ones(len(sent.key), bool), fields
 
 
 def _words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -103,29 +120,29 @@ def _grams(texts: Texts, depth: int) -> tuple[np.ndarray, np.ndarray]:
     return low_bytes(grams, depth + 1), texts.lengths + 1
 
 
-def _summed(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _summed(sent: Records) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """A bucket's distinct keys and their totals, and for each record its key's place and its sender."""
-    sent = _COUNTS.unpack(parcels)
     keys, codes = factorize(sent.key)
     return keys, np.bincount(codes, sent.count).astype(np.int64), codes, sent.sender
 
 
 def _unigram_scores(shards: Shards, words: _Tokens) -> DataFrame:
     def answer(bucket: int, parcels: pa.Table) -> pa.Table:
-        _, totals, codes, senders = _summed(parcels)
+        _, totals, codes, senders = _summed(words.route.gathered(parcels))
         answers = _TOTALS.pack(bucket, senders, count=totals[codes])
         is_first = np.arange(len(answers)) == 0
         answers = answers.append_column("tokens", pa.array(is_first * totals.sum()))
         return answers.append_column("types", pa.array(is_first * (totals > 0).sum()))
 
-    reports = shards.map(words.report, _COUNTS.schema)
-    counted = deliver(reports, answer, f"{_TOTALS.schema}, tokens BIGINT, types BIGINT")
+    reports = shards.map(words.report, words.route.schema)
+    counted = deliver(to_buckets(words.route, reports), answer, f"{_TOTALS.schema}, tokens BIGINT, types BIGINT")
     answers, measured = materialize_measured(counted, tokens=F.sum("tokens"), types=F.sum("types"))
     tokens, types = measured["tokens"] or 0, measured["types"] or 0
+    answers = to_shards(words.route, reports, answers, _TOTALS, words.spread)
 
     def score(shard: Shard, parcels: pa.Table) -> pa.Table:
         enquiry, counts = words.of(shard)
-        seen, firsts = enquiry.per_value(_TOTALS.unpack(parcels).count), offsets_of(counts)[:-1]
+        seen, firsts = enquiry.per_value(words.route.received(_TOTALS, parcels).count), offsets_of(counts)[:-1]
         return pa.table(
             {
                 "row": shard.row_numbers(),
@@ -146,10 +163,10 @@ def _gram_lengths(shards: Shards, grams: _Tokens, depth: int) -> DataFrame:
     """(bucket, gram, bits) for every gram of the documents, seen in training or not."""
 
     def total(bucket: int, parcels: pa.Table) -> pa.Table:
-        keys, totals, *_ = _summed(parcels)
+        keys, totals, *_ = _summed(grams.route.gathered(parcels))
         return pa.table({"bucket": np.full(len(keys), bucket), "gram": keys.view(np.int64), "count": totals})
 
-    reports = shards.map(grams.report, _COUNTS.schema)
+    reports = to_buckets(grams.route, shards.map(grams.report, grams.route.schema))
     counted, distinct = materialize_counted(deliver(reports, total, "bucket BIGINT, gram BIGINT, count BIGINT"))
     subtree = F.shiftright("gram", 8 * (depth - SUBTREE_DEPTH)) % 256**SUBTREE_DEPTH
     groups = group_count(counted, 16 * distinct, 16 * GRAMS_PER_GROUP)
@@ -177,16 +194,17 @@ def _top_levels(by_subtree: DataFrame, depth: int) -> list[Level]:
 
 def _coded_documents(shards: Shards, grams: _Tokens, lengths: DataFrame) -> DataFrame:
     def look_up(parcels: pa.Table, known: pa.Table) -> pa.Table:
-        asked = _COUNTS.unpack(parcels)
+        asked = grams.route.gathered(parcels)
         bits = known["bits"].to_numpy()[places_in(asked.key.view(np.int64), known["gram"].to_numpy())]
         return _LENGTHS.pack(parcels["target"][0].as_py(), asked.sender, bits=bits)
 
     def score(shard: Shard, parcels: pa.Table) -> pa.Table:
         enquiry, counts = grams.of(shard)
-        per_byte = enquiry.per_value(_LENGTHS.unpack(parcels).bits)
+        per_byte = enquiry.per_value(grams.route.received(_LENGTHS, parcels).bits)
         bits = np.add.reduceat(per_byte, offsets_of(counts)[:-1], dtype=np.float64)
         return pa.table({"row": shard.row_numbers(), "score": -bits * math.log10(2), "bits_per_byte": bits / counts})
 
-    asked = shards.map(grams.report, _COUNTS.schema).groupBy("target")
-    answers = asked.cogroup(lengths.groupBy("bucket")).applyInArrow(look_up, _LENGTHS.schema)
+    reports, known = shards.map(grams.report, grams.route.schema), dealt(grams.route, lengths, "bucket")
+    together = to_buckets(grams.route, reports).groupBy("target").cogroup(known.groupBy("bucket"))
+    answers = to_shards(grams.route, reports, together.applyInArrow(look_up, _LENGTHS.schema), _LENGTHS, grams.spread)
     return shards.map_with(answers, score, "row BIGINT, score DOUBLE, bits_per_byte DOUBLE")

@@ -7,7 +7,7 @@ from functools import cache
 
 import pytest
 
-from pairsift.llm import language_model
+from pairsift.llm import exchange, language_model
 from pairsift.llm.language_model import score_documents
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
@@ -79,6 +79,16 @@ def test_scores_of_seen_unseen_odd_and_very_long_texts(spark, depth, monkeypatch
         assert row.bits_per_byte * (len(data) + 1) == pytest.approx(-row.score / math.log10(2))
 
 
+def test_relays_change_no_score(spark, monkeypatch):
+    monkeypatch.setattr(language_model.Shards, "groups", lambda *_: 7)
+    monkeypatch.setattr(exchange, "TASKS_PER_BUCKET", 1)
+    rng = random.Random(7)
+    docs = documents(spark, list(enumerate([*(prose(rng, 30, "abAÉ") for _ in range(60)), *ODD_TEXTS])))
+    direct = sorted(score_documents(docs, "doc_id % 3 > 0", shard_bytes=900).collect())
+    monkeypatch.setattr(exchange, "DIRECT_BUCKETS", 1)
+    assert sorted(score_documents(docs, "doc_id % 3 > 0", shard_bytes=900).collect()) == direct
+
+
 def test_text_like_the_corpus_is_cheaper_than_its_shuffled_bytes(spark):
     rng = random.Random(1)
     vocabulary = prose(rng, 200).split()
