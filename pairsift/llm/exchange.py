@@ -18,6 +18,7 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pairsift.llm.arrays import bucket_of, hash_of
 from pairsift.llm.batches import release_freed_memory
@@ -25,8 +26,6 @@ from pairsift.llm.parcels import Parcels, deliver
 from pairsift.session import task_count
 
 DIRECT_BUCKETS = 2048
-# Groups are dealt to tasks by hash, so it takes several tasks per group for few to share one.
-TASKS_PER_BUCKET = 4
 
 Records = SimpleNamespace
 Chosen = tuple[np.ndarray, Mapping[str, np.ndarray]]
@@ -116,5 +115,6 @@ def to_shards(
 
 
 def dealt(route: Route, rows: DataFrame, by: str = "target") -> DataFrame:
-    """Rows of buckets or relays in a number of tasks that follows the corpus, and not the session's setting."""
-    return rows.repartition(task_count(rows.sparkSession, route.buckets * TASKS_PER_BUCKET, 1, 1), by)
+    """Deal buckets or relays in turn to as many tasks as the corpus needs. A hash would give some tasks several."""
+    tasks = task_count(rows.sparkSession, route.buckets, 1, 1)
+    return rows.withColumn(by, F.col(by).cast("int")).repartitionById(tasks, by)

@@ -6,8 +6,9 @@ import numpy as np
 import pyarrow as pa
 
 from pairsift.llm.arrays import factorize, runs
-from pairsift.llm.exchange import DIRECT_BUCKETS, Route
-from pairsift.llm.parcels import Enquiry, Parcels
+from pairsift.llm.exchange import DIRECT_BUCKETS, Route, dealt
+from pairsift.llm.parcels import Enquiry, Parcels, deliver
+from tests.support import plan_of, rows_per_task
 
 BUCKETS = 2**40 // 2**23
 COUNTS, TOTALS = Parcels(key=np.uint64, count=np.int64), Parcels(total=np.int64)
@@ -66,3 +67,9 @@ def test_every_shard_learns_the_totals_of_its_own_keys():
     for shard, keys in shards.items():
         found = Enquiry(keys, BUCKETS).per_value(ROUTE.received(TOTALS, replies[shard]).total)
         assert found.tolist() == [totals[key] for key in keys.tolist()]
+
+
+def test_each_bucket_gets_a_task_of_its_own_in_one_shuffle(spark):
+    rows = dealt(Route(20, COUNTS, COUNTS, merge), spark.range(200).selectExpr("id % 20 AS target"))
+    counts = deliver(rows, lambda _, own: pa.table({"rows": [len(own)]}), "rows BIGINT")
+    assert plan_of(counts).count("Exchange") == 1 and rows_per_task(counts) == [1] * 20

@@ -81,7 +81,6 @@ def test_scores_of_seen_unseen_odd_and_very_long_texts(spark, depth, monkeypatch
 
 def test_relays_change_no_score(spark, monkeypatch):
     monkeypatch.setattr(language_model.Shards, "groups", lambda *_: 7)
-    monkeypatch.setattr(exchange, "TASKS_PER_BUCKET", 1)
     rng = random.Random(7)
     docs = documents(spark, list(enumerate([*(prose(rng, 30, "abAÉ") for _ in range(60)), *ODD_TEXTS])))
     direct = sorted(score_documents(docs, "doc_id % 3 > 0", shard_bytes=900).collect())

@@ -45,7 +45,6 @@ def test_relays_change_no_result(spark, monkeypatch):
     monkeypatch.setattr(substrings, "TEXT_BYTES_PER_BUCKET", 200_000)
     monkeypatch.setattr(substrings.Shards, "groups", lambda *_: 7)
     monkeypatch.setattr(exchange, "DIRECT_BUCKETS", 1)
-    monkeypatch.setattr(exchange, "TASKS_PER_BUCKET", 1)
     rows = quoting_corpus(seed=7)
     assert_right(spark, [*rows, *rows[:3], *((None, text) for _, text in rows[3:6])], shard_bytes=3000)
 
