@@ -12,10 +12,15 @@ from pairsift.functions.columns import union_all
 from pairsift.operators.components import component_labels
 from pairsift.operators.keys import keep_first
 from pairsift.operators.skew import KeyedTable, chunked_join
+from pairsift.session import task_count
 from pairsift.sources.scratch import materialize
 
 # A pass that leaves more than this share of the open pairs is making little headway.
 STALLED_SHARE = 0.8
+LEAST_WALKED_PAIRS, MOST_WALKED_PAIRS = 100_000, 1_000_000
+
+# What a walk knows of an end. A pair fares as the worse of its two ends.
+_TAKEN, _UNKNOWN, _FREE = range(3)
 
 
 def greedy_matching(pairs: DataFrame, x: str, y: str, order: Sequence[str]) -> DataFrame:
@@ -23,25 +28,29 @@ def greedy_matching(pairs: DataFrame, x: str, y: str, order: Sequence[str]) -> D
 
     A pair that comes first for both its ends is certain to be accepted, so each pass accepts all
     of those and drops their rivals, which dissolves hubs of any size. Passes stall only on chains
-    in which each pair waits for the one before. Nothing in such a chain can be decided in
-    parallel, so each connected group of the open pairs is then walked in order, all groups at once.
+    in which each pair waits for the one before. From then on, tasks walk bounded ranges of the open
+    pairs, one connected group after another. A group of any size is cut into such ranges; a pass
+    settles its first one and whatever the others show by themselves.
     """
     order = [*order, x, y]
     remaining = KeyedTable.of(pairs.dropna(subset=[x, y]), x, y)
-    accepted = [remaining.rows.limit(0)]
+    accepted, is_walking = [remaining.rows.limit(0)], False
     while count := remaining.measured["rows"]:
-        first_for_y = keep_first(remaining.rows, y, order).select(x, y)
-        certain = materialize(keep_first(remaining.rows, x, order).join(first_for_y, [x, y], "left_semi"))
-        accepted.append(certain)
+        certain = _walk(remaining.rows, x, y, order, count) if is_walking else _unrivalled(remaining.rows, x, y, order)
+        accepted.append(materialize(certain.select(pairs.columns)))
         unblocked = remaining.rows
         for end in (x, y):
-            unblocked = chunked_join(unblocked, certain.select(end), end, "left_anti", like=remaining)
+            unblocked = chunked_join(unblocked, accepted[-1].select(end), end, "left_anti", like=remaining)
         remaining = KeyedTable.of(unblocked, x, y)
-        if remaining.measured["rows"] > STALLED_SHARE * count:
-            return union_all([*accepted, _walk_groups(_with_groups(remaining.rows, x, y), x, y, order)])
+        if not is_walking and remaining.measured["rows"] > STALLED_SHARE * count:
+            remaining, is_walking = KeyedTable.of(_with_groups(remaining.rows, x, y), x, y), True
     return union_all(accepted)
 
 
+def _unrivalled(pairs: DataFrame, x: str, y: str, order: list[str]) -> DataFrame:
+    return keep_first(pairs, x, order).join(keep_first(pairs, y, order).select(x, y), [x, y], "left_semi")
+
+
 def _with_groups(pairs: DataFrame, x: str, y: str) -> DataFrame:
     """Add each pair's connected `_group`.
 
@@ -52,19 +61,25 @@ def _with_groups(pairs: DataFrame, x: str, y: str) -> DataFrame:
     return chunked_join(hashed, groups, "_x").drop("_x", "_y")
 
 
-def _walk_groups(grouped: DataFrame, x: str, y: str, order: list[str]) -> DataFrame:
+def _walk(grouped: DataFrame, x: str, y: str, order: list[str], count: int) -> DataFrame:
+    """The pairs that are accepted by what their range, and nothing outside it, shows."""
+
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, taken_x, taken_y = None, set(), set()
+        of_x, of_y = {}, {}
         for batch in batches:
             keep = []
-            for group, left, right in zip(*(batch[name].to_pylist() for name in ("_group", x, y))):
-                if group != current:
-                    current, taken_x, taken_y = group, set(), set()
-                keep.append(left not in taken_x and right not in taken_y)
-                if keep[-1]:
-                    taken_x.add(left)
-                    taken_y.add(right)
+            for left, right, opens_x, opens_y in zip(*(batch[name].to_pylist() for name in (x, y, "_x", "_y"))):
+                of_x[left] = of_x.get(left, _FREE if opens_x else _UNKNOWN)
+                of_y[right] = of_y.get(right, _FREE if opens_y else _UNKNOWN)
+                worse = min(of_x[left], of_y[right])
+                if worse != _TAKEN:
+                    of_x[left] = of_y[right] = _TAKEN if worse == _FREE else _UNKNOWN
+                keep.append(worse == _FREE)
             yield batch.filter(pa.array(keep, pa.bool_()))
 
-    in_order = grouped.repartition("_group").sortWithinPartitions("_group", *order)
-    return in_order.mapInArrow(walk, grouped.schema).drop("_group")
+    flagged = grouped
+    for end, opens in (x, "_x"), (y, "_y"):
+        flagged = flagged.join(keep_first(grouped, end, order).select(x, y, F.lit(True).alias(opens)), [x, y], "left")
+    tasks = task_count(grouped.sparkSession, count, LEAST_WALKED_PAIRS, MOST_WALKED_PAIRS)
+    in_order = materialize(flagged).repartitionByRange(tasks, "_group", *order).sortWithinPartitions("_group", *order)
+    return in_order.mapInArrow(walk, in_order.schema)

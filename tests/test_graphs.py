@@ -5,9 +5,10 @@ import random
 import pytest
 
 from pairsift import connected_components, greedy_matching
+from pairsift.operators import matching
 from pairsift.plans.titles import title_one_to_one
 from pairsift.sources.tables import small_table
-from tests.support import bag, greedy_by_brute_force, near_by_brute_force, sides_of
+from tests.support import bag, greedy_by_brute_force, near_by_brute_force, recording, sides_of
 
 
 def test_components_of_a_long_chain_a_hub_and_stray_edges(spark):
@@ -42,6 +43,19 @@ def test_matching_equals_the_sequential_walk(spark, chain_length):
     assert bag(found) == bag(greedy_by_brute_force(pairs, key=lambda pair: (pair[2], pair[0], pair[1])))
 
 
+def test_a_stalled_group_is_walked_in_bounded_ranges(spark, monkeypatch):
+    monkeypatch.setattr(matching, "MOST_WALKED_PAIRS", 300)
+    monkeypatch.setattr(matching, "STALLED_SHARE", 0.2)
+    walks, rng = recording(monkeypatch, matching, "_walk"), random.Random(3)
+    chain = {((link + 1) // 2, f"y{link // 2}"): link for link in range(800)}
+    shortcuts = {(rng.randrange(450), f"y{rng.randrange(450)}"): rng.randrange(800) for _ in range(300)}
+    pairs = [(x, y, cost) for (x, y), cost in (shortcuts | chain).items()]
+    found = greedy_matching(small_table(spark, pairs, "x INT, y STRING, cost INT"), "x", "y", ["cost"])
+    assert bag(found) == bag(greedy_by_brute_force(pairs, key=lambda pair: (pair[2], pair[0], pair[1])))
+    ranges = walks[0].rdd.getNumPartitions()
+    assert 1 < len(walks) <= ranges
+
+
 def test_titles_are_aligned_identical_first_then_closest(spark, tables, table_rows):
     near = [(x, y, distance) for x, y, _, _, distance in near_by_brute_force(*sides_of(table_rows["title_lines"]))]
     expected = greedy_by_brute_force(near, key=lambda pair: (pair[0] != pair[1], pair[2], pair[0], pair[1]))
