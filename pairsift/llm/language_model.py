@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,8 +24,9 @@ from pairsift.llm.arrays import covered, factorize, offsets_of, places_in
 from pairsift.llm.context_tree import DEPTHS, SUBTREE_DEPTH, Level, code_lengths, subtree_roots
 from pairsift.llm.exchange import Chosen, Records, Route, dealt, to_buckets, to_shards
 from pairsift.llm.parcels import Enquiry, Parcels, deliver
+from pairsift.llm.pieces import apart_from_long, clipped, piece_spans, tallied
 from pairsift.llm.shards import Shard, Shards, group_count
-from pairsift.llm.words import Texts, Words, eight_bytes, low_bytes
+from pairsift.llm.words import WHITESPACE, Texts, Words, eight_bytes, low_bytes
 from pairsift.sources.scratch import materialize, materialize_counted, materialize_measured, releasing_shuffles
 
 CONTEXT_BYTES = 4
@@ -55,10 +56,10 @@ def score_documents(
       are its words and one end. Among the N (`train_tokens`) training tokens V are distinct and c
       equal the token; `n_known` tokens have c > 0. Words are told apart by a 64-bit hash.
 
-    A null text counts as empty, and an empty one is just its end. Texts of any length are read whole.
-    Repeated rows count again, a row whose condition is null is held out, and null ids are returned
-    as they are. Without training rows every byte costs 8 bits. Other columns are ignored.
-    An empty table gives no row.
+    A null text counts as empty, and an empty one is just its end. Texts of any length are read whole,
+    long ones piece by piece. Repeated rows count again, a row whose condition is null is held out, and
+    null ids are returned as they are. Without training rows every byte costs 8 bits. Other columns
+    are ignored. An empty table gives no row.
     """
     if context_bytes not in DEPTHS:
         raise ValueError(f"a context has {DEPTHS[0]} to {DEPTHS[-1]} bytes, not {context_bytes}")
@@ -67,32 +68,37 @@ def score_documents(
     buckets = shards.groups(TEXT_BYTES_PER_BUCKET)
     with releasing_shuffles(docs.sparkSession):
         baseline = materialize(_unigram_scores(shards, _Tokens(_words, buckets)))
-        grams = _Tokens(partial(_grams, depth=context_bytes), buckets)
+        grams = _Tokens(partial(_grams, depth=context_bytes), buckets, context_bytes)
         coded = materialize(_coded_documents(shards, grams, _gram_lengths(shards, grams, context_bytes)))
     return baseline.repartition(shards.tasks, "row").join(coded.repartition(shards.tasks, "row"), "row").drop("row")
 
 
 @dataclass(frozen=True)
 class _Tokens:
-    """A way to cut texts into 64-bit tokens, at least one each, and the buckets that count them."""
+    """A way to cut texts into 64-bit tokens, the last of which is their end, and the buckets that count them.
+
+    Tokens are either words, or single bytes with a `context` of so many bytes before them.
+    """
 
     cut: Callable[[Texts], tuple[np.ndarray, np.ndarray]]
     buckets: int
+    context: int = 0
 
     @property
     def route(self) -> Route:
         return Route(self.buckets, _COUNTS, _MERGED_COUNTS, self.merge)
 
-    def of(self, shard: Shard) -> tuple[Enquiry, np.ndarray]:
-        """The shard's tokens, and how many each text has."""
-        tokens, counts = self.cut(shard.texts().translated(_LOWER_CASE))
-        return Enquiry(tokens, self.buckets), counts
+    def of(self, shard: Shard) -> tuple[Enquiry, np.ndarray, np.ndarray]:
+        """The shard's tokens, how many each text lists, and their weights: a long text lists each token only once."""
+        parts = [self._listed(texts, is_long) for texts, is_long in apart_from_long(shard.texts())]
+        tokens, counts, weights = map(np.concatenate, zip(*parts)) if len(parts) > 1 else parts[0]
+        return Enquiry(tokens, self.buckets), counts, weights
 
     def report(self, shard: Shard) -> pa.Table:
         """Send each distinct token with its count in the training texts, which may be 0."""
-        enquiry, counts = self.of(shard)
+        enquiry, counts, weights = self.of(shard)
         is_training = ~shard.rows["held_out"].to_numpy(zero_copy_only=False).repeat(counts)
-        seen = np.bincount(enquiry.codes[is_training], minlength=len(enquiry.keys))
+        seen = np.bincount(enquiry.codes, is_training * weights)
         return self.route.ask(shard.number, enquiry.targets, key=enquiry.keys, count=seen)
 
     def merge(self, sent: Records) -> Chosen:
@@ -106,6 +112,20 @@ class _Tokens:
         fields = {name: enquiry.per_value(values) for name, values in vars(answers).items() if name != "sender"}
         return np.ones(len(sent.key), bool), fields
 
+    def _listed(self, texts: Texts, is_long: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        if is_long:
+            tokens, weights = tallied(self._by_piece(texts))
+            return tokens, np.array([len(tokens)]), weights.astype(np.uint32)
+        tokens, counts = self.cut(texts.translated(_LOWER_CASE))
+        return tokens, counts, np.ones(len(tokens), np.uint8)
+
+    def _by_piece(self, text: Texts) -> Iterator[np.ndarray]:
+        """The tokens of one text. A piece is cut along with its context, and only the last one keeps its end."""
+        for start, end in piece_spans(text, b"" if self.context else WHITESPACE):
+            overlap = min(start, self.context)
+            tokens, _ = self.cut(clipped(text, start - overlap, end).translated(_LOWER_CASE))
+            yield tokens[overlap : None if end == len(text.data) else -1]
+
 
 def _words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     words = Words.of(texts)
@@ -141,17 +161,17 @@ def _unigram_scores(shards: Shards, words: _Tokens) -> DataFrame:
     answers = to_shards(words.route, reports, answers, _TOTALS, words.spread)
 
     def score(shard: Shard, parcels: pa.Table) -> pa.Table:
-        enquiry, counts = words.of(shard)
+        enquiry, counts, weights = words.of(shard)
         seen, firsts = enquiry.per_value(words.route.received(_TOTALS, parcels).count), offsets_of(counts)[:-1]
         return pa.table(
             {
                 "row": shard.row_numbers(),
                 "doc_id": shard.rows["doc_id"],
                 "held_out": shard.rows["held_out"],
-                "n_tokens": counts,
-                "n_known": np.add.reduceat(seen > 0, firsts, dtype=np.int64),
+                "n_tokens": np.add.reduceat(weights, firsts, dtype=np.int64),
+                "n_known": np.add.reduceat(weights * (seen > 0), firsts, dtype=np.int64),
                 "train_tokens": np.full(len(counts), tokens),
-                "base_score": np.add.reduceat(np.log10((seen + 1) / (tokens + types + 1)), firsts),
+                "base_score": np.add.reduceat(weights * np.log10((seen + 1) / (tokens + types + 1)), firsts),
             }
         )
 
@@ -199,10 +219,11 @@ def _coded_documents(shards: Shards, grams: _Tokens, lengths: DataFrame) -> Data
         return _LENGTHS.pack(parcels["target"][0].as_py(), asked.sender, bits=bits)
 
     def score(shard: Shard, parcels: pa.Table) -> pa.Table:
-        enquiry, counts = grams.of(shard)
+        enquiry, counts, weights = grams.of(shard)
         per_byte = enquiry.per_value(grams.route.received(_LENGTHS, parcels).bits)
-        bits = np.add.reduceat(per_byte, offsets_of(counts)[:-1], dtype=np.float64)
-        return pa.table({"row": shard.row_numbers(), "score": -bits * math.log10(2), "bits_per_byte": bits / counts})
+        bits = np.add.reduceat(weights * per_byte, offsets_of(counts)[:-1], dtype=np.float64)
+        sizes = shard.texts().lengths + 1
+        return pa.table({"row": shard.row_numbers(), "score": -bits * math.log10(2), "bits_per_byte": bits / sizes})
 
     reports, known = shards.map(grams.report, grams.route.schema), dealt(grams.route, lengths, "bucket")
     together = to_buckets(grams.route, reports).groupBy("target").cogroup(known.groupBy("bucket"))

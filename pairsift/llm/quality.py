@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from pairsift.llm.labels import usable_labels
 from pairsift.llm.logistic import Logistic, sigmoid
-from pairsift.llm.quality_views import VIEWS, describe, features
+from pairsift.llm.quality_views import CONTENT_BUCKETS, VIEWS, describe, features
 from pairsift.operators.skew import chunked_join
 from pairsift.sources.scratch import materialize
 
@@ -37,6 +37,9 @@ class CoTraining:
     In each of the `exchanges` a view passes on at most `pseudo_labels` documents, in the proportion of
     the two labels. It must give their label at least the probability `confidence`, and they weigh
     `pseudo_weight` of a hand label. Copies of a document are passed on once, so they cannot fill the quota.
+
+    The content view hashes words and trigrams into `content_buckets` each. Raise that for a large
+    vocabulary; fitting takes time in proportion to its square.
     """
 
     sample_rows: int = 16_000
@@ -45,9 +48,11 @@ class CoTraining:
     confidence: float = 0.95
     pseudo_weight: float = 0.3
     seed: int = 0
+    content_buckets: int = CONTENT_BUCKETS
 
     def __post_init__(self) -> None:
-        if not 0.5 < self.confidence < 1 or min(self.sample_rows, self.pseudo_labels) < 1 or self.exchanges < 0:
+        counts = self.sample_rows, self.pseudo_labels, self.content_buckets
+        if not 0.5 < self.confidence < 1 or min(counts) < 1 or self.exchanges < 0:
             raise ValueError(f"the confidence must be between 0.5 and 1 and the counts positive: {self}")
 
 
@@ -58,31 +63,33 @@ class ViewModel(NamedTuple):
     """A logistic model of one view."""
 
     view: str
+    buckets: int
     model: Logistic
 
     @classmethod
-    def fit(cls, view: str, labelled: pa.Table, pseudo_labelled: pa.Table, pseudo_weight: float) -> ViewModel:
+    def fit(cls, view: str, labelled: pa.Table, pseudo_labelled: pa.Table, training: CoTraining) -> ViewModel:
         """Fit on standardised features, and fold the standardisation into the weights."""
         rows = pa.concat_tables([labelled, pseudo_labelled.select(labelled.column_names).cast(labelled.schema)])
-        matrix = features(rows, view)
+        buckets = training.content_buckets
+        matrix = features(rows, view, buckets)
         if not len(matrix):
-            return cls(view, Logistic(np.zeros(matrix.shape[1])))
+            return cls(view, buckets, Logistic(np.zeros(matrix.shape[1])))
         mean, spread = matrix.mean(axis=0), matrix.std(axis=0) + np.float32(0.01)
         matrix -= mean
         matrix /= spread
-        importance = np.where(np.arange(len(rows)) < len(labelled), 1.0, pseudo_weight)
+        importance = np.where(np.arange(len(rows)) < len(labelled), 1.0, training.pseudo_weight)
         weights, bias = Logistic.fit(matrix, rows["label"].to_numpy(), importance, penalty=_PENALTIES[view])
-        return cls(view, Logistic(weights / spread, float(bias - weights / spread @ mean)))
+        return cls(view, buckets, Logistic(weights / spread, float(bias - weights / spread @ mean)))
 
     def margins(self, rows: pa.RecordBatch | pa.Table) -> np.ndarray:
         """The log odds that each described row is of good quality."""
-        return self.model.margins(features(rows, self.view).astype(np.float64))
+        return self.model.margins(features(rows, self.view, self.buckets).astype(np.float64))
 
     def calibrated(self, rows: pa.Table) -> ViewModel:
         """The model after Platt scaling on labelled rows that it has not seen."""
         margins, labels = self.margins(rows)[:, None], rows["label"].to_numpy()
         (slope,), shift = Logistic.fit(margins, labels, penalty=10.0, prior=Logistic(np.ones(1)))
-        return ViewModel(self.view, Logistic(slope * self.model.weights, slope * self.model.bias + shift))
+        return self._replace(model=Logistic(slope * self.model.weights, slope * self.model.bias + shift))
 
 
 @dataclass(frozen=True)
@@ -95,7 +102,7 @@ class QualityModel:
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Score further documents as `score_quality` does."""
-        return self.score_described(describe(docs))
+        return self.score_described(describe(docs, self.views[0].buckets))
 
     def score_described(self, described: DataFrame) -> DataFrame:
         """Like `score`, for rows of `describe`."""
@@ -122,7 +129,7 @@ def score_quality(
     documents there is no row.
     """
     labels = usable_labels(labels, "quality", training.seed)
-    described = describe(docs)
+    described = describe(docs, training.content_buckets)
     # Only labelled rows have a draw, so unlabelled copies share their key.
     key = F.xxhash64("draw", *described.drop("doc_id").columns)
     described = materialize(chunked_join(described, labels, "doc_id", "left", like=docs).withColumn("key", key))
@@ -131,7 +138,7 @@ def score_quality(
     reserved, labelled = sample.filter(sample["calibrates"]), sample.filter(pc.invert(sample["calibrates"]))
 
     received = dict.fromkeys(VIEWS, labelled[:0])
-    views = [ViewModel.fit(name, labelled, received[name], training.pseudo_weight) for name in VIEWS]
+    views = [ViewModel.fit(name, labelled, received[name], training) for name in VIEWS]
     good_share = (labelled["label"].to_numpy().sum() + 1) / (len(labelled) + 2)
     for _ in range(training.exchanges):
         handed = _surest(described.where("label IS NULL"), views, received, good_share, training)
@@ -140,7 +147,7 @@ def score_quality(
         for name in VIEWS:
             theirs = handed.filter(pc.equal(handed["pupil"], name)).select(labelled.column_names)
             received[name] = pa.concat_tables([received[name], theirs.cast(labelled.schema)])
-        views = [ViewModel.fit(name, labelled, received[name], training.pseudo_weight) for name in VIEWS]
+        views = [ViewModel.fit(name, labelled, received[name], training) for name in VIEWS]
 
     views = tuple(view.calibrated(reserved) for view in views)
     margins = np.column_stack([view.margins(reserved) for view in views])

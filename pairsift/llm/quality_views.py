@@ -2,7 +2,7 @@
 
 The content view has the relative frequencies of hashed words and byte trigrams, and knows no
 lengths. The metadata view has the page's source and language and the measures of its layout, and
-knows no words.
+knows no words. Both cover whole texts, which are counted in `pieces`.
 """
 
 from __future__ import annotations
@@ -12,68 +12,85 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairsift.llm.arrays import GOLDEN, owners
+from pairsift.llm.arrays import GOLDEN, bucket_of, owners
 from pairsift.llm.bagminhash import Bags
 from pairsift.llm.batches import column_matrix, matrix_column, of_text
-from pairsift.llm.words import Texts, Words, eight_bytes, low_bytes
+from pairsift.llm.pieces import clipped, piece_spans, pieces
+from pairsift.llm.words import WHITESPACE, Texts, Words, eight_bytes, low_bytes
 
 VIEWS = ("content", "metadata")
+CONTENT_BUCKETS = 256
 
-_BUCKET_BITS = 8
-_BUCKETS = 1 << _BUCKET_BITS
 _CATEGORIES = {"source": 64, "lang": 16}
+_LINE_ENDS = b"\r\n"
 _WORD_LENGTHS = 12
 _LAYOUT_MEASURES = 7 + _WORD_LENGTHS
 
 
-def describe(docs: DataFrame) -> DataFrame:
-    """(doc_id, content, layout, source, lang) for each row of (doc_id, text, source, lang), in under a kilobyte."""
+def describe(docs: DataFrame, buckets: int = CONTENT_BUCKETS) -> DataFrame:
+    """(doc_id, content, layout, source, lang) for each row of (doc_id, text, source, lang).
+
+    Words and trigrams are each hashed into `buckets`, so a row takes twice that many bytes and a hundred more.
+    """
 
     def measure(column: pa.Array) -> pa.Array:
-        words = Words.of(Texts.of(column))
-        both = [matrix_column(_content(words)), matrix_column(_layout(words))]
+        both = [matrix_column(matrix) for matrix in measures(Texts.of(column), buckets)]
         return pa.StructArray.from_arrays(both, ["content", "layout"])
 
-    hashed = (F.pmod(F.hash(name), F.lit(buckets)).alias(name) for name, buckets in _CATEGORIES.items())
+    hashed = (F.pmod(F.hash(name), F.lit(width)).alias(name) for name, width in _CATEGORIES.items())
     measured = docs.select("doc_id", of_text(measure, "struct<content: binary, layout: binary>").alias("both"), *hashed)
     return measured.select("doc_id", "both.*", *_CATEGORIES)
 
 
-def features(rows: pa.RecordBatch | pa.Table, view: str) -> np.ndarray:
+def features(rows: pa.RecordBatch | pa.Table, view: str, buckets: int = CONTENT_BUCKETS) -> np.ndarray:
     """The matrix of one view of described rows."""
     if view == "content":
-        return column_matrix(rows["content"], np.uint8, 2 * _BUCKETS).astype(np.float32)
+        return column_matrix(rows["content"], np.uint8, 2 * buckets).astype(np.float32)
     layout = column_matrix(rows["layout"], np.float32, _LAYOUT_MEASURES)
-    flags = (np.eye(buckets, dtype=np.float32)[rows[name].to_numpy()] for name, buckets in _CATEGORIES.items())
+    flags = (np.eye(width, dtype=np.float32)[rows[name].to_numpy()] for name, width in _CATEGORIES.items())
     # Squares let a linear model distrust both extremes of a measure.
     return np.hstack([layout, layout**2, *flags])
 
 
-def _content(words: Words) -> np.ndarray:
-    texts = words.texts
-    trigrams = low_bytes(eight_bytes(texts.data), 3)
-    for kept in (1, 2):
-        last = texts.offsets[1:][texts.lengths >= kept] - kept
-        trigrams[last] = low_bytes(trigrams[last], kept)
-    shares = [
-        _shares((hashes >> 64 - _BUCKET_BITS).view(np.int64), counts, _BUCKETS)
-        for hashes, counts in ((words.hashes, words.counts), (trigrams * GOLDEN, texts.lengths))
-    ]
-    return np.rint(255 * np.sqrt(np.hstack(shares))).astype(np.uint8)
-
-
-def _layout(words: Words) -> np.ndarray:
-    lines, size = Words.of(words.texts, b"\r\n"), words.texts.lengths
+def measures(texts: Texts, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The content and the layout of each text, as two matrices."""
+    by_hash = by_length = 0
+    for words in map(Words.of, pieces(texts, WHITESPACE)):
+        by_hash += _histograms(bucket_of(words.hashes, buckets), words.counts, buckets)
+        by_length += _histograms(np.minimum(words.ends - words.starts, _WORD_LENGTHS) - 1, words.counts, _WORD_LENGTHS)
+    content = np.sqrt(np.hstack([_shares(by_hash), _shares(_trigram_counts(texts, buckets))]))
+    return np.rint(255 * content).astype(np.uint8), _layout(texts, by_length)
+
+
+def _trigram_counts(texts: Texts, buckets: int) -> np.ndarray:
+    """How many trigrams of each text fall into each bucket. The last two of a text are cut short."""
+    counts = np.zeros((len(texts.lengths), buckets), np.int64)
+    for start, end in piece_spans(texts):
+        trigrams = low_bytes(eight_bytes(texts.data[start : end + 2])[: end - start], 3)
+        for kept in (1, 2):
+            last = texts.offsets[1:][texts.lengths >= kept] - kept
+            last = last[(last >= start) & (last < end)] - start
+            trigrams[last] = low_bytes(trigrams[last], kept)
+        counts += _histograms(bucket_of(trigrams * GOLDEN, buckets), clipped(texts, start, end).lengths, buckets)
+    return counts
+
+
+def _layout(texts: Texts, word_lengths: np.ndarray) -> np.ndarray:
+    parts = [Words.of(piece, _LINE_ENDS) for piece in pieces(texts, _LINE_ENDS)]
+    size, lines, words = texts.lengths, sum(part.counts for part in parts), word_lengths.sum(axis=1)
     longest_line = np.zeros_like(size)
-    np.maximum.at(longest_line, owners(lines.counts), lines.ends - lines.starts)
-    line_count, word_count = np.maximum(lines.counts, 1), np.maximum(words.counts, 1)
-    sizes = [size, lines.counts, longest_line, size / line_count, words.counts / line_count, size / word_count]
-    distinct_lines = np.diff(Bags.of(lines.hashes, lines.counts).offsets) / line_count
-    word_lengths = _shares(np.minimum(words.ends - words.starts, _WORD_LENGTHS) - 1, words.counts, _WORD_LENGTHS)
-    return np.column_stack([*np.log1p(sizes), distinct_lines, word_lengths]).astype(np.float32)
+    np.maximum.at(longest_line, owners(lines), np.concatenate([part.ends - part.starts for part in parts]))
+    line_count, word_count = np.maximum(lines, 1), np.maximum(words, 1)
+    sizes = [size, lines, longest_line, size / line_count, words / line_count, size / word_count]
+    distinct_lines = np.diff(Bags.of(np.concatenate([part.hashes for part in parts]), lines).offsets) / line_count
+    return np.column_stack([*np.log1p(sizes), distinct_lines, _shares(word_lengths)]).astype(np.float32)
 
 
-def _shares(buckets: np.ndarray, counts: np.ndarray, width: int) -> np.ndarray:
-    """For consecutive lists of bucket numbers, each bucket's share of each list."""
+def _histograms(buckets: np.ndarray, counts: np.ndarray, width: int) -> np.ndarray:
+    """For consecutive lists of bucket numbers, how often each list has each bucket."""
     cells = (np.arange(len(counts)) * width).repeat(counts) + buckets
-    return np.bincount(cells, minlength=len(counts) * width).reshape(-1, width) / np.maximum(counts, 1)[:, None]
+    return np.bincount(cells, minlength=len(counts) * width).reshape(-1, width)
+
+
+def _shares(histograms: np.ndarray) -> np.ndarray:
+    return histograms / np.maximum(histograms.sum(axis=1, keepdims=True), 1)

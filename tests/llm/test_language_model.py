@@ -9,6 +9,7 @@ import pytest
 
 from pairsift.llm import exchange, language_model
 from pairsift.llm.language_model import score_documents
+from pairsift.llm.pieces import PIECE_BYTES
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
 
@@ -79,6 +80,14 @@ def test_scores_of_seen_unseen_odd_and_very_long_texts(spark, depth, monkeypatch
         assert row.bits_per_byte * (len(data) + 1) == pytest.approx(-row.score / math.log10(2))
 
 
+def test_contexts_reach_across_the_pieces_of_a_long_text(spark):
+    repeats = PIECE_BYTES // 3
+    texts = ["ab", "Ab cde " * repeats, "cde ab"]
+    found, score = sorted(score_documents(documents(spark, list(enumerate(texts)))).collect()), scorer(texts, 4)
+    assert [row.n_tokens for row in found] == [row.n_known for row in found] == [2, 2 * repeats + 1, 3]
+    assert [row.score for row in found] == pytest.approx([score(text) for text in texts], rel=1e-3)
+
+
 def test_relays_change_no_score(spark, monkeypatch):
     monkeypatch.setattr(language_model.Shards, "groups", lambda *_: 7)
     rng = random.Random(7)

@@ -80,6 +80,14 @@ def test_odd_rows_and_labels(spark):
     assert accuracy([row for row in scored if row.doc_id in range(100, 120)], "score") == 1
 
 
+def test_more_buckets_tell_more_topics_apart(spark):
+    rows, fresh = pages(600, 0, range(12)), documents(spark, pages(200, 5000, range(12)))
+    labels = small_table(spark, [(doc_id, 1 - doc_id % 2) for doc_id in range(600)], LABELS)
+    trainings = (CoTraining(exchanges=0, content_buckets=buckets) for buckets in (2, 600))
+    coarse, fine = (score_quality(documents(spark, rows), labels, how)[1].score(fresh).collect() for how in trainings)
+    assert accuracy(coarse, "content_score") < 0.8 and accuracy(fine, "content_score") > 0.98
+
+
 def test_no_labels_and_no_documents(spark):
     no_labels = small_table(spark, [], LABELS)
     assert score_quality(documents(spark, [(1, "text")]), no_labels)[0].collect() == [(1, 0.5, 0.5, 0.5)]
