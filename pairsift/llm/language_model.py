@@ -70,7 +70,8 @@ def score_documents(
         baseline = materialize(_unigram_scores(shards, _Tokens(_words, buckets)))
         grams = _Tokens(partial(_grams, depth=context_bytes), buckets, context_bytes)
         coded = materialize(_coded_documents(shards, grams, _gram_lengths(shards, grams, context_bytes)))
-    return baseline.repartition(shards.tasks, "row").join(coded.repartition(shards.tasks, "row"), "row").drop("row")
+    tasks = shards.deal.tasks
+    return baseline.repartition(tasks, "row").join(coded.repartition(tasks, "row"), "row").drop("row")
 
 
 @dataclass(frozen=True)

@@ -15,10 +15,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, GroupedData, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pairsift.llm.arrays import offsets_of
 from pairsift.llm.batches import (
     ROW_BYTES,
     Columns,
@@ -66,6 +67,33 @@ class Shard(NamedTuple):
         return row_numbers - (self.number << ROW_BITS)
 
 
+@dataclass(frozen=True)
+class Deal:
+    """Hands shards to `tasks` in turn. A hash of their numbers would give some task several times its share.
+
+    Shard numbers have gaps, so `earlier` says how many shards precede each input partition. With one
+    row per partition, it is smaller than what Spark itself keeps about them.
+    """
+
+    tasks: int
+    earlier: DataFrame
+
+    @classmethod
+    def of(cls, table: DataFrame, tasks: int) -> Deal:
+        """Count the shards of each input partition."""
+        partitions = table.groupBy(F.shiftright("shard", SHARD_BITS).alias("_partition")).count()
+        numbers, counts = partitions.toArrow().sort_by("_partition").columns
+        earlier = pa.table({"_partition": numbers.to_numpy(), "_earlier": offsets_of(counts.to_numpy())[:-1]})
+        return cls(tasks, table.sparkSession.createDataFrame(earlier))
+
+    def grouped(self, rows: DataFrame, shard: str) -> GroupedData:
+        """Rows grouped by the `_turn` of the shard that a column names, in that shard's task."""
+        placed = rows.withColumn("_partition", F.shiftright(shard, SHARD_BITS))
+        turn = (F.col("_earlier") + F.col(shard) % 2**SHARD_BITS).cast("int").alias("_turn")
+        numbered = placed.join(F.broadcast(self.earlier), "_partition").select(*rows.columns, turn)
+        return numbered.repartitionById(self.tasks, "_turn").groupBy("_turn")
+
+
 @dataclass(frozen=True)
 class Shards:
     """A checkpointed table (shard, bundle), the columns bundled in it, and the bytes of its texts."""
@@ -73,7 +101,7 @@ class Shards:
     table: DataFrame
     columns: StructType
     size: int
-    tasks: int | None = None
+    deal: Deal | None = None
 
     @classmethod
     def of(cls, docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> Shards:
@@ -104,7 +132,8 @@ class Shards:
 
     def in_tasks_of(self, bytes_per_task: int) -> Shards:
         """The same shards, to meet their answers in tasks of about this much text instead of the session's number."""
-        return replace(self, tasks=task_count(self.table.sparkSession, self.size, _LEAST_GROUP_BYTES, bytes_per_task))
+        tasks = task_count(self.table.sparkSession, self.size, _LEAST_GROUP_BYTES, bytes_per_task)
+        return replace(self, deal=Deal.of(self.table, tasks))
 
     def map(self, function: Callable[[Shard], pa.Table], schema: str) -> DataFrame:
         """All that `function` gives for the shards."""
@@ -127,10 +156,8 @@ class Shards:
             release_freed_memory()
             return result
 
-        table = self.table
-        if self.tasks:
-            table, answers = table.repartition(self.tasks, "shard"), answers.repartition(self.tasks, "target")
-        return table.groupBy("shard").cogroup(answers.groupBy("target")).applyInArrow(run, schema)
+        grouped = self.deal.grouped if self.deal else lambda rows, shard: rows.groupBy(shard)
+        return grouped(self.table, "shard").cogroup(grouped(answers, "target")).applyInArrow(run, schema)
 
     def with_results(
         self, answers: DataFrame, compute: Callable[[Shard, pa.Table], Columns], results: str
