@@ -5,6 +5,9 @@ beginning. Such lists are left out of the join, and only their texts are signed
 stricter scheme, for a further round. No pair is lost: either it still shares enough of the
 remaining signatures, or both its texts go on to the next round, which is exact on its own.
 
+At a loose threshold, covering signatures double with every step of strictness. Long lists of short texts
+therefore start with combinations of their rarest grams, whose number does not depend on the lists.
+
 The sample that finds the heavy lists, to cut them into tiles, also shows the crowded ones. So a join
 that is not crowded pays nothing for this. No choice made here changes a result.
 """
@@ -19,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pairsift.functions.columns import is_among, union_all
-from pairsift.operators.signatures import FORGIVEN_EVERY, Scheme
+from pairsift.operators.signatures import FORGIVEN_EVERY, CombinationScheme, CoveringScheme, Scheme
 from pairsift.operators.skew import CHUNK_ROWS, SAMPLE_FRACTION, ChunkPlan
 from pairsift.operators.text_index import Extent, TextIndex, handle_of
 from pairsift.sources.scratch import materialize_measured
@@ -30,6 +33,8 @@ EXTRA_CHARACTERS = 60_000
 LEAST_SIGHTINGS = 3
 CROWDED_MEETINGS_PER_MEMBER = 8
 MOST_LISTS = 20_000
+# For fewer texts even hundreds of signatures each are little, and not worth a pass that rates the grams.
+LEAST_COMBINED_TEXTS = 50_000
 
 
 @dataclass(frozen=True)
@@ -83,8 +88,15 @@ class Round:
 
     def stricter(self) -> Scheme | None:
         """The next scheme, unless there is none or a side's signatures are given."""
-        is_given = self.left.known_signatures is not None or self.right.known_signatures is not None
-        return None if is_given else self.left.scheme.stricter()
+        return None if _is_signed(self.left, self.right) else self.left.scheme.stricter()
+
+    def affordable_meetings(self) -> float:
+        """As many meetings as weigh the same as the round's signatures."""
+        return self.signatures * self.left.scheme.MEETINGS_PER_SIGNATURE
+
+    def cost(self) -> float:
+        """The signatures and meetings together, counted in meetings."""
+        return self.affordable_meetings() + self.meetings
 
     def crowded_texts(self, side: TextIndex) -> DataFrame:
         """The texts with more signatures in crowded lists than they have to spare."""
@@ -95,7 +107,7 @@ class Round:
 
     def is_crowded_by_few(self) -> bool:
         """Whether leaving the crowded lists out would be enough, and would have under half the texts signed again."""
-        if self.meetings - sum(self.crowds.values()) > self.signatures:
+        if self.meetings - sum(self.crowds.values()) > self.affordable_meetings():
             return False
         sides = _distinct(self.left, self.right)
         sizes = union_all(
@@ -109,13 +121,13 @@ def join_rounds(left: TextIndex, right: TextIndex) -> list[Round]:
     """The rounds that together bring all near pairs together.
 
     If most texts are in crowded lists, all move to the stricter scheme at once. If true pairs crowd
-    the lists under every scheme, the one with the fewest signatures and meetings is taken.
+    the lists under every scheme, the one of the least `cost` is taken.
     """
-    current, tried = Round.surveyed(left, right), []
-    while current.meetings > current.signatures:
+    current, tried = Round.surveyed(*_starting_sides(left, right)), []
+    while current.meetings > current.affordable_meetings():
         tried.append(current)
-        best, scheme = min(tried, key=lambda option: option.signatures + option.meetings), current.stricter()
-        if scheme is None or current.signatures >= best.signatures + best.meetings:
+        best, scheme = min(tried, key=Round.cost), current.stricter()
+        if scheme is None or current.affordable_meetings() >= best.cost():
             return [best]
         if current.is_crowded_by_few():
             return [replace(current, skips_crowds=True), *join_rounds(*_crowded_sides(current, scheme))]
@@ -123,6 +135,21 @@ def join_rounds(left: TextIndex, right: TextIndex) -> list[Round]:
     return [current]
 
 
+def _starting_sides(left: TextIndex, right: TextIndex) -> tuple[TextIndex, TextIndex]:
+    """The sides as they are, or under combinations where those take the place of covering signatures."""
+    sides = _distinct(left, right)
+    texts, characters = sum(side.extent.texts for side in sides), sum(side.extent.characters for side in sides)
+    is_open = isinstance(left.scheme, CoveringScheme) and not _is_signed(left, right)
+    if is_open and texts >= LEAST_COMBINED_TEXTS and CombinationScheme.suits(left.scheme.nearness, characters / texts):
+        scheme = max(sides, key=lambda side: side.extent.texts).combination_scheme()
+        sides = [side.under(scheme) for side in sides]
+    return sides[0], sides[-1]
+
+
+def _is_signed(left: TextIndex, right: TextIndex) -> bool:
+    return left.known_signatures is not None or right.known_signatures is not None
+
+
 def _crowded_sides(crowded: Round, scheme: Scheme) -> tuple[TextIndex, TextIndex]:
     def index(side: TextIndex) -> TextIndex:
         texts, measured = materialize_measured(crowded.crowded_texts(side), extent=Extent.aggregate())

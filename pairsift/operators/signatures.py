@@ -11,6 +11,9 @@ A bag is treated as a set of tokens (see `gram_tokens`). `sign` maps rows (*keys
     sketch     64 parity bits; two bags differ in at least as many tokens as their sketches in bits
     home       a pair is only counted on signatures where one of its two texts is at home
     capacity   a pair shares at least this many signatures, less the tokens in which it differs
+
+A signature is shuffled and sorted, whereas a chance meeting that the sketches rule out never leaves its task.
+Each scheme's `MEETINGS_PER_SIGNATURE` says how many meetings a join accepts before it tries a stricter one.
 """
 
 from __future__ import annotations
@@ -19,6 +22,8 @@ import math
 import sys
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field, replace
+from fractions import Fraction
+from itertools import combinations, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -41,6 +46,7 @@ UNRELATED_DIFFERENCE = 1.5
 SPARE_EVERY = 24
 # That leaves room to lose one signature in so many without losing a pair.
 FORGIVEN_EVERY = 64
+RARITY_SLOTS = 2**19
 
 _SIGNED = "size INT, sketch BIGINT, home BOOLEAN, capacity BIGINT, signatures ARRAY<BIGINT>"
 
@@ -88,6 +94,7 @@ class CoveringScheme:
 
     DEPTHS = range(2, 10)
     LEVEL_GROWTH = 1.4
+    MEETINGS_PER_SIGNATURE = 1
 
     @classmethod
     def fitted(cls, nearness: Nearness, texts: int) -> CoveringScheme:
@@ -132,12 +139,7 @@ class CoveringScheme:
         levels, depth, ratio = np.array(self.levels()), self.depth, self.nearness.max_distance.as_integer_ratio()
 
         def sign_bags(bags: GramTokens) -> Signed:
-            text, home, capacity, parts, bits = _placed(bags, levels, *ratio)
-            selections = _selections(*_dealt(bags, text, parts, bits, depth), parts.sum(), depth)
-            owner, part = unrolled(parts)
-            row, mask = unrolled((1 << np.clip(capacity[owner] - part * bits[owner], 0, bits[owner])) - 1)
-            signatures = hashed(hashed(parts[owner], bits[owner], part)[row], mask, selections[row, mask + 1])
-            return Signed(text, home, capacity, np.bincount(owner[row]), signatures)
+            return _covered(bags, levels, depth, *ratio)
 
         return sign_bags
 
@@ -163,16 +165,12 @@ class PrefixScheme:
 
     LEVEL_GROWTH = 1.5
     PARTS_PER_DIFFERENCE = 1.1
-    RARITY_SLOTS = 2**19
+    MEETINGS_PER_SIGNATURE = 1
 
     @classmethod
     def fitted(cls, nearness: Nearness, sample: Sequence[str]) -> PrefixScheme:
         """Rate the tokens by the share of the sample's texts that have them. Any sample gives the same pairs."""
-        if not sample:
-            return cls(nearness)
-        slots = GramTokens.of(sample, nearness.q).tokens % cls.RARITY_SLOTS
-        holders = np.bincount(slots.view(np.int64), minlength=cls.RARITY_SLOTS)
-        return cls(nearness, (16 * np.log((len(sample) + 1) / (holders + 0.5))).clip(1, 255).astype(np.uint8).tobytes())
+        return cls(nearness, _rarities(sample, nearness.q))
 
     def stricter(self) -> PrefixScheme | None:
         """The next more selective scheme with the same rarities, if there is one."""
@@ -212,6 +210,77 @@ class PrefixScheme:
         return sign_bags
 
 
+@dataclass(frozen=True)
+class CombinationScheme:
+    """Exact signatures for many short texts at a loose threshold, where a `CoveringScheme` needs hundreds each.
+
+    Tokens are hashed into `parts` and put in the order of their `rarities`. A signature is any `bits` tokens
+    of one part, so none is nearly empty. Beyond its part's first `bits - 1`, each token completes some. A bag
+    takes tokens until more have done so than it can have that a partner lacks. Whichever those are, a whole
+    combination remains, so the first one that two near bags have in common is a signature of both. (Wang,
+    Xiao, Qin, Wang, Zhang and Ishikawa, "Local similarity search for unstructured text", SIGMOD 2016.)
+
+    `depth` caps `bits`. Bags that may differ in more tokens than a sketch can show keep covering signatures,
+    of which a pair must share many.
+    """
+
+    nearness: Nearness
+    rarities: bytes = field(default=b"\1", repr=False)
+    depth: int = 3
+
+    DEPTHS = range(2, 6)
+    LOSSES_PER_PART = 2
+    MOST_LOSSES = 20
+    LARGEST_BAG = 256
+    LOOSE_FROM = Fraction(1, 5)
+    MEETINGS_PER_SIGNATURE = 256
+
+    @classmethod
+    def suits(cls, nearness: Nearness, mean_length: float) -> bool:
+        """Whether the threshold is loose, and texts of about this length get combinations."""
+        return nearness.max_distance >= cls.LOOSE_FROM and mean_length * nearness.max_distance < cls.MOST_LOSSES * 2 / 3
+
+    @classmethod
+    def fitted(cls, nearness: Nearness, sample: Sequence[str]) -> CombinationScheme:
+        """Rate the tokens as for a `PrefixScheme`. Any sample gives the same pairs."""
+        return cls(nearness, _rarities(sample, nearness.q))
+
+    def stricter(self) -> CombinationScheme | None:
+        """The next more selective scheme with the same rarities, if there is one."""
+        return replace(self, depth=self.depth + 1) if self.depth + 1 in self.DEPTHS else None
+
+    def levels(self) -> tuple[list[Level], list[Level]]:
+        """The levels of the bags that get combinations, and the covering levels of all larger ones."""
+        threshold = self.nearness.max_distance
+
+        def cut(size: int) -> tuple[int, int]:
+            losses = int(size * threshold)
+            parts = losses // self.LOSSES_PER_PART + 1
+            return parts, min(self.depth, (size - losses - 1) // parts + 1)
+
+        def level(home_from: int, largest: int, parts: int, bits: int) -> Level:
+            return Level(math.ceil(home_from * (1 - threshold)), home_from, largest, parts, bits)
+
+        short = [size for size in range(1, self.LARGEST_BAG + 1) if size * threshold < self.MOST_LOSSES]
+        runs = [(list(sizes), shape) for shape, sizes in groupby(short, cut)]
+        covering = [old for old in CoveringScheme(self.nearness, self.depth + 2).levels() if old.largest > short[-1]]
+        return (
+            [level(sizes[0], sizes[-1], *shape) for sizes, shape in runs],
+            [level(max(old.home_from, short[-1] + 1), old.largest, old.parts, old.bits) for old in covering],
+        )
+
+    def signer(self) -> Signer:
+        """Signs each bag on every level where it can have a partner."""
+        short, long = map(np.array, self.levels())
+        rarities, ratio = np.frombuffer(self.rarities, np.uint8), self.nearness.max_distance.as_integer_ratio()
+
+        def sign_bags(bags: GramTokens) -> Signed:
+            both = _combined(bags, short, rarities, *ratio), _covered(bags, long, int(long[:, -1].max()), *ratio)
+            return Signed(*map(np.concatenate, zip(*both, strict=True)))
+
+        return sign_bags
+
+
 @dataclass(frozen=True)
 class MinHashScheme:
     """The same few signatures for a text of any length, at the price of missing a few near pairs.
@@ -226,6 +295,8 @@ class MinHashScheme:
     width: int = 6
     miss_rate: float = 0.04
 
+    MEETINGS_PER_SIGNATURE = 1
+
     def __post_init__(self) -> None:
         if self.width < 1 or not 0 < self.miss_rate < 1:
             raise ValueError(f"the width must be positive and the miss rate between 0 and 1: {self}")
@@ -252,7 +323,7 @@ class MinHashScheme:
         return sign_bags
 
 
-Scheme = CoveringScheme | PrefixScheme | MinHashScheme
+Scheme = CoveringScheme | PrefixScheme | CombinationScheme | MinHashScheme
 
 
 def sign(texts: DataFrame, keys: list[str], scheme: Scheme) -> DataFrame:
@@ -273,6 +344,68 @@ def sign(texts: DataFrame, keys: list[str], scheme: Scheme) -> DataFrame:
     return signed.select(*keys, "size", F.explode("signatures").alias("signature"), "sketch", "home", "capacity")
 
 
+def _rarities(sample: Sequence[str], q: int) -> bytes:
+    """A byte for each slot of token hashes: the greater, the fewer of the sample's texts have such a token."""
+    if not sample:
+        return b"\1"
+    slots = GramTokens.of(sample, q).tokens % RARITY_SLOTS
+    holders = np.bincount(slots.view(np.int64), minlength=RARITY_SLOTS)
+    return (16 * np.log((len(sample) + 1) / (holders + 0.5))).clip(1, 255).astype(np.uint8).tobytes()
+
+
+def _covered(bags: GramTokens, levels: np.ndarray, depth: int, top: int, bottom: int) -> Signed:
+    """The covering signatures of the bags that have a place on these levels."""
+    text, home, capacity, parts, bits = _placed(bags, levels, top, bottom)
+    selections = _selections(*_dealt(bags, text, parts, bits, depth), parts.sum(), depth)
+    owner, part = unrolled(parts)
+    row, mask = unrolled((1 << np.clip(capacity[owner] - part * bits[owner], 0, bits[owner])) - 1)
+    signatures = hashed(hashed(parts[owner], bits[owner], part)[row], mask, selections[row, mask + 1])
+    return Signed(text, home, capacity, np.bincount(owner[row]), signatures)
+
+
+def _combined(bags: GramTokens, levels: np.ndarray, rarities: np.ndarray, top: int, bottom: int) -> Signed:
+    """The combinations of the rarest tokens of the bags that have a place on these levels."""
+    text, level = np.nonzero((bags.sizes[:, None] >= levels[:, 0]) & (bags.sizes[:, None] <= levels[:, 2]))
+    size, (_, home_from, _, parts, bits) = bags.sizes[text], levels[level].T
+    home = size >= home_from
+    smallest_partner = np.where(home, size - size * top // bottom, home_from)
+    losses = (size * bottom - smallest_partner * (bottom - top)) // (2 * bottom - top)
+    tokens, members = _rarest_by_part(bags, text, parts, bits, losses, rarities)
+
+    owner, _ = unrolled(parts)
+    row, sums = _combination_sums(tokens, members, bits[owner])
+    signatures = hashed(home_from[owner[row]], sums)[np.argsort(row, kind="stable")]
+    return Signed(text, home, np.zeros_like(text), np.bincount(owner[row], minlength=len(text)), signatures)
+
+
+def _rarest_by_part(
+    bags: GramTokens, text: np.ndarray, parts: np.ndarray, bits: np.ndarray, losses: np.ndarray, rarities: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest tokens that keep a combination whole through so many losses, part by part, and each part's number."""
+    size = bags.sizes[text]
+    owner, place = unrolled(size)
+    tokens = bags.tokens[bags.starts[text][owner] + place]
+    tokens = tokens[np.lexsort((tokens, owner << 8 | ~rarities[tokens.view(np.int64) & len(rarities) - 1]))]
+    row = (parts.cumsum() - parts)[owner] + ((tokens >> 33).view(np.int64) * parts[owner] >> 31)
+    by_part, place_in_part = np.argsort(row, kind="stable"), np.empty_like(row)
+    place_in_part[by_part] = unrolled(np.bincount(row))[1]
+    completes = place_in_part >= bits[owner] - 1
+    completed = completes.cumsum() - completes
+    taken = by_part[(completed - completed[size.cumsum() - size][owner] <= losses[owner])[by_part]]
+    return tokens[taken], np.bincount(row[taken], minlength=parts.sum())
+
+
+def _combination_sums(values: np.ndarray, counts: np.ndarray, widths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(i, sum) for every choice of `widths[i]` out of the i-th run of values, which has `counts[i]` of them."""
+    starts, shapes = counts.cumsum() - counts, counts << 8 | widths
+    runs, sums = [counts[:0]], [values[:0]]
+    for shape in np.unique(shapes[counts >= widths]).tolist():
+        alike, chosen = np.flatnonzero(shapes == shape), np.array(list(combinations(range(shape >> 8), shape & 255)))
+        runs.append(alike.repeat(len(chosen)))
+        sums.append(values[starts[alike, None, None] + chosen].sum(axis=2).ravel())
+    return np.concatenate(runs), np.concatenate(sums)
+
+
 def _placed(bags: GramTokens, levels: np.ndarray, top: int, bottom: int) -> tuple[np.ndarray, ...]:
     """(text, home, capacity, parts, bits) for each bag on each of its levels, at the distance `top / bottom`."""
     text, level = np.nonzero((bags.sizes[:, None] >= levels[:, 0]) & (bags.sizes[:, None] <= levels[:, 2]))

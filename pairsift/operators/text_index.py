@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from pairsift.functions.columns import Condition, as_condition
 from pairsift.operators.distance import Nearness
-from pairsift.operators.signatures import CoveringScheme, PrefixScheme, Scheme, sign
+from pairsift.operators.signatures import CombinationScheme, CoveringScheme, PrefixScheme, Scheme, sign
 from pairsift.sources.scratch import materialize_measured
 
 # Grams are rated on about so many texts, and on at most so many characters of each.
 RATED_TEXTS, RATED_CHARACTERS = 400, 20_000
+RATED_SHORT_TEXTS, RATED_SHORT_CHARACTERS = 20_000, 100
 
 
 class Extent(NamedTuple):
@@ -96,10 +97,11 @@ class TextIndex:
 
     def by_rarest_parts(self) -> TextIndex:
         """The same texts under a `PrefixScheme` that follows their gram frequencies; meant for long texts."""
-        chosen = self.sample(RATED_TEXTS / max(1, self.extent.texts), seed=0).texts
-        sample = chosen.select(F.make_valid_utf8(F.substring("text", 1, RATED_CHARACTERS)).alias("text"))
-        texts = [text.ljust(self.scheme.nearness.q) for (text,) in sample.orderBy("text").take(2 * RATED_TEXTS)]
-        return self.under(PrefixScheme.fitted(self.scheme.nearness, texts))
+        return self.under(PrefixScheme.fitted(self.scheme.nearness, self._rated(RATED_TEXTS, RATED_CHARACTERS)))
+
+    def combination_scheme(self) -> CombinationScheme:
+        """A `CombinationScheme` that follows the gram frequencies of these texts."""
+        return CombinationScheme.fitted(self.scheme.nearness, self._rated(RATED_SHORT_TEXTS, RATED_SHORT_CHARACTERS))
 
     def with_signatures(self, signatures: DataFrame) -> TextIndex:
         """The same index, using signatures that were stored or computed elsewhere."""
@@ -119,6 +121,11 @@ class TextIndex:
         signatures = None if self.known_signatures is None else change(self.known_signatures)
         return replace(self, texts=change(self.texts), known_signatures=signatures)
 
+    def _rated(self, texts: int, characters: int) -> list[str]:
+        chosen = self.sample(texts / max(1, self.extent.texts), seed=0).texts
+        sample = chosen.select(F.make_valid_utf8(F.substring("text", 1, characters)).alias("text"))
+        return [text.ljust(self.scheme.nearness.q) for (text,) in sample.orderBy("text").take(2 * texts)]
+
 
 def handle_of(block: Sequence[str]) -> Column:
     """The `handle` that stands for a row (*block, text) in `keyed_signatures`."""

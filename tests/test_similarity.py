@@ -13,7 +13,14 @@ from pairsift.domain.titles import index_lists
 from pairsift.operators import rounds, similarity
 from pairsift.operators.gram_tokens import GramTokens
 from pairsift.operators.rounds import Round, join_rounds
-from pairsift.operators.signatures import FORGIVEN_EVERY, MAX_BAG_SIZE, CoveringScheme, MinHashScheme, PrefixScheme
+from pairsift.operators.signatures import (
+    FORGIVEN_EVERY,
+    MAX_BAG_SIZE,
+    CombinationScheme,
+    CoveringScheme,
+    MinHashScheme,
+    PrefixScheme,
+)
 from pairsift.operators.similarity import attach_rows, candidate_pairs, near_pairs, signature_meetings
 from pairsift.operators.text_index import TextIndex
 from pairsift.plans.title_reports import title_match_funnel
@@ -114,6 +121,22 @@ def test_levels_cover_all_sizes_with_room_for_every_difference(max_distance, dep
         assert level.smallest - 1 < level.home_from * (1 - limit)
 
 
+@pytest.mark.parametrize("q, max_distance, steps", [(2, "0.3", 0), (2, "0.25", 1), (1, "0.6", 2), (2, "0", 0)])
+def test_combinations_of_rare_grams_miss_no_near_pair(spark, q, max_distance, steps):
+    xs, ys = families(seed=q + steps, count=90)
+    scheme = CombinationScheme.fitted(Nearness(q, max_distance), [x for x in xs if x and len(x) >= q][:100])
+    for _ in range(steps):
+        scheme = scheme.stricter()
+    found = near_pairs(*(pinned(TextIndex.of(texts(spark, side), "title", scheme)) for side in (xs, ys)))
+    assert bag(found) == bag(near_by_brute_force(xs, ys, q, Fraction(max_distance))) != bag([])
+
+
+def test_long_lists_take_few_signatures_per_text_at_a_loose_threshold(spark):
+    titles = spark.range(60_000).selectExpr("left(base64(unhex(md5(string(id)))), 22) AS t")
+    (only,) = join_rounds(*[TextIndex.fitted(titles, "t", Nearness(2, "0.3"))] * 2)
+    assert only.left.signatures().count() < 45 * 60_000
+
+
 def test_the_threshold_is_exact_and_the_sides_are_interchangeable(spark):
     pairs = similarity_join(texts(spark, Y_TITLES), "title", texts(spark, X_TITLES), "title", Nearness(2, 0.15))
     found = bag(pairs.select("y", "x", "common", "union_size", "distance"))
