@@ -174,6 +174,20 @@ def test_splitting_crowded_signatures_changes_nothing(spark, monkeypatch):
     assert bag(found) == bag(near_by_brute_force(xs, ys))
 
 
+@pytest.mark.parametrize("chunk_rows", [5000, 2])
+def test_the_signature_join_takes_as_many_tasks_as_its_signatures_need(spark, monkeypatch, chunk_rows):
+    monkeypatch.setattr(rounds, "CHUNK_ROWS", chunk_rows)
+    monkeypatch.setattr(rounds, "SIGNATURES_PER_TASK", 500)
+    monkeypatch.setattr(rounds, "MOST_UNSORTED_RECEIVERS", 8)
+    monkeypatch.setattr(similarity, "MAX_BROADCAST_BYTES", 0)
+    rng = random.Random(10)
+    xs = [random_text(rng, 20) for _ in range(200)]
+    ys = [mistyped(rng, x, 1) for x in xs]
+    sides = [TextIndex.of(texts(spark, side), "title", CoveringScheme(Nearness(2, "0.25"), 2)) for side in (xs, ys)]
+    assert len(rows_per_task(signature_meetings(*sides))) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert bag(near_pairs(*sides)) == bag(near_by_brute_force(xs, ys, 2, Fraction("0.25")))
+
+
 def test_a_text_with_very_many_rows_gets_all_its_pairs(spark):
     x_rows = spark.range(30_000).selectExpr("if(id < 20000, 'common', string(id)) AS x", "id AS a")
     y_rows = spark.range(4).selectExpr("if(id < 3, 'commons', 'rare') AS y", "id AS b")
