@@ -248,6 +248,32 @@ def test_long_texts_take_one_round_with_few_signatures_and_far_fewer_meetings(sp
     assert 6 * signature_meetings(only.left, only.left).count() < signatures < 0.27 * index.extent.characters
 
 
+def test_unrelated_long_texts_of_one_vocabulary_hardly_ever_leave_the_signature_join(spark):
+    rng = random.Random(11)
+    words = [random_text(rng, rng.randrange(2, 7), "aeinorst") for _ in range(400)]
+    prose = [" ".join(rng.choices(words, k=150)) for _ in range(1500)]
+    index = pinned(TextIndex.fitted(texts(spark, prose), "title", Nearness(5)).by_rarest_parts())
+    (shared,) = index.signatures().groupBy("signature").count().selectExpr("sum(count * (count - 1) div 2)").first()
+    assert shared > 5000 and signature_meetings(index, index).count() < shared / 50
+
+
+@pytest.mark.parametrize("depth", [1, 2, 3, 5])
+def test_pairs_at_the_threshold_keep_enough_signatures_with_close_sketches(depth):
+    rng, scheme = random.Random(depth), PrefixScheme(Nearness(1), depth=depth)
+    sign_bags = scheme.signer()
+    for differences in [*range(1, 60)] * 5:
+        letters = "".join(map(chr, rng.sample(range(0x4E00, 0x9000), -(-20 * differences // 3))))
+        only_x = rng.randrange(differences + 1)
+        signed = sign_bags(GramTokens.of([letters[: len(letters) - differences + only_x], letters[only_x:]], 1))
+        x, y = found = {}, {}
+        for text, capacity, signature, sketch in zip(
+            signed.text.repeat(signed.counts), signed.capacity.repeat(signed.counts), signed.signatures, signed.sketches
+        ):
+            found[text][signature] = int(sketch), capacity
+        close = [key for key in x.keys() & y.keys() if (x[key][0] ^ y[key][0]).bit_count() <= scheme.sketch_tolerance]
+        assert close and len(close) >= min(min(x[key][1], y[key][1]) for key in close) - differences
+
+
 def test_an_uncrowded_join_looks_at_a_sample_only_once(spark, data_root, monkeypatch):
     surveys = recording(monkeypatch, Round, "surveyed")
     signature_meetings(*index_lists(read_table(spark, str(data_root / "sf0.1"), "title_lines"), Nearness(3, "0.3")))
