@@ -24,7 +24,7 @@ from pairsift.operators.signatures import (
 from pairsift.operators.similarity import attach_rows, candidate_pairs, near_pairs, signature_meetings
 from pairsift.operators.text_index import TextIndex
 from pairsift.plans.title_reports import title_match_funnel
-from pairsift.plans.titles import long_text_match, title_match_approx
+from pairsift.plans.titles import long_text_match, title_match_approx, title_match_trigram
 from pairsift.sources.tables import read_table, small_table
 from tests.awkward_rows import AT_THRESHOLD, X_TITLES, Y_TITLES
 from tests.support import (
@@ -137,6 +137,14 @@ def test_long_lists_take_few_signatures_per_text_at_a_loose_threshold(spark):
     assert only.left.signatures().count() < 45 * 60_000
 
 
+def test_trigram_matches_of_long_lists_come_from_combinations_and_are_complete(spark, tables, table_rows, monkeypatch):
+    monkeypatch.setattr(rounds, "LEAST_COMBINED_TEXTS", 100)
+    joined = recording(monkeypatch, similarity, "join_rounds")
+    near = near_by_brute_force(*sides_of(table_rows["title_lines"]), 3, Fraction("0.3"))
+    assert bag(title_match_trigram(spark, tables)) == bag([pair for pair in near if pair[-1]])
+    assert all(isinstance(join.left.scheme, CombinationScheme) for join in joined[0])
+
+
 def test_the_threshold_is_exact_and_the_sides_are_interchangeable(spark):
     pairs = similarity_join(texts(spark, Y_TITLES), "title", texts(spark, X_TITLES), "title", Nearness(2, 0.15))
     found = bag(pairs.select("y", "x", "common", "union_size", "distance"))
