@@ -15,14 +15,16 @@ from pairsift.operators.joins import lookup_join
 from pairsift.operators.keys import keep_first
 from pairsift.operators.skew import KeyedTable, many_to_many_join
 from pairsift.operators.text_index import Extent
-from pairsift.session import on_all_cores
-from pairsift.sources.scratch import materialize, materialize_measured, scratch_scope
+from pairsift.session import is_broadcast_unasked, on_all_cores, shuffle_partitions, task_count
+from pairsift.sources.scratch import materialize, materialize_counted, materialize_measured, scratch_scope
 from pairsift.sources.store import Store
 
 SHORTEST = 2
 WIDTH = 8
 # Only the frequencies of suffixes in more texts than this are stored; all others count as equally rare.
 RARE_TEXTS = 4
+# Hits grow with the fragments times the texts, so partitions that suit either table would not suit them.
+LEAST_HITS_PER_TASK, MOST_HITS_PER_TASK = 100_000, 2_000_000
 
 
 class FragmentIndex:
@@ -54,29 +56,47 @@ class FragmentIndex:
         `SHORTEST` code points find nothing.
         """
         candidates = self.candidates(table, fragment)
-        paired = candidates.join(self.store.read("texts", near=candidates.rows), "handle")
+        texts = self.store.read("texts", near=candidates.rows)
+        tasks = self._tasks(candidates.measured["rows"])
+        if tasks > shuffle_partitions(self.store.spark) and not is_broadcast_unasked(texts):
+            paired = candidates.plan("handle").join(candidates.rows, texts, tasks=tasks)
+        else:
+            paired = candidates.join(texts, "handle")
         return paired.selectExpr("fragment", "text", "instr(text, fragment) AS position").where("position > 0")
 
     def candidates(self, table: DataFrame, fragment: str) -> KeyedTable:
         """The distinct (fragment, handle) of the texts that hold a fragment's anchor."""
-        anchors, found = materialize_measured(
-            self._anchors(_distinct(table, fragment).toDF("fragment")), widths=F.collect_set(F.length("anchor"))
-        )
+        fragments = _distinct(table, fragment).toDF("fragment")
+        is_long = F.length("fragment") > self.store.notes["width"]
+        found = self._holders(fragments.where(~is_long)).unionByName(self._anchor_holders(fragments.where(is_long)))
+        return KeyedTable.of(found, "handle")
+
+    def _holders(self, fragments: DataFrame) -> DataFrame:
+        """(fragment, handle) for short fragments. They are their own anchors, and make nearly all of the hits."""
+        fragments, found = materialize_measured(fragments, widths=F.collect_set(F.length("fragment")))
         width = F.explode(F.lit(sorted(found["widths"])).cast("array<int>")).alias("width")
-        suffixes = self.store.read("suffixes", near=anchors.select(_head("anchor"))).select("handle", "suffix", width)
-        beginnings = suffixes.where("width <= length(suffix)").selectExpr("left(suffix, width) AS anchor", "handle")
-        holders = lookup_join(beginnings, anchors.select("anchor").distinct(), "anchor", "left_semi").distinct()
-        return KeyedTable.of(many_to_many_join(materialize(holders), anchors, "anchor").drop("anchor"), "handle")
+        suffixes = self.store.read("suffixes", near=fragments.select(_head("fragment"))).select("*", width)
+        beginnings = suffixes.where("width <= length(suffix)").selectExpr("left(suffix, width) AS fragment", "handle")
+        hits, count = materialize_counted(lookup_join(beginnings, fragments, "fragment", "left_semi"))
+        return hits.repartition(self._tasks(count), "fragment", "handle").distinct()
+
+    def _anchor_holders(self, fragments: DataFrame) -> DataFrame:
+        """(fragment, handle) for long fragments, whose anchors are whole suffixes."""
+        anchors = materialize(self._anchors(fragments))
+        suffixes = self.store.read("suffixes", near=anchors.select(_head("anchor")))
+        whole = suffixes.where(F.length("suffix") == self.store.notes["width"]).selectExpr("suffix AS anchor", "handle")
+        holders = materialize(lookup_join(whole, anchors.select("anchor").distinct(), "anchor", "left_semi"))
+        return many_to_many_join(holders, anchors, "anchor").drop("anchor")
+
+    def _tasks(self, hits: int) -> int:
+        return task_count(self.store.spark, hits, LEAST_HITS_PER_TASK, MOST_HITS_PER_TASK)
 
     def _anchors(self, fragments: DataFrame) -> DataFrame:
-        """(fragment, anchor): a short fragment itself, or the rarest stretch of a long one."""
+        """(fragment, anchor): the rarest stretch of each long fragment."""
         width = self.store.notes["width"]
-        is_long = F.length("fragment") > width
-        stretches = fragments.where(is_long).select("fragment", _stretches("fragment", width, width))
-        stretches = KeyedTable.of(stretches, "suffix")
+        stretches = KeyedTable.of(fragments.select("fragment", _stretches("fragment", width, width)), "suffix")
         counted = stretches.join(self.store.read("frequencies", near=stretches.rows), "suffix", "left")
-        rarest = keep_first(counted, "fragment", ["texts", "suffix"]).selectExpr("fragment", "suffix AS anchor")
-        return rarest.union(fragments.where(~is_long).select("fragment", "fragment"))
+        return keep_first(counted, "fragment", ["texts", "suffix"]).selectExpr("fragment", "suffix AS anchor")
 
 
 def _distinct(table: DataFrame, name: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pairsift.functions.columns import is_among
+from pairsift.session import MAX_UNREQUESTED_TASKS, shuffle_partitions
 
 CELL_ROWS = 256
 GROUP_ROWS = 2048
@@ -26,7 +27,11 @@ def write_clustered(table: DataFrame, folder: str, by: Sequence[str], expected_r
     """Write a new table; return its rows, and the shift from a hash to its cell. A rough `expected_rows` will do."""
     shift, written = 63 - (expected_rows // CELL_ROWS // 2).bit_length(), Observation()
     cell = F.shiftrightunsigned(F.xxhash64(*by), shift)
-    zoned = table.withColumns({"_cell": cell, "_zone": F.shiftright(cell, ZONE_BITS)}).hint("rebalance", "_zone")
+    # With fewer partitions than zones, each would grow with the table.
+    zones = 2 ** (64 - shift) >> ZONE_BITS
+    partitions = max(shuffle_partitions(table.sparkSession), min(2 * zones, MAX_UNREQUESTED_TASKS))
+    zoned = table.withColumns({"_cell": cell, "_zone": F.shiftright(cell, ZONE_BITS)})
+    zoned = zoned.hint("rebalance", partitions, "_zone")
     in_order = zoned.observe(written, F.count("*").alias("rows")).sortWithinPartitions("_zone", "_cell")
     in_order.write.option("parquet.block.row.count.limit", GROUP_ROWS).partitionBy("_zone").parquet(folder)
     return written.get["rows"], shift

@@ -3,9 +3,10 @@
 import random
 
 from pairsift import FragmentIndex
+from pairsift.operators import fragments
 from pairsift.plans.titles import title_substring_search
 from tests.awkward_rows import X_TITLES
-from tests.support import bag, column, random_text, write_tables
+from tests.support import bag, column, random_text, rows_per_task, write_tables
 
 
 def test_fragments_of_any_length_are_answered_from_the_stored_index_alone(spark, tmp_path):
@@ -25,3 +26,15 @@ def test_fragments_of_any_length_are_answered_from_the_stored_index_alone(spark,
     cut_off = column(spark, [text[:-3] for text in texts[-100:]], "p STRING")
     assert index.candidates(cut_off, "p").measured["rows"] < 400
     assert index.search(column(spark, ["😀😁"], "p STRING"), "p").collect() == [("😀😁", "😀😁", 1)]
+
+
+def test_many_hits_are_dealt_to_as_many_tasks_as_they_need(spark, tmp_path, monkeypatch, shuffled_joins):
+    monkeypatch.setattr(fragments, "MOST_HITS_PER_TASK", 500)
+    rng = random.Random(2)
+    texts = {random_text(rng, 12, "abc") for _ in range(1000)}
+    phrases = {random_text(rng, rng.randrange(2, 10), "abc") for _ in range(200)}
+    index = FragmentIndex(spark, str(tmp_path))
+    index.create(column(spark, texts, "t STRING"), "t")
+    found = index.search(column(spark, phrases, "p STRING"), "p")
+    assert bag(found) == bag((p, t, t.index(p) + 1) for p in phrases for t in texts if p in t)
+    assert max(rows_per_task(found)) < 1000
