@@ -6,7 +6,8 @@ turned, and so on (Censor-Hillel, Haramaty and Karnin, PODC 2016). It stops wher
 however large the connected component is. Each step finds its nodes and links by clustered lookups.
 
 A change can also run down a long chain, one node per step. After `MOST_STEPS` the graph is therefore
-decided afresh from the stored links, which gives the same result.
+decided afresh from the stored links, which gives the same result. So it is at once for a delivery that puts
+a large share of a large graph in doubt, since each step would then shuffle nearly all nodes and links.
 """
 
 from __future__ import annotations
@@ -17,10 +18,13 @@ from pyspark.sql import functions as F
 from pairsift.functions.columns import union_all
 from pairsift.operators.representatives import greedy_representatives
 from pairsift.operators.skew import KeyedTable, chunked_join
+from pairsift.sources.clustering import MOST_LOOKUPS
 from pairsift.sources.scratch import materialize, materialize_counted
 from pairsift.sources.store import Store
 
 MOST_STEPS = 10
+# Beyond this share of the nodes, and beyond what lookups can serve, steps cost more than deciding afresh.
+MOST_DOUBTFUL_SHARE = 0.1
 
 _ENDS = ["a", "b"]
 _NODE = ["node", "rank", "representative"]
@@ -76,6 +80,8 @@ class StoredRepresentatives:
             doubtful, count = materialize_counted(doubtful.distinct())
             if not count:
                 return revised
+            if count > max(MOST_LOOKUPS, MOST_DOUBTFUL_SHARE * self.store.row_bound("nodes")):
+                break
             if steps < MOST_STEPS:
                 doubtful, revised = self._judge(doubtful, revised)
         nodes = materialize(_overlaid(self.read(), revised).where("rank IS NOT NULL").select("node", "rank"))
@@ -117,11 +123,12 @@ def both_ways(links: DataFrame) -> DataFrame:
 
 def _between(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Links (a, b, present) once in each direction; they are `present` only if both ends are among the nodes."""
-    keyed = KeyedTable.of(both_ways(links).groupBy(_ENDS).agg(F.min("present").alias("present")), *_ENDS)
+    ordered = links.where("a <> b").groupBy(F.least(*_ENDS).alias("a"), F.greatest(*_ENDS).alias("b"))
+    keyed = KeyedTable.of(ordered.agg(F.min("present").alias("present")), *_ENDS)
     links = keyed.rows
     for end in _ENDS:
         links = chunked_join(links, nodes.selectExpr(f"node AS {end}", f"true AS has_{end}"), end, "left", like=keyed)
-    return links.selectExpr(*_ENDS, "(present AND has_a AND has_b) <=> true AS present")
+    return both_ways(links.selectExpr(*_ENDS, "(present AND has_a AND has_b) <=> true AS present"))
 
 
 def _decided(nodes: DataFrame, links: DataFrame) -> DataFrame:

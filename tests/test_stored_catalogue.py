@@ -85,6 +85,19 @@ def test_a_change_in_a_huge_component_reads_only_its_surroundings(spark, tmp_pat
     assert 0 < max(scanned(read)[1] for read in lookups) < 15_000
 
 
+def test_a_delivery_that_touches_much_of_the_graph_is_decided_in_one_go(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(representatives, "MOST_LOOKUPS", 10)
+    stored, links = StoredRepresentatives(Store(spark, str(tmp_path))), [(n, n + 1) for n in range(90) if n % 3 < 2]
+    with stored.store.commit():
+        nodes = small_table(spark, [(node, 0) for node in range(90)], NODES)
+        stored.create(nodes, small_table(spark, links, "a BIGINT, b BIGINT"))
+    steps, middles = recording(monkeypatch, StoredRepresentatives, "_judge"), range(1, 90, 3)
+    with stored.store.commit():
+        stored.update(small_table(spark, [(node, -1) for node in middles], NODES), small_table(spark, [], LINKS))
+    assert not steps
+    assert bag(stored.read()) == bag((node, -(node in middles), middles[node // 3]) for node in range(90))
+
+
 def test_refresh_reports_what_two_fresh_catalogues_differ_in(spark, tables, table_rows, tmp_path):
     lines, changes, reviews = (table_rows[name] for name in ("title_lines", "title_changes", "title_reviews"))
     before, after = catalogue_after(lines, [], reviews), catalogue_after(lines, changes, reviews)
