@@ -50,8 +50,12 @@ class StoredIndex:
         return wanted.join(nearby.join(wanted, key, "left_semi"), key, "left_anti")
 
     def near(self, probes: TextIndex, besides: TextIndex | None = None) -> DataFrame:
-        """`near_pairs` of signed texts with the stored ones, and with the signed texts `besides` those."""
-        texts, signatures = self.store.read("texts"), self.store.read("signatures", near=probes.signatures())
+        """`near_pairs` of signed texts with the stored ones, and with the signed texts `besides` those.
+
+        Leaving out the signatures of removed texts would shuffle all others. Their candidates just find no text.
+        """
+        texts = self.store.read("texts")
+        signatures = self.store.read("signatures", near=probes.signatures(), with_outdated=True)
         if besides:
             signatures = signatures.unionByName(besides.signatures().select(signatures.columns))
         listed = TextIndex(self.scheme, texts, Extent(*self.store.notes["extent"]), self.block, signatures)

@@ -61,10 +61,11 @@ class Store:
         table = self._table(name)
         return sum(part["rows"] for part in [table["base"], *table["changes"]])
 
-    def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
+    def read(self, name: str, near: DataFrame | None = None, *, with_outdated: bool = False) -> DataFrame:
         """The rows of a table. Later commits do not alter the returned DataFrame.
 
         With `near`, a clustered table may leave out rows whose clustering columns match no row of that.
+        With `with_outdated`, rows that were since replaced or deleted may come too, and nothing is shuffled.
         """
         table, hashes = self._table(name), None
         schema = StructType.fromJson(table["schema"])
@@ -74,6 +75,9 @@ class Store:
         base = self._read_part(table["base"], schema, hashes)
         if not table["changes"]:
             return base
+        if with_outdated:
+            merged = union_all(self._change_parts(table, hashes))
+            return base.unionByName(merged.where(~F.col(_DELETED)).drop(_DELETED))
         changes = self._net_changes(table, hashes)
         untouched = base.join(changes, table["key"], "left_anti").select(base.columns)
         return untouched.unionByName(changes.where(~F.col(_DELETED)).drop(_DELETED))
@@ -172,9 +176,12 @@ class Store:
             raise FileNotFoundError(f"{self.folder} holds no table {name}")
         return self._state["tables"][name]
 
-    def _net_changes(self, table: dict[str, Any], hashes: Sequence[int] | None = None) -> DataFrame:
+    def _change_parts(self, table: dict[str, Any], hashes: Sequence[int] | None) -> list[DataFrame]:
         schema = StructType.fromJson(table["schema"]).add(_DELETED, "boolean")
-        parts = [self._read_part(part, schema, hashes) for part in table["changes"]]
+        return [self._read_part(part, schema, hashes) for part in table["changes"]]
+
+    def _net_changes(self, table: dict[str, Any], hashes: Sequence[int] | None = None) -> DataFrame:
+        parts = self._change_parts(table, hashes)
         if len(parts) == 1:
             return parts[0]
         numbered = union_all(part.withColumn("_merge", F.lit(n)) for n, part in enumerate(parts))

@@ -9,7 +9,7 @@ from pairsift.incremental.titles import TitleMatches
 from pairsift.sources import clustering
 from pairsift.sources import store as store_module
 from pairsift.sources.store import Store
-from tests.support import bag, column, near_by_brute_force, random_text, recording, scanned, typed
+from tests.support import bag, column, near_by_brute_force, plan_of, random_text, recording, scanned, typed
 
 
 def test_lookups_skip_files_and_row_groups_through_merges_and_compaction(spark, tmp_path, monkeypatch):
@@ -34,6 +34,16 @@ def test_lookups_skip_files_and_row_groups_through_merges_and_compaction(spark,
         store.replace("t", store.read("t"), "id", cluster_by="version")
 
 
+def test_a_reader_that_accepts_outdated_rows_gets_all_current_ones_without_a_shuffle(spark, tmp_path, shuffled_joins):
+    store = Store(spark, str(tmp_path))
+    with store.commit():
+        store.replace("t", spark.range(4), "id", cluster_by="id")
+        store.merge("t", spark.range(3, 6), "id", delete_where="id <> 4")
+    rows = store.read("t", with_outdated=True)
+    assert sorted(row.id for row in rows.collect()) == [0, 1, 2, 3, 4] and "Exchange" not in plan_of(rows)
+    assert sorted(row.id for row in store.read("t").collect()) == [0, 1, 2, 4]
+
+
 def test_a_small_batch_reads_a_small_share_of_the_stored_lists(spark, tmp_path, monkeypatch):
     rng, at = random.Random(1), datetime(2025, 3, 1)
     xs = [random_text(rng, 30) for _ in range(80_000)]
