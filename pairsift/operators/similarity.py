@@ -22,7 +22,7 @@ from pairsift.functions.columns import union_all
 from pairsift.operators.distance import DEFAULT_NEARNESS, Nearness, with_distance_in_batches
 from pairsift.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small
 from pairsift.operators.keys import keep_first
-from pairsift.operators.pair_tiles import distances_in_tiles, is_worth_tiling
+from pairsift.operators.pair_tiles import LEAST_GRAMS_PER_PAIR, distances_in_tiles, is_worth_tiling
 from pairsift.operators.rounds import Round, join_rounds
 from pairsift.operators.signatures import PrefixScheme, Scheme
 from pairsift.operators.sized_filter import SizedFilter
@@ -33,12 +33,15 @@ from pairsift.sources.scratch import materialize, scratch_folder
 
 LEAST_GRAMS_PER_TASK = 200_000
 MOST_GRAMS_PER_TASK = 16_000_000
+LEAST_GRAMS_TILED_APART = 32_000_000
 # A side is measured for a broadcast or a filter if it has few characters, and several times fewer than the other.
 FEW_CHARACTERS = 64_000_000
 LOPSIDED = 5
 SIGNATURE_BYTES = 56
 HANDLES = ("x_handle", "y_handle")
 
+_IS_LONG = f"grams > {LEAST_GRAMS_PER_PAIR}"
+
 
 def similarity_join(
     left: DataFrame,
@@ -78,12 +81,21 @@ def similarity_self_join(
 
 
 def near_pairs(left: TextIndex, right: TextIndex | None = None) -> DataFrame:
-    """The near pairs between two indexes, or those within one, as `similarity_join` gives them."""
+    """The near pairs between two indexes, or those within one, as `similarity_join` gives them.
+
+    A few long texts among many short ones can make up most of the grams. Their pairs are then tiled apart.
+    """
     right = right or left
     pairs = candidate_handles(left, right)
     if is_worth_tiling(pairs):
         return _verified_in_tiles(pairs, left, right)
-    return verified(with_texts(pairs, left, right), pairs, left.scheme.nearness)
+    tiled = []
+    if pairs.measured["long_grams"] > LEAST_GRAMS_TILED_APART:
+        long = _stored_candidates(pairs.rows.where(_IS_LONG))
+        if is_worth_tiling(long):
+            tiled.append(_verified_in_tiles(long, left, right))
+            pairs = _stored_candidates(pairs.rows.where(f"NOT {_IS_LONG}"))
+    return union_all([verified(with_texts(pairs, left, right), pairs, left.scheme.nearness), *tiled])
 
 
 def candidate_pairs(left: TextIndex, right: TextIndex | None = None) -> DataFrame:
@@ -102,7 +114,7 @@ def candidate_handles(left: TextIndex, right: TextIndex) -> KeyedTable:
         F.expr(f"count(*) >= min(least(x_capacity, y_capacity) - forgiven - {allowed}) AS enough"),
         F.expr("max(bigint(x_size) + y_size) AS grams"),
     )
-    return KeyedTable.of(counted.where("enough").drop("enough"), *HANDLES, grams=F.zeroifnull(F.sum("grams")))
+    return _stored_candidates(counted.where("enough").drop("enough"))
 
 
 def with_texts(pairs: KeyedTable, left: TextIndex, right: TextIndex, *carried: Column) -> DataFrame:
@@ -146,6 +158,11 @@ def signature_meetings(left: TextIndex, right: TextIndex) -> DataFrame:
     return union_all(map(_meetings, join_rounds(left, right)))
 
 
+def _stored_candidates(pairs: DataFrame) -> KeyedTable:
+    grams, long_grams = (F.expr(f"zeroifnull(sum({value}))") for value in ("grams", f"if({_IS_LONG}, grams, 0)"))
+    return KeyedTable.of(pairs, *HANDLES, grams=grams, long_grams=long_grams)
+
+
 def _verified_in_tiles(pairs: KeyedTable, left: TextIndex, right: TextIndex) -> DataFrame:
     """The rows of `verified`. The texts are shuffled along with them only if the caller goes on to use them."""
     nearness, digest = left.scheme.nearness, F.unhex(F.sha2("text", 256))

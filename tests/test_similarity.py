@@ -297,6 +297,18 @@ def test_the_candidates_of_a_hub_title_are_spread_over_tasks(spark, shuffled_joi
     assert "_tile" in plan_of(candidates) and sum(per_task) == 40_000 and max(per_task) < 20_000
 
 
+def test_a_family_of_long_texts_among_many_short_ones_is_verified_in_tiles(spark, monkeypatch):
+    rng, tiled = random.Random(12), recording(monkeypatch, similarity, "distances_in_tiles")
+    long, short = random_text(rng, 700), [random_text(rng, 30) for _ in range(2000)]
+    xs, ys = (texts(spark, [mistyped(rng, text, 1) for text in short + [long] * 40]) for _ in range(2))
+    pair_by_pair = bag(similarity_join(xs, "title", ys, "title", Nearness(2, "0.25")))
+    assert not tiled and len(pair_by_pair) > len(short)
+
+    monkeypatch.setattr(similarity, "LEAST_GRAMS_TILED_APART", 100_000)
+    assert bag(similarity_join(xs, "title", ys, "title", Nearness(2, "0.25"))) == pair_by_pair
+    assert 400 < tiled[0].count() <= 40 * 40
+
+
 def test_very_long_texts_count_whole(spark, tmp_path):
     rng = random.Random(6)
     text = random_text(rng, 150_000)
