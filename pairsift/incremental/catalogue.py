@@ -9,7 +9,7 @@ from pairsift.domain.titles import reviewed_pairs, sided_titles
 from pairsift.functions.columns import union_all
 from pairsift.functions.text import trimmed
 from pairsift.incremental.changes import merge_newer
-from pairsift.incremental.index import StoredIndex
+from pairsift.incremental.index import StoredIndex, for_storing
 from pairsift.incremental.representatives import StoredRepresentatives, both_ways
 from pairsift.operators.components import simple_graph
 from pairsift.operators.distance import DEFAULT_NEARNESS, Nearness, with_distance_in_batches
@@ -50,7 +50,7 @@ class TitleCatalogue:
             counted = sided_titles(lines, q=nearness.q).groupBy(_ENTRY_KEY).agg(F.count("*").alias("lines"))
             listed = self.store.replace("listed", counted, _ENTRY_KEY, cluster_by="entry")
             titles = TextIndex.fitted(listed, "entry", nearness, rank=-F.sum("lines"))
-            near = simple_graph(near_pairs(self._index.create(titles)), "x", "y")
+            near = simple_graph(near_pairs(self._index.create(for_storing(titles))), "x", "y")
             self.store.replace("changes", self._entry_changes(None), _ENTRY_KEY, cluster_by="entry", expected_rows=0)
             votes = self.store.replace("votes", self._votes(reviews), _VOTE_KEY, cluster_by="a")
             self._titles.create(titles.texts.withColumnRenamed("text", "node"), _tallied(votes, near).where("present"))

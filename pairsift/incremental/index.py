@@ -14,6 +14,17 @@ from pairsift.operators.similarity import candidate_handles, verified, with_text
 from pairsift.operators.text_index import Extent, TextIndex, handle_of
 from pairsift.sources.store import Store
 
+# A stored signature is shuffled, sorted and written before it is joined, which costs far more than so many meetings.
+MEETINGS_PER_STORED_SIGNATURE = 16
+
+
+def for_storing(index: TextIndex) -> TextIndex:
+    """The same texts under the covering scheme that suits a stored index. Texts only meet within their block."""
+    rivals = index.extent.texts
+    if index.block and index.scheme.depth > CoveringScheme.DEPTHS[0]:
+        (rivals,) = index.texts.groupBy(*index.block).agg(F.count("*").alias("_texts")).agg(F.max("_texts")).first()
+    return index.under(CoveringScheme.fitted(index.scheme.nearness, (rivals or 0) // MEETINGS_PER_STORED_SIGNATURE))
+
 
 class StoredIndex:
     """Texts (*block, text) and their signatures, as two tables of a store. Change it within a commit.

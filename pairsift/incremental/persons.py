@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pairsift.functions.columns import holds
 from pairsift.functions.text import trimmed
 from pairsift.incremental.components import StoredComponents
-from pairsift.incremental.index import StoredIndex
+from pairsift.incremental.index import StoredIndex, for_storing
 from pairsift.incremental.register import merge_register_changes, store_register
 from pairsift.operators.distance import DEFAULT_NEARNESS
 from pairsift.operators.similarity import near_pairs
@@ -37,8 +37,8 @@ class PersonMapping:
         members = students.select("id", _node())
         with self.store.first_commit():
             store_register(self.store, students)
-            names = self._names.create(TextIndex.fitted(members.select("node.*"), "text", DEFAULT_NEARNESS, ["byear"]))
-            self._persons.create(members, _links(near_pairs(names)))
+            names = TextIndex.fitted(members.select("node.*"), "text", DEFAULT_NEARNESS, ["byear"])
+            self._persons.create(members, _links(near_pairs(self._names.create(for_storing(names)))))
 
     def apply(self, changes: DataFrame) -> DataFrame:
         """Merge register changes; return (id, person_before, person_after) for every id whose person they alter.

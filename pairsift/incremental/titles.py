@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pairsift.domain.titles import IS_MATCH, as_matches, entry_grams, facing, sided_titles, title_entries
 from pairsift.functions.columns import holds
 from pairsift.incremental.changes import merge_newer
-from pairsift.incremental.index import StoredIndex
+from pairsift.incremental.index import StoredIndex, for_storing
 from pairsift.operators.distance import DEFAULT_NEARNESS
 from pairsift.operators.similarity import near_pairs
 from pairsift.operators.text_index import TextIndex
@@ -59,7 +59,7 @@ class TitleMatches:
         """Match the lists as they are now. Their size settles the signature scheme for good."""
         with self.store.first_commit():
             entries = _store_entries(self.store, lines)
-            index = self._index.create(TextIndex.fitted(entries, "entry", DEFAULT_NEARNESS, ["side"]))
+            index = self._index.create(for_storing(TextIndex.fitted(entries, "entry", DEFAULT_NEARNESS, ["side"])))
             matches = near_pairs(index.only("side", "X"), index.only("side", "Y")).where(IS_MATCH)
             self.store.replace("matches", matches.select(*_PAIR_KEY, "distance"), _PAIR_KEY)
 

@@ -111,3 +111,10 @@ def test_persons_split_and_merge_again_and_a_merge_can_stop_or_repeat(spark, tmp
     assert dict(reopened().read().collect()) == third
     found = reopened().registrations_of(small_table(spark, [(21,), (21,), (31,), (2,), (None,)], "id BIGINT"))
     assert bag(found) == bag([(20, 20), (21, 20), (31, 31)])
+
+
+def test_names_are_stored_with_only_as_many_signatures_as_one_birth_year_calls_for(spark, tmp_path):
+    name = "base64(unhex(md5(string(id)))) AS name"
+    mapping = PersonMapping(spark, str(tmp_path))
+    mapping.create(spark.range(230_000).selectExpr("id", name, "int(1960 + id % 40) AS byear"))
+    assert mapping.store.row_bound("signatures") <= 13 * 230_000
