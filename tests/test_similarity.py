@@ -259,7 +259,7 @@ def test_long_texts_take_one_round_with_few_signatures_and_far_fewer_meetings(sp
 def test_unrelated_long_texts_of_one_vocabulary_hardly_ever_leave_the_signature_join(spark):
     rng = random.Random(11)
     words = [random_text(rng, rng.randrange(2, 7), "aeinorst") for _ in range(400)]
-    prose = [" ".join(rng.choices(words, k=150)) for _ in range(1500)]
+    prose = [" ".join(rng.choices(words, k=150)) for _ in range(4000)]
     index = pinned(TextIndex.fitted(texts(spark, prose), "title", Nearness(5)).by_rarest_parts())
     (shared,) = index.signatures().groupBy("signature").count().selectExpr("sum(count * (count - 1) div 2)").first()
     assert shared > 5000 and signature_meetings(index, index).count() < shared / 50
