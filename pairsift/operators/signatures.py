@@ -47,6 +47,9 @@ SPARE_EVERY = 24
 # That leaves room to lose one signature in so many without losing a pair.
 FORGIVEN_EVERY = 64
 RARITY_SLOTS = 2**19
+# A bundled signature has so many bits for its bundle, then as many of its own. A collision only adds a meeting.
+BUNDLE_BITS = 24
+PARTS_PER_SKETCH = 2
 
 _SIGNED = "size INT, sketch {sketch}, home BOOLEAN, capacity BIGINT, signatures ARRAY<BIGINT>"
 
@@ -54,7 +57,8 @@ _SIGNED = "size INT, sketch {sketch}, home BOOLEAN, capacity BIGINT, signatures
 class Signed(NamedTuple):
     """Lists of signatures, `counts[i]` of them for the text with the number `text[i]`.
 
-    If there are `sketches`, each signature has its own instead of that of its whole text.
+    If there are `sketches`, they replace those of the whole texts: one for each signature of a `PrefixScheme`,
+    otherwise one for each list.
     """
 
     text: np.ndarray
@@ -239,7 +243,11 @@ class CombinationScheme:
     Xiao, Qin, Wang, Zhang and Ishikawa, "Local similarity search for unstructured text", SIGMOD 2016.)
 
     `depth` caps `bits`. Bags that may differ in more tokens than a sketch can show keep covering signatures,
-    of which a pair must share many.
+    of which a pair must share many. Their parts are sketched in groups. One with `bits` differences per part
+    adds nothing to that promised number, so meetings beyond `sketch_tolerance` are not needed.
+
+    Signatures with the same rarest token form a bundle, which their leading bits name. A bag has several
+    times fewer bundles than signatures, so a join can keep it to few tasks (see `Round.route`).
     """
 
     nearness: Nearness
@@ -253,6 +261,11 @@ class CombinationScheme:
     LOOSE_FROM = Fraction(1, 5)
     MEETINGS_PER_SIGNATURE = 256
 
+    @property
+    def sketch_tolerance(self) -> int:
+        """The most differences in the group of parts that a needed covering signature lies in."""
+        return PARTS_PER_SKETCH * max(level.bits for level in self.levels()[1]) - 1
+
     @classmethod
     def suits(cls, nearness: Nearness, mean_length: float) -> bool:
         """Whether the threshold is loose, and texts of about this length get combinations."""
@@ -293,8 +306,8 @@ class CombinationScheme:
         rarities, ratio = np.frombuffer(self.rarities, np.uint8), self.nearness.max_distance.as_integer_ratio()
 
         def sign_bags(bags: GramTokens) -> Signed:
-            both = _combined(bags, short, rarities, *ratio), _covered(bags, long, int(long[:, -1].max()), *ratio)
-            return Signed(*map(np.concatenate, zip(*(signed[:-1] for signed in both), strict=True)))
+            both = _combined(bags, short, rarities, *ratio), _covered_by_part(bags, long, rarities, *ratio)
+            return Signed(*map(np.concatenate, zip(*both, strict=True)))
 
         return sign_bags
 
@@ -353,7 +366,8 @@ def sign(texts: DataFrame, keys: list[str], scheme: Scheme) -> DataFrame:
             bags = GramTokens.of([text.ljust(q) for text in rows["text"].to_pylist()], q)
             text, home, capacity, counts, signatures, sketches = sign_bags(bags)
             lists = _listed(signatures, counts)
-            sketch = _listed(sketches, counts) if has_own_sketches else bags.sketches()[text]
+            sketches = bags.sketches()[text] if sketches is None else sketches
+            sketch = _listed(sketches, counts) if has_own_sketches else sketches
             described = {"size": bags.sizes[text].astype(np.int32), "sketch": sketch, "home": home}
             carried = {key: rows[key].take(text) for key in keys}
             yield pa.record_batch({**carried, **described, "capacity": capacity, "signatures": lists})
@@ -397,11 +411,38 @@ def _rarities(sample: Sequence[str], q: int) -> bytes:
 def _covered(bags: GramTokens, levels: np.ndarray, depth: int, top: int, bottom: int) -> Signed:
     """The covering signatures of the bags that have a place on these levels."""
     text, home, capacity, parts, bits = _placed(bags, levels, top, bottom)
-    selections = _selections(*_dealt(bags, text, parts, bits, depth), parts.sum(), depth)
+    row, _, signatures = _masked(*_dealt(bags, text, parts, bits, depth), capacity, parts, bits, depth)
+    owner, _ = unrolled(parts)
+    return Signed(text, home, capacity, np.bincount(owner[row]), signatures)
+
+
+def _covered_by_part(bags: GramTokens, levels: np.ndarray, rarities: np.ndarray, top: int, bottom: int) -> Signed:
+    """Like `_covered`, but bundled, and with a list for each part that has the sketch of the part's group."""
+    text, home, capacity, parts, bits = _placed(bags, levels, top, bottom)
+    (owner, part), depth = unrolled(parts), int(levels[:, -1].max())
+    tokens, cells = _dealt(bags, text, parts, bits, depth)
+    row, mask, signatures = _masked(tokens, cells, capacity, parts, bits, depth)
+    rated = rarities[tokens.view(np.int64) & len(rarities) - 1].astype(np.uint64) << 56 | tokens >> 8
+    signatures = _bundled(_greatest_selected(rated, cells, len(part), depth)[row, mask] << 8, signatures)
+
+    group, parities = np.arange(len(part)) - part % PARTS_PER_SKETCH, np.zeros(len(part), np.uint64)
+    np.bitwise_xor.at(parities, group[cells >> depth], np.uint64(1) << (tokens >> 16 & 63))
+    counts = np.bincount(row, minlength=len(part))
+    return Signed(text[owner], home[owner], capacity[owner], counts, signatures, parities[group].view(np.int64))
+
+
+def _masked(
+    tokens: np.ndarray, cells: np.ndarray, capacity: np.ndarray, parts: np.ndarray, bits: np.ndarray, depth: int
+) -> tuple[np.ndarray, ...]:
+    """(place among all parts, mask, signature) for the selections that make up each text's capacity."""
+    selections = _selections(tokens, cells, parts.sum(), depth)
     owner, part = unrolled(parts)
     row, mask = unrolled((1 << np.clip(capacity[owner] - part * bits[owner], 0, bits[owner])) - 1)
-    signatures = hashed(hashed(parts[owner], bits[owner], part)[row], mask, selections[row, mask + 1])
-    return Signed(text, home, capacity, np.bincount(owner[row]), signatures)
+    return row, mask + 1, hashed(hashed(parts[owner], bits[owner], part)[row], mask, selections[row, mask + 1])
+
+
+def _bundled(rarest: np.ndarray, signatures: np.ndarray) -> np.ndarray:
+    return rarest >> 64 - BUNDLE_BITS << BUNDLE_BITS | signatures >> 64 - BUNDLE_BITS
 
 
 def _combined(bags: GramTokens, levels: np.ndarray, rarities: np.ndarray, top: int, bottom: int) -> Signed:
@@ -414,9 +455,10 @@ def _combined(bags: GramTokens, levels: np.ndarray, rarities: np.ndarray, top: i
     tokens, members = _rarest_by_part(bags, text, parts, bits, losses, rarities)
 
     owner, _ = unrolled(parts)
-    row, sums = _combination_sums(tokens, members, bits[owner])
-    signatures = hashed(home_from[owner[row]], sums)[np.argsort(row, kind="stable")]
-    return Signed(text, home, np.zeros_like(text), np.bincount(owner[row], minlength=len(text)), signatures)
+    row, rarest, sums = _combination_sums(tokens, members, bits[owner])
+    signatures = _bundled(rarest, hashed(home_from[owner[row]], sums))[np.argsort(row, kind="stable")]
+    counts = np.bincount(owner[row], minlength=len(text))
+    return Signed(text, home, np.zeros_like(text), counts, signatures, bags.sketches()[text])
 
 
 def _rarest_by_part(
@@ -436,15 +478,16 @@ def _rarest_by_part(
     return tokens[taken], np.bincount(row[taken], minlength=parts.sum())
 
 
-def _combination_sums(values: np.ndarray, counts: np.ndarray, widths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(i, sum) for every choice of `widths[i]` out of the i-th run of values, which has `counts[i]` of them."""
+def _combination_sums(values: np.ndarray, counts: np.ndarray, widths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(i, first, sum) for every choice of `widths[i]` out of the i-th run of values, which has `counts[i]` of them."""
     starts, shapes = counts.cumsum() - counts, counts << 8 | widths
-    runs, sums = [counts[:0]], [values[:0]]
+    runs, firsts, sums = [counts[:0]], [values[:0]], [values[:0]]
     for shape in np.unique(shapes[counts >= widths]).tolist():
         alike, chosen = np.flatnonzero(shapes == shape), np.array(list(combinations(range(shape >> 8), shape & 255)))
         runs.append(alike.repeat(len(chosen)))
+        firsts.append(values[starts[alike, None] + chosen[:, 0]].ravel())
         sums.append(values[starts[alike, None, None] + chosen].sum(axis=2).ravel())
-    return np.concatenate(runs), np.concatenate(sums)
+    return np.concatenate(runs), np.concatenate(firsts), np.concatenate(sums)
 
 
 def _placed(bags: GramTokens, levels: np.ndarray, top: int, bottom: int) -> tuple[np.ndarray, ...]:
@@ -477,3 +520,11 @@ def _selections(values: np.ndarray, cells: np.ndarray, parts: int, depth: int) -
         halves = sums.reshape(-1, 2, 1 << bit)
         halves[:, 0], halves[:, 1] = halves[:, 0] + halves[:, 1], halves[:, 0] - halves[:, 1]
     return sums[:, :1] - sums
+
+
+def _greatest_selected(values: np.ndarray, cells: np.ndarray, parts: int, depth: int) -> np.ndarray:
+    """Like `_selections`, with the greatest of the selected values, or 0 if there is none."""
+    greatest, vectors = np.zeros((parts, 1 << depth), np.uint64), range(1 << depth)
+    np.maximum.at(greatest.reshape(-1), cells, values)
+    by_mask = ([vector for vector in vectors if (vector & mask).bit_count() % 2] for mask in vectors)
+    return np.column_stack([greatest[:, selected].max(axis=1, initial=0) for selected in by_mask])

@@ -24,7 +24,7 @@ from pairsift.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small
 from pairsift.operators.keys import keep_first
 from pairsift.operators.pair_tiles import LEAST_GRAMS_PER_PAIR, distances_in_tiles, is_worth_tiling
 from pairsift.operators.rounds import Round, join_rounds
-from pairsift.operators.signatures import PrefixScheme, Scheme
+from pairsift.operators.signatures import CombinationScheme, PrefixScheme, Scheme
 from pairsift.operators.sized_filter import SizedFilter
 from pairsift.operators.skew import KeyedTable, chunked_join, many_to_many_join
 from pairsift.operators.text_index import TextIndex, handle_of, index_sides
@@ -189,9 +189,13 @@ def _meetings(join: Round) -> DataFrame:
     else:
         y_signed, x_signed = _joinable(join, right, left)
     sides = _prefixed(x_signed, "x", ["signature"]), _prefixed(y_signed, "y", ["signature"])
-    met = join.plan.join(*sides, tasks=join.tasks() if _is_shuffled(join) else None)
+    tasks, route = (join.tasks(), join.route()) if _is_shuffled(join) else (None, None)
+    met = join.plan.join(*sides, tasks=tasks, route=route)
     if isinstance(left.scheme, PrefixScheme):
         met = met.where(f"bit_count(x_sketch ^ y_sketch) <= {left.scheme.sketch_tolerance}")
+    elif isinstance(left.scheme, CombinationScheme):
+        # Combinations have no capacity, and sketches of whole texts.
+        met = met.where(f"x_capacity = 0 OR bit_count(x_sketch ^ y_sketch) <= {left.scheme.sketch_tolerance}")
     return (met.where("x_handle < y_handle") if right is left else met).withColumn("forgiven", join.forgiven())
 
 

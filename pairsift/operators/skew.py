@@ -37,6 +37,7 @@ MOST_OBSERVED_PARTITIONS = 512
 
 _LEFT_JOINS = ("left", "left_semi", "left_anti")
 _TILE = "_tile"
+_TASK = "_task"
 
 
 def sample_rows(table: DataFrame, seed: int = 1) -> DataFrame:
@@ -93,12 +94,25 @@ class ChunkPlan:
         """Whether a row, whose key columns have the plan's types, has one of the heavy keys."""
         return is_among(f"xxhash64({', '.join(f'`{name}`' for name in self.key.names)})", self.chunks)
 
-    def join(self, left: DataFrame, right: DataFrame, how: str = "inner", *, tasks: int | None = None) -> DataFrame:
-        """Join on the plan's key, in so many `tasks` if given. The rows are those of `left.join(right, key, how)`."""
+    def join(
+        self,
+        left: DataFrame,
+        right: DataFrame,
+        how: str = "inner",
+        *,
+        tasks: int | None = None,
+        route: Column | None = None,
+    ) -> DataFrame:
+        """Join on the plan's key, in so many `tasks` if given. The rows are those of `left.join(right, key, how)`.
+
+        A `route` must follow from the key alone. Keys with the same one share a task, unless they are cut into tiles.
+        """
         if how != "inner" and (how not in _LEFT_JOINS or self.many_to_many):
             raise ValueError(f"rows that a '{how}' join must keep cannot be copied to several tiles")
         names = self.key.names
         if not self.chunks or not self._hashes_agree(left, right):
+            if route is not None:
+                return _routed_join(left, right, names, how, tasks, route)
             if tasks:
                 left, right = left.repartition(tasks, *names), right.repartition(tasks, *names)
             return left.join(right, names, how)
@@ -110,6 +124,8 @@ class ChunkPlan:
         )
         left_tiled = left_tiled.select(*left.columns, _TILE)
         right_tiled = right_tiled.select(*right.columns, _TILE)
+        if route is not None:
+            return _routed_join(left_tiled, right_tiled, [*names, _TILE], how, tasks, route, F.col(_TILE)).drop(_TILE)
         if self.many_to_many or tasks:
             # Tiles are small going in and large coming out, which adaptive execution cannot see:
             # it would pack them back into few tasks, or broadcast the copied rows.
@@ -193,6 +209,16 @@ def many_to_many_join(left: DataFrame, right: DataFrame, on: Names, *, like: Dat
     return plan.join(left, right)
 
 
+def _routed_join(
+    left: DataFrame, right: DataFrame, on: list[str], how: str, tasks: int | None, *route: Column
+) -> DataFrame:
+    """Partitions are given by number: after a `repartition` by less than its whole key, a join would shuffle again."""
+    partitions = tasks or shuffle_partitions(left.sparkSession)
+    task = F.pmod(F.hash(*route), F.lit(partitions))
+    left, right = (side.withColumn(_TASK, task).repartitionById(partitions, _TASK) for side in (left, right))
+    return left.join(right.hint("merge"), [*on, _TASK], how).drop(_TASK)
+
+
 def _affordable_tiles(table: DataFrame) -> int:
     """With that many heavier keys before it, a key holds less than one tile's share of the work."""
     return TILES_PER_PARTITION * shuffle_partitions(table.sparkSession)

@@ -81,9 +81,14 @@ class TextIndex:
         return sign(self.texts.withColumn("handle", F.xxhash64("text")), [*self.block, "handle"], self.scheme)
 
     def keyed_signatures(self) -> DataFrame:
-        """The signatures with the block hashed into `signature` and `handle`, so that joins have one narrow key."""
-        hashed = {name: F.xxhash64(name, *self.block) for name in ("signature", "handle")}
-        return self.signatures().withColumns(hashed).drop(*self.block) if self.block else self.signatures()
+        """The signatures with the block hashed into `signature` and `handle`, so that joins have one narrow key.
+
+        Signatures of one block that agree in their leading bits still do, so bundles stay whole.
+        """
+        if not self.block:
+            return self.signatures()
+        signature, handle = F.col("signature").bitwiseXOR(F.xxhash64(*self.block)), F.xxhash64("handle", *self.block)
+        return self.signatures().withColumns({"signature": signature, "handle": handle}).drop(*self.block)
 
     def sample(self, rate: float, seed: int, beyond: float = 0.0) -> TextIndex:
         """About this share of the texts, less those of the smaller share `beyond`, in any order and partitioning."""

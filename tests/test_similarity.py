@@ -196,6 +196,57 @@ def test_the_signature_join_takes_as_many_tasks_as_its_signatures_need(spark, mo
     assert bag(near_pairs(*sides)) == bag(near_by_brute_force(xs, ys, 2, Fraction("0.25")))
 
 
+@pytest.fixture
+def as_long_lists(monkeypatch):
+    """Join a few hundred texts as if they were millions: by combinations, in many tasks, without a broadcast."""
+    monkeypatch.setattr(rounds, "LEAST_COMBINED_TEXTS", 100)
+    monkeypatch.setattr(rounds, "SIGNATURES_PER_TASK", 500)
+    monkeypatch.setattr(similarity, "MAX_BROADCAST_BYTES", 0)
+
+
+@pytest.mark.parametrize("block", [(), ("b",)])
+def test_a_near_pair_is_found_by_few_tasks_however_many_there_are(spark, as_long_lists, block):
+    rng, nearness = random.Random(13), Nearness(3, "0.3")
+    xs = [random_text(rng, 24) for _ in range(400)]
+    ys = [f"{x}s" for x in xs]
+    tables = (texts(spark, side).withColumn("b", F.lit(1)) for side in (xs, ys))
+    sides = [TextIndex.fitted(table, "title", nearness, block) for table in tables]
+    meetings = signature_meetings(*sides).selectExpr("x_handle", "y_handle", "spark_partition_id() AS task")
+    assert plan_of(meetings).count("Exchange") == 2
+    found = set(meetings.collect())
+    assert len({row.task for row in found}) > 40
+    assert len(found) < 10 * len(xs)
+    assert bag(near_pairs(*sides).drop(*block)) == bag(near_by_brute_force(xs, ys, 3, Fraction("0.3")))
+
+
+@pytest.mark.parametrize("chunk_rows, planned", [(5000, "ReusedExchange"), (2, "_tile")])
+def test_bundles_lose_no_pair_between_lists_or_within_one(spark, as_long_lists, monkeypatch, chunk_rows, planned):
+    monkeypatch.setattr(rounds, "CHUNK_ROWS", chunk_rows)
+    monkeypatch.setattr(rounds, "SIGNATURES_PER_TASK", 4000)
+    xs, ys = families(seed=14, count=40)
+    scheme = CombinationScheme.fitted(Nearness(3, "0.3"), [x for x in xs if x and len(x) >= 3])
+    left, right = (TextIndex.of(texts(spark, side), "title", scheme) for side in (xs, ys))
+    assert bag(near_pairs(left, right)) == bag(near_by_brute_force(xs, ys, 3, Fraction("0.3")))
+    within = [(x, y) for x, y, *_ in near_by_brute_force(xs, xs, 3, Fraction("0.3")) if x < y]
+    assert bag(near_pairs(left).selectExpr("least(x, y)", "greatest(x, y)")) == bag(within)
+
+    meetings = signature_meetings(left, left)
+    meetings.collect()
+    assert any(planned in line and "_task" in line for line in plan_of(meetings).splitlines())
+
+
+def test_heavy_bundles_are_spread_over_tasks(spark, as_long_lists):
+    rng = random.Random(15)
+    index = TextIndex.fitted(texts(spark, [random_text(rng, 12) for _ in range(2000)]), "title", Nearness(1, "0.3"))
+    join = Round.surveyed(*[index.under(index.combination_scheme())] * 2)
+    signatures = join.left.signatures()
+    by_signature, by_route, by_bundle = (
+        signatures.groupBy(key).count().agg(F.max("count")).first()[0]
+        for key in ("signature", join.route(), F.shiftright("signature", rounds.BUNDLE_BITS))
+    )
+    assert by_route <= max(by_signature, rounds.SIGNATURES_PER_TASK / rounds.LEAST_BUNDLES_PER_TASK) < by_bundle / 5
+
+
 def test_a_text_with_very_many_rows_gets_all_its_pairs(spark):
     x_rows = spark.range(30_000).selectExpr("if(id < 20000, 'common', string(id)) AS x", "id AS a")
     y_rows = spark.range(4).selectExpr("if(id < 3, 'commons', 'rare') AS y", "id AS b")
@@ -282,6 +333,34 @@ def test_pairs_at_the_threshold_keep_enough_signatures_with_close_sketches(depth
         assert close and len(close) >= min(min(x[key][1], y[key][1]) for key in close) - differences
 
 
+def test_unrelated_long_titles_hardly_ever_leave_a_join_of_combinations(spark):
+    rng = random.Random(16)
+    words = [random_text(rng, rng.randrange(3, 9), "aeinorstklmu") for _ in range(3000)]
+    titles = ["_".join(rng.choices(words, k=150)) for _ in range(200)]
+    index = pinned(TextIndex.of(texts(spark, titles), "title", CombinationScheme.fitted(Nearness(3, "0.3"), titles)))
+    lists = index.signatures().groupBy("signature").agg(F.count_if("home").alias("homes"), F.count("*").alias("n"))
+    (shared,) = lists.selectExpr("sum(homes * (homes - 1) div 2 + homes * (n - homes))").first()
+    assert shared > 5000
+    assert signature_meetings(index, index).where("x_home OR y_home").count() < shared / 10
+
+
+@pytest.mark.parametrize("depth", CombinationScheme.DEPTHS)
+def test_long_titles_at_the_threshold_keep_enough_signatures_with_close_sketches(depth):
+    rng, scheme = random.Random(depth), CombinationScheme(Nearness(1, "0.3"), bytes(range(256)), depth)
+    sign_bags, tolerance = scheme.signer(), scheme.sketch_tolerance
+    for differences in [*range(25, 120)] * 3:
+        letters = "".join(map(chr, rng.sample(range(0x4E00, 0x9000), -(-10 * differences // 3))))
+        only_x = rng.randrange(differences + 1)
+        signed = sign_bags(GramTokens.of([letters[: len(letters) - differences + only_x], letters[only_x:]], 1))
+        x, y = found = {}, {}
+        lists = (signed.text, signed.sketches.view("uint64"), signed.capacity, signed.home)
+        for signature, text, *described in zip(signed.signatures, *(of.repeat(signed.counts).tolist() for of in lists)):
+            found[text][signature] = described
+        counted = [key for key in x.keys() & y.keys() if x[key][2] or y[key][2]]
+        close = [key for key in counted if (x[key][0] ^ y[key][0]).bit_count() <= tolerance]
+        assert close and len(close) >= min(min(x[key][1], y[key][1]) for key in close) - differences
+
+
 def test_an_uncrowded_join_looks_at_a_sample_only_once(spark, data_root, monkeypatch):
     surveys = recording(monkeypatch, Round, "surveyed")
     signature_meetings(*index_lists(read_table(spark, str(data_root / "sf0.1"), "title_lines"), Nearness(3, "0.3")))
